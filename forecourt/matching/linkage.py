@@ -1,18 +1,15 @@
-"""Resolving customer records into persons without labels (Fellegi and Sunter, 1969).
+"""Resolving customer records into persons without labels.
 
-Candidate pairs are reduced to their pattern of agreement, and a mixture model is fitted to the patterns by expectation
-maximisation. It has three classes rather than two (Winkler, 1993): relatives share surname, phone and address, and
-would otherwise be taken for one person.
+Exact copies are collapsed, blocking proposes candidate pairs, a model fitted to those pairs scores them, and the
+probable matches are joined into persons.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.matching.customers import placeholders
-from forecourt.matching.profiles import CLOSE, DIFFERENT, EQUAL, FIELDS, MISSING, agreement, customer_profiles
+from forecourt.matching.match_model import fit_match_model
+from forecourt.matching.profiles import CLOSE, DIFFERENT, EQUAL, FIELDS, agreement, customer_profiles
 from forecourt.operators.dedup import assign_canonical_id
 from forecourt.operators.graph import connected_components
 from forecourt.operators.integrity import flag_known
@@ -31,65 +28,6 @@ BLOCKING_RULES = (
     ("first_name", "date_of_birth"),
 )
 
-# The fields on which each class is first guessed to agree: same person, same household, strangers.
-_EXPECTED_AGREEMENT = (FIELDS, ("last_name", "address", "phone"), ())
-
-_MAX_ITERATIONS = 200
-_TOLERANCE = 1e-7
-
-# The first guess keeps the weight of this many pairs per class, which steadies the fit on little data.
-_PRIOR_PAIRS = 5.0
-
-
-@dataclass(frozen=True)
-class MatchModel:
-    """`shares[c]` is the share of class c among the candidates, with class 0 the same person.
-
-    `levels[c, f, l]` is the probability of level l on field f in class c. It is 1 for MISSING, which is no evidence.
-    """
-
-    shares: np.ndarray
-    levels: np.ndarray
-
-    def probability(self) -> Column:
-        """The probability of being one person, for rows that hold each field's level under its name."""
-        likelihoods = []
-        for share, levels in zip(self.shares, self.levels, strict=True):
-            likelihood = F.lit(float(share))
-            for field, by_level in zip(FIELDS, levels, strict=True):
-                likelihood *= F.get(F.lit(by_level.tolist()), field)
-            likelihoods.append(likelihood)
-        return likelihoods[0] / sum(likelihoods)
-
-    def weight(self, field: str, level: int) -> float:
-        """The evidence, in bits, that a level of agreement gives for one person against two."""
-        by_class = self.levels[:, FIELDS.index(field), level]
-        return float(np.log2(by_class[0] / np.average(by_class[1:], weights=self.shares[1:])))
-
-
-def _normalized(counts: np.ndarray) -> np.ndarray:
-    levels = counts / counts[..., DIFFERENT:].sum(axis=-1, keepdims=True)
-    levels[..., MISSING] = 1
-    return levels
-
-
-def fit_match_model(compared: DataFrame) -> MatchModel:
-    """Fit the mixture. Spark counts the pairs per pattern, and six fields of four levels make 4,096 at most."""
-    tallies = np.array(sorted(compared.groupBy(*FIELDS).count().collect()), dtype=np.int64).reshape(-1, len(FIELDS) + 1)
-    patterns, pairs = np.eye(EQUAL + 1)[tallies[:, :-1]], tallies[:, -1:]
-    agreeing, differing = (0, 0.1, 0.1, 0.8), (0, 0.8, 0.1, 0.1)
-    guess = np.array([[agreeing if f in expected else differing for f in FIELDS] for expected in _EXPECTED_AGREEMENT])
-    shares, levels = np.full(len(guess), 1 / len(guess)), _normalized(guess)
-    for _ in range(_MAX_ITERATIONS):
-        likelihoods = shares * np.exp(np.einsum("pfl,cfl->pc", patterns, np.log(levels)))
-        members = pairs * likelihoods / likelihoods.sum(axis=1, keepdims=True)
-        sizes = members.sum(axis=0) + _PRIOR_PAIRS
-        shares, earlier = sizes / sizes.sum(), levels
-        levels = _normalized(np.einsum("pc,pfl->cfl", members, patterns) + _PRIOR_PAIRS * guess)
-        if np.abs(levels - earlier).max() < _TOLERANCE:
-            break
-    return MatchModel(shares, levels)
-
 
 def _without_placeholders(profiles: DataFrame) -> DataFrame:
     """Null the contact details that too many share, because agreeing on them says nothing."""
@@ -116,9 +54,8 @@ def _compare_customers(raw_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
 def link_customers(raw_customers: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Give every record a `person_id`, the lowest id that a chain of probable matches leads to."""
     records, compared = _compare_customers(raw_customers)
-    probability = fit_match_model(compared).probability()
-    matches = compared.select("customer_id_a", "customer_id_b", probability.alias("match_probability"))
-    matches = matches.where(F.col("match_probability") >= threshold)
+    scored = fit_match_model(compared).score(compared).select("customer_id_a", "customer_id_b", "match_probability")
+    matches = scored.where(F.col("match_probability") >= threshold)
     with_itself = F.col("customer_id_a") == F.col("customer_id_b")
     believable_copies = matches.where(with_itself).selectExpr("customer_id_a AS profile_id", "match_probability")
     copies = join_many_to_one(records.where("customer_id != profile_id"), believable_copies, "profile_id")
@@ -150,10 +87,10 @@ def customer_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "field": field,
             "agreement": name,
-            "share_of_matches": float(model.levels[0, position, level]),
+            "share_of_matches": model.share_of_matches(field, level),
             "weight": model.weight(field, level),
         }
-        for position, field in enumerate(FIELDS)
+        for field in FIELDS
         for name, level in (("different", DIFFERENT), ("close", CLOSE), ("equal", EQUAL))
     ]
     return literal_frame(spark, rows, "field string, agreement string, share_of_matches double, weight double")
