@@ -7,6 +7,7 @@ so two records that differ in nothing but the phone format both stay and are fla
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.operators.dedup import keep_first
@@ -27,6 +28,14 @@ from forecourt.operators.standardize import (
 )
 
 
+def staged_ids(raw: DataFrame) -> DataFrame:
+    """The ids of a raw table that its staging view keeps, for callers that need no other column."""
+    id_column = raw.columns[0]
+    entry_key = {"customer_id": rules.CUSTOMER_ENTRY_KEY, "vehicle_id": rules.VEHICLE_ENTRY_KEY}.get(id_column)
+    kept = raw.groupBy(*entry_key).agg(F.min(id_column).alias(id_column)) if entry_key else raw
+    return kept.select(id_column)
+
+
 def stg_dealerships(raw: DataFrame) -> DataFrame:
     return (
         raw.withColumnRenamed("name", "dealership_name")

@@ -17,8 +17,8 @@ def keep_first(df: DataFrame, keys: Names, order_by: str) -> DataFrame:
     Columns are picked one by one, so a reader that needs only the ids does not pay for the rest of the row.
     """
     keys = as_names(keys)
-    rest = [F.min_by(c, order_by).alias(c) for c in df.columns if c not in (*keys, order_by)]
-    return df.groupBy(keys).agg(F.min(order_by).alias(order_by), *rest).select(df.columns)
+    picked = [F.expr(f"min_by(`{c}`, `{order_by}`) AS `{c}`") for c in df.columns if c not in keys]
+    return df.groupBy(keys).agg(*picked).select(df.columns)
 
 
 def repeated_keys(df: DataFrame, keys: Names, *aggregates: Column, count: str = "row_count") -> DataFrame:

@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.catalog import MARTS, MODELS, upstream
+from forecourt.models.staging import staged_ids
 from forecourt.parallel import side_by_side
 from forecourt.rules import AS_OF
 from forecourt.sources.raw import read_table, table_stamp
+from forecourt.sources.schemas import RAW_SCHEMAS
 from forecourt.sources.scratch import new_output_folder
 from forecourt.sources.store import TableStore
 
@@ -46,9 +48,10 @@ class Warehouse:
         return self._frames[name]
 
     def ids(self, dimension: str) -> DataFrame:
-        """A dimension's id column. Until it is stored, the same ids come cheaper from its staging view."""
-        source = self[dimension if self.is_complete(dimension) else MODELS[dimension].inputs[0]]
-        return source.select(source.columns[0])
+        """A dimension's id column. Until it is stored, the same ids come cheaper from its raw table."""
+        if self.is_complete(dimension):
+            return self[dimension].select(self[dimension].columns[0])
+        return staged_ids(self[dimension.replace("dim_", "raw_")])
 
     def is_complete(self, name: str) -> bool:
         """Whether a mart is stored in full, from the input as it is now."""
@@ -67,6 +70,11 @@ class Warehouse:
         """Publish models that do not depend on each other."""
         side_by_side(self.spark, self.publish, names)
 
+    def expose(self) -> None:
+        """Let SQL in this session read every raw table and model by name. Nothing is stored."""
+        for name in (*RAW_SCHEMAS, *MODELS):
+            publish_view(self[name], name)
+
     def _open(self, name: str) -> DataFrame:
         if name not in MODELS:
             self._stamp(name)
