@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import all_jobs
+from forecourt.operators.profile import exact_profile
 from forecourt.plans.build import build_from_csv
-from forecourt.plans.load import describe_load, export_extracts, load_extracts
+from forecourt.plans.load import export_extracts, load_extracts
 from forecourt.plans.runs import check_warehouse, resume_run, run_all_models
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.report import Report
@@ -32,8 +33,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store CSV extracts as typed raw tables."""
-    return describe_load(load_extracts(args.csv_dir, TableStore(spark, args.out_dir)))
+    """Store CSV extracts as typed raw tables, and report control totals."""
+    return exact_profile(load_extracts(args.csv_dir, TableStore(spark, args.out_dir)))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

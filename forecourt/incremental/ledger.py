@@ -74,9 +74,9 @@ class FirstEntries:
         """The ids that began or ceased to stand with these entries."""
         return entries.select(self.id_column).union(self.displaced_ids(entries))
 
-    def standing(self, store: TableStore) -> DataFrame:
+    def standing_ids(self, store: TableStore) -> DataFrame:
         entries = store.read(self.table)
-        return entries.drop("displaces").join(self.displaced_ids(entries), self.id_column, "left_anti")
+        return entries.select(self.id_column).join(self.displaced_ids(entries), self.id_column, "left_anti")
 
 
 @dataclass(frozen=True)

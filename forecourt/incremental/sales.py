@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import rules
 from forecourt.incremental.ledger import Backlog, FirstEntries, backlog, months_of, split_at
-from forecourt.models.sales import has_price, resolve_sales
+from forecourt.models.sales import fct_sales_transactions, has_price
 from forecourt.models.staging import stg_sales_transactions
 from forecourt.operators.changes import compare_versions
 from forecourt.operators.integrity import drop_orphans
@@ -28,7 +28,7 @@ def merge_sales(
 ) -> None:
     """Merge a delivery into the stored fact, rewriting only the months in which a sale is affected.
 
-    A late customer or vehicle can admit a sale that was an orphan, restore its trade-in, or displace the record it names.
+    A late customer or vehicle can admit an orphaned sale, restore its trade-in, or displace the record it names.
     """
     arrivals = {
         BOOKINGS: stg_sales_transactions(raw_sales).where(has_price()),
@@ -39,11 +39,11 @@ def merge_sales(
     pending = backlog(store, FACT, *(ledger.table for ledger in arrivals))
     if pending is None:
         return
-    bookings, months = BOOKINGS.standing(store), []
+    bookings, months = store.read(BOOKINGS.table).drop("displaces"), []
     if store.exists(FACT):
-        months = _affected_months(store.read(BOOKINGS.table), pending)
+        months = _affected_months(bookings, pending)
         bookings = bookings.where(month_part("sale_date").isin(months))
-    resolved = resolve_sales(bookings, BUYERS.standing(store), VEHICLES.standing(store), store.read(BOOKINGS.table))
+    resolved = fct_sales_transactions(bookings, BUYERS.standing_ids(store), VEHICLES.standing_ids(store))
     store.replace_months(FACT, resolved, "sale_date", months, pending.label)
 
 

@@ -31,7 +31,8 @@ def refresh_revenue(
         changes = counted.select(*_COUNTED, F.lit(1).cast("long").alias("sign"))
         if known:
             delivered = orders.select("service_order_id")
-            earlier = near(store.read(LEDGER), delivered, "service_order_id").join(delivered, "service_order_id", "semi")
+            nearby = near(store.read(LEDGER), delivered, "service_order_id")
+            earlier = nearby.join(delivered, "service_order_id", "left_semi")
             both = changes.unionByName(earlier.withColumn("sign", -F.col("sign")))
             changes = both.groupBy(_COUNTED).agg(F.sum("sign").alias("sign")).where("sign != 0")
         store.append(LEDGER, changes, delivery)

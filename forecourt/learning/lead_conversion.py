@@ -26,7 +26,7 @@ def learn_lead_conversion(
 ) -> DataFrame:
     """Train on the outcomes of leads created before `train_before`, and score each lead created since.
 
-    Leads with the same traits and outcome are trained on as one weighted row, so fitting does not slow as history grows.
+    Leads with the same traits and outcome become one weighted row, so fitting does not slow as history grows.
     """
     staged = Warehouse(spark, data_dir)["stg_leads"].withColumn("is_anonymous", F.isnull("customer_id"))
     is_past = F.col("created_at") < day_literal(train_before)

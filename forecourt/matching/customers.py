@@ -48,11 +48,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the customers that any chain of shared phones, emails or addresses connects. Placeholders link nobody."""
     customers = Warehouse(spark, data_dir)["stg_customers"]
     has_address = F.isnotnull("address") & F.isnotnull("city") & F.isnotnull("zip")
-    # The three kinds cannot be confused: ten digits, text with an @ and no blank, and a list that begins with a blank.
+    # The kinds cannot be confused: only an address has blanks, only an email of the rest an @. The lengths keep an
+    # address apart from one whose parts are merely divided differently.
     identifiers = F.array(
         F.when(is_phone_number("phone"), F.col("phone")),
         F.when(F.col("is_valid_email"), F.col("email_cleaned")),
-        F.when(has_address, F.concat(F.lit(" "), F.to_json(F.array("address", "city", "zip")))),
+        F.when(has_address, F.concat_ws(" ", F.length("address"), F.length("city"), "address", "city", "zip")),
     )
     contacts = materialize(customers.select("customer_id", identifiers.alias("identifiers")))
     held = contacts.select("customer_id", F.explode("identifiers").alias("identifier")).dropna()

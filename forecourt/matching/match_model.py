@@ -71,7 +71,8 @@ class MatchModel:
 
     def weight(self, field: str, level: int) -> float:
         """The evidence, in bits, that the level gives for one person against two."""
-        return float(np.log2(self.share_of_matches(field, level) / self._frequency(field, level, slice(_MATCHES, None))))
+        share_of_others = self._frequency(field, level, slice(_MATCHES, None))
+        return float(np.log2(self.share_of_matches(field, level) / share_of_others))
 
     def _frequency(self, field: str, level: int, classes: slice) -> float:
         return float(np.average(self.levels[classes, FIELDS.index(field), level], weights=self.shares[classes]))

@@ -56,7 +56,7 @@ STAGES = (
         Model("stg_payments", staging.stg_payments, ("raw_payments",)),
     ),
     (
-        Model("int_customer_dedup", dimensions.int_customer_dedup, ("stg_customers",)),
+        Model("int_customer_dedup", dimensions.int_customer_dedup, ("stg_customers", "raw_customers")),
         Model(
             "int_service_order_totals",
             service.int_service_order_totals,
@@ -73,11 +73,16 @@ STAGES = (
         Model("dim_parts", dimensions.dim_parts, ("stg_parts",)),
     ),
     (
-        Model("dim_customers", dimensions.dim_customers, ("stg_customers",), vouched_by=("int_customer_dedup",)),
+        Model(
+            "dim_customers",
+            dimensions.dim_customers,
+            ("stg_customers", "raw_customers"),
+            vouched_by=("int_customer_dedup",),
+        ),
         Model(
             "dim_vehicles",
             dimensions.dim_vehicles,
-            ("stg_vehicles", "stg_sales_transactions"),
+            ("stg_vehicles", "stg_sales_transactions", "raw_vehicles"),
             vouched_by=("int_vehicle_sale_status",),
         ),
         Model(
@@ -111,6 +116,15 @@ STAGES = (
 MODELS = {model.name: model for stage in STAGES for model in stage}
 MARTS = tuple(name for name, model in MODELS.items() if model.is_stored)
 
+# The views that shuffle. The others are mere projections, which are cheaper to recompute than to keep.
+COSTLY_VIEWS = ("stg_customers", "stg_vehicles")
+
+# Two dimensions without their duplicate flags, which cost a further shuffle and which few jobs need.
+UNFLAGGED = {
+    "dim_customers": Model("dim_customers", dimensions.described_customers, ("stg_customers",)),
+    "dim_vehicles": Model("dim_vehicles", dimensions.corrected_vehicles, ("stg_vehicles", "stg_sales_transactions")),
+}
+
 
 @cache
 def upstream(name: str) -> frozenset[str]:

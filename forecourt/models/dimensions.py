@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import rules
+from forecourt.models.sales import completed_sales
 from forecourt.operators.dedup import assign_canonical_id, flag_duplicates
 from forecourt.operators.integrity import flag_exists
 from forecourt.operators.reconcile import flag_rules, reconcile_status
+from forecourt.operators.standardize import standardize_phones
 
 
 def as_staged(staged: DataFrame) -> DataFrame:
@@ -14,9 +16,9 @@ def as_staged(staged: DataFrame) -> DataFrame:
     return staged
 
 
-def dim_customers(customers: DataFrame) -> DataFrame:
-    """Staged customers, with one canonical id for all who share every contact detail."""
-    described = customers.withColumnRenamed("email_cleaned", "email").select(
+def described_customers(customers: DataFrame) -> DataFrame:
+    """The columns of the dimension that describe a staged customer alone."""
+    return customers.withColumnRenamed("email_cleaned", "email").select(
         "customer_id",
         "first_name",
         "last_name",
@@ -31,18 +33,30 @@ def dim_customers(customers: DataFrame) -> DataFrame:
         "is_valid_date_of_birth",
         "created_at",
     )
+
+
+def dim_customers(customers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Staged customers, with one canonical id for all who share every contact detail.
+
+    The `raw` table, if given, is where placeholders are looked for, as sampling it needs no deduplication.
+    """
     return assign_canonical_id(
-        described, rules.CUSTOMER_CONTACT_KEY, "customer_id", out="canonical_customer_id", flag="is_likely_duplicate"
+        described_customers(customers),
+        rules.CUSTOMER_CONTACT_KEY,
+        "customer_id",
+        out="canonical_customer_id",
+        flag="is_likely_duplicate",
+        sample_from=None if raw is None else standardize_phones(raw, "phone"),
     )
 
 
-def int_customer_dedup(customers: DataFrame) -> DataFrame:
-    return dim_customers(customers).select("customer_id", "canonical_customer_id", "is_likely_duplicate")
+def int_customer_dedup(customers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    return dim_customers(customers, raw).select("customer_id", "canonical_customer_id", "is_likely_duplicate")
 
 
 def _with_sale_status(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
     """Any completed sale proves that a vehicle is sold, even one that the sales fact drops."""
-    evidenced = flag_exists(vehicles, sales, "vehicle_id", "was_sold", where=F.col("sale_status") == rules.COMPLETED)
+    evidenced = flag_exists(vehicles, completed_sales(sales), "vehicle_id", "was_sold", unique_key=True)
     return reconcile_status(
         evidenced, "status", "was_sold", "sold", fallback="in_stock", out="actual_sale_status", flag="status_matches"
     )
@@ -58,8 +72,8 @@ def _covers_cost(price: str, cost: str) -> Column:
     return (F.col(cost) > 0) & (F.col(price) > 0) & (F.col(price) >= F.col(cost))
 
 
-def dim_vehicles(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
-    """Staged vehicles with their status corrected from the staged sales, flagged for pricing and shared VINs."""
+def corrected_vehicles(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
+    """Staged vehicles with their status corrected from the staged sales, and their pricing flagged."""
     return (
         _with_sale_status(vehicles, sales)
         .select(
@@ -82,10 +96,15 @@ def dim_vehicles(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
             "dealership_id",
         )
         .transform(flag_rules, {"is_valid_pricing": _covers_cost("list_price", "cost")})
-        .transform(flag_duplicates, "vin", "is_duplicate_vin", sample_from=vehicles)
     )
 
 
+def dim_vehicles(vehicles: DataFrame, sales: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """The corrected vehicles, flagged where they share a VIN. Placeholder VINs are looked for in `raw`, if given."""
+    source = vehicles if raw is None else raw
+    return flag_duplicates(corrected_vehicles(vehicles, sales), "vin", "is_duplicate_vin", sample_from=source)
+
+
 def dim_parts(parts: DataFrame) -> DataFrame:
     return flag_rules(
         parts,

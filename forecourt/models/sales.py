@@ -32,24 +32,18 @@ def first_bookings(sales: DataFrame) -> DataFrame:
     return keep_first(sales.where(has_price()), rules.SALE_BOOKING_KEY, "transaction_id")
 
 
-def resolve_sales(
-    bookings: DataFrame, customers: DataFrame, vehicles: DataFrame, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Drop the bookings of an unknown customer or vehicle, and null an unknown trade-in."""
-    source = bookings if sample_from is None else sample_from
-    return (
-        bookings.transform(drop_orphans, customers, "customer_id", sample_from=source)
-        .transform(drop_orphans, vehicles, "vehicle_id", sample_from=source)
-        .transform(null_orphans, vehicles, "trade_in_vehicle_id", "vehicle_id", sample_from=source)
-    )
-
-
 def fct_sales_transactions(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Sales of every status, without bad prices, double bookings or broken keys.
+    """Sales of every status, without bad prices, double bookings or unknown parties, and with unknown trade-ins nulled.
 
-    Ids are not remapped, so a sale that names a removed re-entry is dropped.
+    Ids are not remapped, so a sale that names a removed re-entry is dropped. Twins share their vehicle, so testing it
+    first changes no result, and leaves the rows partitioned as the search for twins needs them.
     """
-    return resolve_sales(first_bookings(sales), customers, vehicles, sample_from=sales)
+    return (
+        drop_orphans(sales.where(has_price()), vehicles, "vehicle_id")
+        .transform(first_bookings)
+        .transform(drop_orphans, customers, "customer_id", sample_from=sales)
+        .transform(null_orphans, vehicles, "trade_in_vehicle_id", "vehicle_id", sample_from=sales)
+    )
 
 
 def mart_sales_performance(sales_fact: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.toDF("node", "other"))
     for attempt in count():
         merges.append(_preferred_neighbours(edges, seed=attempt))
-        edges, (remaining,) = materialize_counting(_contract(edges, merges[-1]), F.lit(True))
+        edges, (remaining,) = materialize_counting(_merged_edges(edges, merges[-1]), F.lit(True))
         if not remaining:
             break
     labels = materialize(reduce(_follow_merges, reversed(merges)))
@@ -42,7 +42,7 @@ def _preferred_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("first", rank("first")).alias("merged"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return (
         edges.transform(join_many_to_one, merges, "node")
         .transform(join_many_to_one, merges.toDF("other", "other_merged"), "other", sample_from=edges)
@@ -64,11 +64,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     (where the walk ends, possibly at a node without a row), `length` and `weight` over the visited nodes that have a
     row, and `has_loop`.
     """
-    steps = materialize(
-        links.toDF("node", "next", "weight").selectExpr(
-            "node", "next", "node AS last", "1L AS length", "weight", "false AS has_loop", "node AS lowest"
-        )
-    )
+    steps = materialize(_single_steps(links.toDF("node", "next", "weight")))
     ended, circling = _double_walks(steps)
     if circling is not None:
         # Whole laps become finished walks, and the nodes that lead into a loop walk again until they meet one.
@@ -80,6 +76,20 @@ def follow_chains(links: DataFrame) -> DataFrame:
     return ended.select("node", "last", "length", "weight", "has_loop")
 
 
+def _single_steps(links: DataFrame) -> DataFrame:
+    """The walks of length one. `is_target` marks the nodes that have a predecessor: only they are ever looked up."""
+    own = "struct(node, next, weight, true AS has_row)"
+    pointed_at = "struct(next AS node, NULL AS next, NULL AS weight, false AS has_row)"
+    return (
+        links.selectExpr(f"inline(array({own}, {pointed_at}))")
+        .groupBy("node")
+        .agg(*[F.max(c).alias(c) for c in ("next", "weight", "has_row")], (~F.min("has_row")).alias("is_target"))
+        .where("has_row")
+        .drop("has_row")
+        .selectExpr("*", "node AS last", "1L AS length", "false AS has_loop", "node AS lowest")
+    )
+
+
 def _double_walks(walks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Pointer doubling. Returns the walks that ended, and those that never will, if any.
 
@@ -101,9 +111,12 @@ def _double_walks(walks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 def _extend(walking: DataFrame, walks: DataFrame) -> DataFrame:
     """Append to each walk the walk that starts where it stands."""
-    onward = walks.select(F.col("node").alias("next"), F.struct(walks.drop("node").columns).alias("onward"))
+    onward = walks.where("is_target").selectExpr(
+        "node AS next", "struct(next, last, length, weight, has_loop, lowest) AS onward"
+    )
     return join_many_to_one(walking, onward, "next", "left").selectExpr(
         "node",
+        "is_target",
         "onward.next AS next",
         "coalesce(onward.last, next) AS last",
         "length + coalesce(onward.length, 0) AS length",
@@ -117,5 +130,5 @@ def _extend(walking: DataFrame, walks: DataFrame) -> DataFrame:
 def _laps(members: DataFrame) -> DataFrame:
     """For each node on a loop, the walk once around it, which ends at its predecessor."""
     totals = members.groupBy("lowest").agg(F.count("*").alias("length"), F.sum("weight").alias("weight"))
-    starts = members.selectExpr("next AS node", "node AS last", "lowest", "true AS has_loop")
+    starts = members.selectExpr("next AS node", "node AS last", "lowest", "true AS has_loop", "true AS is_target")
     return join_many_to_one(starts, totals, "lowest")

@@ -39,8 +39,7 @@ def flag_known(
     df: DataFrame, parent: DataFrame, fk: str, flag: str, pk: str | None = None, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add a never-null flag for whether the key has a parent. The parent's keys must be unique."""
-    present = _parent_keys(parent, fk, pk).withColumn(flag, F.lit(True))
-    return join_many_to_one(df, present, fk, "left", sample_from=sample_from).withColumn(flag, F.isnotnull(flag))
+    return join_many_to_one(df, _parent_keys(parent, fk, pk), fk, "left", matched=flag, sample_from=sample_from)
 
 
 def null_orphans(
@@ -52,14 +51,11 @@ def null_orphans(
 
 
 def flag_exists(
-    df: DataFrame,
-    other: DataFrame,
-    key: Names,
-    flag: str,
-    where: Column | None = None,
-    sample_from: DataFrame | None = None,
+    df: DataFrame, other: DataFrame, key: Names, flag: str, where: Column | None = None, unique_key: bool = False
 ) -> DataFrame:
-    """Add a never-null flag for whether any row of `other` has the same key and meets `where`."""
-    evidence = other if where is None else other.where(where)
-    present = evidence.select(as_names(key)).distinct().withColumn(flag, F.lit(True))
-    return join_many_to_one(df, present, key, "left", sample_from=sample_from).withColumn(flag, F.isnotnull(flag))
+    """Add a never-null flag for whether any row of `other` has the same key and meets `where`.
+
+    Set `unique_key` if `df` holds each key once, which saves the search for hot keys.
+    """
+    present = (other if where is None else other.where(where)).select(as_names(key)).distinct()
+    return join_many_to_one(df, present, key, "left", matched=flag, sample_from=df.limit(0) if unique_key else df)

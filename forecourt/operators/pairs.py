@@ -63,19 +63,28 @@ def blocked_pairs(df: DataFrame, id_column: str, rules: Sequence[Sequence[str]])
 def one_substitution_pairs(df: DataFrame, column: str, length: int) -> DataFrame:
     """All pairs among distinct texts of `length` code points that differ at exactly one position, `differs_at`.
 
-    Two texts meet under the one mask that hides their difference. Every match is therefore a result, and no mask has
-    more texts than there are characters. The columns of `df` are returned with the suffixes `_a` and `_b`.
+    Two such texts agree on all odd or on all even positions, so a text that shares neither half is set aside first.
+    The others meet under the one mask that hides their difference. Every match is then a result, and no mask has more
+    texts than there are characters. The columns of `df` are returned with the suffixes `_a` and `_b`.
     """
+
+    def half_without(start: int) -> str:
+        others = [f"substr(`{column}`, {at}, 1)" for at in range(1, length + 1) if (at - start) % 2]
+        return f"struct({start} AS start, xxhash64({', '.join([str(start), *others])}) AS block)"
+
+    texts = materialize(df.where(F.length(column) == length))
+    halves = texts.selectExpr("*", f"inline(array({', '.join(map(half_without, (1, 2)[:length]))}))")
     masked = (
-        df.where(F.length(column) == length)
-        .repartition(shuffle_partitions(df), column)
-        .withColumn("differs_at", F.explode(F.sequence(F.lit(1), F.lit(length))))
+        _sized(halves)
+        .select(*df.columns, F.explode(F.sequence("start", F.lit(length), F.lit(2))).alias("differs_at"))
         .withColumn("mask", F.overlay(column, F.lit("?"), "differs_at", 1))
+        .withColumn("mask_hash", F.xxhash64("mask"))
     )
     first, second = (masked.withColumnsRenamed({c: f"{c}_{side}" for c in df.columns}) for side in ("a", "b"))
-    # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast.
-    matched = first.join(second.hint("merge"), ["mask", "differs_at"])
-    return matched.where(F.col(f"{column}_a") < F.col(f"{column}_b")).drop("mask")
+    # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast. The hash comes first
+    # because texts with a common beginning are slow to sort.
+    matched = first.join(second.hint("merge"), ["mask_hash", "mask", "differs_at"])
+    return matched.where(F.col(f"{column}_a") < F.col(f"{column}_b")).drop("mask_hash", "mask")
 
 
 def similar_text_pairs(df: DataFrame, id_column: str, text: str, threshold: float, recall: float = 0.99) -> DataFrame:
@@ -98,25 +107,37 @@ def similar_text_pairs(df: DataFrame, id_column: str, text: str, threshold: floa
         tiled = _pairs_in_tiles(materialize(refined.select("id", F.xxhash64("block", "trigram").alias("block"))))
         candidates = candidates.union(tiled)
 
-    compared = with_both_sides(materialize(candidates.distinct()), texts, "id").select(
-        "id_a", "id_b", trigrams("text_a").alias("a"), trigrams("text_b").alias("b")
-    )
-    shared = F.size(F.array_intersect("a", "b"))
-    scored = compared.select("id_a", "id_b", (shared / (F.size("a") + F.size("b") - shared)).alias("similarity"))
+    scored = _jaccard(materialize(candidates.distinct().repartition(shuffle_partitions(df), "id_a", "id_b")), texts)
     return scored.where(F.col("similarity") >= threshold).toDF(f"{id_column}_a", f"{id_column}_b", "similarity")
 
 
+def _jaccard(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The exact similarity of each pair. The explode keeps a later filter from copying, and so repeating, the work."""
+    return (
+        with_both_sides(candidates, texts, "id")
+        .select("id_a", "id_b", trigrams("text_a").alias("a"), trigrams("text_b").alias("b"))
+        .selectExpr("id_a", "id_b", "size(array_intersect(a, b)) AS shared", "size(a) + size(b) AS total")
+        .selectExpr("id_a", "id_b", "explode(array(shared / (total - shared))) AS similarity")
+    )
+
+
 def _minhash_blocks(texts: DataFrame, bands: int, band_length: int) -> DataFrame:
-    """One block per text and band. Partitioning by id first lets the exploded rows aggregate where they arise."""
-    minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(band_length)]
+    """One block per text for each of at least `bands` bands.
+
+    Partitioning by id first lets the trigrams aggregate where they arise. The bands are computed in groups, because
+    Spark stops compiling an aggregate that has more than 100 columns.
+    """
+    groups = math.ceil(bands / (96 // band_length))
+    minima = [f"min(xxhash64(token ^ {i}))" for i in range(math.ceil(bands / groups) * band_length)]
+    blocks = [f"xxhash64({', '.join(minima[i : i + band_length])})" for i in range(0, len(minima), band_length)]
     return (
         texts.repartition(shuffle_partitions(texts), "id")
         .select("id", F.explode(trigrams("text")).alias("trigram"))
-        .select("id", F.xxhash64("trigram").alias("token"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("id", "band")
-        .agg(F.xxhash64(*minima).alias("block"))
-        .drop("band")
+        .withColumn("group", F.explode(F.sequence(F.lit(1), F.lit(groups))))
+        .withColumn("token", F.xxhash64("trigram", "group"))
+        .groupBy("id", "group")
+        .agg(F.expr(f"array({', '.join(blocks)}) AS blocks"))
+        .select("id", F.explode("blocks").alias("block"))
     )
 
 

@@ -1,59 +1,71 @@
-"""Counts that describe a table's columns, each from a single scan."""
+"""Counts that describe tables and their columns, each reading a column only once."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.shape import union_labelled
+from forecourt.operators.shape import union_all
+from forecourt.sources.scratch import literal_frame
 
-# 2^14 sketch buckets give a standard error of 0.8% in at most 8 KB.
+# 2^14 sketch buckets give a standard error of 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
 
 
-def table_sizes(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per table: its number of rows, and of nulls over all its columns."""
+def table_size(df: DataFrame) -> dict[str, int]:
+    """The `row_count`, and the number of `null_cells` over all columns."""
+    nulls = " + ".join(f"count(*) - count(`{column}`)" for column in df.columns)
+    return df.selectExpr("count(*) AS row_count", f"{nulls} AS null_cells").first().asDict()
 
-    def size(df: DataFrame) -> DataFrame:
-        nulls = " + ".join(f"count(*) - count(`{column}`)" for column in df.columns)
-        return df.selectExpr("count(*) AS row_count", f"{nulls} AS null_cells")
 
-    return union_labelled({name: size(df) for name, df in tables.items()}, label)
-
-
-def _per_column(df: DataFrame, measures: Mapping[str, str], text_measures: Mapping[str, str]) -> DataFrame:
-    """One row per column of `df`. Measures are SQL aggregates over `{c}`; `text_measures` replace them for text."""
+def estimated_profile(df: DataFrame) -> DataFrame:
+    """Rows, nulls and blanks per column, exactly, and distinct values from a sketch. No row is shuffled."""
 
-    def describe(column: str, data_type: str) -> str:
-        chosen = {**measures, **text_measures} if data_type == "string" else measures
-        fields = ", ".join(f"bigint({sql.format(c=f'`{column}`')}) AS {name}" for name, sql in chosen.items())
-        return f"struct('{column}' AS column_name, '{data_type}' AS data_type, {fields})"
+    def describe(name: str, data_type: str) -> str:
+        value = f"`{name}`"
+        blanks = f"count_if(trim({value}) = '')" if data_type == "string" else "0L"
+        # The sketch takes few types and skips empty text, so it is given hashes.
+        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
+        return (
+            f"struct('{name}' AS column_name, count(*) AS row_count, count(*) - count({value}) AS null_count, "
+            f"{blanks} AS blank_count, hll_sketch_estimate({sketch}) AS distinct_estimate)"
+        )
 
     described = ", ".join(describe(*column) for column in df.dtypes)
     return df.selectExpr(f"array({described}) AS described").select(F.inline("described"))
 
 
-def estimated_profile(df: DataFrame) -> DataFrame:
-    """Rows, nulls and blanks per column, exactly, and distinct values from a sketch. No row is shuffled."""
-    sketch = f"hll_sketch_agg(if({{c}} IS NULL, NULL, xxhash64({{c}})), {SKETCH_PRECISION})"
-    measures = {
-        "row_count": "count(*)",
-        "null_count": "count(*) - count({c})",
-        "blank_count": "0",
-        "distinct_estimate": f"hll_sketch_estimate({sketch})",
-    }
-    return _per_column(df, measures, {"blank_count": "count_if(trim({c}) = '')"})
-
-
-def exact_profile(df: DataFrame) -> DataFrame:
-    """Rows, nulls, distinct values and characters per column: enough to show that a copy lost nothing."""
-    measures = {
-        "row_count": "count(*)",
-        "null_count": "count(*) - count({c})",
-        "distinct_count": "count(DISTINCT {c})",
-        "total_chars": "NULL",
-    }
-    return _per_column(df, measures, {"total_chars": "coalesce(sum(length({c})), 0)"})
+def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, distinct values and characters of every column: enough to show that a copy lost nothing.
+
+    The cells of each type are stacked and counted per value. A distinct count per column would instead shuffle every
+    cell padded to the width of its table.
+    """
+    columns, cells_by_type = [], defaultdict(list)
+    for table, df in tables.items():
+        numbered = defaultdict(list)
+        for name, data_type in df.dtypes:
+            numbered[data_type].append(F.expr(f"`{name}` AS `{len(columns)}`"))
+            columns.append({"id": str(len(columns)), "table_name": table, "column_name": name, "data_type": data_type})
+        for data_type, values in numbered.items():
+            cells_by_type[data_type].append(df.unpivot([], values, "id", "value"))
+    counts = union_all(
+        union_all(cells)
+        .groupBy("id", "value")
+        .count()
+        .groupBy("id")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("sum(count * length(value)) AS chars" if data_type == "string" else "0L AS chars"),
+        )
+        for data_type, cells in cells_by_type.items()
+    )
+    schema = "id string, table_name string, column_name string, data_type string"
+    described = literal_frame(counts.sparkSession, columns, schema).join(counts, "id", "left").fillna(0)
+    return described.withColumn("total_chars", F.expr("if(data_type = 'string', chars, NULL)")).drop("id", "chars")
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:

@@ -33,6 +33,7 @@ def join_many_to_one(
     how: str = "inner",
     *,
     nulls_equal: bool = False,
+    matched: str | None = None,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `df`, whose keys may be skewed, to `other`, which has one row or a few per key.
@@ -41,6 +42,7 @@ def join_many_to_one(
     broadcast threshold, nothing is shuffled and skew is harmless. Beyond it, a sample of the keys is counted right
     away; the rows of each hot key are then spread over several partitions and its partner is copied to each of them.
     `sample_from` names a cheaper frame with about the same keys, usually the table that `df` was derived from.
+    `matched` names a flag to add, which says whether a non-null key found its partner.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -57,7 +59,10 @@ def join_many_to_one(
     theirs = {key: f"_their_{key}" for key in keys}
     operator = "<=>" if nulls_equal else "="
     condition = F.expr(" AND ".join(f"`{mine}` {operator} `{their}`" for mine, their in theirs.items()))
-    return df.join(other.withColumnsRenamed(theirs), condition, how).drop("_salt", *theirs.values())
+    joined = df.join(other.withColumnsRenamed(theirs), condition, how)
+    if matched:
+        joined = joined.withColumn(matched, F.isnotnull(theirs[keys[0]]))
+    return joined.drop("_salt", *theirs.values())
 
 
 def hot_keys(df: DataFrame, fingerprint: Column) -> dict[int, int]:

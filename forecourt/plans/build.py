@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.catalog import MODELS, STAGES, upstream
-from forecourt.operators.profile import table_sizes
+from forecourt.parallel import side_by_side
 from forecourt.plans.load import export_extracts, load_extracts
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.checks import ERROR, Check
-from forecourt.quality.report import Report, count_failures
+from forecourt.quality.counting import count_failures
+from forecourt.quality.report import Report
 from forecourt.quality.suite import ALL_CHECKS
 from forecourt.rules import AS_OF
 from forecourt.sources.schemas import RAW_SCHEMAS
@@ -45,9 +46,9 @@ def build_from_csv(spark: SparkSession, csv_dir: str, out_dir: str, as_of: date
     """Go from CSV extracts to checked marts in `out_dir`. The report has a row per load, model and check."""
     load_extracts(csv_dir, TableStore(spark, out_dir))
     warehouse = Warehouse(spark, out_dir, out_dir, as_of)
-    built, failures = build_checked(warehouse)
-    sizes = table_sizes({name: warehouse[name] for name in [*RAW_SCHEMAS, *built]}, "name")
-    counts = dict(sizes.select("name", "row_count").collect()) | failures
+    with warehouse.caching():
+        built, failures = build_checked(warehouse)
+        counts = side_by_side(spark, lambda name: warehouse[name].count(), [*RAW_SCHEMAS, *built]) | failures
 
     def node(kind: str, name: str, status: str) -> dict:
         outcome = {"status": status, "row_count": counts[name]} if name in counts else {"status": SKIPPED}

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.profile import exact_profile
-from forecourt.operators.shape import union_labelled
 from forecourt.parallel import side_by_side
 from forecourt.sources.csv_files import export_csv, load_csv
 from forecourt.sources.raw import read_table
@@ -35,12 +34,7 @@ def load_extracts(csv_dir: str, store: TableStore) -> dict[str, DataFrame]:
     return side_by_side(store.spark, load, RAW_SCHEMAS)
 
 
-def describe_load(tables: dict[str, DataFrame]) -> DataFrame:
-    """Control totals for every loaded column, to hold against those of the sending system."""
-    return union_labelled({name: exact_profile(df) for name, df in tables.items()}, "table_name")
-
-
 def load_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the raw tables to `out_dir` by way of CSV extracts, and report control totals from what was stored."""
     store = TableStore(spark, out_dir or new_output_folder(spark))
-    return describe_load(load_extracts(export_extracts(spark, data_dir), store))
+    return exact_profile(load_extracts(export_extracts(spark, data_dir), store))

@@ -1,23 +1,26 @@
 """Runs over the whole warehouse: rebuild it, resume a rebuild, or check it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import mapped
 from forecourt.models.catalog import MARTS, MODELS, STAGES
-from forecourt.operators.profile import table_sizes
+from forecourt.operators.profile import table_size
+from forecourt.parallel import side_by_side
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.checks import Check
 from forecourt.quality.report import Report, quality_report
 from forecourt.quality.suite import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS
 from forecourt.rules import AS_OF
+from forecourt.sources.scratch import literal_frame
 
 log = logging.getLogger(__name__)
 
+_SIZE_COLUMNS = "row_count bigint, null_cells bigint"
+
 
 def build_models(warehouse: Warehouse, keep_complete: bool = False) -> list[str]:
     """Publish all models stage by stage, and return the names of those that were built."""
@@ -38,18 +41,21 @@ def check_warehouse(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS)
     return report
 
 
+def _sizes(warehouse: Warehouse, models: Iterable[str]) -> dict[str, dict]:
+    return side_by_side(warehouse.spark, lambda name: {"model_name": name, **table_size(warehouse[name])}, models)
+
+
 def run_all_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Rebuild all 14 views and 11 marts without checking them, and report the size of each as published."""
     warehouse = Warehouse(spark, data_dir, out_dir, as_of)
-    build_models(warehouse)
-    name = F.col("model_name")
-    return table_sizes({model: warehouse[model] for model in MODELS}, "model_name").select(
-        name,
-        mapped(name, {model.name: model.layer for model in MODELS.values()}).alias("layer"),
-        F.when(name.isin(*MARTS), "table").otherwise("view").alias("materialization"),
-        "row_count",
-        "null_cells",
-    )
+    with warehouse.caching():
+        build_models(warehouse)
+        sizes = _sizes(warehouse, MODELS)
+    rows = [
+        {"layer": model.layer, "materialization": "table" if model.is_stored else "view", **sizes[name]}
+        for name, model in MODELS.items()
+    ]
+    return literal_frame(spark, rows, f"model_name string, layer string, materialization string, {_SIZE_COLUMNS}")
 
 
 def resume_run(spark: SparkSession, data_dir: str, out_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -59,9 +65,9 @@ def resume_run(spark: SparkSession, data_dir: str, out_dir: str, as_of: date = A
     """
     warehouse = Warehouse(spark, data_dir, out_dir, as_of)
     built = build_models(warehouse, keep_complete=True)
-    action = F.when(F.col("model_name").isin(built), "built").otherwise("kept")
-    sizes = table_sizes({mart: warehouse[mart] for mart in MARTS}, "model_name")
-    return sizes.select("model_name", action.alias("action"), "row_count", "null_cells")
+    sizes = _sizes(warehouse, MARTS)
+    rows = [{"action": "built" if mart in built else "kept", **sizes[mart]} for mart in MARTS]
+    return literal_frame(spark, rows, f"model_name string, action string, {_SIZE_COLUMNS}")
 
 
 def check_staging_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -71,7 +77,9 @@ def check_staging_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def check_mart_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Grade the 41 checks on intermediate views, dimensions and facts, which show what cleaning has fixed."""
-    return check_warehouse(Warehouse(spark, data_dir, out_dir, as_of), MART_CHECKS).to_frame(spark).drop("model_name")
+    warehouse = Warehouse(spark, data_dir, out_dir, as_of)
+    with warehouse.caching():
+        return check_warehouse(warehouse, MART_CHECKS).to_frame(spark).drop("model_name")
 
 
 def run_all_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -80,7 +88,8 @@ def run_all_checks(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     `run_failed` repeats the verdict in every row.
     """
     warehouse = Warehouse(spark, data_dir, out_dir, as_of)
-    if out_dir is None:
-        build_models(warehouse)
-    report = check_warehouse(warehouse)
+    with warehouse.caching():
+        if out_dir is None:
+            build_models(warehouse)
+        report = check_warehouse(warehouse)
     return report.to_frame(spark).drop("model_name").withColumn("run_failed", F.lit(report.failed))

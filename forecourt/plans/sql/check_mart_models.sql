@@ -5,18 +5,21 @@ FROM (VALUES
     ('int_customer_dedup.customer_id.not_null', 'error',
         (SELECT count(*) - count(customer_id) FROM int_customer_dedup)),
     ('int_service_order_totals.service_order_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM int_service_order_totals GROUP BY service_order_id HAVING count(service_order_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM int_service_order_totals GROUP BY service_order_id
+            HAVING count(service_order_id) > 1))),
     ('int_service_order_totals.service_order_id.not_null', 'error',
         (SELECT count(*) - count(service_order_id) FROM int_service_order_totals)),
     ('int_vehicle_sale_status.vehicle_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM int_vehicle_sale_status GROUP BY vehicle_id HAVING count(vehicle_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM int_vehicle_sale_status GROUP BY vehicle_id
+            HAVING count(vehicle_id) > 1))),
     ('int_vehicle_sale_status.vehicle_id.not_null', 'error',
         (SELECT count(*) - count(vehicle_id) FROM int_vehicle_sale_status)),
     ('dim_dealerships.dealership_id.unique', 'error',
         (SELECT count(*) FROM (SELECT 1 FROM dim_dealerships GROUP BY dealership_id HAVING count(dealership_id) > 1))),
     ('dim_dealerships.dealership_id.not_null', 'error', (SELECT count(*) - count(dealership_id) FROM dim_dealerships)),
     ('dim_salespeople.salesperson_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM dim_salespeople GROUP BY salesperson_id HAVING count(salesperson_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM dim_salespeople GROUP BY salesperson_id
+            HAVING count(salesperson_id) > 1))),
     ('dim_salespeople.salesperson_id.not_null', 'error',
         (SELECT count(*) - count(salesperson_id) FROM dim_salespeople)),
     ('dim_salespeople.phone.valid_phone_format', 'error',
@@ -47,7 +50,8 @@ FROM (VALUES
     ('dim_parts.is_valid_quantity.accepted_values', 'warn',
         (SELECT count(DISTINCT is_valid_quantity) FROM dim_parts WHERE NOT is_valid_quantity)),
     ('fct_sales_transactions.transaction_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM fct_sales_transactions GROUP BY transaction_id HAVING count(transaction_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM fct_sales_transactions GROUP BY transaction_id
+            HAVING count(transaction_id) > 1))),
     ('fct_sales_transactions.transaction_id.not_null', 'error',
         (SELECT count(*) - count(transaction_id) FROM fct_sales_transactions)),
     ('fct_sales_transactions.customer_id.relationships', 'error',
@@ -60,7 +64,8 @@ FROM (VALUES
         (SELECT count(DISTINCT financing_type) FROM fct_sales_transactions
          WHERE financing_type NOT IN ('cash', 'finance', 'lease'))),
     ('fct_service_orders.service_order_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM fct_service_orders GROUP BY service_order_id HAVING count(service_order_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM fct_service_orders GROUP BY service_order_id
+            HAVING count(service_order_id) > 1))),
     ('fct_service_orders.service_order_id.not_null', 'error',
         (SELECT count(*) - count(service_order_id) FROM fct_service_orders)),
     ('fct_service_orders.technician_id.relationships', 'error',
@@ -68,11 +73,13 @@ FROM (VALUES
     ('fct_service_orders.has_timestamp_anomaly.accepted_values', 'warn',
         (SELECT count(DISTINCT has_timestamp_anomaly) FROM fct_service_orders WHERE has_timestamp_anomaly)),
     ('fct_service_line_items.line_item_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM fct_service_line_items GROUP BY line_item_id HAVING count(line_item_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM fct_service_line_items GROUP BY line_item_id
+            HAVING count(line_item_id) > 1))),
     ('fct_service_line_items.line_item_id.not_null', 'error',
         (SELECT count(*) - count(line_item_id) FROM fct_service_line_items)),
     ('fct_service_line_items.service_order_id.relationships', 'error',
-        (SELECT count(service_order_id) FROM fct_service_line_items ANTI JOIN fct_service_orders USING (service_order_id))),
+        (SELECT count(service_order_id) FROM fct_service_line_items
+            ANTI JOIN fct_service_orders USING (service_order_id))),
     ('fct_service_line_items.part_id.relationships', 'error',
         (SELECT count(part_id) FROM fct_service_line_items ANTI JOIN dim_parts USING (part_id))),
     ('fct_service_line_items.is_valid_line.accepted_values', 'warn',

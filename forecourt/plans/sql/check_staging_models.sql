@@ -4,7 +4,8 @@ FROM (VALUES
         (SELECT count(*) FROM (SELECT 1 FROM stg_dealerships GROUP BY dealership_id HAVING count(dealership_id) > 1))),
     ('stg_dealerships.dealership_id.not_null', 'error', (SELECT count(*) - count(dealership_id) FROM stg_dealerships)),
     ('stg_salespeople.salesperson_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM stg_salespeople GROUP BY salesperson_id HAVING count(salesperson_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM stg_salespeople GROUP BY salesperson_id
+            HAVING count(salesperson_id) > 1))),
     ('stg_salespeople.salesperson_id.not_null', 'error',
         (SELECT count(*) - count(salesperson_id) FROM stg_salespeople)),
     ('stg_salespeople.dealership_id.relationships', 'error',
@@ -39,7 +40,8 @@ FROM (VALUES
         (SELECT count(DISTINCT title_status) FROM stg_vehicles
          WHERE title_status NOT IN ('clean', 'salvage', 'rebuilt'))),
     ('stg_sales_transactions.transaction_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM stg_sales_transactions GROUP BY transaction_id HAVING count(transaction_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM stg_sales_transactions GROUP BY transaction_id
+            HAVING count(transaction_id) > 1))),
     ('stg_sales_transactions.transaction_id.not_null', 'error',
         (SELECT count(*) - count(transaction_id) FROM stg_sales_transactions)),
     ('stg_sales_transactions.customer_id.relationships', 'warn',
@@ -53,7 +55,8 @@ FROM (VALUES
         (SELECT count(*) FROM (SELECT 1 FROM stg_parts GROUP BY part_id HAVING count(part_id) > 1))),
     ('stg_parts.part_id.not_null', 'error', (SELECT count(*) - count(part_id) FROM stg_parts)),
     ('stg_service_orders.service_order_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM stg_service_orders GROUP BY service_order_id HAVING count(service_order_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM stg_service_orders GROUP BY service_order_id
+            HAVING count(service_order_id) > 1))),
     ('stg_service_orders.service_order_id.not_null', 'error',
         (SELECT count(*) - count(service_order_id) FROM stg_service_orders)),
     ('stg_service_orders.technician_id.relationships', 'warn',
@@ -61,11 +64,13 @@ FROM (VALUES
     ('stg_service_orders.vehicle_id.relationships', 'warn',
         (SELECT count(vehicle_id) FROM stg_service_orders ANTI JOIN stg_vehicles USING (vehicle_id))),
     ('stg_service_line_items.line_item_id.unique', 'error',
-        (SELECT count(*) FROM (SELECT 1 FROM stg_service_line_items GROUP BY line_item_id HAVING count(line_item_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM stg_service_line_items GROUP BY line_item_id
+            HAVING count(line_item_id) > 1))),
     ('stg_service_line_items.line_item_id.not_null', 'error',
         (SELECT count(*) - count(line_item_id) FROM stg_service_line_items)),
     ('stg_service_line_items.service_order_id.relationships', 'error',
-        (SELECT count(service_order_id) FROM stg_service_line_items ANTI JOIN stg_service_orders USING (service_order_id))),
+        (SELECT count(service_order_id) FROM stg_service_line_items
+            ANTI JOIN stg_service_orders USING (service_order_id))),
     ('stg_service_line_items.part_id.relationships', 'warn',
         (SELECT count(part_id) FROM stg_service_line_items ANTI JOIN stg_parts USING (part_id))),
     ('stg_payments.payment_id.unique', 'error',

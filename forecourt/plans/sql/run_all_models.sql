@@ -29,9 +29,11 @@ FROM (
     UNION ALL
     SELECT 'int_customer_dedup', [*COLUMNS(*)] FROM (SELECT count(*), count(COLUMNS(*)) FROM int_customer_dedup)
     UNION ALL
-    SELECT 'int_service_order_totals', [*COLUMNS(*)] FROM (SELECT count(*), count(COLUMNS(*)) FROM int_service_order_totals)
+    SELECT 'int_service_order_totals', [*COLUMNS(*)]
+    FROM (SELECT count(*), count(COLUMNS(*)) FROM int_service_order_totals)
     UNION ALL
-    SELECT 'int_vehicle_sale_status', [*COLUMNS(*)] FROM (SELECT count(*), count(COLUMNS(*)) FROM int_vehicle_sale_status)
+    SELECT 'int_vehicle_sale_status', [*COLUMNS(*)]
+    FROM (SELECT count(*), count(COLUMNS(*)) FROM int_vehicle_sale_status)
     UNION ALL
     SELECT 'dim_dealerships', [*COLUMNS(*)] FROM (SELECT count(*), count(COLUMNS(*)) FROM dim_dealerships)
     UNION ALL

@@ -1,11 +1,12 @@
 """Access to every table and model by name, whether or not it has been stored yet."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models.catalog import MARTS, MODELS, upstream
+from forecourt.models.catalog import COSTLY_VIEWS, MARTS, MODELS, UNFLAGGED, Model, upstream
 from forecourt.models.staging import staged_ids
 from forecourt.parallel import side_by_side
 from forecourt.rules import AS_OF
@@ -53,6 +54,20 @@ class Warehouse:
             return self[dimension].select(self[dimension].columns[0])
         return staged_ids(self[dimension.replace("dim_", "raw_")])
 
+    def unflagged(self, name: str) -> DataFrame:
+        """A model for jobs that ignore duplicate flags: these are left out where they would have to be computed."""
+        return self._derive(UNFLAGGED[name]) if name in UNFLAGGED and not self.is_complete(name) else self[name]
+
+    @contextmanager
+    def caching(self) -> Iterator[None]:
+        """Compute the costly views only once during a run that reads them many times."""
+        views = [self[name].persist() for name in COSTLY_VIEWS]
+        try:
+            yield
+        finally:
+            for view in views:
+                view.unpersist()
+
     def is_complete(self, name: str) -> bool:
         """Whether a mart is stored in full, from the input as it is now."""
         label = self.store.receipt(name).label if name in MARTS else None
@@ -60,10 +75,9 @@ class Warehouse:
 
     def publish(self, name: str) -> DataFrame:
         """Build a model anew: marts are stored, and all other models become views."""
-        if name in MARTS:
-            self._frames[name] = publish_table(self._derive(name), name, self.store, self._origin(name))
-        else:
-            self._frames[name] = publish_view(self._derive(name), name)
+        if name not in MARTS:
+            return publish_view(self[name], name)
+        self._frames[name] = publish_table(self._derive(MODELS[name]), name, self.store, self._origin(name))
         return self._frames[name]
 
     def publish_all(self, names: Iterable[str]) -> None:
@@ -79,10 +93,9 @@ class Warehouse:
         if name not in MODELS:
             self._stamp(name)
             return read_table(self.spark, self.data_dir, name)
-        return self.store.read(name) if self.is_complete(name) else self._derive(name)
+        return self.store.read(name) if self.is_complete(name) else self._derive(MODELS[name])
 
-    def _derive(self, name: str) -> DataFrame:
-        model = MODELS[name]
+    def _derive(self, model: Model) -> DataFrame:
         frames = [*(self[table] for table in model.inputs), *map(self.ids, model.ids_of)]
         return model.build(*frames, as_of=self.as_of) if model.dated else model.build(*frames)
 

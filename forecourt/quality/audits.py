@@ -6,6 +6,7 @@ arrived, and the absence of `mart` rows proves the repair.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.models.staging import staged_ids
 from forecourt.operators.shape import union_labelled
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality import business_rules
@@ -24,7 +25,7 @@ def audit_orphan_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Sales without a known vehicle, before and after cleaning."""
     tables = Warehouse(spark, data_dir, out_dir)
     return _by_layer(
-        business_rules.sales_without_vehicle(tables["stg_sales_transactions"], tables["stg_vehicles"]),
+        business_rules.sales_without_vehicle(tables["stg_sales_transactions"], staged_ids(tables["raw_vehicles"])),
         business_rules.sales_without_vehicle(tables["fct_sales_transactions"], tables.ids("dim_vehicles")),
     )
 
@@ -63,7 +64,7 @@ def audit_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def audit_salvage_certified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Vehicles with a salvage title that are in stock as certified, for compliance to look into."""
-    return business_rules.certified_salvage(Warehouse(spark, data_dir, out_dir)["dim_vehicles"])
+    return business_rules.certified_salvage(Warehouse(spark, data_dir, out_dir).unflagged("dim_vehicles"))
 
 
 def audit_sold_twice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,12 +10,11 @@ from forecourt.models.sales import completed_sales
 from forecourt.models.service import completed_orders
 from forecourt.models.staging import stg_service_orders
 from forecourt.operators.dedup import repeated_keys
-from forecourt.operators.integrity import find_orphans
+from forecourt.operators.integrity import drop_orphans, find_orphans
 from forecourt.operators.lookup import join_compare
 from forecourt.operators.reconcile import total_mismatches
 from forecourt.operators.rollup import sum_by
 from forecourt.operators.sequence import highest_before
-from forecourt.operators.skew import join_many_to_one
 from forecourt.operators.standardize import recompute_amounts
 
 
@@ -70,14 +69,15 @@ def odometer_rollbacks(orders: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Orders whose reading is below that of a strictly earlier order of the same known vehicle."""
     instant = ["vehicle_id", "started_at"]
     readings = orders.select("service_order_id", *instant, "odometer_reading").dropna()
-    known = join_many_to_one(readings, vehicles.select("vehicle_id"), "vehicle_id", "left_semi")
-    ranges = known.groupBy(instant).agg(F.min("odometer_reading").alias("low"), F.max("odometer_reading").alias("high"))
+    reading = F.col("odometer_reading")
+    ranges = readings.groupBy(instant).agg(F.min(reading).alias("low"), F.max(reading).alias("high"))
     suspect = (
         highest_before(ranges, "vehicle_id", "started_at", "high", out="highest_earlier_reading")
         .where("low < highest_earlier_reading")
         .drop("low", "high")
+        .transform(drop_orphans, vehicles, "vehicle_id", sample_from=readings)
     )
-    shortfall = F.col("highest_earlier_reading").cast("long") - F.col("odometer_reading")
+    shortfall = F.col("highest_earlier_reading").cast("long") - reading
     return join_compare(readings, suspect, instant, shortfall > 0).withColumn("rollback_miles", shortfall)
 
 

@@ -9,7 +9,7 @@ Nulls pass every check but `NotNull`. `where` limits a check to the rows that me
 from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import date
-from typing import Any, ClassVar
+from typing import Any, ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ from forecourt.operators.integrity import find_orphans
 PASS, WARN, ERROR = "pass", "warn", "error"
 
 
+class Tables(Protocol):
+    """Frames by name: a dict, or a warehouse."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class ColumnCheck:
     """Base of the column checks. A new row-by-row check needs only a `kind` and a `condition`."""
@@ -136,7 +142,7 @@ class Check:
     find: Callable[..., DataFrame]
     on_column: ColumnCheck | None = None
 
-    def violations(self, tables) -> DataFrame:
+    def violations(self, tables: Tables) -> DataFrame:
         return self.find(*(tables[name] for name in self.reads))
 
     def status(self, failures: int) -> str:

@@ -16,13 +16,14 @@ from forecourt.quality.checks import (
     PhoneFormat,
     Positive,
     Relationship,
+    Tables,
     Unique,
     checks_on,
 )
 from forecourt.quality.suite import STAGING_CHECKS
 
 
-def list_violations(tables: Warehouse, checks: Iterable[Check], *columns: str) -> DataFrame:
+def list_violations(tables: Tables, checks: Iterable[Check], *columns: str) -> DataFrame:
     """Stack the violations of column checks under their model and column names.
 
     `columns` are SQL expressions, in which `{value}` stands for the checked column and `{id}` for the model's first.
@@ -89,9 +90,10 @@ def check_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_phone_format(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customers, salespeople and locations whose phone is still not ten digits after cleaning."""
-    models = ("dim_customers", "dim_salespeople", "dim_dealerships")
-    checks = [check for model in models for check in checks_on(model, PhoneFormat("phone"))]
-    return list_violations(Warehouse(spark, data_dir, out_dir), checks, "{id} AS row_id", "phone").drop("column_name")
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    tables = {model: warehouse.unflagged(model) for model in ("dim_customers", "dim_salespeople", "dim_dealerships")}
+    checks = [check for model in tables for check in checks_on(model, PhoneFormat("phone"))]
+    return list_violations(tables, checks, "{id} AS row_id", "phone").drop("column_name")
 
 
 def check_future_dates(spark: SparkSession, data_dir: str, as_of: date = rules.AS_OF) -> DataFrame:

@@ -1,23 +1,14 @@
-"""Counting the failures of many checks at once.
+"""Grading checks, and the report that a run hands back."""
 
-One query per check would scan a model, and recompute a view, once per check. Instead each model is scanned once and
-emits a small entry per row and check that concerns it. One aggregation by check and value then settles every kind:
-a value is repeated if it has several entries, and orphaned if its parent table sent none. Entries are combined before
-the shuffle, so a hot key costs one row per task.
-"""
-
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.shape import union_all
-from forecourt.parallel import side_by_side
-from forecourt.quality.checks import ERROR, PASS, WARN, AcceptedValues, Check, Relationship, Unique
+from forecourt.quality.checks import ERROR, PASS, WARN, Check, Tables
+from forecourt.quality.counting import count_failures
 from forecourt.sources.scratch import literal_frame
 
 
@@ -45,8 +36,8 @@ class Report:
         return literal_frame(spark, self.rows, self.schema)
 
 
-def quality_report(tables, checks: Sequence[Check]) -> Report:
-    """Run all `checks` on `tables`, a warehouse or a dict of frames, and grade each."""
+def quality_report(tables: Tables, checks: Sequence[Check]) -> Report:
+    """Run all `checks` and grade each."""
     failures = count_failures(tables, checks)
     rows = [
         {
@@ -59,65 +50,3 @@ def quality_report(tables, checks: Sequence[Check]) -> Report:
         for check in checks
     ]
     return Report(rows, "check_name string, model_name string, severity string, failures bigint, status string")
-
-
-def count_failures(tables, checks: Sequence[Check]) -> dict[str, int]:
-    """The number of violations of each check. Column checks share one job, and the others run beside it."""
-    if len({check.name for check in checks}) < len(checks):
-        raise ValueError("check names must be unique")
-    if not checks:
-        return {}
-    frames = {name: tables[name] for check in checks for name in check.reads}
-    fused = [check for check in checks if check.on_column]
-    separate = {check.name: check for check in checks if not check.on_column}
-
-    def count(name: str | None) -> dict[str, int]:
-        return {name: separate[name].violations(frames).count()} if name else _count_together(frames, fused)
-
-    spark = frames[checks[0].reads[0]].sparkSession
-    counted = side_by_side(spark, count, [None, *separate])
-    return {name: failures for result in counted.values() for name, failures in result.items()}
-
-
-def _count_together(frames: dict[str, DataFrame], checks: Sequence[Check]) -> dict[str, int]:
-    if not checks:
-        return {}
-
-    def is_kind(kind: type) -> Column:
-        return F.col("check").isin([i for i, check in enumerate(checks) if isinstance(check.on_column, kind)])
-
-    per_value = _entries(frames, checks).groupBy("check", "number", "text")
-    tallies = per_value.agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
-    failures = (
-        F.when(F.col("has_parent"), 0)
-        .when(is_kind(Unique), (F.col("rows") > 1).cast("long"))
-        .when(is_kind(AcceptedValues), 1)
-        .otherwise(F.col("rows"))
-    )
-    found = dict(tallies.where(failures > 0).groupBy("check").agg(F.sum(failures)).collect())
-    return {check.name: found.get(i, 0) for i, check in enumerate(checks)}
-
-
-def _entries(frames: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """The entries of all checks. Integer values travel in `number`, others in `text`; row checks need neither."""
-    no_number, no_text = F.lit(None).cast("long"), F.lit(None).cast("string")
-    by_model = defaultdict(list)
-    for index, check in enumerate(checks):
-        test = check.on_column
-        sides = [(check.reads[0], test.column, test.suspects())]
-        if isinstance(test, Relationship):
-            field = test.field or test.column
-            sides.append((test.to, field, F.isnotnull(field)))
-        integral = all(isinstance(frames[model].schema[column].dataType, IntegralType) for model, column, _ in sides)
-        for side, (model, column, applies) in enumerate(sides):
-            if not isinstance(test, Unique | AcceptedValues | Relationship):
-                value = (no_number, no_text)
-            elif integral:
-                value = (F.col(column).cast("long"), no_text)
-            else:
-                value = (no_number, F.col(column).cast("string"))
-            by_model[model].append(F.when(applies, F.struct(F.lit(index), F.lit(side > 0), *value)))
-    return union_all(
-        frames[model].select(F.inline(F.array(entries)).alias("check", "is_parent", "number", "text"))
-        for model, entries in by_model.items()
-    ).dropna(subset="check")

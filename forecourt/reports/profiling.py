@@ -28,7 +28,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, blanks and estimated distinct values of every raw column."""
     tables = Warehouse(spark, data_dir)
     profiles = {table: estimated_profile(tables[table]) for table in RAW_SCHEMAS}
-    return union_labelled(profiles, "table_name").drop("data_type")
+    return union_labelled(profiles, "table_name")
 
 
 def approx_placeholder_values(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:

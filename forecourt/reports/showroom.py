@@ -47,10 +47,10 @@ def top_salespeople(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def vehicle_margin_subtotals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gross margin and days to sell of validly priced vehicles: per location and make, per location, and overall."""
     tables = Warehouse(spark, data_dir, out_dir)
-    stock = tables["dim_vehicles"].where("is_valid_pricing").select("vehicle_id", "make", "cost", "acquisition_date")
+    stock = tables.unflagged("dim_vehicles").where("is_valid_pricing")
     sold = join_many_to_one(
         completed_sales(tables["fct_sales_transactions"]),
-        stock,
+        stock.select("vehicle_id", "make", "cost", "acquisition_date"),
         "vehicle_id",
         sample_from=tables["stg_sales_transactions"],
     )

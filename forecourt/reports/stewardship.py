@@ -107,7 +107,7 @@ def text_correction_log(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store the old and the new value of every text that differs between a published row and its raw row."""
     tables = Warehouse(spark, data_dir, out_dir)
     changes = {
-        mart: _corrections(tables[raw], tables[mart], key, columns)
+        mart: _corrections(tables[raw], tables.unflagged(mart), key, columns)
         for mart, (raw, key, columns) in CORRECTED_COLUMNS.items()
     }
     return publish_table(union_labelled(changes, "model_name"), "text_correction_log", tables.store)

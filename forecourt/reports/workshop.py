@@ -78,7 +78,7 @@ def technician_workload(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def parts_stock_cover(spark: SparkSession, data_dir: str, year: int = rules.AS_OF.year - 1) -> DataFrame:
-    """For each stock item, its use in the completed orders of `year`, and how many days the stock lasts at that rate."""
+    """For each stock item, its use in the completed orders of `year`, and the days its stock lasts at that rate."""
     tables = Warehouse(spark, data_dir)
     orders = completed_orders(tables["stg_service_orders"]).where(
         f"started_at >= TIMESTAMP_NTZ '{year:04d}-01-01' AND started_at < TIMESTAMP_NTZ '{year + 1:04d}-01-01'"

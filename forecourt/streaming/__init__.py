@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as raw rows arrive.
 
-Each `follow_*` function starts a query on any streaming DataFrames with the raw schemas. Each `stream_*` job runs one on
-the files of a data folder until it has caught up, and returns the stored result. Running it again with the same
+Each `follow_*` function starts a query on any streaming DataFrames with the raw schemas. Each `stream_*` job runs one
+on the files of a data folder until it has caught up, and returns the stored result. Running it again with the same
 `out_dir` resumes from its checkpoint.
 
 Records can be months late or mistyped into the future, and none may be dropped for that, so no job uses a watermark.

@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timedelta
 NAMES = ["Ana", "Anna", "Bo", "Émile", "Zed", ""]
 PHONES = ["(212) 555-0142", "+1 212.555.0142", "2125550199", "000-000-0000", "555-01", "n/a", "", "22125550142"]
 EMAILS = ["a@mail.example", " A@mail.example", "b@@mail.example", "c@mail", "", " ", "d@mail.example\n"]
-STATES = ["CA", "california ", " Texas", "Ohio", "\tny", ""]
+STATES = ["CA", "california ", "\u00a0Texas", "Ohio", "\tny", ""]
 BIRTHS = ["03/04/1990", "1990-3-4", " 12/31/2010 ", "2011-01-01", "02/30/1990", "1/2/26", "2026-01-02", "soon", ""]
 MAKES = ["Toyota"] * 6 + ["Émberon"] * 6 + ["land ROVER"] * 4 + ["TOYATA", " toyata", ""]
 TEXTS = ["Oil", 'Hose, 18" \\ clamp', "two\nlines", " padded ", ""]

@@ -51,6 +51,7 @@ def showroom(spark, tmp_path_factory):
         (4, "Robert", "2125550142", "a@example.com"),
         (5, "Robert", "212-555-0199", "a@example.com"),
     ]
+    statuses = ["in_stock", "in_stock", "in_stock", "sold"]
     sales = [
         (1, 1, 1, 0.0, None, "completed"),
         (2, 1, 1, 100.0, "99", "completed"),
@@ -65,7 +66,7 @@ def showroom(spark, tmp_path_factory):
             {"customer_id": i, "first_name": name, "phone": phone, "email": email, "date_of_birth": "2011-06-01"}
             for i, name, phone, email in customers
         ],
-        raw_vehicles=[{"vehicle_id": i, "vin": f"V{i}", "status": "in_stock" if i < 4 else "sold"} for i in range(1, 5)],
+        raw_vehicles=[{"vehicle_id": i, "vin": f"V{i}", "status": status} for i, status in enumerate(statuses, 1)],
         raw_sales_transactions=[
             (i, vehicle, customer, 1, 1, date(2024, 3, 5), price, trade_in, "cash", status)
             for i, vehicle, customer, price, trade_in, status in sales
@@ -80,7 +81,8 @@ def test_recorded_totals_are_held_against_all_recorded_lines(workshop):
 
 
 def test_line_fact_reprices_and_keeps_invalid_lines(workshop):
-    assert rows(workshop["fct_service_line_items"].select("line_item_id", "part_id", "line_total", "is_valid_line")) == [
+    columns = ["line_item_id", "part_id", "line_total", "is_valid_line"]
+    assert rows(workshop["fct_service_line_items"].select(columns)) == [
         (1, 1, 20, True),
         (2, None, 50, True),
         (3, None, 30, True),

@@ -90,8 +90,8 @@ def test_average_takes_halves_away_from_zero_and_skips_nulls(spark):
     day, month = date(2024, 3, 31), date(2024, 3, 1)
     amounts = {"up": [1.0, 1.01, None], "down": [-1.0, -1.01], "third": [0.01, 0.0, 0.0], "none": [None]}
     values = [(day, shop, amount) for shop, listed in amounts.items() for amount in listed]
-    rollup = monthly_rollup(frame(spark, "day date, shop string, paid double", values), Rollup("day", ("shop",), "paid"))
-    assert rows(rollup) == [
+    takings = frame(spark, "day date, shop string, paid double", values)
+    assert rows(monthly_rollup(takings, Rollup("day", ("shop",), "paid"))) == [
         (month, "down", 2, -2.01, -1.01),
         (month, "none", 1, None, None),
         (month, "third", 3, 0.01, 0.0),

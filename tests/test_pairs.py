@@ -4,8 +4,6 @@ import random
 from itertools import combinations, product
 from string import ascii_lowercase
 
-import pytest
-
 from forecourt.matching.customers import similar_customer_pairs
 from forecourt.operators import pairs
 from tests.support import by_sql, frame, records, rows

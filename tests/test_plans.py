@@ -7,7 +7,7 @@ import pytest
 from forecourt.jobs import all_jobs
 from forecourt.models.catalog import MODELS
 from forecourt.plans.warehouse import Warehouse
-from forecourt.quality import report
+from forecourt.quality import counting
 from forecourt.quality.suite import STAGING_CHECKS
 from tests.support import physical_plan, settings
 
@@ -61,4 +61,4 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, warehouse):
 
 
 def test_all_staging_checks_share_one_scan_per_table(warehouse):
-    assert len(columns_read(physical_plan(report._entries(warehouse, STAGING_CHECKS)))) == 11
+    assert len(columns_read(physical_plan(counting._entries(warehouse, STAGING_CHECKS)))) == 11

@@ -40,7 +40,7 @@ def test_csv_from_other_writers_is_read(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    ["day,id\n1,2024-01-02\n", "id,day\n1.5,2024-01-02\n", "id,day\n1,2024\n", "id,day\n1\n", "id,day\n1,2024-01-02,x\n"],
+    ["day,id\n1,2024-01-02\n", "id,day\n1.5,\n", "id,day\n1,2024\n", "id,day\n1\n", "id,day\n1,2024-01-02,x\n"],
     ids=["wrong header", "not an integer", "not a date", "too few cells", "too many cells"],
 )
 def test_malformed_csv_fails_and_stores_nothing(spark, tmp_path, store, content):

@@ -26,7 +26,7 @@ CASES = {
     "states": (
         standardize.standardize_states,
         {},
-        {"new york ": "NY", " tx　": "TX", "Ohio": "OHIO", "texas\t": "TEXAS\t", "": ""},
+        {"new york ": "NY", "\u00a0tx\u3000": "TX", "Ohio": "OHIO", "texas\t": "TEXAS\t", "": ""},
     ),
     "other states": (standardize.standardize_states, {"mapping": {"Ohio": "OH"}}, {"ohio": "OH", "Texas": "TEXAS"}),
     "capitals": (standardize.capitalize_values, {}, {" land ROVER ": "Land rover", "BMW": "Bmw", "éÉ": "Éé", "": ""}),
@@ -53,7 +53,7 @@ CASES = {
         {},
         {
             "03/04/1990": date(1990, 3, 4),
-            " 3/4/1990 ": date(1990, 3, 4),
+            " 3/4/1990\u00a0": date(1990, 3, 4),
             "1990-3-4": date(1990, 3, 4),
             "02/30/1990": None,
             "3/4/90": None,
