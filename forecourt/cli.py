@@ -70,6 +70,13 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.data_dir, **options)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the parts of a ledger or streamed table while its job is stopped, and name the folders no longer needed."""
+    store = TableStore(spark, args.out_dir)
+    store.compact(args.table)
+    print(*store.superseded(args.table), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description="Clean, check and model dealership data on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -85,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
         _violations: ("check", "data_dir", "--out-dir"),
         _sql: ("query", "data_dir", "--out-dir"),
         _job: ("job", "data_dir", "--out-dir"),
+        _compact: ("table", "out_dir"),
     }.items():
         command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.incremental.ledger import FirstEntries, backlog, split_at
-from forecourt.models.dimensions import dim_customers
+from forecourt.models.dimensions import described_customers, dim_customers
 from forecourt.models.staging import clean_customers
 from forecourt.operators.changes import compare_versions
 from forecourt.operators.shape import union_all
@@ -31,14 +31,25 @@ def merge_customers(store: TableStore, delivery: str, raw_customers: DataFrame,
     if pending is None:
         return
     entries = pending.entries[CUSTOMERS.table]
-    regroup, untouched = [clean_customers(entries, as_of).withColumnRenamed("email_cleaned", "email")], []
+    newcomers, displaced = clean_customers(entries, as_of), CUSTOMERS.displaced_ids(entries)
     if store.exists(DIMENSION):
-        groups = regroup[0].select(*rules.CUSTOMER_CONTACT_KEY, F.lit(True).alias("touched")).distinct()
-        stored = join_many_to_one(store.read(DIMENSION), groups, rules.CUSTOMER_CONTACT_KEY, "left", nulls_equal=True)
-        regroup.append(stored.where("touched"))
-        untouched.append(stored.where("touched IS NULL").drop("touched"))
-    members = materialize(union_all(regroup).join(CUSTOMERS.displaced_ids(entries), "customer_id", "left_anti"))
-    store.replace(DIMENSION, union_all([dim_customers(members), *untouched]), pending.label)
+        both = union_all([store.read(DIMENSION), described_customers(newcomers)])
+        merged = _regrouped(both.join(displaced, "customer_id", "left_anti"), newcomers)
+    else:
+        merged = dim_customers(newcomers.join(displaced, "customer_id", "left_anti"), raw=entries)
+    store.replace(DIMENSION, merged, pending.label)
+
+
+def _regrouped(customers: DataFrame, newcomers: DataFrame) -> DataFrame:
+    contact = list(rules.CUSTOMER_CONTACT_KEY)
+    touched = join_many_to_one(customers, newcomers.select(contact).distinct(), contact, "left_semi", nulls_equal=True)
+    groups = touched.groupBy(contact).agg(F.min("customer_id").alias("new_id"), (F.count("*") > 1).alias("new_flag"))
+    return (
+        join_many_to_one(customers, materialize(groups), contact, "left", nulls_equal=True)
+        .withColumn("canonical_customer_id", F.coalesce("new_id", "canonical_customer_id"))
+        .withColumn("is_likely_duplicate", F.coalesce("new_flag", "is_likely_duplicate"))
+        .drop("new_id", "new_flag")
+    )
 
 
 def merge_customer_dimension(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import average_cents, cents, money
 from forecourt.functions.temporal import day_literal, month_start
 from forecourt.operators.dedup import keep_first
+from forecourt.operators.pruning import near, sharing_keys
 from forecourt.operators.rollup import Rollup
 from forecourt.sources.store import TableStore, month_part
 
@@ -27,17 +28,6 @@ def split_at(df: DataFrame, time: str, cutoff: date) -> tuple[DataFrame, DataFra
     return df.where(is_early), df.where(~is_early | F.isnull(time))
 
 
-def near(history: DataFrame, arrivals: DataFrame, column: str, before: int = 0, after: int = 0) -> DataFrame:
-    """The rows of `history` whose date or id is null, or lies within the span of `arrivals` plus the margins.
-
-    Deliveries come roughly in order, so Parquet statistics let this filter skip most of a long history unread.
-    """
-    value = F.col(column)
-    low, high = arrivals.agg((F.min(value) - before).cast("string"), (F.max(value) + after).cast("string")).first()
-    data_type = history.schema[column].dataType
-    return history.where(value.isNull() | value.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
-
-
 @dataclass(frozen=True)
 class FirstEntries:
     """`keep_first` across deliveries: the ledger of the row with the lowest id per key.
@@ -60,7 +50,8 @@ class FirstEntries:
             store.append(self.table, firsts.withColumn("displaces", F.lit(None).cast("long")), delivery)
             return
         history = store.read(self.table)
-        rivals = near(history, arrivals, self.dated_by) if self.dated_by else history
+        recent = near(history, arrivals, self.dated_by) if self.dated_by else history
+        rivals = sharing_keys(recent, arrivals, self.keys)
         holders = rivals.groupBy([F.col(key).alias(f"_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
         contested = firsts.join(holders.agg(F.min(self.id_column).alias("displaces")), same_key, "left")

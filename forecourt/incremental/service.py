@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.incremental.ledger import adjust_rollup, backlog, near, split_at
+from forecourt.incremental.ledger import adjust_rollup, backlog, split_at
 from forecourt.models.service import SERVICE_REVENUE, completed_orders, fct_service_orders
 from forecourt.operators.changes import compare_versions
+from forecourt.operators.pruning import near
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.store import TableStore
 

@@ -15,24 +15,32 @@ from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.scratch import materialize
 
 
-def pair_features(pairs: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """The pairs whose two customers exist, with `features`: the level of agreement on each field, in either order."""
+def compare_pairs(pairs: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """The pairs whose two customers exist, with their level of agreement on each field."""
     paired = with_both_sides(pairs, customer_profiles(raw_customers), "customer_id")
-    levels = paired.select(*pairs.columns, *[agreement(field).alias(field) for field in FIELDS])
-    indicators = [(F.col(field) == level).cast("double") for field in FIELDS for level in (DIFFERENT, CLOSE, EQUAL)]
-    return levels.select(*pairs.columns, array_to_vector(F.array(indicators)).alias("features"))
+    return paired.select(*pairs.columns, *[agreement(field).alias(field) for field in FIELDS])
+
+
+def with_features(compared: DataFrame) -> DataFrame:
+    """Add `features`: one indicator per field and level, none of them set where a value is missing."""
+    indicators = [f"double({field} = {level})" for field in FIELDS for level in (DIFFERENT, CLOSE, EQUAL)]
+    return compared.withColumn("features", array_to_vector(F.expr(f"array({', '.join(indicators)})")))
 
 
 def learn_customer_matches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, train_before: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Train on the verdicts given before `train_before`, and score every pair that was put to a clerk since."""
+    """Train on the verdicts given before `train_before`, and score every pair that was put to a clerk since.
+
+    Pairs with the same levels and verdict become one weighted row, so fitting does not slow as verdicts pile up.
+    """
     tables = Warehouse(spark, data_dir)
-    pairs = materialize(pair_features(tables["match_reviews"], tables["raw_customers"]))
+    pairs = materialize(compare_pairs(tables["match_reviews"], tables["raw_customers"]))
     is_past = F.col("reviewed_at") < day_literal(train_before)
-    training = pairs.where(is_past).select("features", F.col("same_person").cast("double").alias("label")).dropna()
-    classifier = LogisticRegression(regParam=0.005, standardization=False, tol=1e-5)
-    model = train_and_store([classifier], training, out_dir, "customer_matches")
-    return with_probability(pairs.where(~is_past), model, "match_probability").selectExpr(
+    decided = pairs.where(is_past).dropna(subset="same_person")
+    training = materialize(decided.groupBy(*FIELDS, F.col("same_person").cast("double").alias("label")).count())
+    classifier = LogisticRegression(weightCol="count", regParam=0.005, standardization=False, tol=1e-5)
+    model = train_and_store([classifier], with_features(training), out_dir, "customer_matches")
+    return with_probability(with_features(pairs.where(~is_past)), model, "match_probability").selectExpr(
         "review_id", "customer_id_a", "customer_id_b", "match_probability", "match_probability >= 0.5 AS is_match"
     )

@@ -59,7 +59,8 @@ def learn_sale_prices(
     tables = Warehouse(spark, data_dir, out_dir)
     sales, vehicles = tables["raw_sales_transactions"], tables["stg_vehicles"]
     is_past = F.col("sale_date") < day_literal(train_before)
-    past = price_features(completed_sales(tables["fct_sales_transactions"]).where(is_past), vehicles, sample_from=sales)
+    sold = completed_sales(tables.lean("fct_sales_transactions")).where(is_past)
+    past = price_features(sold, vehicles, sample_from=sales)
     stages = [
         CountVectorizer(inputCol="traits", outputCol="held", vocabSize=MAX_TRAITS),
         VectorAssembler(inputCols=["held", *MEASURES], outputCol="features"),

@@ -27,12 +27,12 @@ def suggest_spellings(df: DataFrame, column: str, trusted_share: float, max_edit
     ranked = F.transform(
         "trusted",
         lambda other: F.struct(
-            F.levenshtein(column, other[column], max_edits).alias("distance"),
+            F.levenshtein(column, other[column]).alias("distance"),
             (-other["count"]).alias("rarity"),
             other[column].alias("suggestion"),
         ),
     )
-    closest = F.array_min(F.filter(ranked, lambda candidate: candidate["distance"] >= 0))
+    closest = F.array_min(F.filter(ranked, lambda candidate: candidate["distance"] <= max_edits))
     doubtful = counts.where(~is_trusted).withColumn("trusted", trusted.scalar())
     return doubtful.withColumn("closest", closest).select(column, "count", "closest.suggestion", "closest.distance")
 

@@ -1,7 +1,7 @@
 """Which models exist, what each one reads, and the order in which they can be built."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -119,10 +119,16 @@ MARTS = tuple(name for name, model in MODELS.items() if model.is_stored)
 # The views that shuffle. The others are mere projections, which are cheaper to recompute than to keep.
 COSTLY_VIEWS = ("stg_customers", "stg_vehicles")
 
-# Two dimensions without their duplicate flags, which cost a further shuffle and which few jobs need.
-UNFLAGGED = {
-    "dim_customers": Model("dim_customers", dimensions.described_customers, ("stg_customers",)),
-    "dim_vehicles": Model("dim_vehicles", dimensions.corrected_vehicles, ("stg_vehicles", "stg_sales_transactions")),
+# Marts without the columns that cost a join of their own and that few jobs need: the duplicate flags of customers and
+# vehicles, the trade-in of a sale, and the part of a line. Spark cannot drop those joins, as it knows no unique keys.
+LEAN_MODELS = {
+    model.name: model
+    for model in (
+        Model("dim_customers", dimensions.described_customers, ("stg_customers",)),
+        Model("dim_vehicles", dimensions.corrected_vehicles, ("stg_vehicles", "stg_sales_transactions")),
+        replace(MODELS["fct_sales_transactions"], build=sales.standing_sales),
+        replace(MODELS["fct_service_line_items"], build=service.standing_lines, ids_of=("dim_technicians",)),
+    )
 }
 
 

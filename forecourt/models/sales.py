@@ -32,18 +32,24 @@ def first_bookings(sales: DataFrame) -> DataFrame:
     return keep_first(sales.where(has_price()), rules.SALE_BOOKING_KEY, "transaction_id")
 
 
+def _standing(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Twins share their vehicle, so testing it first changes nothing, and its shuffle serves the search for twins."""
+    of_vehicles = drop_orphans(sales.where(has_price()), vehicles, "vehicle_id")
+    return drop_orphans(first_bookings(of_vehicles), customers, "customer_id", sample_from=sales)
+
+
+def standing_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The sales fact without its trade-ins."""
+    return _standing(sales, customers, vehicles).drop("trade_in_vehicle_id")
+
+
 def fct_sales_transactions(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Sales of every status, without bad prices, double bookings or unknown parties, and with unknown trade-ins nulled.
 
-    Ids are not remapped, so a sale that names a removed re-entry is dropped. Twins share their vehicle, so testing it
-    first changes no result, and leaves the rows partitioned as the search for twins needs them.
+    Ids are not remapped, so a sale that names a removed re-entry is dropped.
     """
-    return (
-        drop_orphans(sales.where(has_price()), vehicles, "vehicle_id")
-        .transform(first_bookings)
-        .transform(drop_orphans, customers, "customer_id", sample_from=sales)
-        .transform(null_orphans, vehicles, "trade_in_vehicle_id", "vehicle_id", sample_from=sales)
-    )
+    kept = _standing(sales, customers, vehicles)
+    return null_orphans(kept, vehicles, "trade_in_vehicle_id", "vehicle_id", sample_from=sales)
 
 
 def mart_sales_performance(sales_fact: DataFrame) -> DataFrame:

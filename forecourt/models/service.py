@@ -39,13 +39,19 @@ def int_service_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return reconcile_totals(orders, lines, "service_order_id", "total_amount", "line_total")
 
 
+def priced_lines_of(lines: DataFrame, orders: DataFrame, technicians: DataFrame) -> DataFrame:
+    """The lines of those `orders` that the order fact keeps, repriced. Invalid lines stay."""
+    return price_lines(cascade_drop(lines, orders, technicians, keys=("service_order_id", "technician_id")))
+
+
+def standing_lines(lines: DataFrame, orders: DataFrame, technicians: DataFrame) -> DataFrame:
+    """The line fact without its parts."""
+    return priced_lines_of(lines, orders, technicians).drop("part_id")
+
+
 def fct_service_line_items(lines: DataFrame, orders: DataFrame, technicians: DataFrame, parts: DataFrame) -> DataFrame:
-    """The lines of the orders that the order fact keeps, repriced, with unknown parts nulled. Invalid lines stay."""
-    return (
-        cascade_drop(lines, orders, technicians, keys=("service_order_id", "technician_id"))
-        .transform(null_orphans, parts, "part_id", sample_from=lines)
-        .transform(price_lines)
-    )
+    """The repriced lines of the kept orders, with unknown parts nulled."""
+    return null_orphans(priced_lines_of(lines, orders, technicians), parts, "part_id", sample_from=lines)
 
 
 def fct_service_orders(orders: DataFrame, lines: DataFrame, technicians: DataFrame) -> DataFrame:

@@ -58,4 +58,4 @@ def flag_exists(
     Set `unique_key` if `df` holds each key once, which saves the search for hot keys.
     """
     present = (other if where is None else other.where(where)).select(as_names(key)).distinct()
-    return join_many_to_one(df, present, key, "left", matched=flag, sample_from=df.limit(0) if unique_key else df)
+    return join_many_to_one(df, present, key, "left", matched=flag, unique_key=unique_key)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import trigrams
 from forecourt.operators.dedup import repeated_keys
 from forecourt.operators.shape import union_all
-from forecourt.operators.skew import join_many_to_one, shuffle_partitions
+from forecourt.operators.sizes import shuffle_partitions
+from forecourt.operators.skew import join_many_to_one
 from forecourt.sources.scratch import materialize, materialize_counting
 
 # A block with more rows than this is crowded.

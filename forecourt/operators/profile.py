@@ -1,9 +1,9 @@
 """Counts that describe tables and their columns, each reading a column only once."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.shape import union_all
@@ -12,6 +12,9 @@ from forecourt.sources.scratch import literal_frame
 # 2^14 sketch buckets give a standard error of 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
 
+# Each task yields a sketch. They are merged in this many groups first, so that no single task has to merge them all.
+MERGE_GROUPS = 256
+
 
 def table_size(df: DataFrame) -> dict[str, int]:
     """The `row_count`, and the number of `null_cells` over all columns."""
@@ -19,21 +22,46 @@ def table_size(df: DataFrame) -> dict[str, int]:
     return df.selectExpr("count(*) AS row_count", f"{nulls} AS null_cells").first().asDict()
 
 
-def estimated_profile(df: DataFrame) -> DataFrame:
-    """Rows, nulls and blanks per column, exactly, and distinct values from a sketch. No row is shuffled."""
+def _listed_columns(tables: Mapping[str, DataFrame]) -> list[dict[str, str]]:
+    """Every column with a short `id`, which stands in for its names in a shuffle."""
+    columns = [(table, *column) for table, df in tables.items() for column in df.dtypes]
+    return [{"id": str(i), "table_name": t, "column_name": c, "data_type": d} for i, (t, c, d) in enumerate(columns)]
+
+
+def _named(columns: list[dict[str, str]], counts: DataFrame) -> DataFrame:
+    """The counts under their column's names. The columns of an empty table count 0."""
+    schema = "id string, table_name string, column_name string, data_type string"
+    return literal_frame(counts.sparkSession, columns, schema).join(counts, "id", "left").drop("id").fillna(0)
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
 
-    def describe(name: str, data_type: str) -> str:
-        value = f"`{name}`"
-        blanks = f"count_if(trim({value}) = '')" if data_type == "string" else "0L"
+
+def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls and blanks of every column, exactly, and distinct values from a sketch. No row is shuffled."""
+    columns, summaries = _listed_columns(tables), defaultdict(list)
+    for column in columns:
+        value = f"`{column['column_name']}`"
+        blanks = f"count_if(trim({value}) = '')" if column["data_type"] == "string" else "0L"
         # The sketch takes few types and skips empty text, so it is given hashes.
         sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
-        return (
-            f"struct('{name}' AS column_name, count(*) AS row_count, count(*) - count({value}) AS null_count, "
-            f"{blanks} AS blank_count, hll_sketch_estimate({sketch}) AS distinct_estimate)"
-        )
-
-    described = ", ".join(describe(*column) for column in df.dtypes)
-    return df.selectExpr(f"array({described}) AS described").select(F.inline("described"))
+        summary = f"struct('{column['id']}', count(*), count({value}), {blanks}, {sketch})"
+        summaries[column["table_name"]].append(summary)
+    partial = union_all(
+        tables[table]
+        .withColumn("_group", _merge_group())
+        .groupBy("_group")
+        .agg(F.expr(f"array({', '.join(listed)}) AS summary"))
+        for table, listed in summaries.items()
+    ).select(F.inline("summary").alias("id", "rows", "filled", "blanks", "sketch"))
+    counts = partial.groupBy("id").agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.sum("filled")).alias("null_count"),
+        F.sum("blanks").alias("blank_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
+    return _named(columns, counts).drop("data_type")
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,16 +70,12 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     The cells of each type are stacked and counted per value. A distinct count per column would instead shuffle every
     cell padded to the width of its table.
     """
-    columns, cells_by_type = [], defaultdict(list)
-    for table, df in tables.items():
-        numbered = defaultdict(list)
-        for name, data_type in df.dtypes:
-            numbered[data_type].append(F.expr(f"`{name}` AS `{len(columns)}`"))
-            columns.append({"id": str(len(columns)), "table_name": table, "column_name": name, "data_type": data_type})
-        for data_type, values in numbered.items():
-            cells_by_type[data_type].append(df.unpivot([], values, "id", "value"))
+    columns, values_by_type = _listed_columns(tables), defaultdict(lambda: defaultdict(list))
+    for column in columns:
+        value = F.col(column["column_name"]).alias(column["id"])
+        values_by_type[column["data_type"]][column["table_name"]].append(value)
     counts = union_all(
-        union_all(cells)
+        union_all(tables[table].unpivot([], values, "id", "value") for table, values in by_table.items())
         .groupBy("id", "value")
         .count()
         .groupBy("id")
@@ -61,23 +85,27 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("count(value) AS distinct_count"),
             F.expr("sum(count * length(value)) AS chars" if data_type == "string" else "0L AS chars"),
         )
-        for data_type, cells in cells_by_type.items()
+        for data_type, by_table in values_by_type.items()
     )
-    schema = "id string, table_name string, column_name string, data_type string"
-    described = literal_frame(counts.sparkSession, columns, schema).join(counts, "id", "left").fillna(0)
-    return described.withColumn("total_chars", F.expr("if(data_type = 'string', chars, NULL)")).drop("id", "chars")
+    chars = F.when(F.col("data_type") == "string", F.col("chars"))
+    return _named(columns, counts).withColumn("total_chars", chars).drop("chars")
 
 
-def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
-    """Every non-null value that fills at least `min_share` of a column, as text, from a sketch of bounded size.
+def frequent_values(df: DataFrame, keys: Sequence[str], value: str, min_share: float) -> DataFrame:
+    """Per key, every non-null value that has at least `min_share` of the `filled_rows`, from a sketch of fixed size.
 
-    Counts are at most an eighth of `min_share` too high, so values that close below the bar may be listed as well.
+    `count_estimate` is at most an eighth of `min_share` too high, so values that close below the bar may be listed too.
     """
     most = int(2 / min_share)
-    filled = df.select(F.col(column).cast("string").alias("value")).dropna()
-    summary = filled.selectExpr("count(*) AS filled_rows", f"approx_top_k(value, {most}, {most * 12}) AS top")
+    tracked = 12 * most
     return (
-        summary.select("filled_rows", F.inline("top"))
+        df.dropna(subset=value)
+        .withColumn("_group", _merge_group())
+        .groupBy(*keys, "_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(`{value}`, {tracked}) AS sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("rows").alias("filled_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .select(*keys, "filled_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
         .where(F.col("count") / F.col("filled_rows") >= min_share)
-        .selectExpr("item AS value", "filled_rows", "count AS count_estimate")
+        .select(*keys, F.col("item").alias(value), "filled_rows", F.col("count").alias("count_estimate"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import Names, as_names
+from forecourt.operators.sizes import reads_little, shuffle_partitions, will_broadcast
 
 SAMPLE_FRACTION = 0.01
 
@@ -22,10 +23,6 @@ PIECE_LOAD = 1 / 8
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_many_to_one(
     df: DataFrame,
     other: DataFrame,
@@ -35,19 +32,24 @@ def join_many_to_one(
     nulls_equal: bool = False,
     matched: str | None = None,
     sample_from: DataFrame | None = None,
+    unique_key: bool = False,
 ) -> DataFrame:
     """Join `df`, whose keys may be skewed, to `other`, which has one row or a few per key.
 
     The result has the columns of `df` followed by the non-key columns of `other`. If `other` is under Spark's
     broadcast threshold, nothing is shuffled and skew is harmless. Beyond it, a sample of the keys is counted right
     away; the rows of each hot key are then spread over several partitions and its partner is copied to each of them.
-    `sample_from` names a cheaper frame with about the same keys, usually the table that `df` was derived from.
-    `matched` names a flag to add, which says whether a non-null key found its partner.
+    The sample only steers the partitioning: every row is joined.
+
+    nulls_equal: let a null key match a null key.
+    matched: name of a flag to add, which says whether a non-null key found its partner.
+    sample_from: a cheaper frame with about the same keys, usually the table that `df` was derived from.
+    unique_key: `df` has each key once, so there is no hot key to look for.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = as_names(on)
-    if _needs_shuffle(df, other):
+    if not (unique_key or reads_little(df) or will_broadcast(other)):
         fingerprint = _fingerprint(df, other, keys)
         hot = hot_keys(df if sample_from is None else sample_from, fingerprint)
         if hot:
@@ -80,19 +82,6 @@ def hot_keys(df: DataFrame, fingerprint: Column) -> dict[int, int]:
     return {key: 2 ** math.ceil(math.log2(load / PIECE_LOAD)) for key, load in loads.items() if load >= HOT_KEY_LOAD}
 
 
-def _needs_shuffle(df: DataFrame, other: DataFrame) -> bool:
-    """False if Spark will broadcast `other`, or if all that `df` reads is no larger than a broadcast itself."""
-    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    if sum(_estimated_bytes(inputs.apply(i)) for i in range(inputs.size())) <= limit:
-        return False
-    return _estimated_bytes(other._jdf.queryExecution().optimizedPlan()) > limit
-
-
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
 def _fingerprint(df: DataFrame, other: DataFrame, keys: list[str]) -> Column:
     """A hash of the key that agrees on both sides, also when one holds it in a narrower type."""
     common = df.select(keys).union(other.select(keys)).schema

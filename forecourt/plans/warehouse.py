@@ -1,18 +1,18 @@
 """Access to every table and model by name, whether or not it has been stored yet."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models.catalog import COSTLY_VIEWS, MARTS, MODELS, UNFLAGGED, Model, upstream
+from forecourt.models.catalog import COSTLY_VIEWS, LEAN_MODELS, MARTS, MODELS, Model, upstream
 from forecourt.models.staging import staged_ids
 from forecourt.parallel import side_by_side
 from forecourt.rules import AS_OF
 from forecourt.sources.raw import read_table, table_stamp
 from forecourt.sources.schemas import RAW_SCHEMAS
-from forecourt.sources.scratch import new_output_folder
+from forecourt.sources.scratch import cached, new_output_folder
 from forecourt.sources.store import TableStore
 
 
@@ -54,19 +54,13 @@ class Warehouse:
             return self[dimension].select(self[dimension].columns[0])
         return staged_ids(self[dimension.replace("dim_", "raw_")])
 
-    def unflagged(self, name: str) -> DataFrame:
-        """A model for jobs that ignore duplicate flags: these are left out where they would have to be computed."""
-        return self._derive(UNFLAGGED[name]) if name in UNFLAGGED and not self.is_complete(name) else self[name]
+    def lean(self, name: str) -> DataFrame:
+        """A table for jobs that need none of the columns that `LEAN_MODELS` leave out. Unless stored, it is cheaper."""
+        return self._derive(LEAN_MODELS[name]) if name in LEAN_MODELS and not self.is_complete(name) else self[name]
 
-    @contextmanager
-    def caching(self) -> Iterator[None]:
+    def caching(self) -> AbstractContextManager:
         """Compute the costly views only once during a run that reads them many times."""
-        views = [self[name].persist() for name in COSTLY_VIEWS]
-        try:
-            yield
-        finally:
-            for view in views:
-                view.unpersist()
+        return cached(*(self[name] for name in COSTLY_VIEWS))
 
     def is_complete(self, name: str) -> bool:
         """Whether a mart is stored in full, from the input as it is now."""
@@ -96,7 +90,7 @@ class Warehouse:
         return self.store.read(name) if self.is_complete(name) else self._derive(MODELS[name])
 
     def _derive(self, model: Model) -> DataFrame:
-        frames = [*(self[table] for table in model.inputs), *map(self.ids, model.ids_of)]
+        frames = [*map(self.lean, model.inputs), *map(self.ids, model.ids_of)]
         return model.build(*frames, as_of=self.as_of) if model.dated else model.build(*frames)
 
     def _stamp(self, table: str) -> str:

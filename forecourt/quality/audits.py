@@ -26,21 +26,21 @@ def audit_orphan_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Warehouse(spark, data_dir, out_dir)
     return _by_layer(
         business_rules.sales_without_vehicle(tables["stg_sales_transactions"], staged_ids(tables["raw_vehicles"])),
-        business_rules.sales_without_vehicle(tables["fct_sales_transactions"], tables.ids("dim_vehicles")),
+        business_rules.sales_without_vehicle(tables.lean("fct_sales_transactions"), tables.ids("dim_vehicles")),
     )
 
 
 def audit_sale_before_acquisition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales dated before their vehicle was acquired."""
     tables = Warehouse(spark, data_dir, out_dir)
-    return business_rules.sales_before_acquisition(tables["fct_sales_transactions"], tables["stg_vehicles"])
+    return business_rules.sales_before_acquisition(tables.lean("fct_sales_transactions"), tables["stg_vehicles"])
 
 
 def audit_overpayments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales and repair orders that were paid beyond their total and the tolerance, for finance to look into."""
     tables = Warehouse(spark, data_dir, out_dir)
     return business_rules.overpaid_bills(
-        tables["stg_payments"], tables["fct_sales_transactions"], tables["fct_service_orders"]
+        tables["stg_payments"], tables.lean("fct_sales_transactions"), tables["fct_service_orders"]
     )
 
 
@@ -58,18 +58,18 @@ def audit_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Warehouse(spark, data_dir, out_dir)
     return _by_layer(
         business_rules.unreconciled_orders(tables["stg_service_orders"], tables["stg_service_line_items"]),
-        business_rules.unreconciled_facts(tables["fct_service_orders"], tables["fct_service_line_items"]),
+        business_rules.unreconciled_facts(tables["fct_service_orders"], tables.lean("fct_service_line_items")),
     )
 
 
 def audit_salvage_certified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Vehicles with a salvage title that are in stock as certified, for compliance to look into."""
-    return business_rules.certified_salvage(Warehouse(spark, data_dir, out_dir).unflagged("dim_vehicles"))
+    return business_rules.certified_salvage(Warehouse(spark, data_dir, out_dir).lean("dim_vehicles"))
 
 
 def audit_sold_twice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Vehicles that still have several completed sales once double bookings are gone."""
-    return business_rules.vehicles_sold_twice(Warehouse(spark, data_dir, out_dir)["fct_sales_transactions"])
+    return business_rules.vehicles_sold_twice(Warehouse(spark, data_dir, out_dir).lean("fct_sales_transactions"))
 
 
 def audit_odometer_rollback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def check_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_phone_format(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customers, salespeople and locations whose phone is still not ten digits after cleaning."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    tables = {model: warehouse.unflagged(model) for model in ("dim_customers", "dim_salespeople", "dim_dealerships")}
+    tables = {model: warehouse.lean(model) for model in ("dim_customers", "dim_salespeople", "dim_dealerships")}
     checks = [check for model in tables for check in checks_on(model, PhoneFormat("phone"))]
     return list_violations(tables, checks, "{id} AS row_id", "phone").drop("column_name")
 

@@ -22,7 +22,7 @@ def before_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def after_phones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every published customer's phone."""
-    return Warehouse(spark, data_dir, out_dir).unflagged("dim_customers").select("customer_id", "phone")
+    return Warehouse(spark, data_dir, out_dir).lean("dim_customers").select("customer_id", "phone")
 
 
 def phones_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def before_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def after_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The states that are left in the customer dimension."""
-    return _spellings(Warehouse(spark, data_dir, out_dir).unflagged("dim_customers"), "state")
+    return _spellings(Warehouse(spark, data_dir, out_dir).lean("dim_customers"), "state")
 
 
 def states_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def before_total_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def after_total_variance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The published repair orders that still disagree with their valid lines. There should be none."""
     tables = Warehouse(spark, data_dir, out_dir)
-    return unreconciled_facts(tables["fct_service_orders"], tables["fct_service_line_items"]).drop("variance")
+    return unreconciled_facts(tables["fct_service_orders"], tables.lean("fct_service_line_items")).drop("variance")
 
 
 def largest_total_variances(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:

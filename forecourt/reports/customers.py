@@ -17,7 +17,7 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str, out_dir: str | N
     tables = Warehouse(spark, data_dir, out_dir)
     is_sale, amount = F.col("reference_type") == "sale", cents("reference_total")
     activity = (
-        completed_bills(tables["fct_sales_transactions"], tables["fct_service_orders"])
+        completed_bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
         .groupBy("customer_id")
         .agg(
             F.count_if(is_sale).alias("sales_count"),
@@ -48,7 +48,7 @@ def service_retention_cohorts(spark: SparkSession, data_dir: str, out_dir: str |
     """Of the customers who first bought in a month, how many visit the workshop in each month from then on."""
     tables = Warehouse(spark, data_dir, out_dir)
     buyers = (
-        completed_sales(tables["fct_sales_transactions"])
+        completed_sales(tables.lean("fct_sales_transactions"))
         .dropna(subset="sale_date")
         .groupBy("customer_id")
         .agg(F.min("sale_date").alias("first_sale"))
@@ -91,7 +91,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     tables = Warehouse(spark, data_dir, out_dir)
     monthly = (
-        completed_bills(tables["fct_sales_transactions"], tables["fct_service_orders"])
+        completed_bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
         .dropna(subset=["bill_date", "dealership_id", "customer_id"])
         .groupBy("dealership_id", month_start("bill_date").alias("activity_month"))
         .agg(F.count("*").alias("activity_count"), F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("sketch"))

@@ -12,7 +12,6 @@ from forecourt.models.billing import BILL_KEY, bills, completed_bills, distinct_
 from forecourt.models.sales import completed_sales
 from forecourt.models.service import completed_orders, is_valid_line
 from forecourt.models.verdicts import order_verdicts, sale_verdicts
-from forecourt.operators.integrity import drop_orphans
 from forecourt.operators.shape import union_all
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.scratch import materialize
@@ -83,7 +82,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | No
     Bills and payments are stacked and aggregated once, which is a full outer join without a hot key.
     """
     tables = Warehouse(spark, data_dir, out_dir)
-    billed = bills(tables["fct_sales_transactions"], tables["fct_service_orders"])
+    billed = bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
     accounts = (
         union_all([billed, distinct_payments(tables["stg_payments"])])
         .groupBy(BILL_KEY)
@@ -112,7 +111,7 @@ def receivables_aging(
     """The completed bills that were still open on `as_of`, per location, kind and age."""
     tables = Warehouse(spark, data_dir, out_dir)
     today = day_literal(as_of)
-    due = completed_bills(tables["fct_sales_transactions"], tables["fct_service_orders"])
+    due = completed_bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
     paid = (
         distinct_payments(tables["stg_payments"])
         .where(F.col("payment_date") <= today)
@@ -131,11 +130,16 @@ def receivables_aging(
     )
 
 
+def _per_location_and_month(revenue: DataFrame) -> DataFrame:
+    sums = [sum_or_zero(kind).alias(kind) for kind in ("sales", "service")]
+    return revenue.groupBy("dealership_id", "revenue_month").agg(*sums)
+
+
 def dealership_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales and service revenue of every location in every month, with the year to date and the year before."""
     tables = Warehouse(spark, data_dir, out_dir)
     locations = tables.ids("dim_dealerships")
-    earned = union_all(
+    rollups = union_all(
         [
             tables["mart_sales_performance"].select(
                 "dealership_id", F.col("sale_month").alias("revenue_month"), cents("total_revenue").alias("sales")
@@ -148,16 +152,12 @@ def dealership_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str
         ]
     )
     # Used twice, for the span of the calendar and for its figures.
-    earned = materialize(drop_orphans(earned.dropna(subset="revenue_month"), locations, "dealership_id"))
+    earned = materialize(_per_location_and_month(rollups).dropna().join(locations, "dealership_id", "left_semi"))
     months = earned.agg(F.sequence(F.min("revenue_month"), F.max("revenue_month"), F.expr("INTERVAL 1 MONTH")))
     calendar = locations.withColumn("months", months.scalar()).select(
         "dealership_id", F.explode("months").alias("revenue_month")
     )
-    series = (
-        union_all([earned, calendar])
-        .groupBy("dealership_id", "revenue_month")
-        .agg(sum_or_zero("sales").alias("sales"), sum_or_zero("service").alias("service"))
-    )
+    series = _per_location_and_month(union_all([earned, calendar]))
     total = F.col("sales") + F.col("service")
     in_location = Window.partitionBy("dealership_id").orderBy("revenue_month")
     in_year = Window.partitionBy("dealership_id", F.year("revenue_month")).orderBy("revenue_month")

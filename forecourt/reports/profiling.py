@@ -27,18 +27,17 @@ QUANTILE_ACCURACY = 2000
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, blanks and estimated distinct values of every raw column."""
     tables = Warehouse(spark, data_dir)
-    profiles = {table: estimated_profile(tables[table]) for table in RAW_SCHEMAS}
-    return union_labelled(profiles, "table_name")
+    return estimated_profile({table: tables[table] for table in RAW_SCHEMAS})
 
 
 def approx_placeholder_values(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """Values so frequent in a contact or key column that they must be placeholders or catch-all accounts."""
     tables = Warehouse(spark, data_dir)
-    found = {
-        table: union_labelled({c: frequent_values(tables[table], c, min_share) for c in columns}, "column_name")
+    cells = {
+        table: tables[table].unpivot([], [F.col(c).cast("string").alias(c) for c in columns], "column_name", "value")
         for table, columns in PLACEHOLDER_COLUMNS.items()
     }
-    return union_labelled(found, "table_name")
+    return frequent_values(union_labelled(cells, "table_name"), ["table_name", "column_name"], "value", min_share)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +45,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, out_dir: str | N
     tables = Warehouse(spark, data_dir, out_dir)
     estimates = F.percentile_approx("reference_total", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        completed_bills(tables["fct_sales_transactions"], tables["fct_service_orders"])
+        completed_bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
         .groupBy(F.col("reference_type").alias("kind"), "dealership_id")
         .agg(F.count("*").alias("amount_count"), *[estimates[i].alias(name) for i, name in enumerate(QUANTILES)])
     )

@@ -23,7 +23,7 @@ def top_salespeople(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = Warehouse(spark, data_dir, out_dir)
     league = ["dealership_id", "sale_year"]
     results = (
-        completed_sales(tables["fct_sales_transactions"])
+        completed_sales(tables.lean("fct_sales_transactions"))
         .withColumn("sale_year", F.year("sale_date"))
         .dropna(subset=league)
         .groupBy(*league, "salesperson_id")
@@ -47,9 +47,9 @@ def top_salespeople(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def vehicle_margin_subtotals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gross margin and days to sell of validly priced vehicles: per location and make, per location, and overall."""
     tables = Warehouse(spark, data_dir, out_dir)
-    stock = tables.unflagged("dim_vehicles").where("is_valid_pricing")
+    stock = tables.lean("dim_vehicles").where("is_valid_pricing")
     sold = join_many_to_one(
-        completed_sales(tables["fct_sales_transactions"]),
+        completed_sales(tables.lean("fct_sales_transactions")),
         stock.select("vehicle_id", "make", "cost", "acquisition_date"),
         "vehicle_id",
         sample_from=tables["stg_sales_transactions"],
@@ -72,7 +72,7 @@ def sale_lead_attribution(
     """Credit each completed sale to the buyer's latest lead on the day of the sale or in the days before it."""
     tables = Warehouse(spark, data_dir, out_dir)
     credited = latest_event(
-        completed_sales(tables["fct_sales_transactions"]),
+        completed_sales(tables.lean("fct_sales_transactions")),
         tables["stg_leads"].drop("converted_flag"),
         key="customer_id",
         day="sale_date",

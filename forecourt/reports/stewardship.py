@@ -33,7 +33,7 @@ def review_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store one queue of everything that the models flag instead of fixing, with the money at stake where known."""
     tables = Warehouse(spark, data_dir, out_dir)
     overpaid = business_rules.overpaid_bills(
-        tables["stg_payments"], tables["fct_sales_transactions"], tables["fct_service_orders"]
+        tables["stg_payments"], tables.lean("fct_sales_transactions"), tables["fct_service_orders"]
     )
     queues = [
         _issues(tables["dim_customers"], "customer_id", {"likely_duplicate_customer": F.col("is_likely_duplicate")}),
@@ -107,7 +107,7 @@ def text_correction_log(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store the old and the new value of every text that differs between a published row and its raw row."""
     tables = Warehouse(spark, data_dir, out_dir)
     changes = {
-        mart: _corrections(tables[raw], tables.unflagged(mart), key, columns)
+        mart: _corrections(tables[raw], tables.lean(mart), key, columns)
         for mart, (raw, key, columns) in CORRECTED_COLUMNS.items()
     }
     return publish_table(union_labelled(changes, "model_name"), "text_correction_log", tables.store)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from forecourt import rules
 from forecourt.functions.money import cents, money, sum_or_zero
 from forecourt.functions.temporal import month_start, seconds_between
-from forecourt.models.service import completed_orders, is_valid_line, price_lines
-from forecourt.operators.integrity import cascade_drop, flag_known
+from forecourt.models.service import completed_orders, is_valid_line, priced_lines_of
+from forecourt.operators.integrity import flag_known
 from forecourt.operators.sequence import highest_before
 from forecourt.plans.warehouse import Warehouse
 
@@ -83,9 +83,9 @@ def parts_stock_cover(spark: SparkSession, data_dir: str, year: int = rules.AS_O
     orders = completed_orders(tables["stg_service_orders"]).where(
         f"started_at >= TIMESTAMP_NTZ '{year:04d}-01-01' AND started_at < TIMESTAMP_NTZ '{year + 1:04d}-01-01'"
     )
-    fitted = price_lines(tables["stg_service_line_items"]).where("is_valid_line AND part_id IS NOT NULL")
+    fitted = tables["stg_service_line_items"].where(is_valid_line()).dropna(subset="part_id")
     usage = (
-        cascade_drop(fitted, orders, tables.ids("dim_technicians"), keys=("service_order_id", "technician_id"))
+        priced_lines_of(fitted, orders, tables.ids("dim_technicians"))
         .groupBy("part_id")
         .agg(F.sum("quantity").alias("units_used"), money(F.sum(cents("line_total"))).alias("revenue"))
     )

@@ -2,7 +2,8 @@
 
 import json
 import tempfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -53,6 +54,18 @@ def materialize_counting(df: DataFrame, *conditions: Column) -> tuple[DataFrame,
     return stored, [seen.get[f"count_{i}"] for i in range(len(conditions))]
 
 
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep frames on the executors while a block reads them repeatedly. What is lost is recomputed."""
+    for frame in frames:
+        frame.persist()
+    try:
+        yield
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of run metadata as a frame, without starting Python workers as `createDataFrame` would."""
     listed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

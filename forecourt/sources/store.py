@@ -42,6 +42,14 @@ class Receipt:
     parts: dict[str, str] = field(default_factory=dict)
     label: str | None = None
 
+    def folders(self, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold exactly these parts, by default all. A part that does not exist has no rows."""
+        wanted = self.parts.keys() if parts is None else self.parts.keys() & parts
+        folders = {self.parts[part] for part in wanted}
+        if any(self.parts[other] in folders for other in self.parts.keys() - wanted):
+            raise ValueError("compacted parts can only be read together")
+        return sorted(folders)
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -90,13 +98,26 @@ class TableStore:
             parts[name.removeprefix("part=")] = f"{folder}/{name}"
         self._commit(table, earlier, df, parts, label)
 
+    def compact(self, table: str) -> None:
+        """Rewrite all appended parts but the newest into one folder. Do it while the table's job is stopped cleanly.
+
+        The parts keep their names, so none can be appended again, but from then on they can only be read together.
+        """
+        earlier = self.receipt(table)
+        *older, newest = earlier.parts or [_WHOLE]
+        if earlier.label != newest:
+            raise ValueError(f"{table} in {self.root} is not a table that is appended to")
+        if len(older) > 1:
+            rows = self._scan(table, earlier, older)
+            self._commit(table, earlier, rows, earlier.parts | dict.fromkeys(older, self._write(table, rows)), newest)
+
     def locations(self, table: str) -> list[str]:
         """The Parquet folders of the current version, for readers outside this library."""
-        return [f"{self.root}/{table}/{folder}" for folder in self.receipt(table).parts.values()]
+        return [f"{self.root}/{table}/{folder}" for folder in self.receipt(table).folders()]
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced versions and stopped writes. Ask only while no job is writing the table."""
-        live = {folder.split("/")[1] for folder in self.receipt(table).parts.values()}
+        live = {folder.split("/")[1] for folder in self.receipt(table).folders()}
         written = self._folder.names(f"{table}/data/*")
         return [f"{self.root}/{table}/data/{name}" for name in written if name not in live]
 
@@ -111,6 +132,5 @@ class TableStore:
         return receipt
 
     def _scan(self, table: str, receipt: Receipt, parts: Iterable[str] | None = None) -> DataFrame:
-        wanted = receipt.parts if parts is None else [part for part in parts if part in receipt.parts]
-        paths = [f"{self.root}/{table}/{receipt.parts[part]}" for part in wanted]
+        paths = [f"{self.root}/{table}/{folder}" for folder in receipt.folders(parts)]
         return self.spark.read.schema(StructType.fromJson(receipt.schema)).parquet(*paths)

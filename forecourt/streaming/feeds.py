@@ -1,5 +1,6 @@
 """Reading raw tables as streams, and starting queries whose batches take effect exactly once."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,8 +12,8 @@ from forecourt.sources.raw import read_table, table_stamp
 from forecourt.sources.schemas import RAW_SCHEMAS
 from forecourt.sources.store import TableStore
 
-# A backlog is worked off in at least this many batches, and in more if they would exceed the number of files.
-MIN_BATCHES = 3
+# The files at hand are worked off in this many batches, or in more if each would otherwise have too many.
+BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 # State without a watermark grows with the history, so it is kept on disk rather than on the executors' heaps.
@@ -34,7 +35,7 @@ def read_feed(data_dir: str, table: str, store: TableStore) -> DataFrame:
     data = Folder(spark, data_dir)
     path = f"{data.path}/{table}.parquet" if data.is_folder(f"{table}.parquet") else _cut_up(data_dir, table, store)
     files = Folder(spark, path).count("[^_.]*")
-    per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    per_batch = min(max(math.ceil(files / BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
@@ -42,7 +43,7 @@ def _cut_up(data_dir: str, table: str, store: TableStore) -> str:
     feed, stamp = f"feed_{table}", table_stamp(store.spark, data_dir, table)
     if not store.exists(feed):
         raw = read_table(store.spark, data_dir, table)
-        store.replace(feed, raw.repartition(MIN_BATCHES * max(raw.rdd.getNumPartitions(), 1)), stamp)
+        store.replace(feed, raw.repartition(BATCHES * max(raw.rdd.getNumPartitions(), 1)), stamp)
     elif store.receipt(feed).label != stamp:
         raise ValueError(f"{table} was replaced after {store.root} began to follow it; deliver it as a folder of files")
     return store.locations(feed)[0]

@@ -9,9 +9,10 @@ from forecourt.models.service import price_lines
 from forecourt.models.staging import stg_service_line_items
 from forecourt.models.verdicts import line_verdicts, order_standing
 from forecourt.operators.integrity import flag_known
+from forecourt.operators.pruning import near
 from forecourt.operators.shape import union_all
 from forecourt.plans.warehouse import Warehouse
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import cached, materialize
 from forecourt.streaming.feeds import read_feed, start_query
 
 FACT = "fct_service_line_items"
@@ -23,18 +24,17 @@ def follow_line_items(raw_lines: DataFrame, tables: Warehouse, every: str | None
 
     Orders, technicians and parts are taken as they are when the query starts.
     """
-    standing = materialize(order_standing(tables["stg_service_orders"], tables.ids("dim_technicians")))
+    standing = order_standing(tables["raw_service_orders"], tables.ids("dim_technicians"))
+    orders = materialize(standing.sortWithinPartitions("service_order_id"))
     parts = tables.ids("dim_parts")
 
     def apply_batch(lines: DataFrame, batch: str) -> None:
-        judged = flag_known(line_verdicts(lines, standing), parts, "part_id", "is_known_part", sample_from=lines)
-        judged.persist()
-        try:
+        placed = line_verdicts(lines, near(orders, lines, "service_order_id"))
+        judged = flag_known(placed, parts, "part_id", "is_known_part", sample_from=lines)
+        with cached(judged):
             kept = judged.where("reason IS NULL").withColumn("part_id", F.expr("if(is_known_part, part_id, NULL)"))
             tables.store.append(FACT, price_lines(kept.select(lines.columns)), batch)
             tables.store.append(QUARANTINE, judged.dropna(subset="reason"), batch)
-        finally:
-            judged.unpersist()
 
     return start_query(stg_service_line_items(raw_lines), tables.store, FACT, apply_batch, every)
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.money import cents, money
-from forecourt.incremental.ledger import near
 from forecourt.models.billing import BILL_KEY, bills, is_overpaid
 from forecourt.operators.changes import upsert
 from forecourt.operators.lookup import join_compare
+from forecourt.operators.pruning import near
 from forecourt.operators.shape import union_all
 from forecourt.plans.warehouse import Warehouse
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import cached, materialize
 from forecourt.sources.store import TableStore
 from forecourt.streaming.feeds import read_feed, start_query
 
@@ -30,8 +30,8 @@ def follow_overpayments(raw_payments: DataFrame, tables: Warehouse, every: str |
     Each payment counts once. The bills are taken as they are when the query starts.
     """
     store = tables.store
-    billed = bills(tables["fct_sales_transactions"], tables["fct_service_orders"])
-    totals = materialize(billed.select(*BILL_KEY, "reference_total"))
+    billed = bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
+    totals = materialize(billed.select(*BILL_KEY, "reference_total").sortWithinPartitions("reference_id"))
     accounts = (
         raw_payments.dropDuplicates(["payment_id"])
         .groupBy(BILL_KEY)
@@ -39,10 +39,11 @@ def follow_overpayments(raw_payments: DataFrame, tables: Warehouse, every: str |
     )
 
     def apply_batch(changed: DataFrame, batch: str) -> None:
-        current = changed.join(totals, BILL_KEY)
-        if store.exists(ALERTS):
-            current = upsert(store.read(ALERTS), current, BILL_KEY)
-        store.replace(ALERTS, current.where(is_overpaid()), batch)
+        with cached(changed):
+            current = changed.join(near(totals, changed, "reference_id"), BILL_KEY)
+            if store.exists(ALERTS):
+                current = upsert(store.read(ALERTS), current, BILL_KEY)
+            store.replace(ALERTS, current.where(is_overpaid()), batch)
 
     return start_query(accounts, store, ALERTS, apply_batch, every)
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import rules
-from forecourt.incremental.ledger import FirstEntries, adjust_rollup, backlog, near
+from forecourt.incremental.ledger import FirstEntries, adjust_rollup, backlog
 from forecourt.models.sales import SALES_PERFORMANCE, completed_sales, has_price
 from forecourt.operators.integrity import drop_orphans
+from forecourt.operators.pruning import near
 from forecourt.parallel import side_by_side
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.scratch import materialize
@@ -24,11 +25,11 @@ def follow_sales(raw_sales: DataFrame, tables: Warehouse, every: str | None = No
     difference. Customers and vehicles are taken as they are when the query starts.
     """
     store = tables.store
-    known = side_by_side(store.spark, lambda name: materialize(tables.ids(name)), ("dim_customers", "dim_vehicles"))
+    parents = {"customer_id": tables.ids("dim_customers"), "vehicle_id": tables.ids("dim_vehicles")}
+    known = side_by_side(store.spark, lambda key: materialize(parents[key].sortWithinPartitions(key)), parents)
 
     def apply_batch(sales: DataFrame, batch: str) -> None:
-        of_customers = drop_orphans(sales, known["dim_customers"], "customer_id")
-        SALES.add(store, drop_orphans(of_customers, known["dim_vehicles"], "vehicle_id", sample_from=sales), batch)
+        SALES.add(store, sales, batch)
         pending = backlog(store, ROLLUP, SALES.table)
         if pending is None:
             return
@@ -36,6 +37,8 @@ def follow_sales(raw_sales: DataFrame, tables: Warehouse, every: str | None = No
         displaced = SALES.displaced_ids(won)
         lost = near(store.read(SALES.table), displaced, "transaction_id").join(displaced, "transaction_id", "left_semi")
         signed = won.withColumn("sign", F.lit(1)).unionByName(lost.withColumn("sign", F.lit(-1)))
+        for key, ids in known.items():
+            signed = drop_orphans(signed, near(ids, won, key), key, sample_from=won)
         adjust_rollup(store, ROLLUP, SALES_PERFORMANCE, completed_sales(signed), pending.label)
 
     priced = raw_sales.where(has_price()).drop("trade_in_vehicle_id", "financing_type")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import dedup, integrity, lookup, reconcile
 from forecourt.operators.changes import compare_versions, upsert
+from forecourt.operators.pruning import near, sharing_keys
 from forecourt.operators.rollup import Rollup, monthly_rollup, sum_by
 from forecourt.operators.sequence import highest_before, latest_event
 from forecourt.operators.shape import preview
@@ -116,6 +117,14 @@ def test_versions_are_compared_with_nulls_equal(spark):
     assert rows(upsert(after, before, "key")) == [(1, "a"), (2, None), (3, "c"), (4, None), (None, None)]
 
 
+def test_one_late_arrival_does_not_pull_in_the_history_between(spark, cluster):
+    history = spark.range(1001).selectExpr("nullif(id, 1000) AS id")
+    arrivals = frame(spark, "id bigint", [(3,), (990,), (992,), (None,)])
+    assert [i for (i,) in rows(near(history, arrivals, "id", before=1))] == [2, 3, 989, 990, 991, 992, None]
+    assert [i for (i,) in rows(near(history, arrivals.where("id = 3"), "id"))] == [3, None]
+    assert [i for (i,) in rows(sharing_keys(history, arrivals, "id"))] == [3, 990, 992, None]
+
+
 def test_running_maximum_carries_across_hours(spark):
     rng = random.Random(1)
     start = datetime(1969, 12, 31, 20)

@@ -74,6 +74,17 @@ def test_part_is_appended_once(spark, store):
     assert rows(store.read("t", ["sunday"])) == []
 
 
+def test_compaction_keeps_the_rows_and_the_part_names(spark, store):
+    for day in range(4):
+        store.append("t", spark.range(day, day + 1), f"day {day}")
+    store.compact("t")
+    assert (len(store.locations("t")), len(store.superseded("t"))) == (2, 3)
+    assert rows(store.read("t")) == [(0,), (1,), (2,), (3,)]
+    assert list(store.receipt("t").parts) == ["day 0", "day 1", "day 2", "day 3"]
+    with pytest.raises(ValueError, match="together"):
+        store.read("t", ["day 2", "day 3"])
+
+
 def test_appending_to_a_rebuilt_table_is_refused(spark, store):
     store.replace("t", spark.range(1))
     with pytest.raises(ValueError, match="built whole"):
