@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +54,24 @@ def learn_sale_prices(
 ) -> DataFrame:
     """Train on the completed sales before `train_before`; price the sales since, and all that lack a usable price.
 
-    The model is linear in the logarithm of the price, as trim, age and wear each change a price by a percentage.
+    The model is linear in the logarithm of the price, as trim, age and wear each change a price by a percentage. It
+    never goes beyond the prices it was trained on.
     """
     tables = Warehouse(spark, data_dir, out_dir)
     sales, vehicles = tables["raw_sales_transactions"], tables["stg_vehicles"]
     is_past = F.col("sale_date") < day_literal(train_before)
     sold = completed_sales(tables.lean("fct_sales_transactions")).where(is_past)
-    past = price_features(sold, vehicles, sample_from=sales)
+    past = materialize(price_features(sold, vehicles, sample_from=sales).withColumn("label", F.log("sale_price")))
+    wanted = price_features(sales.where(~is_past | ~has_price() | F.isnull("sale_price")), vehicles)
+
+    cheapest, dearest = past.agg(F.min("sale_price"), F.max("sale_price")).first()
+    if cheapest is None:
+        return wanted.selectExpr("transaction_id", "sale_price", "double(NULL) AS predicted_price")
+    price = f"least(greatest(exp(prediction), {cheapest}D), {dearest}D)"
     stages = [
         CountVectorizer(inputCol="traits", outputCol="held", vocabSize=MAX_TRAITS),
         VectorAssembler(inputCols=["held", *MEASURES], outputCol="features"),
         LinearRegression(regParam=1e-4, solver="normal"),
+        SQLTransformer(statement=f"SELECT transaction_id, sale_price, {price} AS predicted_price FROM __THIS__"),
     ]
-    model = train_and_store(stages, materialize(past.withColumn("label", F.log("sale_price"))), out_dir, "sale_prices")
-
-    wanted = price_features(sales.where(~is_past | ~has_price() | F.isnull("sale_price")), vehicles)
-    scored = wanted.withColumn("prediction", F.lit(None).cast("double")) if model is None else model.transform(wanted)
-    return scored.select("transaction_id", "sale_price", F.exp("prediction").alias("predicted_price"))
+    return train_and_store(stages, past, out_dir, "sale_prices").transform(wanted)

@@ -54,8 +54,8 @@ def join_many_to_one(
         hot = hot_keys(df if sample_from is None else sample_from, fingerprint)
         if hot:
             pieces = _piece_count(fingerprint, hot)
-            # The input partition is the salt: it is the same when a task is retried, and it separates identical rows.
-            df = df.withColumn("_salt", F.spark_partition_id() % pieces)
+            # Not random, so a retried task sends each row the same way. The partition separates identical rows.
+            df = df.withColumn("_salt", F.pmod(F.hash(df.columns[0], F.spark_partition_id()), pieces))
             other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
             keys.append("_salt")
     theirs = {key: f"_their_{key}" for key in keys}

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources.files import Folder
@@ -49,6 +50,17 @@ def _cut_up(data_dir: str, table: str, store: TableStore) -> str:
     return store.locations(feed)[0]
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate merges them where they are read, and a
+    row is new if it was first and last seen in the same batch. A replayed batch keeps its timestamp.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session has not chosen itself, for the duration of the block."""
@@ -62,6 +74,11 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def skip_batch(rows: DataFrame) -> None:
+    """Pass over a replayed batch that was stored before the stop. It must still run for its state to be saved."""
+    rows.write.format("noop").mode("append").save()
+
+
 def start_query(
     stream: DataFrame,
     store: TableStore,
@@ -69,7 +86,7 @@ def start_query(
     apply_batch: Callable[[DataFrame, str], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call `apply_batch` with the new or updated rows of each batch and the batch's name.
+    """Call `apply_batch` with the rows of each batch and the batch's name.
 
     After a stop, the unfinished batch comes again under the same name, which `apply_batch` must tolerate. The query
     runs at the interval `every`, such as '5 minutes'; without one it ends when it has caught up.

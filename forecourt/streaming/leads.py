@@ -5,39 +5,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.models.staging import stg_leads
-from forecourt.operators.changes import upsert
+from forecourt.operators.shape import union_all
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.store import TableStore
-from forecourt.streaming.feeds import read_feed, start_query
+from forecourt.streaming.feeds import first_deliveries, read_feed, skip_batch, start_query
 
 TABLE = "lead_conversion"
+
 _KEYS = ["lead_date", "source_channel"]
+_COUNTS = {
+    "lead_count": "true",
+    "anonymous_count": "customer_id IS NULL",
+    "converted_count": "converted_flag",
+    "decided": "converted_flag IS NOT NULL",
+}
 
 
 def follow_leads(raw_leads: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Count each lead once, however late it or its repeat arrives. Batches upsert totals, so a replay is harmless."""
-    converted = F.count_if("converted_flag")
-    counts = (
-        stg_leads(raw_leads)
-        .withColumn("lead_date", F.to_date("created_at"))
-        .dropDuplicates(["lead_id"])
-        .groupBy(_KEYS)
-        .agg(
-            F.count("*").alias("lead_count"),
-            F.count_if(F.isnull("customer_id")).alias("anonymous_count"),
-            converted.alias("converted_count"),
-            F.try_divide(converted, F.count("converted_flag")).alias("conversion_rate"),
-        )
+    """Add each lead to the stored counts once, however late it or its repeat arrives."""
+    leads = stg_leads(raw_leads).selectExpr(
+        "lead_id", "date(created_at) AS lead_date", "source_channel", "customer_id", "converted_flag"
     )
 
-    def apply_batch(changed: DataFrame, batch: str) -> None:
-        store.replace(TABLE, upsert(store.read(TABLE), changed, _KEYS) if store.exists(TABLE) else changed, batch)
+    def apply_batch(new_leads: DataFrame, batch: str) -> None:
+        stored = store.receipt(TABLE)
+        if stored.label == batch:
+            skip_batch(new_leads)
+            return
+        tallies = new_leads.selectExpr(*_KEYS, *(f"if({test}, 1L, 0L) AS {name}" for name, test in _COUNTS.items()))
+        if stored.version:
+            tallies = union_all([tallies, store.read(TABLE)])
+        counts = tallies.groupBy(_KEYS).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        store.replace(TABLE, counts.withColumn("conversion_rate", F.try_divide("converted_count", "decided")), batch)
 
-    return start_query(counts, store, TABLE, apply_batch, every)
+    return start_query(first_deliveries(leads), store, TABLE, apply_batch, every)
 
 
 def stream_lead_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch up with the leads, and return the stored counts per day and channel."""
     store = Warehouse(spark, data_dir, out_dir).store
     follow_leads(read_feed(data_dir, "raw_leads", store), store).awaitTermination()
-    return store.read(TABLE)
+    return store.read(TABLE).drop("decided")

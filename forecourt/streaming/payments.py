@@ -11,11 +11,12 @@ from forecourt.operators.lookup import join_compare
 from forecourt.operators.pruning import near
 from forecourt.operators.shape import union_all
 from forecourt.plans.warehouse import Warehouse
-from forecourt.sources.scratch import cached, materialize
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import TableStore
-from forecourt.streaming.feeds import read_feed, start_query
+from forecourt.streaming.feeds import first_deliveries, read_feed, skip_batch, start_query
 
 ALERTS = "overpayment_alerts"
+SUBTOTALS = "ledger_paid_per_bill"
 MATCHES = "order_payment_matches"
 SEEN_ORDERS = "ledger_streamed_orders"
 SEEN_PAYMENTS = "ledger_streamed_payments"
@@ -24,28 +25,34 @@ SEEN_PAYMENTS = "ledger_streamed_payments"
 PAYMENT_TERM_DAYS = 30
 
 
+def _per_bill(received: DataFrame) -> DataFrame:
+    paid = money(F.sum(cents("total_paid")))
+    return received.groupBy(BILL_KEY).agg(F.sum("payment_count").alias("payment_count"), paid.alias("total_paid"))
+
+
 def follow_overpayments(raw_payments: DataFrame, tables: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a table of the overpaid bills, from which a refund clears them again.
 
-    Each payment counts once. The bills are taken as they are when the query starts.
+    Each payment counts once. A batch appends one subtotal per bill to a ledger, and only those bills are looked at
+    again. The bills are taken as they are when the query starts.
     """
     store = tables.store
     billed = bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
     totals = materialize(billed.select(*BILL_KEY, "reference_total").sortWithinPartitions("reference_id"))
-    accounts = (
-        raw_payments.dropDuplicates(["payment_id"])
-        .groupBy(BILL_KEY)
-        .agg(F.count("*").alias("payment_count"), money(F.sum(cents("amount"))).alias("total_paid"))
-    )
-
-    def apply_batch(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            current = changed.join(near(totals, changed, "reference_id"), BILL_KEY)
-            if store.exists(ALERTS):
-                current = upsert(store.read(ALERTS), current, BILL_KEY)
-            store.replace(ALERTS, current.where(is_overpaid()), batch)
 
-    return start_query(accounts, store, ALERTS, apply_batch, every)
+    def apply_batch(new_payments: DataFrame, batch: str) -> None:
+        if batch in store.receipt(SUBTOTALS).parts:
+            skip_batch(new_payments)
+        received = new_payments.select(*BILL_KEY, F.lit(1).alias("payment_count"), F.col("amount").alias("total_paid"))
+        touched = store.append(SUBTOTALS, _per_bill(received), batch)
+        accounts = _per_bill(near(store.read(SUBTOTALS), touched, "reference_id")).join(touched, BILL_KEY, "left_semi")
+        current = accounts.join(near(totals, touched, "reference_id"), BILL_KEY)
+        if store.exists(ALERTS):
+            current = upsert(store.read(ALERTS), current, BILL_KEY)
+        store.replace(ALERTS, current.where(is_overpaid()), batch)
+
+    payments = first_deliveries(raw_payments.select("payment_id", *BILL_KEY, "amount"))
+    return start_query(payments, store, ALERTS, apply_batch, every)
 
 
 def stream_overpayment_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,6 +41,7 @@ def test_no_task_receives_a_whole_hot_key(spark):
     with settings(spark, FIXED_SHUFFLE):
         assert largest_share(copies.join(names(spark), "key", "left")) > 1 / 3
         assert largest_share(join_many_to_one(copies, names(spark), "key", "left")) < 1 / 4
+        assert largest_share(join_many_to_one(facts(spark, 120_000).coalesce(1), names(spark), "key", "left")) < 1 / 4
 
 
 def test_small_side_is_broadcast_without_salt(spark):
