@@ -70,6 +70,11 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.data_dir, **options)
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point views in a catalog database at the current version of each stored mart."""
+    Warehouse(spark, args.out_dir, args.out_dir).register(args.database)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the parts of a ledger or streamed table while its job is stopped, and name the folders no longer needed."""
     store = TableStore(spark, args.out_dir)
@@ -92,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         _violations: ("check", "data_dir", "--out-dir"),
         _sql: ("query", "data_dir", "--out-dir"),
         _job: ("job", "data_dir", "--out-dir"),
+        _register: ("database", "out_dir"),
         _compact: ("table", "out_dir"),
     }.items():
         command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)

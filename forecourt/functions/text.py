@@ -80,6 +80,7 @@ def trigrams(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def edit_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """One minus the edit distance over the longer length: 1 for equal texts, 0 for unrelated ones."""
-    return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right), F.lit(1))
+def is_mistyped(left: ColumnOrName, right: ColumnOrName, chars_per_edit: int) -> Column:
+    """Whether the texts differ by at most one edit per `chars_per_edit` characters of the longer one."""
+    allowed = (F.greatest(F.length(left), F.length(right)) / chars_per_edit).cast("int")
+    return F.call_function("levenshtein", left, right, allowed) >= 0

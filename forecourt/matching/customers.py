@@ -7,15 +7,15 @@ from forecourt.functions.text import is_phone_number
 from forecourt.operators.dedup import repeated_keys
 from forecourt.operators.graph import connected_components
 from forecourt.operators.pairs import similar_text_pairs
+from forecourt.operators.sizes import reusable
 from forecourt.operators.skew import join_many_to_one
 from forecourt.plans.warehouse import Warehouse
 from forecourt.rules import MAX_HOUSEHOLD_SIZE
-from forecourt.sources.scratch import materialize
 
 
 def placeholders(df: DataFrame, column: str) -> DataFrame:
     """The values that more rows share than a household has members."""
-    return df.groupBy(column).count().where(F.col("count") > MAX_HOUSEHOLD_SIZE).drop("count")
+    return reusable(df.groupBy(column).count().where(F.col("count") > MAX_HOUSEHOLD_SIZE).drop("count"))
 
 
 def customer_merge_proposals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def customer_merge_proposals(spark: SparkSession, data_dir: str, out_dir: str |
     Each field takes the newest trustworthy value. Groups larger than a household stem from placeholders and get none.
     """
     group = "canonical_customer_id"
-    members = materialize(Warehouse(spark, data_dir, out_dir)["dim_customers"].where("is_likely_duplicate"))
+    members = reusable(Warehouse(spark, data_dir, out_dir)["dim_customers"].where("is_likely_duplicate"))
 
     def newest(column: str, usable: Column) -> Column:
         return F.max(F.when(usable, F.struct("created_at", "customer_id", column)))[column].alias(column)
@@ -55,7 +55,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("is_valid_email"), F.col("email_cleaned")),
         F.when(has_address, F.concat_ws(" ", F.length("address"), F.length("city"), "address", "city", "zip")),
     )
-    contacts = materialize(customers.select("customer_id", identifiers.alias("identifiers")))
+    contacts = reusable(customers.select("customer_id", identifiers.alias("identifiers")))
     held = contacts.select("customer_id", F.explode("identifiers").alias("identifier")).dropna()
     shared = repeated_keys(held, "identifier", F.min("customer_id").alias("first_holder"), count="holders")
     # Linking each holder to the first one connects them all with no more links than holders.
@@ -71,6 +71,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_customer_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Pairs of customers whose name and address read almost the same, whatever their phones: nicknames and typos."""
     customers = Warehouse(spark, data_dir)["stg_customers"].dropna(subset="address")
-    housed = join_many_to_one(customers, placeholders(customers, "address"), "address", "left_anti")
-    described = housed.withColumn("text", F.lower(F.concat_ws(" ", "first_name", "last_name", "address", "zip")))
-    return similar_text_pairs(described, "customer_id", "text", threshold)
+    text = F.lower(F.concat_ws(" ", "first_name", "last_name", "address", "zip"))
+    described = reusable(customers.select("customer_id", "address", text.alias("text")))
+    housed = join_many_to_one(described, placeholders(described, "address"), "address", "left_anti")
+    return similar_text_pairs(housed, "customer_id", "text", threshold)

@@ -14,6 +14,7 @@ from forecourt.operators.dedup import assign_canonical_id
 from forecourt.operators.graph import connected_components
 from forecourt.operators.integrity import flag_known
 from forecourt.operators.pairs import blocked_pairs, with_both_sides
+from forecourt.operators.sizes import reusable
 from forecourt.operators.skew import join_many_to_one
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.scratch import literal_frame, materialize
@@ -40,13 +41,14 @@ def _without_placeholders(profiles: DataFrame) -> DataFrame:
 
 def _compare_customers(raw_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every record with the `profile_id` that stands for its exact copies, and the levels of the candidate pairs."""
-    profiles = materialize(customer_profiles(raw_customers))
+    profiles = reusable(customer_profiles(raw_customers))
     records = materialize(assign_canonical_id(profiles, FIELDS, "customer_id", out="profile_id"))
     distinct = records.where("customer_id = profile_id").drop("profile_id")
     candidates = blocked_pairs(distinct, "customer_id", BLOCKING_RULES)
     # A profile with copies is also compared with itself: equal but nearly empty records need not be one person.
     copied = records.where("customer_id != profile_id").select("profile_id", "profile_id").distinct()
-    paired = with_both_sides(candidates.union(copied), materialize(_without_placeholders(distinct)), "customer_id")
+    evidence = reusable(_without_placeholders(distinct))
+    paired = with_both_sides(candidates.union(copied), evidence, "customer_id", even_keys=True)
     levels = [agreement(field).alias(field) for field in FIELDS]
     return records.select("customer_id", "profile_id"), materialize(paired.select(*candidates.columns, *levels))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import edit_similarity, folded
+from forecourt.functions.text import folded, is_mistyped
 from forecourt.models.staging import clean_customers
 
 FIELDS = ("last_name", "first_name", "date_of_birth", "address", "phone", "email")
@@ -11,8 +11,8 @@ FIELDS = ("last_name", "first_name", "date_of_birth", "address", "phone", "email
 # Levels of agreement on a field.
 MISSING, DIFFERENT, CLOSE, EQUAL = range(4)
 
-# The edit similarity from which two values count as one value mistyped.
-CLOSE_SIMILARITY = 0.8
+# Two values are close if they differ by at most one edit in this many characters.
+CHARS_PER_EDIT = 5
 
 # A nickname shares at least this many first letters with the full name.
 NICKNAME_STEM = 2
@@ -25,15 +25,10 @@ def customer_profiles(raw_customers: DataFrame) -> DataFrame:
     return cleaned.select("customer_id", *comparable)
 
 
-def similarity(field: str) -> Column:
-    """The edit similarity of `<field>_a` and `<field>_b`, or null if either is missing."""
-    return edit_similarity(f"{field}_a", f"{field}_b")
-
-
 def agreement(field: str) -> Column:
     """The level at which `<field>_a` and `<field>_b` agree."""
     first, second = F.col(f"{field}_a"), F.col(f"{field}_b")
-    is_close = similarity(field) >= CLOSE_SIMILARITY
+    is_close = is_mistyped(first, second, CHARS_PER_EDIT)
     if field == "first_name":
         is_close |= F.substring(first, 1, NICKNAME_STEM) == F.substring(second, 1, NICKNAME_STEM)
     return (

@@ -116,9 +116,6 @@ STAGES = (
 MODELS = {model.name: model for stage in STAGES for model in stage}
 MARTS = tuple(name for name, model in MODELS.items() if model.is_stored)
 
-# The views that shuffle. The others are mere projections, which are cheaper to recompute than to keep.
-COSTLY_VIEWS = ("stg_customers", "stg_vehicles")
-
 # Marts without the columns that cost a join of their own and that few jobs need: the duplicate flags of customers and
 # vehicles, the trade-in of a sale, and the part of a line. Spark cannot drop those joins, as it knows no unique keys.
 LEAN_MODELS = {

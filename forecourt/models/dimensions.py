@@ -56,7 +56,7 @@ def int_customer_dedup(customers: DataFrame, raw: DataFrame | None = None) -> Da
 
 def _with_sale_status(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
     """Any completed sale proves that a vehicle is sold, even one that the sales fact drops."""
-    evidenced = flag_exists(vehicles, completed_sales(sales), "vehicle_id", "was_sold", unique_key=True)
+    evidenced = flag_exists(vehicles, completed_sales(sales), "vehicle_id", "was_sold", even_keys=True)
     return reconcile_status(
         evidenced, "status", "was_sold", "sold", fallback="in_stock", out="actual_sale_status", flag="status_matches"
     )

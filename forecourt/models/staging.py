@@ -7,10 +7,9 @@ so two records that differ in nothing but the phone format both stay and are fla
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt import rules
-from forecourt.operators.dedup import keep_first
+from forecourt.operators.dedup import first_ids, keep_first_ids
 from forecourt.operators.standardize import (
     cast_optional_keys,
     cast_temporal,
@@ -32,8 +31,7 @@ def staged_ids(raw: DataFrame) -> DataFrame:
     """The ids of a raw table that its staging view keeps, for callers that need no other column."""
     id_column = raw.columns[0]
     entry_key = {"customer_id": rules.CUSTOMER_ENTRY_KEY, "vehicle_id": rules.VEHICLE_ENTRY_KEY}.get(id_column)
-    kept = raw.groupBy(*entry_key).agg(F.min(id_column).alias(id_column)) if entry_key else raw
-    return kept.select(id_column)
+    return first_ids(raw, entry_key, id_column) if entry_key else raw.select(id_column)
 
 
 def stg_dealerships(raw: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def clean_customers(raw: DataFrame, as_of: date = rules.AS_OF) -> DataFrame:
 
 
 def stg_customers(raw: DataFrame, as_of: date = rules.AS_OF) -> DataFrame:
-    return clean_customers(keep_first(raw, rules.CUSTOMER_ENTRY_KEY, "customer_id"), as_of)
+    return clean_customers(keep_first_ids(raw, rules.CUSTOMER_ENTRY_KEY, "customer_id"), as_of)
 
 
 def stg_leads(raw: DataFrame) -> DataFrame:
@@ -95,7 +93,7 @@ def stg_leads(raw: DataFrame) -> DataFrame:
 
 def stg_vehicles(raw: DataFrame) -> DataFrame:
     return (
-        keep_first(raw, rules.VEHICLE_ENTRY_KEY, "vehicle_id")
+        keep_first_ids(raw, rules.VEHICLE_ENTRY_KEY, "vehicle_id")
         .transform(cast_temporal, {"acquisition_date": "date"})
         .transform(standardize_names, "make", rules.MAKE_ALIASES)
         .transform(extract_integers, "mileage")

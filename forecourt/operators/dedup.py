@@ -10,17 +10,44 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import Names, as_names
 from forecourt.operators.skew import join_many_to_one
 
+_DIGEST = ["_digest_high", "_digest_low"]
 
-def keep_first(df: DataFrame, keys: Names, order_by: str) -> DataFrame:
-    """Keep, for each key, the row with the lowest `order_by`, which must not be null.
 
-    Columns are picked one by one, so a reader that needs only the ids does not pay for the rest of the row.
+def _with_short_key(df: DataFrame, keys: Names) -> tuple[DataFrame, list[str]]:
+    """The frame and the columns to group it by: a 128-bit digest if the key has several texts, else the key itself.
+
+    A name and address weigh several times as much in a shuffle. The chance that any two of a trillion different keys
+    share a digest is about one in 10^15.
     """
+    keys, types = as_names(keys), dict(df.dtypes)
+    if [types[key] for key in keys].count("string") < 2:
+        return df, keys
+    # The hash passes over nulls, so their places are marked.
+    marked = ", ".join(f"isnull(`{key}`), `{key}`" for key in keys)
+    return df.withColumns({half: F.expr(f"xxhash64({seed}, {marked})") for seed, half in enumerate(_DIGEST)}), _DIGEST
+
+
+def keep_first(df: DataFrame, keys: Names, order_by: str) -> DataFrame:
+    """Keep, for each key, the row with the lowest `order_by`, which must not be null. Reads `df` once."""
     keys = as_names(keys)
     picked = [F.expr(f"min_by(`{c}`, `{order_by}`) AS `{c}`") for c in df.columns if c not in keys]
     return df.groupBy(keys).agg(*picked).select(df.columns)
 
 
+def first_ids(df: DataFrame, keys: Names, id_column: str) -> DataFrame:
+    """The lowest id of each key."""
+    keyed, short_key = _with_short_key(df, keys)
+    return keyed.groupBy(short_key).agg(F.min(id_column).alias(id_column)).select(id_column)
+
+
+def keep_first_ids(df: DataFrame, keys: Names, id_column: str) -> DataFrame:
+    """`keep_first` for a wide stored table with unique ids.
+
+    It reads the table twice, but compares no wide rows, and lets later filters reach the scan.
+    """
+    return join_many_to_one(df, first_ids(df, keys, id_column), id_column, "left_semi", even_keys=True)
+
+
 def repeated_keys(df: DataFrame, keys: Names, *aggregates: Column, count: str = "row_count") -> DataFrame:
     """The keys that occur more than once, with their number of rows and any further `aggregates`."""
     return df.groupBy(as_names(keys)).agg(F.count("*").alias(count), *aggregates).where(F.col(count) > 1)
@@ -35,14 +62,20 @@ def assign_canonical_id(
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the lowest id among the rows with the same key, and optionally a `flag` for having such a twin."""
-    groups = repeated_keys(df, match_keys, F.min(id_column).alias(out), count="_rows").drop("_rows")
-    grouped = join_many_to_one(df, groups, match_keys, "left", nulls_equal=True, sample_from=sample_from)
+    grouped = _with_group_value(df, match_keys, F.min(id_column).alias(out), sample_from)
     twin_flag = {flag: F.isnotnull(out)} if flag else {}
     return grouped.withColumns({out: F.coalesce(out, id_column), **twin_flag})
 
 
 def flag_duplicates(df: DataFrame, keys: Names, flag: str, sample_from: DataFrame | None = None) -> DataFrame:
     """Flag every row whose key occurs more than once, including the first."""
-    groups = repeated_keys(df, keys, count=flag)
-    grouped = join_many_to_one(df, groups, keys, "left", nulls_equal=True, sample_from=sample_from)
-    return grouped.withColumn(flag, F.isnotnull(flag))
+    return _with_group_value(df, keys, F.count("*").alias(flag), sample_from).withColumn(flag, F.isnotnull(flag))
+
+
+def _with_group_value(df: DataFrame, keys: Names, aggregate: Column, sample_from: DataFrame | None) -> DataFrame:
+    """Add an aggregate over the rows with the same key, or null for a row that is alone."""
+    keyed, short_key = _with_short_key(df, keys)
+    sample = None if sample_from is None else _with_short_key(sample_from, keys)[0]
+    groups = repeated_keys(keyed, short_key, aggregate, count="_rows").drop("_rows")
+    grouped = join_many_to_one(keyed, groups, short_key, "left", nulls_equal=short_key != _DIGEST, sample_from=sample)
+    return grouped.drop(*_DIGEST)

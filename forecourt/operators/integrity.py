@@ -51,11 +51,11 @@ def null_orphans(
 
 
 def flag_exists(
-    df: DataFrame, other: DataFrame, key: Names, flag: str, where: Column | None = None, unique_key: bool = False
+    df: DataFrame, other: DataFrame, key: Names, flag: str, where: Column | None = None, even_keys: bool = False
 ) -> DataFrame:
     """Add a never-null flag for whether any row of `other` has the same key and meets `where`.
 
-    Set `unique_key` if `df` holds each key once, which saves the search for hot keys.
+    Set `even_keys` if `df` holds each key once, which saves the search for hot keys.
     """
     present = (other if where is None else other.where(where)).select(as_names(key)).distinct()
-    return join_many_to_one(df, present, key, "left", matched=flag, unique_key=unique_key)
+    return join_many_to_one(df, present, key, "left", matched=flag, even_keys=even_keys)

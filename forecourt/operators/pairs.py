@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import trigrams
 from forecourt.operators.dedup import repeated_keys
 from forecourt.operators.shape import union_all
-from forecourt.operators.sizes import shuffle_partitions
+from forecourt.operators.sizes import reusable, shuffle_partitions
 from forecourt.operators.skew import join_many_to_one
 from forecourt.sources.scratch import materialize, materialize_counting
 
@@ -28,13 +28,16 @@ TILE_SIZE = 1000
 # The trigram similarity of two unrelated names and addresses, from which signatures get their length.
 BACKGROUND_SIMILARITY = 0.1
 
+# Signatures are computed in groups of this many values. A wider aggregate compiles to code that runs half as fast.
+MINIMA_PER_AGGREGATE = 40
 
-def with_both_sides(pairs: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
+
+def with_both_sides(pairs: DataFrame, rows: DataFrame, id_column: str, even_keys: bool = False) -> DataFrame:
     """For pairs named by `<id_column>_a` and `_b`, add each column of `rows` twice, under the same suffixes."""
     joined = pairs
     for side in ("a", "b"):
         renamed = rows.toDF(*[f"{column}_{side}" for column in rows.columns])
-        joined = join_many_to_one(joined, renamed, f"{id_column}_{side}", sample_from=pairs)
+        joined = join_many_to_one(joined, renamed, f"{id_column}_{side}", sample_from=pairs, even_keys=even_keys)
     return joined
 
 
@@ -73,7 +76,7 @@ def one_substitution_pairs(df: DataFrame, column: str, length: int) -> DataFrame
         others = [f"substr(`{column}`, {at}, 1)" for at in range(1, length + 1) if (at - start) % 2]
         return f"struct({start} AS start, xxhash64({', '.join([str(start), *others])}) AS block)"
 
-    texts = materialize(df.where(F.length(column) == length))
+    texts = reusable(df.where(F.length(column) == length))
     halves = texts.selectExpr("*", f"inline(array({', '.join(map(half_without, (1, 2)[:length]))}))")
     masked = (
         _sized(halves)
@@ -125,10 +128,9 @@ def _jaccard(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 def _minhash_blocks(texts: DataFrame, bands: int, band_length: int) -> DataFrame:
     """One block per text for each of at least `bands` bands.
 
-    Partitioning by id first lets the trigrams aggregate where they arise. The bands are computed in groups, because
-    Spark stops compiling an aggregate that has more than 100 columns.
+    Partitioning by id first lets the trigrams aggregate where they arise.
     """
-    groups = math.ceil(bands / (96 // band_length))
+    groups = math.ceil(bands / (MINIMA_PER_AGGREGATE // band_length))
     minima = [f"min(xxhash64(token ^ {i}))" for i in range(math.ceil(bands / groups) * band_length)]
     blocks = [f"xxhash64({', '.join(minima[i : i + band_length])})" for i in range(0, len(minima), band_length)]
     return (

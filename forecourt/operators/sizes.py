@@ -5,6 +5,8 @@ No result depends on these estimates, and they all follow spark.sql.autoBroadcas
 
 from pyspark.sql import DataFrame
 
+from forecourt.sources.scratch import materialize
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf
@@ -23,6 +25,11 @@ def reads_little(df: DataFrame) -> bool:
     return sum(_estimated_bytes(inputs.apply(i)) for i in range(inputs.size())) <= _threshold(df)
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """A frame to read several times or to join by its true size. It is written out unless recomputing is cheaper."""
+    return df if reads_little(df) else materialize(df)
+
+
 def _threshold(df: DataFrame) -> int:
     return df.sparkSession._jconf.autoBroadcastJoinThreshold()
 

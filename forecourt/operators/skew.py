@@ -32,7 +32,7 @@ def join_many_to_one(
     nulls_equal: bool = False,
     matched: str | None = None,
     sample_from: DataFrame | None = None,
-    unique_key: bool = False,
+    even_keys: bool = False,
 ) -> DataFrame:
     """Join `df`, whose keys may be skewed, to `other`, which has one row or a few per key.
 
@@ -44,12 +44,12 @@ def join_many_to_one(
     nulls_equal: let a null key match a null key.
     matched: name of a flag to add, which says whether a non-null key found its partner.
     sample_from: a cheaper frame with about the same keys, usually the table that `df` was derived from.
-    unique_key: `df` has each key once, so there is no hot key to look for.
+    even_keys: each key is known to have only a few rows in `df`, so there is no hot key to look for.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = as_names(on)
-    if not (unique_key or reads_little(df) or will_broadcast(other)):
+    if not (even_keys or reads_little(df) or will_broadcast(other)):
         fingerprint = _fingerprint(df, other, keys)
         hot = hot_keys(df if sample_from is None else sample_from, fingerprint)
         if hot:

@@ -1,18 +1,17 @@
 """Access to every table and model by name, whether or not it has been stored yet."""
 
 from collections.abc import Iterable
-from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models.catalog import COSTLY_VIEWS, LEAN_MODELS, MARTS, MODELS, Model, upstream
+from forecourt.models.catalog import LEAN_MODELS, MARTS, MODELS, Model, upstream
 from forecourt.models.staging import staged_ids
 from forecourt.parallel import side_by_side
 from forecourt.rules import AS_OF
 from forecourt.sources.raw import read_table, table_stamp
 from forecourt.sources.schemas import RAW_SCHEMAS
-from forecourt.sources.scratch import cached, new_output_folder
+from forecourt.sources.scratch import new_output_folder
 from forecourt.sources.store import TableStore
 
 
@@ -58,10 +57,6 @@ class Warehouse:
         """A table for jobs that need none of the columns that `LEAN_MODELS` leave out. Unless stored, it is cheaper."""
         return self._derive(LEAN_MODELS[name]) if name in LEAN_MODELS and not self.is_complete(name) else self[name]
 
-    def caching(self) -> AbstractContextManager:
-        """Compute the costly views only once during a run that reads them many times."""
-        return cached(*(self[name] for name in COSTLY_VIEWS))
-
     def is_complete(self, name: str) -> bool:
         """Whether a mart is stored in full, from the input as it is now."""
         label = self.store.receipt(name).label if name in MARTS else None
@@ -83,6 +78,13 @@ class Warehouse:
         for name in (*RAW_SCHEMAS, *MODELS):
             publish_view(self[name], name)
 
+    def register(self, database: str) -> None:
+        """Point permanent views in a catalog database at the stored marts, for other sessions and BI tools."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for mart in filter(self.store.exists, MARTS):
+            (folder,) = self.store.locations(mart)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{mart} AS SELECT * FROM parquet.`{folder}`")
+
     def _open(self, name: str) -> DataFrame:
         if name not in MODELS:
             self._stamp(name)

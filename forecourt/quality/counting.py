@@ -5,8 +5,9 @@ emits a small entry per row and check that concerns it. One aggregation by check
 a value is repeated if it has several entries, and orphaned if its parent table sent none. Entries are combined before
 the shuffle, so a hot key costs one row per task.
 
-Unique ids would not combine at all, and they are most of the entries. They travel as bits instead, 64 neighbouring ids
-to a word, and a word holds no repeat if it has as many bits set as rows went into it.
+Ids would hardly combine at all, and they are most of the entries. They travel as bits instead, 64 neighbouring ids to a
+word. A word holds no repeat if it has as many bits set as rows went into it, and no orphan if the parent set all of
+those bits too. Bits prove a pass but cannot always count failures; such a check is then run again on its own.
 """
 
 from collections import defaultdict
@@ -19,7 +20,7 @@ from pyspark.sql.types import IntegralType
 
 from forecourt.operators.shape import union_all
 from forecourt.parallel import side_by_side
-from forecourt.quality.checks import AcceptedValues, Check, Relationship, Tables, Unique
+from forecourt.quality.checks import ERROR, AcceptedValues, Check, Relationship, Tables, Unique
 
 
 class _Counts(Enum):
@@ -30,6 +31,7 @@ class _Counts(Enum):
     REPEATED_VALUES = auto()
     REPEATED_IDS = auto()
     ORPHANS = auto()
+    ORPHANED_IDS = auto()
 
 
 def count_failures(tables: Tables, checks: Sequence[Check]) -> dict[str, int]:
@@ -58,21 +60,21 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> dict[str, int]:
 
 
 def _count_together(tables: Tables, checks: Sequence[Check]) -> dict[str, int]:
-    """The failures of the column checks, except for those in which an id occurs more than twice.
-
-    Bits reveal the ids that occur exactly twice. If those do not explain all surplus rows, the check is left unsettled.
-    """
+    """The failures of those column checks that one aggregation can settle."""
 
     def counting(what: _Counts) -> Column:
         return F.col("check").isin([i for i, check in enumerate(checks) if _counts(tables, check) is what])
 
-    rows, seen = F.count("*"), F.bit_count(F.bit_or("bit"))
-    seen_twice = seen - F.bit_count(F.bit_xor("bit"))
+    rows = F.count("*")
+    own, parents = F.expr("bit_or(if(is_parent, 0, bit))"), F.expr("bit_or(if(is_parent, bit, 0))")
+    # An id that occurs twice cancels out of the exclusive or. If such ids explain all surplus rows, they are the count.
+    twice = F.bit_count(own) - F.bit_count(F.bit_xor("bit"))
     failures = (
-        F.when(counting(_Counts.REPEATED_IDS), F.when(rows == seen + seen_twice, seen_twice))
+        F.when(counting(_Counts.VALUES), 1)
         .when(counting(_Counts.REPEATED_VALUES), (rows > 1).cast("long"))
-        .when(counting(_Counts.VALUES), 1)
-        .when(counting(_Counts.ORPHANS) & (seen > 0), 0)
+        .when(counting(_Counts.REPEATED_IDS), F.when(rows == F.bit_count(own) + twice, twice))
+        .when(counting(_Counts.ORPHANS), F.when(parents == 0, rows).otherwise(0))
+        .when(counting(_Counts.ORPHANED_IDS), F.when(own.bitwiseAND(parents) == own, 0))
         .otherwise(rows)
     )
     per_value = _entries(tables, checks).groupBy("check", "number", "text").agg(failures.alias("failures"))
@@ -99,24 +101,25 @@ def _counts(tables: Tables, check: Check) -> _Counts:
         case AcceptedValues():
             return _Counts.VALUES
         case Relationship():
-            return _Counts.ORPHANS
+            # A warning is expected to have failures, which makes the second run that bits would need a waste.
+            return _Counts.ORPHANED_IDS if check.severity == ERROR and _on_integers(tables, check) else _Counts.ORPHANS
     return _Counts.ROWS
 
 
 def _entries(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The entries of all checks. A value travels in `number` or `text`; `bit` is an id's bit, or marks a parent."""
+    """The entries of all checks. A value is in `number` or `text`, an id as the `number` of its word and a `bit`."""
     by_model = defaultdict(list)
     for index, check in enumerate(checks):
         counts = _counts(tables, check)
         for is_parent, (model, column) in enumerate(_columns(check)):
-            number, text, bit = "NULL", "NULL", is_parent
-            if counts is _Counts.REPEATED_IDS:
+            number, text, bit = "NULL", "NULL", "1L"
+            if counts in (_Counts.REPEATED_IDS, _Counts.ORPHANED_IDS):
                 number, bit = f"shiftright(`{column}`, 6)", f"shiftleft(1L, int(`{column}` & 63))"
             elif counts is not _Counts.ROWS:
                 number, text = (f"`{column}`", text) if _on_integers(tables, check) else (number, f"`{column}`")
-            entry = F.expr(f"struct({index}, bigint({number}), string({text}), bigint({bit}))")
+            entry = F.expr(f"struct({index}, bigint({number}), string({text}), {bit}, {bool(is_parent)})")
             by_model[model].append(F.when(F.isnotnull(column) if is_parent else check.on_column.suspects(), entry))
     return union_all(
-        tables[model].select(F.inline(F.array(entries)).alias("check", "number", "text", "bit"))
+        tables[model].select(F.inline(F.array(entries)).alias("check", "number", "text", "bit", "is_parent"))
         for model, entries in by_model.items()
     ).dropna(subset="check")

@@ -55,7 +55,7 @@ def customers_with_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     customers, orders = tables["raw_customers"].select("customer_id"), tables["raw_service_orders"]
     unfinished = F.col("status").isin("open", "in_progress")
-    return integrity.flag_exists(customers, orders, "customer_id", "has_open_order", where=unfinished, unique_key=True)
+    return integrity.flag_exists(customers, orders, "customer_id", "has_open_order", where=unfinished, even_keys=True)
 
 
 def payments_with_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,24 @@
 """File metadata through Hadoop's file system API, so that local, HDFS and object store paths behave alike."""
 
-import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet. Methods take paths relative to it."""
+    """A folder that need not exist yet. Its `path` is absolute, and methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._new_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(location).toString().rstrip("/")
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
     def _matches(self, pattern: str):
-        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        return self._fs.globStatus(self._new_path(f"{literal_root}/{pattern}")) or []
+        return self._fs.globStatus(self._at(pattern)) or []
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))

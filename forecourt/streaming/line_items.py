@@ -12,7 +12,7 @@ from forecourt.operators.integrity import flag_known
 from forecourt.operators.pruning import near
 from forecourt.operators.shape import union_all
 from forecourt.plans.warehouse import Warehouse
-from forecourt.sources.scratch import cached, materialize
+from forecourt.sources.scratch import materialize
 from forecourt.streaming.feeds import read_feed, start_query
 
 FACT = "fct_service_line_items"
@@ -30,11 +30,13 @@ def follow_line_items(raw_lines: DataFrame, tables: Warehouse, every: str | None
 
     def apply_batch(lines: DataFrame, batch: str) -> None:
         placed = line_verdicts(lines, near(orders, lines, "service_order_id"))
-        judged = flag_known(placed, parts, "part_id", "is_known_part", sample_from=lines)
-        with cached(judged):
+        judged = flag_known(placed, parts, "part_id", "is_known_part", sample_from=lines).persist()
+        try:
             kept = judged.where("reason IS NULL").withColumn("part_id", F.expr("if(is_known_part, part_id, NULL)"))
             tables.store.append(FACT, price_lines(kept.select(lines.columns)), batch)
             tables.store.append(QUARANTINE, judged.dropna(subset="reason"), batch)
+        finally:
+            judged.unpersist()
 
     return start_query(stg_service_line_items(raw_lines), tables.store, FACT, apply_batch, every)
 

@@ -72,6 +72,14 @@ def test_report_counts_what_each_check_lists(tables):
     assert [check.violations(tables).count() for check in checks] == list(expected.values())
 
 
+def test_ids_packed_into_bits_are_counted_exactly(spark):
+    edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    listed = {"once": edges, "twice": edges + edges[1:], "often": edges + [0] * 3 + [63], "stray": [*edges, -2, -2]}
+    tables = {name: frame(spark, "id bigint", [(i,) for i in ids]) for name, ids in listed.items()}
+    checks = [check for name in tables for check in checks_on(name, Unique("id"), Relationship("id", "once"))]
+    assert [row["failures"] for row in quality_report(tables, checks).rows] == [0, 0, 7, 0, 2, 0, 1, 2]
+
+
 def test_only_errors_fail_a_run(tables):
     lenient = checks_on("things", Unique("price"), Positive("price", severity=WARN))
     report = quality_report(tables, lenient)

@@ -42,6 +42,15 @@ def test_null_keys_form_a_group_apart_from_empty_text(records):
     assert rows(dedup.repeated_keys(records, "key")) == [("a", 2), (None, 2)]
 
 
+def test_long_keys_tell_nulls_blanks_and_boundaries_apart(spark):
+    keys = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    twice = frame(spark, "first string, id bigint, second string", [(a, i, b) for i, (a, b) in enumerate(keys * 2)])
+    key = ["first", "second"]
+    assert rows(dedup.keep_first_ids(twice, key, "id")) == rows(dedup.keep_first(twice, key, "id"))
+    grouped = dedup.assign_canonical_id(twice, key, "id", out="lowest").drop(*key)
+    assert rows(grouped) == [(i, i % len(keys)) for i in range(2 * len(keys))]
+
+
 def test_orphans_are_dropped_listed_or_nulled(children, parents):
     assert rows(integrity.drop_orphans(children, parents, "parent_id")) == [(1, 10), (2, 10), (3, 20)]
     assert rows(integrity.find_orphans(children, parents, "parent_id")) == [(4, 99), (5, None)]

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from forecourt.jobs import all_jobs
-from forecourt.models.catalog import MODELS
+from forecourt.models.catalog import MODELS, STAGES
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality import counting
 from forecourt.quality.suite import STAGING_CHECKS
+from forecourt.sources.scratch import materialize
 from tests.support import physical_plan, settings
 
 SLOW_NODES = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
@@ -60,5 +61,6 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, warehouse):
             assert "Broadcast" not in physical_plan(warehouse[model])
 
 
-def test_all_staging_checks_share_one_scan_per_table(warehouse):
-    assert len(columns_read(physical_plan(counting._entries(warehouse, STAGING_CHECKS)))) == 11
+def test_all_staging_checks_share_one_scan_per_model(warehouse):
+    stored = {model.name: materialize(warehouse[model.name]) for model in STAGES[0]}
+    assert len(columns_read(physical_plan(counting._entries(stored, STAGING_CHECKS)))) == 11

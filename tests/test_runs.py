@@ -106,6 +106,14 @@ def test_mart_from_other_input_or_another_date_is_not_complete(spark, tmp_path):
     assert warehouse["dim_parts"].count() == 0
 
 
+def test_catalog_views_follow_the_stored_version(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE showroom LOCATION '{tmp_path}/catalog'")
+    for parts in (CLEAN["raw_parts"], []):
+        Warehouse(spark, write_tables(tmp_path / "data", raw_parts=parts), f"{tmp_path}/out").publish("dim_parts")
+        cli.main(["register", "showroom", f"{tmp_path}/out"])
+        assert spark.newSession().table("showroom.dim_parts").count() == len(parts)
+
+
 def test_command_line_reports_a_failed_check_and_its_rows(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, **CLEAN | {"raw_payments": [(4711, "sale", 1, DAY, None, "cash")]})
     assert cli.main(["check", data_dir]) == 1
