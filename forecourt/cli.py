@@ -1,7 +1,8 @@
-"""The command line. `build` and `check` exit with 1 if a check ends in an error, so that a scheduler can tell."""
+"""The command line. It exits with 1 if a check ends in an error, and with 2 if arguments or input are missing."""
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -119,7 +120,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     spark = build_session(args.master)
-    result = args.action(spark, args)
+    try:
+        result = args.action(spark, args)
+    except FileNotFoundError as missing:
+        print(f"forecourt: {missing}", file=sys.stderr)
+        return 2
     if result is None:
         return 0
     rows = result.to_frame(spark) if isinstance(result, Report) else result

@@ -105,10 +105,14 @@ def _double_walks(walks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         ended = union_all([ended, extended.drop("changed").where("next IS NULL")])
         if not unfinished:
             return ended, None
-        if not changed and before.select("next").subtract(walking.select("next")).isEmpty():
+        if not changed and _positions(before).subtract(_positions(walking)).isEmpty():
             return ended, walking
 
 
+def _positions(walks: DataFrame) -> DataFrame:
+    return walks.select("next").distinct()
+
+
 def _extend(walking: DataFrame, walks: DataFrame) -> DataFrame:
     """Append to each walk the walk that starts where it stands."""
     onward = walks.where("is_target").selectExpr(

@@ -1,6 +1,6 @@
 """What Spark knows about the size of a frame before running it. Operators use it to skip work that only pays at scale.
 
-No result depends on these estimates, and they all follow spark.sql.autoBroadcastJoinThreshold.
+No result depends on these estimates. Small means within spark.sql.autoBroadcastJoinThreshold.
 """
 
 from pyspark.sql import DataFrame
@@ -19,10 +19,15 @@ def will_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= _threshold(df)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all the tables that the frame reads."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_estimated_bytes(inputs.apply(i)) for i in range(inputs.size()))
+
+
 def reads_little(df: DataFrame) -> bool:
     """Whether all the input of the frame together is no larger than one broadcast."""
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(i)) for i in range(inputs.size())) <= _threshold(df)
+    return input_bytes(df) <= _threshold(df)
 
 
 def reusable(df: DataFrame) -> DataFrame:

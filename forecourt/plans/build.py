@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.models.catalog import MODELS, STAGES, upstream
 from forecourt.parallel import side_by_side
 from forecourt.plans.load import export_extracts, load_extracts
 from forecourt.plans.warehouse import Warehouse
-from forecourt.quality.checks import ERROR, Check
+from forecourt.quality.checks import ERROR, Check, ColumnCheck, checks_on
 from forecourt.quality.counting import count_failures
 from forecourt.quality.report import Report
 from forecourt.quality.suite import ALL_CHECKS
@@ -24,21 +26,33 @@ log = logging.getLogger(__name__)
 SUCCESS, SKIPPED = "success", "skipped"
 
 
-def build_checked(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> tuple[list[str], dict[str, int]]:
-    """Build stage by stage, checking in between. Returns the built models, and the failures of each check that ran.
+@dataclass(frozen=True)
+class _EveryRow(ColumnCheck):
+    """Fails on every row, which counts a model in the scan that checks it."""
+
+    kind = "rows"
+
+    def condition(self) -> Column:
+        return F.lit(True)
+
+
+def build_checked(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> tuple[dict[str, int], dict[str, int]]:
+    """Build stage by stage, checking in between. Returns the rows of each built model and the failures of each check.
 
     A check runs as soon as all it reads is built. If it ends in an error, every model that depends on all of those is
     held back, and keeps the version it had.
     """
-    built: list[str] = []
+    built: dict[str, int] = {}
     failures: dict[str, int] = {}
     for stage in STAGES:
         errors = [check for check in checks if check.status(failures.get(check.name, 0)) == ERROR]
         cleared = [m.name for m in stage if not any(upstream(m.name).issuperset(error.reads) for error in errors)]
         warehouse.publish_all(cleared)
-        built += cleared
-        due = [check for check in checks if check.name not in failures and set(built).issuperset(check.reads)]
-        failures |= count_failures(warehouse, due)
+        due = [check for check in checks if check.name not in failures and {*built, *cleared}.issuperset(check.reads)]
+        sizes = {model: checks_on(model, _EveryRow("*"))[0] for model in cleared}
+        counts = count_failures(warehouse, [*due, *sizes.values()])
+        built |= {model: counts[size.name] for model, size in sizes.items()}
+        failures |= {check.name: counts[check.name] for check in due}
     return built, failures
 
 
@@ -47,7 +61,7 @@ def build_from_csv(spark: SparkSession, csv_dir: str, out_dir: str, as_of: date
     load_extracts(csv_dir, TableStore(spark, out_dir))
     warehouse = Warehouse(spark, out_dir, out_dir, as_of)
     built, failures = build_checked(warehouse)
-    counts = side_by_side(spark, lambda name: warehouse[name].count(), [*RAW_SCHEMAS, *built]) | failures
+    counts = side_by_side(spark, lambda name: warehouse[name].count(), RAW_SCHEMAS) | built | failures
 
     def node(kind: str, name: str, status: str) -> dict:
         outcome = {"status": status, "row_count": counts[name]} if name in counts else {"status": SKIPPED}
@@ -60,6 +74,7 @@ def build_from_csv(spark: SparkSession, csv_dir: str, out_dir: str, as_of: date
             *(node("check", check.name, check.status(failures.get(check.name, 0))) for check in ALL_CHECKS),
         ],
         "node_type string, node_name string, status string, row_count bigint",
+        name_column="node_name",
     )
     log.log(logging.ERROR if report.failed else logging.INFO, report.summary())
     return report

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators.profile import exact_profile
 from forecourt.parallel import side_by_side
 from forecourt.sources.csv_files import export_csv, load_csv
+from forecourt.sources.files import Folder
 from forecourt.sources.raw import read_table
 from forecourt.sources.schemas import RAW_SCHEMAS
 from forecourt.sources.scratch import new_output_folder, new_scratch_folder
@@ -25,13 +26,15 @@ def export_extracts(spark: SparkSession, data_dir: str, csv_dir: str | None = No
 def load_extracts(csv_dir: str, store: TableStore) -> dict[str, DataFrame]:
     """Store each `<csv_dir>/<table>.csv`, a file or a folder, in place of the table's earlier load.
 
-    A malformed extract fails the load and leaves its table as it was.
+    A missing or malformed extract fails the load and leaves all tables as they were.
     """
-
-    def load(table: str) -> DataFrame:
-        return store.replace(table, load_csv(store.spark, f"{csv_dir}/{table}.csv", RAW_SCHEMAS[table]))
-
-    return side_by_side(store.spark, load, RAW_SCHEMAS)
+    spark, extracts = store.spark, Folder(store.spark, csv_dir)
+    missing = [f"{table}.csv" for table in RAW_SCHEMAS if not extracts.exists(f"{table}.csv")]
+    if missing:
+        raise FileNotFoundError(f"{extracts.path} lacks {', '.join(missing)}")
+    return store.replace_all(
+        {table: load_csv(spark, f"{extracts.path}/{table}.csv", schema) for table, schema in RAW_SCHEMAS.items()}
+    )
 
 
 def load_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

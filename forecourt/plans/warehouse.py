@@ -1,5 +1,6 @@
 """Access to every table and model by name, whether or not it has been stored yet."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -14,6 +15,8 @@ from forecourt.sources.schemas import RAW_SCHEMAS
 from forecourt.sources.scratch import new_output_folder
 from forecourt.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Let SQL in this session read a frame by name. Nothing is stored."""
@@ -29,15 +32,16 @@ def publish_table(df: DataFrame, name: str, store: TableStore, label: str | None
 class Warehouse:
     """The input tables in `data_dir`, the models over them, and the marts stored in `out_dir`.
 
-    `warehouse[name]` reads a mart from `out_dir` if it was built there from the same input and date. Otherwise it is a
-    lazy plan over the raw tables, so a job pays only for the columns and models it uses. Without an `out_dir`, whatever
-    is published goes to a new folder under spark.checkpoint.dir.
+    `warehouse[name]` reads a mart from `out_dir` if it was built there from the same input, and for the same date if
+    one is given. Otherwise it is a lazy plan over the raw tables, so a job pays only for the columns and models it
+    uses. Without an `out_dir`, whatever is published goes to a new folder under spark.checkpoint.dir.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.as_of = as_of
+        self.as_of = as_of or AS_OF
+        self._accepts_any_date = as_of is None
         self.store = TableStore(spark, out_dir or new_output_folder(spark))
         self._frames: dict[str, DataFrame] = {}
         self._stamps: dict[str, str] = {}
@@ -60,13 +64,17 @@ class Warehouse:
     def is_complete(self, name: str) -> bool:
         """Whether a mart is stored in full, from the input as it is now."""
         label = self.store.receipt(name).label if name in MARTS else None
-        return label is not None and label == self._origin(name)
+        if label is None:
+            return False
+        origin, _, day = label.partition(" as of ")
+        return origin == self._origin(name) and (self._accepts_any_date or day == str(self.as_of))
 
     def publish(self, name: str) -> DataFrame:
         """Build a model anew: marts are stored, and all other models become views."""
         if name not in MARTS:
             return publish_view(self[name], name)
-        self._frames[name] = publish_table(self._derive(MODELS[name]), name, self.store, self._origin(name))
+        label = f"{self._origin(name)} as of {self.as_of}"
+        self._frames[name] = publish_table(self._derive(MODELS[name]), name, self.store, label)
         return self._frames[name]
 
     def publish_all(self, names: Iterable[str]) -> None:
@@ -89,7 +97,11 @@ class Warehouse:
         if name not in MODELS:
             self._stamp(name)
             return read_table(self.spark, self.data_dir, name)
-        return self.store.read(name) if self.is_complete(name) else self._derive(MODELS[name])
+        if self.is_complete(name):
+            return self.store.read(name)
+        if name in MARTS and self.store.exists(name):
+            log.warning("the stored %s is out of date; deriving it from the raw tables instead", name)
+        return self._derive(MODELS[name])
 
     def _derive(self, model: Model) -> DataFrame:
         frames = [*map(self.lean, model.inputs), *map(self.ids, model.ids_of)]
@@ -103,4 +115,4 @@ class Warehouse:
 
     def _origin(self, mart: str) -> str:
         inputs = sorted(upstream(mart) - MODELS.keys())
-        return f"as of {self.as_of} from " + ", ".join(f"{table} {self._stamp(table)}" for table in inputs)
+        return ", ".join(f"{table} {self._stamp(table)}" for table in inputs)

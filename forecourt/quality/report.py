@@ -14,10 +14,11 @@ from forecourt.sources.scratch import literal_frame
 
 @dataclass(frozen=True)
 class Report:
-    """The outcome of a run: one row, with a `status`, per check or step."""
+    """The outcome of a run: one row per check or step, with its `status` and its name in `name_column`."""
 
     rows: list[dict[str, Any]]
     schema: str
+    name_column: str = "check_name"
 
     @property
     def totals(self) -> dict[str, int]:
@@ -30,7 +31,8 @@ class Report:
 
     def summary(self) -> str:
         counts = ", ".join(f"{count} {status}" for status, count in self.totals.items())
-        return f"run {'failed' if self.failed else 'passed'}: {counts}"
+        errors = ", ".join(row[self.name_column] for row in self.rows if row["status"] == ERROR)
+        return f"run failed: {counts}; errors in {errors}" if self.failed else f"run passed: {counts}"
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return literal_frame(spark, self.rows, self.schema)

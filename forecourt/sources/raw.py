@@ -14,7 +14,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = Folder(spark, data_dir)
     if folder.exists(f"{name}.parquet"):
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder.path}/{name}.parquet")
-    return TableStore(spark, data_dir).read(name)
+    store = TableStore(spark, data_dir)
+    if not store.exists(name):
+        raise FileNotFoundError(f"{folder.path} holds neither {name}.parquet nor a loaded {name}")
+    return store.read(name)
 
 
 def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -23,5 +26,5 @@ def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
     if folder.exists(f"{name}.parquet"):
         state = [folder.path, folder.stamp(f"{name}.parquet")]
     else:
-        state = TableStore(spark, data_dir).locations(name)
+        state = TableStore(spark, data_dir).receipt(name).folders()
     return hashlib.sha256("\n".join(state).encode()).hexdigest()[:16]

@@ -11,7 +11,7 @@ Nothing is ever deleted; `superseded` names the folders that a retention job can
 """
 
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.temporal import month_start
+from forecourt.parallel import side_by_side
 from forecourt.sources.files import Folder
 
 _WHOLE = "all"
@@ -66,16 +67,21 @@ class TableStore:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The current version of a table, or of its named parts. Later writes do not affect the frame."""
-        receipt = self.receipt(table)
-        if not receipt.version:
-            raise FileNotFoundError(f"no complete version of {table} in {self.root}")
-        return self._scan(table, receipt, parts)
+        return self._scan(table, self._current(table), parts)
 
     def replace(self, table: str, df: DataFrame, label: str | None = None) -> DataFrame:
         """Make `df` the whole table and return it as stored."""
         earlier = self.receipt(table)
         return self._scan(table, self._commit(table, earlier, df, {_WHOLE: self._write(table, df)}, label))
 
+    def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables, and none of them unless all could be written."""
+        folders = side_by_side(self.spark, lambda table: self._write(table, frames[table]), frames)
+        return {
+            table: self._scan(table, self._commit(table, self.receipt(table), df, {_WHOLE: folders[table]}, None))
+            for table, df in frames.items()
+        }
+
     def append(self, table: str, df: DataFrame, part: str) -> DataFrame:
         """Add `df` as a named part and return that part as stored. A part that is already there is left alone."""
         receipt = self.receipt(table)
@@ -103,7 +109,7 @@ class TableStore:
 
         The parts keep their names, so none can be appended again, but from then on they can only be read together.
         """
-        earlier = self.receipt(table)
+        earlier = self._current(table)
         *older, newest = earlier.parts or [_WHOLE]
         if earlier.label != newest:
             raise ValueError(f"{table} in {self.root} is not a table that is appended to")
@@ -113,7 +119,7 @@ class TableStore:
 
     def locations(self, table: str) -> list[str]:
         """The Parquet folders of the current version, for readers outside this library."""
-        return [f"{self.root}/{table}/{folder}" for folder in self.receipt(table).folders()]
+        return [f"{self.root}/{table}/{folder}" for folder in self._current(table).folders()]
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced versions and stopped writes. Ask only while no job is writing the table."""
@@ -121,6 +127,12 @@ class TableStore:
         written = self._folder.names(f"{table}/data/*")
         return [f"{self.root}/{table}/data/{name}" for name in written if name not in live]
 
+    def _current(self, table: str) -> Receipt:
+        receipt = self.receipt(table)
+        if not receipt.version:
+            raise FileNotFoundError(f"no complete version of {table} in {self.root}")
+        return receipt
+
     def _write(self, table: str, df: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data/{uuid4().hex}"
         df.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=partition_by)

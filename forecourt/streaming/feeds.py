@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.operators.sizes import input_bytes, shuffle_partitions
 from forecourt.sources.files import Folder
 from forecourt.sources.raw import read_table, table_stamp
 from forecourt.sources.schemas import RAW_SCHEMAS
@@ -17,6 +18,9 @@ from forecourt.sources.store import TableStore
 BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
+# A table that has to be cut up gets another task per batch for every this many bytes.
+MIN_TASK_BYTES = 4 * 2**20
+
 # State without a watermark grows with the history, so it is kept on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,24 +33,31 @@ STATE_SETTINGS = {
 def read_feed(data_dir: str, table: str, store: TableStore) -> DataFrame:
     """A raw table as a stream under its declared schema.
 
-    A table that is a folder is followed in place, and files added later are picked up. One that is a single file is
-    first cut into several, which are kept in `store` so that a resumed query sees the same ones.
+    A folder `<table>.parquet` is followed in place, and files added to it later are picked up. Any other table is
+    replayed as it is now.
     """
     spark = store.spark
     data = Folder(spark, data_dir)
-    path = f"{data.path}/{table}.parquet" if data.is_folder(f"{table}.parquet") else _cut_up(data_dir, table, store)
+    path = f"{data.path}/{table}.parquet" if data.is_folder(f"{table}.parquet") else _replay(data, table, store)
     files = Folder(spark, path).count("[^_.]*")
     per_batch = min(max(math.ceil(files / BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
-def _cut_up(data_dir: str, table: str, store: TableStore) -> str:
-    feed, stamp = f"feed_{table}", table_stamp(store.spark, data_dir, table)
-    if not store.exists(feed):
-        raw = read_table(store.spark, data_dir, table)
-        store.replace(feed, raw.repartition(BATCHES * max(raw.rdd.getNumPartitions(), 1)), stamp)
-    elif store.receipt(feed).label != stamp:
+def _replay(data: Folder, table: str, store: TableStore) -> str:
+    """A folder with the table's rows that stays the same for a resumed query. A single file is first cut up."""
+    spark, feed = store.spark, f"feed_{table}"
+    notes, stamp = Folder(spark, f"{store.root}/{feed}"), table_stamp(spark, data.path, table)
+    if not notes.exists("origin.txt"):
+        notes.create_text("origin.txt", stamp)
+    if notes.read_text("origin.txt") != stamp:
         raise ValueError(f"{table} was replaced after {store.root} began to follow it; deliver it as a folder of files")
+    if not data.exists(f"{table}.parquet"):
+        return TableStore(spark, data.path).locations(table)[0]
+    if not store.exists(feed):
+        raw = read_table(spark, data.path, table)
+        tasks = min(math.ceil(input_bytes(raw) / MIN_TASK_BYTES), shuffle_partitions(raw))
+        store.replace(feed, raw.repartition(BATCHES * tasks))
     return store.locations(feed)[0]
 
 
@@ -82,18 +93,20 @@ def skip_batch(rows: DataFrame) -> None:
 def start_query(
     stream: DataFrame,
     store: TableStore,
-    name: str,
+    table: str,
     apply_batch: Callable[[DataFrame, str], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call `apply_batch` with the rows of each batch and the batch's name.
+    """Keep `table` current by calling `apply_batch` with the rows of each batch and the batch's name.
 
     After a stop, the unfinished batch comes again under the same name, which `apply_batch` must tolerate. The query
     runs at the interval `every`, such as '5 minutes'; without one it ends when it has caught up.
     """
+    if store.exists(table) and not Folder(store.spark, store.root).exists(f"checkpoints/{table}"):
+        raise ValueError(f"{table} in {store.root} has no checkpoint, so nothing tells which rows it already holds")
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+        .option("checkpointLocation", f"{store.root}/checkpoints/{table}")
         .foreachBatch(lambda batch, number: apply_batch(batch, f"batch {number}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )

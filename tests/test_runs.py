@@ -96,7 +96,8 @@ def test_resumed_run_builds_only_what_is_missing(spark, tangled_dir, tmp_path):
 
 def test_mart_from_other_input_or_another_date_is_not_complete(spark, tmp_path):
     data_dir, out_dir = write_tables(tmp_path / "data", **CLEAN), str(tmp_path / "out")
-    Warehouse(spark, data_dir, out_dir).publish_all(["dim_parts", "dim_customers"])
+    Warehouse(spark, data_dir, out_dir, date(2029, 1, 1)).publish_all(["dim_parts", "dim_customers"])
+    assert Warehouse(spark, data_dir, out_dir, date(2029, 1, 1)).is_complete("dim_customers")
     assert not Warehouse(spark, data_dir, out_dir, date(2030, 1, 1)).is_complete("dim_customers")
 
     pq.write_table(arrow_table(RAW_SCHEMAS["raw_parts"], []), f"{data_dir}/raw_parts.parquet")

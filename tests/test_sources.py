@@ -46,8 +46,8 @@ def test_csv_from_other_writers_is_read(spark, tmp_path):
 def test_malformed_csv_fails_and_stores_nothing(spark, tmp_path, store, content):
     (tmp_path / "t.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        store.replace("loaded", load_csv(spark, f"{tmp_path}/t.csv", "id bigint, day date"))
-    assert not store.exists("loaded")
+        store.replace_all({"good": spark.range(1), "bad": load_csv(spark, f"{tmp_path}/t.csv", "id bigint, day date")})
+    assert not store.exists("good") and not store.exists("bad")
 
 
 def test_failed_write_leaves_the_earlier_version(spark, store):

@@ -71,6 +71,13 @@ def test_refund_clears_an_alert_and_a_repeat_does_not_raise_it_again(spark, tmp_
     assert after((2, -0.01), (1, 150.01)) == []
 
 
+def test_table_without_its_checkpoint_is_not_followed(spark, tmp_path, deliver):
+    store = TableStore(spark, str(tmp_path / "out"))
+    store.append(leads.TABLE, spark.range(1), "batch 0")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        leads.stream_lead_conversion(spark, deliver("raw_leads", {"lead_id": 1}), store.root)
+
+
 def test_replaced_input_is_not_taken_for_the_followed_one(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "out"))
     read_feed(write_tables(tmp_path / "data"), "raw_leads", store)
