@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import all_jobs
 from forecourt.operators.profile import exact_profile
-from forecourt.plans.build import build_from_csv
+from forecourt.plans.build import build_from_csv, gated_build
 from forecourt.plans.load import export_extracts, load_extracts
 from forecourt.plans.runs import check_warehouse, resume_run, run_all_models
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.report import Report
-from forecourt.quality.suite import ALL_CHECKS
+from forecourt.quality.suite import ALL_CHECKS, waiving
 from forecourt.rules import AS_OF
 from forecourt.session import build_session
 from forecourt.sources.store import TableStore
@@ -25,7 +25,12 @@ _CHECKS = {check.name: check for check in ALL_CHECKS}
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Load CSV extracts, then build and check the models, holding back what depends on a failed check."""
-    return build_from_csv(spark, args.csv_dir, args.out_dir, args.as_of)
+    return build_from_csv(spark, args.csv_dir, args.out_dir, args.as_of, waiving(args.waive))
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Like `build`, from raw tables that are Parquet already."""
+    return gated_build(Warehouse(spark, args.data_dir, args.out_dir, args.as_of), waiving(args.waive))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,7 +55,7 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Grade all checks without publishing anything."""
-    return check_warehouse(Warehouse(spark, args.data_dir, args.out_dir, args.as_of))
+    return check_warehouse(Warehouse(spark, args.data_dir, args.out_dir, args.as_of), waiving(args.waive))
 
 
 def _violations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     choices = {"job": all_jobs(), "check": _CHECKS}
     for action, arguments in {
         _build: ("csv_dir", "out_dir"),
+        _rebuild: ("data_dir", "out_dir"),
         _export: ("data_dir", "csv_dir"),
         _load: ("csv_dir", "out_dir"),
         _run: ("data_dir", "out_dir"),
@@ -105,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for name in arguments:
             command.add_argument(name, choices=choices.get(name), metavar=name.lstrip("-").replace("-", "_").upper())
+        if action in (_build, _rebuild, _check):
+            command.add_argument(
+                "--waive", action="append", default=[], choices=_CHECKS, metavar="CHECK", help="let a check only warn"
+            )
         command.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="today's date (%(default)s)")
         command.add_argument("--master", help="Spark master, unless spark-submit supplies it")
         command.add_argument("--rows", type=int, default=150, help="rows of the result to print (%(default)s)")

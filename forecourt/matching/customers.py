@@ -4,18 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import is_phone_number
+from forecourt.matching.placeholders import drop_placeholders
 from forecourt.operators.dedup import repeated_keys
 from forecourt.operators.graph import connected_components
 from forecourt.operators.pairs import similar_text_pairs
 from forecourt.operators.sizes import reusable
 from forecourt.operators.skew import join_many_to_one
 from forecourt.plans.warehouse import Warehouse
-from forecourt.rules import MAX_HOUSEHOLD_SIZE
-
-
-def placeholders(df: DataFrame, column: str) -> DataFrame:
-    """The values that more rows share than a household has members."""
-    return reusable(df.groupBy(column).count().where(F.col("count") > MAX_HOUSEHOLD_SIZE).drop("count"))
+from forecourt.rules import MAX_GENUINE_HOLDERS
 
 
 def customer_merge_proposals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +26,7 @@ def customer_merge_proposals(spark: SparkSession, data_dir: str, out_dir: str |
         return F.max(F.when(usable, F.struct("created_at", "customer_id", column)))[column].alias(column)
 
     return (
-        join_many_to_one(members, placeholders(members, group), group, "left_anti")
+        drop_placeholders(members, group)
         .groupBy(group)
         .agg(
             F.count("*").alias("record_count"),
@@ -59,7 +55,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     held = contacts.select("customer_id", F.explode("identifiers").alias("identifier")).dropna()
     shared = repeated_keys(held, "identifier", F.min("customer_id").alias("first_holder"), count="holders")
     # Linking each holder to the first one connects them all with no more links than holders.
-    links = join_many_to_one(held, shared.where(F.col("holders") <= MAX_HOUSEHOLD_SIZE), "identifier")
+    links = join_many_to_one(held, shared.where(F.col("holders") <= MAX_GENUINE_HOLDERS), "identifier")
     clusters = connected_components(links.select("customer_id", "first_holder").where("customer_id != first_holder"))
     return contacts.join(clusters.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
         "customer_id",
@@ -73,5 +69,4 @@ def similar_customer_pairs(spark: SparkSession, data_dir: str, threshold: float
     customers = Warehouse(spark, data_dir)["stg_customers"].dropna(subset="address")
     text = F.lower(F.concat_ws(" ", "first_name", "last_name", "address", "zip"))
     described = reusable(customers.select("customer_id", "address", text.alias("text")))
-    housed = join_many_to_one(described, placeholders(described, "address"), "address", "left_anti")
-    return similar_text_pairs(housed, "customer_id", "text", threshold)
+    return similar_text_pairs(drop_placeholders(described, "address"), "customer_id", "text", threshold)

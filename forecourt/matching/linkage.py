@@ -7,12 +7,11 @@ probable matches are joined into persons.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.matching.customers import placeholders
 from forecourt.matching.match_model import fit_match_model
+from forecourt.matching.placeholders import null_placeholders
 from forecourt.matching.profiles import CLOSE, DIFFERENT, EQUAL, FIELDS, agreement, customer_profiles
 from forecourt.operators.dedup import assign_canonical_id
 from forecourt.operators.graph import connected_components
-from forecourt.operators.integrity import flag_known
 from forecourt.operators.pairs import blocked_pairs, with_both_sides
 from forecourt.operators.sizes import reusable
 from forecourt.operators.skew import join_many_to_one
@@ -30,15 +29,6 @@ BLOCKING_RULES = (
 )
 
 
-def _without_placeholders(profiles: DataFrame) -> DataFrame:
-    """Null the contact details that too many share, because agreeing on them says nothing."""
-    cleared = profiles
-    for field in ("address", "phone", "email"):
-        flagged = flag_known(cleared, placeholders(profiles, field), field, "is_placeholder", sample_from=profiles)
-        cleared = flagged.withColumn(field, F.when(~F.col("is_placeholder"), F.col(field))).drop("is_placeholder")
-    return cleared
-
-
 def _compare_customers(raw_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every record with the `profile_id` that stands for its exact copies, and the levels of the candidate pairs."""
     profiles = reusable(customer_profiles(raw_customers))
@@ -47,7 +37,7 @@ def _compare_customers(raw_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     candidates = blocked_pairs(distinct, "customer_id", BLOCKING_RULES)
     # A profile with copies is also compared with itself: equal but nearly empty records need not be one person.
     copied = records.where("customer_id != profile_id").select("profile_id", "profile_id").distinct()
-    evidence = reusable(_without_placeholders(distinct))
+    evidence = reusable(null_placeholders(distinct, "address", "phone", "email"))
     paired = with_both_sides(candidates.union(copied), evidence, "customer_id", even_keys=True)
     levels = [agreement(field).alias(field) for field in FIELDS]
     return records.select("customer_id", "profile_id"), materialize(paired.select(*candidates.columns, *levels))

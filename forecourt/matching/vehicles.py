@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.matching.placeholders import drop_placeholders
+from forecourt.operators.dedup import assign_canonical_id
+from forecourt.operators.graph import connected_components
 from forecourt.operators.pairs import one_substitution_pairs
+from forecourt.operators.sizes import reusable
 from forecourt.plans.warehouse import Warehouse
 
 VIN_LENGTH = 17
 
+# What a unit keeps when it is entered again, and a different unit with a reused or neighbouring VIN rarely shares.
+UNIT_FACTS = ("acquisition_date", "model_year", "mileage")
+
 
 def vin_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of VINs that differ in one character, which suggests one unit entered twice, with the first id of each."""
@@ -16,6 +23,24 @@ def vin_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("vin_a", "vin_b", "differs_at", "vehicle_id_a", "vehicle_id_b")
 
 
+def vehicle_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged vehicles that are probably one unit, which staging missed for a typo in the VIN or another spelling.
+
+    Two records are linked if they agree on `UNIT_FACTS` and their VINs differ in one character at most. Each vehicle
+    that has a link is listed with the lowest id and the size of its cluster.
+    """
+    vehicles = Warehouse(spark, data_dir)["stg_vehicles"].where(F.length("vin") == VIN_LENGTH)
+    identified = drop_placeholders(reusable(vehicles.select("vehicle_id", "vin", *UNIT_FACTS)), "vin").dropna()
+    units = reusable(assign_canonical_id(identified, ["vin", *UNIT_FACTS], "vehicle_id", out="first_id"))
+    same_vin = units.where("vehicle_id != first_id").select("vehicle_id", "first_id")
+    near_vin = (
+        one_substitution_pairs(units.where("vehicle_id = first_id"), "vin", VIN_LENGTH)
+        .where(" AND ".join(f"{fact}_a = {fact}_b" for fact in UNIT_FACTS))
+        .select("vehicle_id_a", "vehicle_id_b")
+    )
+    return connected_components(same_vin.union(near_vin)).toDF("vehicle_id", "cluster_id", "cluster_size")
+
+
 def suggest_spellings(df: DataFrame, column: str, trusted_share: float, max_edits: int) -> DataFrame:
     """For each rare value: its `count`, and the closest frequent value as `suggestion` with its `distance`, or nulls.
 

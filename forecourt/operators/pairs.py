@@ -65,11 +65,11 @@ def blocked_pairs(df: DataFrame, id_column: str, rules: Sequence[Sequence[str]])
 
 
 def one_substitution_pairs(df: DataFrame, column: str, length: int) -> DataFrame:
-    """All pairs among distinct texts of `length` code points that differ at exactly one position, `differs_at`.
+    """All pairs of texts of `length` code points that differ at exactly one position, `differs_at`.
 
     Two such texts agree on all odd or on all even positions, so a text that shares neither half is set aside first.
     The others meet under the one mask that hides their difference. Every match is then a result, and no mask has more
-    texts than there are characters. The columns of `df` are returned with the suffixes `_a` and `_b`.
+    different texts than there are characters. The columns of `df` are returned with the suffixes `_a` and `_b`.
     """
 
     def half_without(start: int) -> str:

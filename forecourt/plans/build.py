@@ -56,12 +56,10 @@ def build_checked(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) ->
     return built, failures
 
 
-def build_from_csv(spark: SparkSession, csv_dir: str, out_dir: str, as_of: date = AS_OF) -> Report:
-    """Go from CSV extracts to checked marts in `out_dir`. The report has a row per load, model and check."""
-    load_extracts(csv_dir, TableStore(spark, out_dir))
-    warehouse = Warehouse(spark, out_dir, out_dir, as_of)
-    built, failures = build_checked(warehouse)
-    counts = side_by_side(spark, lambda name: warehouse[name].count(), RAW_SCHEMAS) | built | failures
+def gated_build(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> Report:
+    """Run `build_checked` and report on it, with a row per raw table, model and check."""
+    built, failures = build_checked(warehouse, checks)
+    counts = side_by_side(warehouse.spark, lambda table: warehouse[table].count(), RAW_SCHEMAS) | built | failures
 
     def node(kind: str, name: str, status: str) -> dict:
         outcome = {"status": status, "row_count": counts[name]} if name in counts else {"status": SKIPPED}
@@ -71,7 +69,7 @@ def build_from_csv(spark: SparkSession, csv_dir: str, out_dir: str, as_of: date
         [
             *(node("load", table, SUCCESS) for table in RAW_SCHEMAS),
             *(node("model", model, SUCCESS) for model in MODELS),
-            *(node("check", check.name, check.status(failures.get(check.name, 0))) for check in ALL_CHECKS),
+            *(node("check", check.name, check.status(failures.get(check.name, 0))) for check in checks),
         ],
         "node_type string, node_name string, status string, row_count bigint",
         name_column="node_name",
@@ -80,6 +78,14 @@ def build_from_csv(spark: SparkSession, csv_dir: str, out_dir: str, as_of: date
     return report
 
 
+def build_from_csv(
+    spark: SparkSession, csv_dir: str, out_dir: str, as_of: date = AS_OF, checks: Sequence[Check] = ALL_CHECKS
+) -> Report:
+    """Go from CSV extracts to raw tables and checked marts in `out_dir`. The report says whether the run `failed`."""
+    load_extracts(csv_dir, TableStore(spark, out_dir))
+    return gated_build(Warehouse(spark, out_dir, out_dir, as_of), checks)
+
+
 def build_with_gates(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Export the raw tables in `data_dir` as CSV and run `build_from_csv` on them. Any `error` row is a failed run."""
     csv_dir = export_extracts(spark, data_dir)

@@ -4,6 +4,9 @@ An error means the data cannot be trusted and holds back what depends on it. A w
 model repairs, or that needs a person's judgement.
 """
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from forecourt import rules
 from forecourt.quality import business_rules
 from forecourt.quality.checks import (
@@ -129,3 +132,8 @@ BUSINESS_RULES = (
 )
 
 ALL_CHECKS = STAGING_CHECKS + MART_CHECKS + BUSINESS_RULES
+
+
+def waiving(names: Collection[str]) -> list[Check]:
+    """All checks, with the named ones only warning: for a defect that someone has decided to publish regardless."""
+    return [replace(check, severity=WARN) if check.name in names else check for check in ALL_CHECKS]

@@ -1,4 +1,4 @@
-"""Reports for the showroom: who sells, at what margin, from which leads, and what stands on the lot."""
+"""Reports for the showroom: who sells, at what margin, what trade-ins bring, and what stands on the lot."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,7 +12,6 @@ from forecourt.functions.temporal import day_literal
 from forecourt.models.sales import completed_sales, first_bookings, has_price
 from forecourt.operators.dedup import assign_canonical_id, keep_first
 from forecourt.operators.graph import follow_chains
-from forecourt.operators.sequence import latest_event
 from forecourt.operators.shape import union_all
 from forecourt.operators.skew import join_many_to_one
 from forecourt.plans.warehouse import Warehouse
@@ -66,24 +65,6 @@ def vehicle_margin_subtotals(spark: SparkSession, data_dir: str, out_dir: str |
     return subtotals.select("level", *subtotals.drop("level").columns)
 
 
-def sale_lead_attribution(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lookback_days: int = 90
-) -> DataFrame:
-    """Credit each completed sale to the buyer's latest lead on the day of the sale or in the days before it."""
-    tables = Warehouse(spark, data_dir, out_dir)
-    credited = latest_event(
-        completed_sales(tables.lean("fct_sales_transactions")),
-        tables["stg_leads"].drop("converted_flag"),
-        key="customer_id",
-        day="sale_date",
-        order_by=["created_at", "lead_id"],
-        max_days=lookback_days,
-        days_from=tables["stg_sales_transactions"],
-    )
-    waited = F.datediff("sale_date", "created_at").alias("days_to_sale")
-    return credited.select("transaction_id", "sale_price", "lead_id", "source_channel", "campaign_name", waited)
-
-
 def trade_in_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow each sold vehicle to its trade-in, to that one's trade-in and so on, and total the revenue on the way.
 

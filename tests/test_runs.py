@@ -121,6 +121,8 @@ def test_command_line_reports_a_failed_check_and_its_rows(spark, tmp_path, capsy
     assert "run failed: 87 pass, 0 warn, 1 error" in capsys.readouterr().out
     assert cli.main(["violations", "stg_payments.amount.not_null", data_dir]) == 0
     assert "4711" in capsys.readouterr().out
+    assert cli.main(["rebuild", data_dir, f"{tmp_path}/out", "--waive", "stg_payments.amount.not_null"]) == 0
+    assert "run passed: 87 pass, 1 warn, 0 error" in capsys.readouterr().out
 
 
 def test_command_line_runs_jobs_and_sql(spark, tmp_path, capsys):
