@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The jobs also run in any session the caller brings."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,14 +12,24 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every column expression dominates planning time on wide tables.
+    # A whole run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a single machine, where no administrator has sized the JVM or the shuffle.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.driver.memory": "4g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("forecourt").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("forecourt").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -9,6 +9,7 @@ from forecourt.incremental.ledger import FirstEntries, adjust_rollup, backlog
 from forecourt.models.sales import SALES_PERFORMANCE, completed_sales, has_price
 from forecourt.operators.integrity import drop_orphans
 from forecourt.operators.pruning import near
+from forecourt.operators.sizes import reusable
 from forecourt.parallel import side_by_side
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.scratch import materialize
@@ -29,7 +30,11 @@ def follow_sales(raw_sales: DataFrame, tables: Warehouse, every: str | None = No
     known = side_by_side(store.spark, lambda key: materialize(parents[key].sortWithinPartitions(key)), parents)
 
     def apply_batch(sales: DataFrame, batch: str) -> None:
-        SALES.add(store, sales, batch)
+        # Orphans stay out of the ledger, so that only sales that did count can be taken back.
+        resolved = sales
+        for key, ids in known.items():
+            resolved = drop_orphans(resolved, near(ids, sales, key), key, sample_from=sales)
+        SALES.add(store, reusable(resolved), batch)
         pending = backlog(store, ROLLUP, SALES.table)
         if pending is None:
             return
@@ -37,8 +42,6 @@ def follow_sales(raw_sales: DataFrame, tables: Warehouse, every: str | None = No
         displaced = SALES.displaced_ids(won)
         lost = near(store.read(SALES.table), displaced, "transaction_id").join(displaced, "transaction_id", "left_semi")
         signed = won.withColumn("sign", F.lit(1)).unionByName(lost.withColumn("sign", F.lit(-1)))
-        for key, ids in known.items():
-            signed = drop_orphans(signed, near(ids, won, key), key, sample_from=won)
         adjust_rollup(store, ROLLUP, SALES_PERFORMANCE, completed_sales(signed), pending.label)
 
     priced = raw_sales.where(has_price()).drop("trade_in_vehicle_id", "financing_type")

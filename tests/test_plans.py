@@ -55,6 +55,12 @@ def test_service_revenue_reads_only_what_it_needs(warehouse):
     assert "EqualTo(status,completed)" in plan and "GreaterThan(quantity,0)" in plan
 
 
+def test_salting_does_not_widen_the_scan(spark, cluster, tangled_dir):
+    plan = physical_plan(Warehouse(spark, tangled_dir)["mart_service_revenue"])
+    assert "_salt" in plan
+    assert max(map(len, columns_read(plan))) == 5
+
+
 def test_nothing_is_broadcast_beyond_the_size_limit(spark, warehouse):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for model in ("fct_sales_transactions", "fct_service_line_items", "dim_vehicles"):

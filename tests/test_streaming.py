@@ -58,6 +58,17 @@ def test_late_earlier_booking_takes_a_sale_back(spark, tmp_path, deliver):
     assert after(7, 2, 90.0, "cancelled") == []
 
 
+def test_sale_that_never_counted_is_not_taken_back(spark, tmp_path, deliver):
+    def after(sale_id, customer, price):
+        data_dir = deliver("raw_sales_transactions", (sale_id, 1, customer, 1, 1, DAY, price, "", "cash", "completed"))
+        rollup = sales.stream_sales_performance(spark, data_dir, str(tmp_path / "out"))
+        return rows(rollup.select("vehicles_sold", "total_revenue"))
+
+    assert after(9, 2, 100.0) == []
+    deliver("raw_customers", {"customer_id": 2, "last_name": "Late"})
+    assert after(8, 2, 90.0) == [(1, 90.0)]
+
+
 def test_refund_clears_an_alert_and_a_repeat_does_not_raise_it_again(spark, tmp_path, deliver):
     deliver("raw_sales_transactions", (1, 1, 1, 1, 1, DAY, 100.0, None, "cash", "completed"))
     for table in ("raw_service_orders", "raw_service_line_items", "raw_technicians"):
