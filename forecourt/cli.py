@@ -23,14 +23,18 @@ from forecourt.sources.store import TableStore
 _CHECKS = {check.name: check for check in ALL_CHECKS}
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.data_dir, args.out_dir, args.as_of)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Load CSV extracts, then build and check the models, holding back what depends on a failed check."""
-    return build_from_csv(spark, args.csv_dir, args.out_dir, args.as_of, waiving(args.waive))
+    return build_from_csv(spark, args.csv_dir, args.out_dir, args.as_of or AS_OF, waiving(args.waive))
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Like `build`, from raw tables that are Parquet already."""
-    return gated_build(Warehouse(spark, args.data_dir, args.out_dir, args.as_of), waiving(args.waive))
+    return gated_build(_warehouse(spark, args), waiving(args.waive))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -45,35 +49,35 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild all models without checking them."""
-    return run_all_models(spark, args.data_dir, args.out_dir, args.as_of)
+    return run_all_models(spark, args.data_dir, args.out_dir, args.as_of or AS_OF)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build only the marts that are missing or out of date."""
-    return resume_run(spark, args.data_dir, args.out_dir, args.as_of)
+    return resume_run(spark, args.data_dir, args.out_dir, args.as_of or AS_OF)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Grade all checks without publishing anything."""
-    return check_warehouse(Warehouse(spark, args.data_dir, args.out_dir, args.as_of), waiving(args.waive))
+    return check_warehouse(_warehouse(spark, args), waiving(args.waive))
 
 
 def _violations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the rows behind one line of the check report."""
-    return _CHECKS[args.check].violations(Warehouse(spark, args.data_dir, args.out_dir, args.as_of))
+    return _CHECKS[args.check].violations(_warehouse(spark, args))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query over the raw tables and models."""
-    Warehouse(spark, args.data_dir, args.out_dir, args.as_of).expose()
+    _warehouse(spark, args).expose()
     return spark.sql(args.query)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the jobs that `list` shows."""
     job = all_jobs()[args.job]
-    options = {name: getattr(args, name) for name in ("out_dir", "as_of") if name in inspect.signature(job).parameters}
-    return job(spark, args.data_dir, **options)
+    accepted = inspect.signature(job).parameters.keys() & {"out_dir", "as_of"}
+    return job(spark, args.data_dir, **{name: getattr(args, name) for name in accepted if getattr(args, name)})
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--waive", action="append", default=[], choices=_CHECKS, metavar="CHECK", help="let a check only warn"
             )
-        command.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="today's date (%(default)s)")
+        command.add_argument("--as-of", type=date.fromisoformat, help=f"today's date ({AS_OF})")
         command.add_argument("--master", help="Spark master, unless spark-submit supplies it")
         command.add_argument("--rows", type=int, default=150, help="rows of the result to print (%(default)s)")
         command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")

@@ -28,10 +28,10 @@ def refresh_revenue(
     """
     known = store.receipt(LEDGER).parts
     if delivery not in known:
-        counted = completed_orders(fct_service_orders(orders, lines, technicians))
+        delivered = orders.select("service_order_id")
+        counted = completed_orders(fct_service_orders(orders, near(lines, delivered, "service_order_id"), technicians))
         changes = counted.select(*_COUNTED, F.lit(1).cast("long").alias("sign"))
         if known:
-            delivered = orders.select("service_order_id")
             nearby = near(store.read(LEDGER), delivered, "service_order_id")
             earlier = nearby.join(delivered, "service_order_id", "left_semi")
             both = changes.unionByName(earlier.withColumn("sign", -F.col("sign")))

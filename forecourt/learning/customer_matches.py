@@ -11,13 +11,16 @@ from forecourt.functions.temporal import day_literal
 from forecourt.learning.registry import train_and_store, with_probability
 from forecourt.matching.profiles import CLOSE, DIFFERENT, EQUAL, FIELDS, agreement, customer_profiles
 from forecourt.operators.pairs import with_both_sides
+from forecourt.operators.sizes import reusable
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.scratch import materialize
 
 
 def compare_pairs(pairs: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The pairs whose two customers exist, with their level of agreement on each field."""
-    paired = with_both_sides(pairs, customer_profiles(raw_customers), "customer_id")
+    named = pairs.select(F.explode(F.array("customer_id_a", "customer_id_b")).alias("customer_id")).distinct()
+    profiles = reusable(customer_profiles(raw_customers.join(named, "customer_id", "left_semi")))
+    paired = with_both_sides(pairs, profiles, "customer_id")
     return paired.select(*pairs.columns, *[agreement(field).alias(field) for field in FIELDS])
 
 

@@ -34,10 +34,10 @@ def _compare_customers(raw_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     profiles = reusable(customer_profiles(raw_customers))
     records = materialize(assign_canonical_id(profiles, FIELDS, "customer_id", out="profile_id"))
     distinct = records.where("customer_id = profile_id").drop("profile_id")
-    candidates = blocked_pairs(distinct, "customer_id", BLOCKING_RULES)
+    evidence = materialize(null_placeholders(distinct, "address", "phone", "email"))
+    candidates = blocked_pairs(evidence, "customer_id", BLOCKING_RULES)
     # A profile with copies is also compared with itself: equal but nearly empty records need not be one person.
     copied = records.where("customer_id != profile_id").select("profile_id", "profile_id").distinct()
-    evidence = reusable(null_placeholders(distinct, "address", "phone", "email"))
     paired = with_both_sides(candidates.union(copied), evidence, "customer_id", even_keys=True)
     levels = [agreement(field).alias(field) for field in FIELDS]
     return records.select("customer_id", "profile_id"), materialize(paired.select(*candidates.columns, *levels))

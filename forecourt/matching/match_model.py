@@ -67,15 +67,17 @@ class MatchModel:
 
     def share_of_matches(self, field: str, level: int) -> float:
         """How often two records of one person show this level on the field."""
-        return self._frequency(field, level, slice(_MATCHES))
+        by_class = self.levels[:_MATCHES, FIELDS.index(field), level]
+        return float(np.average(by_class, weights=self.shares[:_MATCHES]))
 
     def weight(self, field: str, level: int) -> float:
-        """The evidence, in bits, that the level gives for one person against two."""
-        share_of_others = self._frequency(field, level, slice(_MATCHES, None))
-        return float(np.log2(self.share_of_matches(field, level) / share_of_others))
+        """The evidence, in bits, that the level gives for one person against mere chance.
 
-    def _frequency(self, field: str, level: int, classes: slice) -> float:
-        return float(np.average(self.levels[classes, FIELDS.index(field), level], weights=self.shares[classes]))
+        The non-matches among the candidates would be a false yardstick, as they were chosen for what they share.
+        """
+        position = FIELDS.index(field)
+        by_chance = self.levels[~_HAS_REASON[:, position, 0], position, level][0]
+        return float(np.log2(self.share_of_matches(field, level) / by_chance))
 
 
 def fit_match_model(compared: DataFrame) -> MatchModel:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import trigrams
@@ -42,26 +42,32 @@ def with_both_sides(pairs: DataFrame, rows: DataFrame, id_column: str, even_keys
 
 
 def blocked_pairs(df: DataFrame, id_column: str, rules: Sequence[Sequence[str]]) -> DataFrame:
-    """The pairs of rows that agree, without nulls, on all columns of some rule.
+    """All pairs of rows that agree on every column of some rule, and whose shared values together are not common.
 
-    A crowded block is split by one more column of `df` after the other, in their order, until it is small. The rows
-    must be distinct apart from their ids, so that the last split leaves no crowd.
+    A crowded block is split by each of the other columns, and so on while crowds remain (dynamic blocking). A pair is
+    thus left out only if more than `MAX_BLOCK_SIZE` rows have everything that the two share. Nulls agree with nothing.
+    Collapse exact copies beforehand.
     """
-    fields = df.drop(id_column).columns
-    blocks = [F.when(reduce(and_, map(F.isnotnull, rule)), F.xxhash64(F.lit(i), *rule)) for i, rule in enumerate(rules)]
-    entries = df.select(
-        F.col(id_column).alias("id"),
-        F.array([F.xxhash64(field) for field in fields]).alias("fields"),
-        F.explode(F.array(blocks)).alias("block"),
-    ).dropna(subset="block")
+
+    def entry(number: int, rule: Sequence[str]) -> Column:
+        others = [F.when(F.isnotnull(c), F.xxhash64(F.lit(c), c)) for c in df.columns if c not in (id_column, *rule)]
+        block = F.struct(F.xxhash64(F.lit(number), *rule).alias("block"), F.array(others).alias("unused"))
+        return F.when(reduce(and_, map(F.isnotnull, rule)), block)
+
+    blocks = F.array([entry(*numbered) for numbered in enumerate(rules)])
+    entries = df.select(F.col(id_column).alias("id"), F.inline(blocks)).dropna(subset="block")
     settled = []
-    for position in range(len(fields) + 1):
+    while True:
         small, crowded = _by_crowding(entries)
         settled.append(small)
         if crowded is None:
             return _pairs_in_small_blocks(union_all(settled)).distinct().toDF(f"{id_column}_a", f"{id_column}_b")
-        entries = crowded.withColumn("block", F.xxhash64("block", F.get("fields", position)))
-    raise ValueError("blocked_pairs needs distinct rows; collapse the copies first")
+        # Only later columns are left unused, so each combination of columns is reached once.
+        entries = (
+            crowded.selectExpr("*", "posexplode(unused) AS (at, value)")
+            .dropna(subset="value")
+            .selectExpr("id", "xxhash64(block, value) AS block", "slice(unused, at + 2, size(unused)) AS unused")
+        )
 
 
 def one_substitution_pairs(df: DataFrame, column: str, length: int) -> DataFrame:
@@ -162,8 +168,9 @@ def _sized(entries: DataFrame) -> DataFrame:
 def _by_crowding(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The entries of small blocks, and those of crowded blocks if there are any."""
     is_crowded = F.col("size") > MAX_BLOCK_SIZE
-    sized, (crowded,) = materialize_counting(_sized(entries), is_crowded)
-    return sized.where(~is_crowded).drop("size"), sized.where(is_crowded).drop("size") if crowded else None
+    sized, (crowded_rows,) = materialize_counting(_sized(entries), is_crowded)
+    crowded = sized.where(is_crowded).drop("size") if crowded_rows else None
+    return sized.where(~is_crowded).drop("size"), crowded
 
 
 def _pairs_in_small_blocks(entries: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ def input_bytes(df: DataFrame) -> int:
     return sum(_estimated_bytes(inputs.apply(i)) for i in range(inputs.size()))
 
 
-def reads_little(df: DataFrame) -> bool:
-    """Whether all the input of the frame together is no larger than one broadcast."""
-    return input_bytes(df) <= _threshold(df)
+def reads_little(df: DataFrame, growth: int = 1) -> bool:
+    """Whether all the input of the frame together, even if grown by that factor, is no larger than one broadcast."""
+    return input_bytes(df) * growth <= _threshold(df)
 
 
 def reusable(df: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ SAMPLE_FRACTION = 0.01
 HOT_KEY_LOAD = 1 / 2
 PIECE_LOAD = 1 / 8
 
+# A frame that reads very little needs no salt, with this much room for rows that were exploded on the way.
+EXPLODE_ALLOWANCE = 10
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -49,7 +52,7 @@ def join_many_to_one(
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = as_names(on)
-    if not (even_keys or reads_little(df) or will_broadcast(other)):
+    if not (even_keys or reads_little(df, EXPLODE_ALLOWANCE) or will_broadcast(other)):
         fingerprint = _fingerprint(df, other, keys)
         hot = hot_keys(df if sample_from is None else sample_from, fingerprint)
         if hot:

@@ -58,3 +58,18 @@ def test_crowded_block_is_split_by_further_fields(spark, monkeypatch):
     others = [(5, "Fir", "Ed", "7"), (6, "Yew", "Flo", "7"), (7, "Fir", "Gus", None), (8, "Fir", "Hal", None)]
     people = frame(spark, "id bigint, last string, first string, phone string", crowd + others)
     assert rows(pairs.blocked_pairs(people, "id", [["phone"]])) == [(1, 2), (5, 6)]
+
+
+def test_blocking_finds_every_pair_that_shares_something_rare(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "MAX_BLOCK_SIZE", 5)
+    rng = random.Random(6)
+    values = [rng.choices([None, "common", "usual", *"123456"], [6, 12, 6, *[1] * 6], k=4) for _ in range(90)]
+
+    def is_candidate(first, second):
+        shared = {i for i in range(4) if first[i] is not None and first[i] == second[i]}
+        holders = sum(all(row[i] == first[i] for i in shared) for row in values)
+        return (shared >= {1} or shared >= {2, 3}) and holders <= 5
+
+    table = frame(spark, "id int, w string, x string, y string, z string", [(i, *row) for i, row in enumerate(values)])
+    expected = [(a, b) for a, b in combinations(range(len(values)), 2) if is_candidate(values[a], values[b])]
+    assert rows(pairs.blocked_pairs(table, "id", [["x"], ["y", "z"]])) == expected != []
