@@ -1,6 +1,6 @@
 """Streams that are stopped in the middle of a batch resume without losing or doubling rows."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +10,7 @@ from forecourt.sources.schemas import RAW_SCHEMAS
 from forecourt.sources.store import TableStore
 from forecourt.streaming import leads, line_items, payments, sales
 from forecourt.streaming.feeds import read_feed
-from tests.support import arrow_table, assert_same, by_sql, rows, stopping_at, write_tables
+from tests.support import arrow_table, assert_same, by_sql, frame, rows, stopping_at, write_tables
 
 DAY = date(2024, 3, 5)
 
@@ -82,6 +82,26 @@ def test_refund_clears_an_alert_and_a_repeat_does_not_raise_it_again(spark, tmp_
     assert after((2, -0.01), (1, 150.01)) == []
 
 
+def test_loaded_table_is_replayed_in_place(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace("raw_leads", frame(spark, RAW_SCHEMAS["raw_leads"], [{"lead_id": i} for i in (1, 2, 1, 1)]))
+    assert rows(leads.stream_lead_conversion(spark, store.root, store.root)) == [(None, None, 2, 2, 0, None)]
+    assert not store.exists("feed_raw_leads")
+
+
+def test_stream_goes_on_after_its_ledgers_are_compacted(spark, tmp_path, deliver):
+    store = TableStore(spark, str(tmp_path / "out"))
+    for payment_id in (1, 2, 3):
+        deliver("raw_payments", (payment_id, "service", 7, DAY, 5.0, "card"))
+    assert rows(payments.stream_order_payment_matches(spark, deliver("raw_service_orders"), store.root)) == []
+
+    for table in (payments.SEEN_PAYMENTS, payments.SEEN_ORDERS, payments.MATCHES):
+        store.compact(table)
+    data_dir = deliver("raw_service_orders", {"service_order_id": 7, "started_at": datetime(2024, 3, 1)})
+    matches = payments.stream_order_payment_matches(spark, data_dir, store.root)
+    assert rows(matches) == [(payment_id, 7, None, 5.0, 4) for payment_id in (1, 2, 3)]
+
+
 def test_table_without_its_checkpoint_is_not_followed(spark, tmp_path, deliver):
     store = TableStore(spark, str(tmp_path / "out"))
     store.append(leads.TABLE, spark.range(1), "batch 0")
