@@ -14,12 +14,15 @@ from forecourt.operators.shape import union_all
 from forecourt.operators.skew import join_many_to_one
 from forecourt.sources.scratch import materialize, materialize_counting
 
+PASSES_BY_ID = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the nodes of `edges`, two columns of integer ids: `node`, `component` (its lowest id) and `size`.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node merges into the neighbour
-    that a fresh hash ranks first, which shrinks any graph, even an ordered chain, by a constant share.
+    that a fresh hash ranks first, which shrinks any graph, even an ordered chain, by a constant share. The first passes
+    rank by id instead, because most groups arrive as stars around their lowest id and then collapse at once.
     """
     merges = []
     edges = materialize(edges.toDF("node", "other"))
@@ -35,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _preferred_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node):
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if seed < PASSES_BY_ID else F.xxhash64(F.lit(seed), node)
 
     first = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other"))
     ends = edges.select(F.explode(F.array("node", "other")).alias("node"), first.alias("first"))
