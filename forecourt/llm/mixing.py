@@ -49,7 +49,7 @@ class Margin:
     values: Sequence[str | None]
     targets: Sequence[float]
     expected_shares: Sequence[float]
-    factors: Sequence[float]
+    log_factors: Sequence[float]
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,8 @@ class Mixture:
     meets_targets: bool
 
     def probability(self) -> Column:
-        factors = [F.lit(list(margin.factors))[_level(margin.column, margin.values)] for margin in self.margins]
-        return F.least(math.prod(factors), F.lit(1.0))
+        logs = [F.lit(list(margin.log_factors))[_level(margin.column, margin.values)] for margin in self.margins]
+        return F.least(F.exp(sum(logs)), F.lit(1.0))
 
 
 def _level(column: str, values: Sequence[str | None]) -> Column:
@@ -156,20 +156,22 @@ def _calibrate(
 def _rake(
     levels: list[np.ndarray], tokens: np.ndarray, shares: list[np.ndarray], budget: float, ceiling: float
 ) -> tuple[list[np.ndarray], np.ndarray, bool]:
-    """Scale each dimension to its targets in turn. Returns the factors, the tokens taken per cell, and if they fit."""
-    factors = [np.ones(len(share)) for share in shares]
+    """Scale each dimension to its targets in turn. Returns the factors, the tokens taken per cell, and if they fit.
+
+    The factors are kept as logarithms, because contradictory targets drive them apart without end.
+    """
+    factors = [np.zeros(len(share)) for share in shares]
 
     def taken() -> np.ndarray:
-        return tokens * np.minimum(math.prod(f[level] for f, level in zip(factors, levels, strict=True)), ceiling)
+        return tokens * np.minimum(np.exp(sum(f[level] for f, level in zip(factors, levels, strict=True))), ceiling)
 
     for _ in range(MAX_SWEEPS):
         worst = 0.0
         for level, share, factor in zip(levels, shares, factors, strict=True):
             reached, wanted = np.bincount(level, taken(), len(share)), budget * share
             worst = max(worst, np.abs(reached - wanted).max())
-            factor *= np.divide(wanted, reached, out=np.ones(len(share)), where=reached > 0)
-            # Contradictory targets would drive the factors apart without end.
-            np.clip(factor, 1e-30, 1e30, out=factor, where=factor > 0)
+            with np.errstate(divide="ignore"):
+                factor[reached > 0] += np.log(wanted[reached > 0] / reached[reached > 0])
         if worst <= TOLERANCE * budget:
             return factors, taken(), True
     return factors, taken(), False
