@@ -16,6 +16,9 @@ from forecourt.sources.scratch import materialize
 
 LOADS = ("bytes", "tokens", "rows")
 
+# A shard may take this share more than its bytes. Without any slack, the last small groups could not even out the rest.
+SLACK = 0.005
+
 
 def stored_size(text: Column | str) -> Column:
     """The UTF-8 bytes of a text and of the separator after it."""
@@ -110,9 +113,9 @@ def pack(vectors: np.ndarray, bins: int) -> np.ndarray:
     The first load has priority: only bins with room for it compete, or else those with the most room.
     """
     residual = np.tile(vectors.sum(axis=0) / bins, (bins, 1))
-    chosen = np.empty(len(vectors), np.int32)
+    chosen, slack = np.empty(len(vectors), np.int32), SLACK * residual[0, 0]
     for item in np.argsort(-vectors.sum(axis=1), kind="stable"):
-        vector, room = vectors[item], residual[:, 0]
+        vector, room = vectors[item], residual[:, 0] + slack
         chosen[item] = np.where(room >= min(vector[0], room.max()), residual @ vector, -np.inf).argmax()
         residual[chosen[item]] -= vector
     return chosen
