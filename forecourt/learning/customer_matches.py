@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.temporal import day_literal
 from forecourt.learning.registry import train_and_store, with_probability
-from forecourt.matching.profiles import CLOSE, DIFFERENT, EQUAL, FIELDS, agreement, customer_profiles
+from forecourt.matching.profiles import FIELDS, agreement, customer_profiles, levels_of
 from forecourt.operators.pairs import with_both_sides
 from forecourt.operators.sizes import reusable
 from forecourt.plans.warehouse import Warehouse
@@ -26,7 +26,7 @@ def compare_pairs(pairs: DataFrame, raw_customers: DataFrame) -> DataFrame:
 
 def with_features(compared: DataFrame) -> DataFrame:
     """Add `features`: one indicator per field and level, none of them set where a value is missing."""
-    indicators = [f"double({field} = {level})" for field in FIELDS for level in (DIFFERENT, CLOSE, EQUAL)]
+    indicators = [f"double({field} = {level})" for field in FIELDS for level in levels_of(field).values()]
     return compared.withColumn("features", array_to_vector(F.expr(f"array({', '.join(indicators)})")))
 
 

@@ -1,15 +1,15 @@
 """Resolving customer records into persons without labels.
 
 Exact copies are collapsed, blocking proposes candidate pairs, a model fitted to those pairs scores them, and the
-probable matches are joined into persons.
+probable matches are joined into persons. Only the evidence decides: no value or block is dropped for being frequent.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.matching.match_model import fit_match_model
-from forecourt.matching.placeholders import null_placeholders
-from forecourt.matching.profiles import CLOSE, DIFFERENT, EQUAL, FIELDS, agreement, customer_profiles
+from forecourt.matching.match_model import dilution, fit_match_model
+from forecourt.matching.placeholders import effective_holders
+from forecourt.matching.profiles import CONTACT_FIELDS, FIELDS, agreement, customer_profiles, levels_of
 from forecourt.operators.dedup import assign_canonical_id
 from forecourt.operators.graph import connected_components
 from forecourt.operators.pairs import blocked_pairs, with_both_sides
@@ -34,13 +34,24 @@ def _compare_customers(raw_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     profiles = reusable(customer_profiles(raw_customers))
     records = materialize(assign_canonical_id(profiles, FIELDS, "customer_id", out="profile_id"))
     distinct = records.where("customer_id = profile_id").drop("profile_id")
-    evidence = materialize(null_placeholders(distinct, "address", "phone", "email"))
-    candidates = blocked_pairs(evidence, "customer_id", BLOCKING_RULES)
+    candidates = blocked_pairs(distinct, "customer_id", BLOCKING_RULES)
     # A profile with copies is also compared with itself: equal but nearly empty records need not be one person.
     copied = records.where("customer_id != profile_id").select("profile_id", "profile_id").distinct()
-    paired = with_both_sides(candidates.union(copied), evidence, "customer_id", even_keys=True)
+    paired = with_both_sides(materialize(candidates.union(copied)), _with_dilutions(distinct), "customer_id")
     levels = [agreement(field).alias(field) for field in FIELDS]
-    return records.select("customer_id", "profile_id"), materialize(paired.select(*candidates.columns, *levels))
+    dilutions = [F.greatest(f"{f}_dilution_a", f"{f}_dilution_b").alias(f"{f}_dilution") for f in CONTACT_FIELDS]
+    compared = materialize(paired.select(*candidates.columns, *levels, *dilutions))
+    return records.select("customer_id", "profile_id"), compared
+
+
+def _with_dilutions(profiles: DataFrame) -> DataFrame:
+    """Add for each contact detail a measure of how many families have it."""
+    weighed = profiles
+    for field in CONTACT_FIELDS:
+        shared = reusable(effective_holders(profiles, field, "last_name").where(dilution(F.col("holders")) > 1))
+        joined = join_many_to_one(weighed, shared, field, "left", sample_from=profiles)
+        weighed = joined.withColumn(f"{field}_dilution", dilution(F.col("holders"))).drop("holders")
+    return materialize(weighed)
 
 
 def link_customers(raw_customers: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -83,6 +94,6 @@ def customer_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
             "weight": model.weight(field, level),
         }
         for field in FIELDS
-        for name, level in (("different", DIFFERENT), ("close", CLOSE), ("equal", EQUAL))
+        for name, level in levels_of(field).items()
     ]
     return literal_frame(spark, rows, "field string, agreement string, share_of_matches double, weight double")

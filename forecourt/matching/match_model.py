@@ -2,14 +2,17 @@
 
 With only the two classes "match" and "non-match", relatives and namesakes agree on too much and are taken for one
 person. Here every way in which two records come to resemble each other is a class of its own (Winkler, 1993).
+
+A contact detail says less the more families have it, so its evidence is divided by about their number.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.matching.profiles import DIFFERENT, EQUAL, FIELDS, MISSING
+from forecourt.matching.profiles import CONTACT_FIELDS, DIFFERENT, EQUAL, FIELDS, MISSING
 from forecourt.sources.scratch import literal_frame
 
 # The classes of pairs, with the fields they have a reason to agree on. On all other fields they agree only by chance.
@@ -19,6 +22,7 @@ ONE_PERSON = {
 }
 TWO_PERSONS = {
     "relatives": ("last_name", "address", "phone", "email"),
+    "twins": ("last_name", "date_of_birth", "address", "phone"),
     "neighbours": ("address",),
     "one phone": ("phone",),
     "one mailbox": ("email",),
@@ -27,22 +31,39 @@ TWO_PERSONS = {
     "first name and birthday": ("first_name", "date_of_birth"),
 }
 
+# The number of families is rounded down to one of these, which bounds the number of patterns.
+DILUTIONS = (1, 4, 16, 64)
+
+# What the model knows of a pair: the level of each field, and by how much each contact field's evidence is divided.
+PATTERN = (*FIELDS, *(f"{field}_dilution" for field in CONTACT_FIELDS))
+
 _MATCHES = len(ONE_PERSON)
 _HAS_REASON = np.array([[[field in fields] for field in FIELDS] for fields in (ONE_PERSON | TWO_PERSONS).values()])
 
 # First guesses at the levels of a field. They keep the weight of a few pairs, which steadies the fit on little data.
-_FOR_A_REASON = (0, 0.05, 0.1, 0.85)
-_BY_CHANCE = (0, 0.989, 0.01, 0.001)
+_FOR_A_REASON = (0, 0.05, 0.02, 0.08, 0.85)
+_BY_CHANCE = (0, 0.988, 0.001, 0.01, 0.001)
 _PRIOR_PAIRS = 5
 
 _MAX_ITERATIONS = 300
 _TOLERANCE = 1e-6
 
 
+def dilution(families: Column) -> Column:
+    """The step of `DILUTIONS` for a number of families, and 1 for null."""
+    return F.greatest(F.lit(1), *[F.when(families >= step, step) for step in DILUTIONS])
+
+
+def _levels_and_weights(patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    weights = np.ones((len(patterns), len(FIELDS)))
+    weights[:, [FIELDS.index(field) for field in CONTACT_FIELDS]] /= patterns[:, len(FIELDS) :]
+    return patterns[:, : len(FIELDS)], weights
+
+
 @dataclass(frozen=True)
 class MatchModel:
     """`shares[c]` is the share of class c among the candidates, and `levels[c, f, l]` the probability of level l on
-    field f in that class; it is 1 for MISSING, which is no evidence. `patterns` are the level combinations that occur.
+    field f in that class; it is 1 for MISSING, which is no evidence. `patterns` are the values of PATTERN that occur.
     """
 
     patterns: np.ndarray
@@ -51,19 +72,20 @@ class MatchModel:
 
     def memberships(self) -> np.ndarray:
         """For each pattern, the probability of each class."""
-        likelihoods = self.shares * self.levels[:, np.arange(len(FIELDS)), self.patterns].prod(axis=2).T
+        seen, weights = _levels_and_weights(self.patterns)
+        likelihoods = self.shares * (self.levels[:, np.arange(len(FIELDS)), seen] ** weights).prod(axis=2).T
         return likelihoods / likelihoods.sum(axis=1, keepdims=True)
 
     def score(self, compared: DataFrame) -> DataFrame:
         """Add `match_probability` to the pairs that the model was fitted to."""
         probabilities = self.memberships()[:, :_MATCHES].sum(axis=1).clip(max=1)
         rows = [
-            dict(zip(FIELDS, pattern, strict=True), match_probability=probability)
+            dict(zip(PATTERN, pattern, strict=True), match_probability=probability)
             for pattern, probability in zip(self.patterns.tolist(), probabilities.tolist(), strict=True)
         ]
-        schema = "".join(f"{field} int, " for field in FIELDS) + "match_probability double"
-        # Six fields of four levels make 4,096 patterns at most.
-        return compared.join(literal_frame(compared.sparkSession, rows, schema).hint("broadcast"), list(FIELDS))
+        schema = "".join(f"{field} int, " for field in PATTERN) + "match_probability double"
+        # The levels and dilutions allow 327,680 patterns of nine small numbers, and a few hundred occur.
+        return compared.join(literal_frame(compared.sparkSession, rows, schema).hint("broadcast"), list(PATTERN))
 
     def share_of_matches(self, field: str, level: int) -> float:
         """How often two records of one person show this level on the field."""
@@ -81,14 +103,15 @@ class MatchModel:
 
 
 def fit_match_model(compared: DataFrame) -> MatchModel:
-    """Fit the model to pairs that hold each field's level. Spark reduces them to one count per pattern."""
-    counts = sorted(compared.groupBy(*FIELDS).count().collect())
-    tallies = np.array(counts, dtype=np.int64).reshape(-1, len(FIELDS) + 1)
+    """Fit the model to pairs with the columns of PATTERN. Spark reduces them to one count per pattern."""
+    counts = sorted(compared.groupBy(*PATTERN).count().collect())
+    tallies = np.array(counts, dtype=np.int64).reshape(-1, len(PATTERN) + 1)
     return fit_patterns(tallies[:, :-1], tallies[:, -1])
 
 
 def fit_patterns(patterns: np.ndarray, pairs: np.ndarray) -> MatchModel:
-    observed = np.eye(EQUAL + 1)[patterns]
+    seen, weights = _levels_and_weights(patterns)
+    observed = np.eye(EQUAL + 1)[seen] * weights[..., np.newaxis]
     members = np.zeros((len(patterns), len(_HAS_REASON)))
     for _ in range(_MAX_ITERATIONS):
         counts = np.einsum("pc,pfl->cfl", members, observed)

@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.integrity import flag_known
 from forecourt.operators.sizes import reusable
 from forecourt.operators.skew import join_many_to_one
 from forecourt.rules import MAX_GENUINE_HOLDERS
 
 
-def _placeholders(df: DataFrame, column: str) -> DataFrame:
-    return reusable(df.groupBy(column).count().where(F.col("count") > MAX_GENUINE_HOLDERS).drop("count"))
-
-
 def drop_placeholders(df: DataFrame, column: str) -> DataFrame:
     """The rows whose value in `column` is no placeholder."""
-    return join_many_to_one(df, _placeholders(df, column), column, "left_anti")
+    placeholders = df.groupBy(column).count().where(F.col("count") > MAX_GENUINE_HOLDERS).drop("count")
+    return join_many_to_one(df, reusable(placeholders), column, "left_anti")
+
 
+def effective_holders(df: DataFrame, column: str, holder: str) -> DataFrame:
+    """For each value of `column`, the number of `holders` it is in effect spread over (the inverse Simpson index).
 
-def null_placeholders(df: DataFrame, *columns: str) -> DataFrame:
-    """Every row, with nulls in place of the placeholders in `columns`."""
-    cleared = df
-    for column in columns:
-        flagged = flag_known(cleared, _placeholders(df, column), column, "_is_placeholder", sample_from=df)
-        cleared = flagged.withColumn(column, F.when(~F.col("_is_placeholder"), F.col(column))).drop("_is_placeholder")
-    return cleared
+    It is 1 for a value that one holder has in any number of rows, and hardly more if a few of those misspell the
+    holder.
+    """
+    held = df.dropna(subset=column).groupBy(column, holder).agg(F.count("*").cast("double").alias("rows"))
+    return held.groupBy(column).agg((F.sum("rows") ** 2 / F.sum(F.col("rows") ** 2)).alias("holders"))

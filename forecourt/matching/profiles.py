@@ -8,14 +8,17 @@ from forecourt.models.staging import clean_customers
 
 FIELDS = ("last_name", "first_name", "date_of_birth", "address", "phone", "email")
 
+# The fields in which strangers can have the same value without it being chance: a placeholder, a firm, a care home.
+CONTACT_FIELDS = ("address", "phone", "email")
+
 # Levels of agreement on a field.
-MISSING, DIFFERENT, CLOSE, EQUAL = range(4)
+MISSING, DIFFERENT, NICKNAME, CLOSE, EQUAL = range(5)
 
 # Two values are close if they differ by at most one edit in this many characters.
 CHARS_PER_EDIT = 5
 
-# A nickname shares at least this many first letters with the full name.
-NICKNAME_STEM = 2
+# What may follow three or more letters of a name in a pet form of it, as in Andy or Susie.
+PET_ENDING = r"(?<=...)(?:y|ie|i)\z"
 
 
 def customer_profiles(raw_customers: DataFrame) -> DataFrame:
@@ -25,15 +28,25 @@ def customer_profiles(raw_customers: DataFrame) -> DataFrame:
     return cleaned.select("customer_id", *comparable)
 
 
+def levels_of(field: str) -> dict[str, int]:
+    """The levels at which two values of a field can agree, by name."""
+    nickname = {"nickname": NICKNAME} if field == "first_name" else {}
+    return {"different": DIFFERENT, **nickname, "close": CLOSE, "equal": EQUAL}
+
+
 def agreement(field: str) -> Column:
     """The level at which `<field>_a` and `<field>_b` agree."""
     first, second = F.col(f"{field}_a"), F.col(f"{field}_b")
-    is_close = is_mistyped(first, second, CHARS_PER_EDIT)
-    if field == "first_name":
-        is_close |= F.substring(first, 1, NICKNAME_STEM) == F.substring(second, 1, NICKNAME_STEM)
-    return (
+    level = (
         F.when(first.isNull() | second.isNull(), MISSING)
         .when(first == second, EQUAL)
-        .when(is_close, CLOSE)
-        .otherwise(DIFFERENT)
+        .when(is_mistyped(first, second, CHARS_PER_EDIT), CLOSE)
     )
+    if NICKNAME in levels_of(field).values():
+        level = level.when(_is_short_for(first, second) | _is_short_for(second, first), NICKNAME)
+    return level.otherwise(DIFFERENT)
+
+
+def _is_short_for(nickname: Column, name: Column) -> Column:
+    """Whether a longer name begins with the whole nickname, apart from a pet ending."""
+    return (F.length(nickname) < F.length(name)) & F.startswith(name, F.regexp_replace(nickname, PET_ENDING, ""))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.matching.placeholders import drop_placeholders
 from forecourt.operators.dedup import assign_canonical_id
 from forecourt.operators.graph import connected_components
 from forecourt.operators.pairs import one_substitution_pairs
@@ -12,6 +11,9 @@ from forecourt.plans.warehouse import Warehouse
 
 VIN_LENGTH = 17
 
+# What is typed where the VIN is not known: one character over and over, or words without any digit.
+PLACEHOLDER_VIN = r"(?s)^(?:(.)\1*|[^0-9]*)\z"
+
 # What a unit keeps when it is entered again, and a different unit with a reused or neighbouring VIN rarely shares.
 UNIT_FACTS = ("acquisition_date", "model_year", "mileage")
 
@@ -26,18 +28,16 @@ def vin_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged vehicles that are probably one unit, which staging missed for a typo in the VIN or another spelling.
 
-    Two records are linked if they agree on `UNIT_FACTS` and their VINs differ in one character at most. Each vehicle
-    that has a link is listed with the lowest id and the size of its cluster.
+    Two records are linked if they agree on `UNIT_FACTS`, nulls being equal, and their VINs are no placeholders and
+    differ in one character at most. Each vehicle that has a link is listed with its cluster's lowest id and size.
     """
     vehicles = Warehouse(spark, data_dir)["stg_vehicles"].where(F.length("vin") == VIN_LENGTH)
-    identified = drop_placeholders(reusable(vehicles.select("vehicle_id", "vin", *UNIT_FACTS)), "vin").dropna()
-    units = reusable(assign_canonical_id(identified, ["vin", *UNIT_FACTS], "vehicle_id", out="first_id"))
+    identified = vehicles.where(~F.col("vin").rlike(PLACEHOLDER_VIN))
+    described = reusable(identified.select("vehicle_id", "vin", F.struct(*UNIT_FACTS).alias("facts")))
+    units = reusable(assign_canonical_id(described, ["vin", "facts"], "vehicle_id", out="first_id"))
     same_vin = units.where("vehicle_id != first_id").select("vehicle_id", "first_id")
-    near_vin = (
-        one_substitution_pairs(units.where("vehicle_id = first_id"), "vin", VIN_LENGTH)
-        .where(" AND ".join(f"{fact}_a = {fact}_b" for fact in UNIT_FACTS))
-        .select("vehicle_id_a", "vehicle_id_b")
-    )
+    firsts = units.where("vehicle_id = first_id")
+    near_vin = one_substitution_pairs(firsts, "vin", VIN_LENGTH, ["facts"]).select("vehicle_id_a", "vehicle_id_b")
     return connected_components(same_vin.union(near_vin)).toDF("vehicle_id", "cluster_id", "cluster_size")
 
 

@@ -1,7 +1,7 @@
 """Finding the pairs of rows worth comparing, without comparing everything with everything.
 
-Rows are sent to blocks, and only rows of one block are paired. A crowded block is never paired as it is and never
-dropped: it is split by further evidence first.
+Rows are sent to blocks, and only rows of one block are paired. A crowded block is never paired in full and never
+dropped: it is split by further evidence, and what its members all share is judged against one of them.
 """
 
 import math
@@ -42,11 +42,11 @@ def with_both_sides(pairs: DataFrame, rows: DataFrame, id_column: str, even_keys
 
 
 def blocked_pairs(df: DataFrame, id_column: str, rules: Sequence[Sequence[str]]) -> DataFrame:
-    """All pairs of rows that agree on every column of some rule, and whose shared values together are not common.
+    """Pairs that connect all rows which agree on every column of some rule, in a number linear in the rows.
 
-    A crowded block is split by each of the other columns, and so on while crowds remain (dynamic blocking). A pair is
-    thus left out only if more than `MAX_BLOCK_SIZE` rows have everything that the two share. Nulls agree with nothing.
-    Collapse exact copies beforehand.
+    A small block is paired in full. Each member of a crowded one is paired with its lowest id, and the block is split
+    by each of the other columns, and so on while crowds remain (dynamic blocking). So two such rows are either paired,
+    or both paired with a row that has everything they share. Nulls agree with nothing.
     """
 
     def entry(number: int, rule: Sequence[str]) -> Column:
@@ -56,12 +56,14 @@ def blocked_pairs(df: DataFrame, id_column: str, rules: Sequence[Sequence[str]])
 
     blocks = F.array([entry(*numbered) for numbered in enumerate(rules)])
     entries = df.select(F.col(id_column).alias("id"), F.inline(blocks)).dropna(subset="block")
-    settled = []
+    settled, stars = [], []
     while True:
-        small, crowded = _by_crowding(entries)
+        small, crowded = _by_crowding(entries, F.min("id").alias("lowest"))
         settled.append(small)
         if crowded is None:
-            return _pairs_in_small_blocks(union_all(settled)).distinct().toDF(f"{id_column}_a", f"{id_column}_b")
+            found = union_all([_pairs_in_small_blocks(union_all(settled)), *stars])
+            return found.distinct().toDF(f"{id_column}_a", f"{id_column}_b")
+        stars.append(crowded.where("lowest < id").selectExpr("lowest AS id_a", "id AS id_b"))
         # Only later columns are left unused, so each combination of columns is reached once.
         entries = (
             crowded.selectExpr("*", "posexplode(unused) AS (at, value)")
@@ -70,17 +72,18 @@ def blocked_pairs(df: DataFrame, id_column: str, rules: Sequence[Sequence[str]])
         )
 
 
-def one_substitution_pairs(df: DataFrame, column: str, length: int) -> DataFrame:
+def one_substitution_pairs(df: DataFrame, column: str, length: int, within: Sequence[str] = ()) -> DataFrame:
     """All pairs of texts of `length` code points that differ at exactly one position, `differs_at`.
 
     Two such texts agree on all odd or on all even positions, so a text that shares neither half is set aside first.
     The others meet under the one mask that hides their difference. Every match is then a result, and no mask has more
-    different texts than there are characters. The columns of `df` are returned with the suffixes `_a` and `_b`.
+    different texts than there are characters. The columns of `df` are returned with the suffixes `_a` and `_b`,
+    except those `within` which to pair: the two rows must be equal in them.
     """
 
     def half_without(start: int) -> str:
         others = [f"substr(`{column}`, {at}, 1)" for at in range(1, length + 1) if (at - start) % 2]
-        return f"struct({start} AS start, xxhash64({', '.join([str(start), *others])}) AS block)"
+        return f"struct({start} AS start, xxhash64({', '.join([str(start), *others, *within])}) AS block)"
 
     texts = reusable(df.where(F.length(column) == length))
     halves = texts.selectExpr("*", f"inline(array({', '.join(map(half_without, (1, 2)[:length]))}))")
@@ -90,10 +93,11 @@ def one_substitution_pairs(df: DataFrame, column: str, length: int) -> DataFrame
         .withColumn("mask", F.overlay(column, F.lit("?"), "differs_at", 1))
         .withColumn("mask_hash", F.xxhash64("mask"))
     )
-    first, second = (masked.withColumnsRenamed({c: f"{c}_{side}" for c in df.columns}) for side in ("a", "b"))
+    own = df.drop(*within).columns
+    first, second = (masked.withColumnsRenamed({c: f"{c}_{side}" for c in own}) for side in ("a", "b"))
     # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast. The hash comes first
     # because texts with a common beginning are slow to sort.
-    matched = first.join(second.hint("merge"), ["mask_hash", "mask", "differs_at"])
+    matched = first.join(second.hint("merge"), ["mask_hash", "mask", "differs_at", *within])
     return matched.where(F.col(f"{column}_a") < F.col(f"{column}_b")).drop("mask_hash", "mask")
 
 
@@ -160,15 +164,15 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     return ranked.select("id", F.slice("ranked.trigram", 1, needed).alias("rare"))
 
 
-def _sized(entries: DataFrame) -> DataFrame:
-    """The entries that are not alone in their block, with its `size`."""
-    return join_many_to_one(entries, repeated_keys(entries, "block", count="size"), "block")
+def _sized(entries: DataFrame, *aggregates: Column) -> DataFrame:
+    """The entries that are not alone in their block, with its `size` and any further aggregates."""
+    return join_many_to_one(entries, repeated_keys(entries, "block", *aggregates, count="size"), "block")
 
 
-def _by_crowding(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _by_crowding(entries: DataFrame, *aggregates: Column) -> tuple[DataFrame, DataFrame | None]:
     """The entries of small blocks, and those of crowded blocks if there are any."""
     is_crowded = F.col("size") > MAX_BLOCK_SIZE
-    sized, (crowded_rows,) = materialize_counting(_sized(entries), is_crowded)
+    sized, (crowded_rows,) = materialize_counting(_sized(entries, *aggregates), is_crowded)
     crowded = sized.where(is_crowded).drop("size") if crowded_rows else None
     return sized.where(~is_crowded).drop("size"), crowded
 

@@ -43,7 +43,7 @@ SALE_BOOKING_KEY = ("vehicle_id", "customer_id", "sale_date")
 # Columns that are equal, after cleaning, when two customers are probably one.
 CUSTOMER_CONTACT_KEY = ("phone", "address", "city", "zip")
 
-# A contact detail or VIN that more records than this share is a placeholder.
+# The exact matching rules take a contact detail that more records than this share for a placeholder.
 MAX_GENUINE_HOLDERS = 20
 
 # Largest gaps that still count as agreement: a total against its lines, and payments against a bill.

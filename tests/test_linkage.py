@@ -2,8 +2,12 @@
 
 from statistics import mean
 
+import pyarrow.parquet as pq
+
 from forecourt.matching.linkage import customer_match_weights, probabilistic_customer_linkage
-from tests.support import by_sql, records, rows, write_tables
+from forecourt.matching.profiles import CLOSE, DIFFERENT, NICKNAME, agreement
+from forecourt.operators.pairs import blocked_pairs
+from tests.support import by_sql, frame, records, rows, write_tables
 
 
 def test_persons_agree_with_the_clerks(spark, sample_dir):
@@ -36,3 +40,38 @@ def test_birth_date_says_more_than_what_a_household_shares(spark, sample_dir):
     weights = {(field, level): weight for field, level, _, weight in rows(customer_match_weights(spark, sample_dir))}
     assert weights["date_of_birth", "equal"] > weights["address", "equal"] > 0
     assert weights["first_name", "different"] < 0
+
+
+def test_evidence_decides_however_many_records_share_it(spark, sample_dir, tmp_path):
+    # All made up: three persons with many records each, twins, and strangers with a placeholder phone.
+    added = [
+        {"first_name": first, "last_name": last, "date_of_birth": f"19{day}-01-{day - 50}"}
+        | {"email": f"{last}@example.com"}
+        | {"phone": f"{day}{n * 7919 % 10**4:04}{n * 3571 % 10**4:04}", "address": f"{n * 104729:x} {last[::-1]}"}
+        for first, last, day, count in [("Ida", "Quell", 61, 21), ("Otto", "Brandt", 72, 51), ("Una", "Voss", 68, 5000)]
+        for n in range(count)
+    ]
+    home = {"last_name": "Lindqvist", "date_of_birth": "1990-05-05", "phone": "2125550199", "address": "9 Twin Lane"}
+    twins = {"Mark": "ml@a.example", "Maya": "sun@b.test"}
+    added += [home | {"first_name": name, "email": email} for name, email in twins.items()]
+    known = pq.read_table(f"{sample_dir}/raw_customers.parquet").to_pylist()
+    added += [
+        {"first_name": known[n]["first_name"], "last_name": f"{n * 2654435761:x}", "phone": "5550000000"}
+        for n in range(300)
+    ]
+    first_id = max(customer["customer_id"] for customer in known) + 1
+    numbered = [customer | {"customer_id": number} for number, customer in enumerate(added, first_id)]
+    linked = rows(probabilistic_customer_linkage(spark, write_tables(tmp_path, raw_customers=known + numbered)))
+    assert [count for _, _, count, _ in linked[len(known) :]] == [21] * 21 + [51] * 51 + [5000] * 5000 + [1] * 302
+
+
+def test_crowd_of_one_person_takes_a_linear_number_of_comparisons(spark):
+    crowd = spark.range(5000).selectExpr("id", "'voss' AS name", "'a@example.com' AS email", "string(id) AS phone")
+    assert blocked_pairs(crowd, "id", [["name"], ["email"]]).count() == 4999
+
+
+def test_first_names_are_compared_whole(spark):
+    cases = [("mark", "maya", DIFFERENT), ("mark", "mary", DIFFERENT), ("samuel", "sam", NICKNAME)]
+    cases += [("andy", "andrew", NICKNAME), ("andrew", "andrev", CLOSE)]
+    names = frame(spark, "first_name_a string, first_name_b string, expected int", cases)
+    assert rows(names.withColumn("expected", agreement("first_name"))) == sorted(cases)

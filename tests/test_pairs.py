@@ -52,24 +52,28 @@ def test_one_substitution_finds_every_pair_once(spark):
     assert rows(found) == [(*pair, at[0]) for pair, at in differences.items() if len(at) == 1]
 
 
-def test_crowded_block_is_split_by_further_fields(spark, monkeypatch):
+def test_crowd_meets_its_lowest_id_and_is_split_by_further_fields(spark, monkeypatch):
     monkeypatch.setattr(pairs, "MAX_BLOCK_SIZE", 3)
-    crowd = [(1, "Oak", "Al", "0"), (2, "Oak", "Bo", "0"), (3, "Elm", "Cy", "0"), (4, "Ash", "Di", "0")]
+    crowd = [(1, "Elm", "Al", "0"), (2, "Oak", "Bo", "0"), (3, "Oak", "Cy", "0"), (4, "Ash", "Di", "0")]
     others = [(5, "Fir", "Ed", "7"), (6, "Yew", "Flo", "7"), (7, "Fir", "Gus", None), (8, "Fir", "Hal", None)]
     people = frame(spark, "id bigint, last string, first string, phone string", crowd + others)
-    assert rows(pairs.blocked_pairs(people, "id", [["phone"]])) == [(1, 2), (5, 6)]
+    assert rows(pairs.blocked_pairs(people, "id", [["phone"]])) == [(1, 2), (1, 3), (1, 4), (2, 3), (5, 6)]
 
 
-def test_blocking_finds_every_pair_that_shares_something_rare(spark, monkeypatch):
+def test_blocking_connects_every_pair_that_meets_a_rule(spark, monkeypatch):
     monkeypatch.setattr(pairs, "MAX_BLOCK_SIZE", 5)
     rng = random.Random(6)
     values = [rng.choices([None, "common", "usual", *"123456"], [6, 12, 6, *[1] * 6], k=4) for _ in range(90)]
 
-    def is_candidate(first, second):
-        shared = {i for i in range(4) if first[i] is not None and first[i] == second[i]}
-        holders = sum(all(row[i] == first[i] for i in shared) for row in values)
-        return (shared >= {1} or shared >= {2, 3}) and holders <= 5
-
     table = frame(spark, "id int, w string, x string, y string, z string", [(i, *row) for i, row in enumerate(values)])
-    expected = [(a, b) for a, b in combinations(range(len(values)), 2) if is_candidate(values[a], values[b])]
-    assert rows(pairs.blocked_pairs(table, "id", [["x"], ["y", "z"]])) == expected != []
+    found = set(rows(pairs.blocked_pairs(table, "id", [["x"], ["y", "z"]])))
+    meeting = 0
+    for a, b in combinations(range(len(values)), 2):
+        shared = {i for i in range(4) if values[a][i] is not None and values[a][i] == values[b][i]}
+        holders = [n for n, row in enumerate(values) if all(row[i] == values[a][i] for i in shared)]
+        if shared >= {1} or shared >= {2, 3}:
+            meeting += 1
+            assert found >= ({(a, b)} if len(holders) <= 5 else {(holders[0], n) for n in (a, b) if n != holders[0]})
+        else:
+            assert (a, b) not in found
+    assert 0 < len(found) < meeting / 2
