@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.temporal import day_literal
@@ -18,24 +18,15 @@ from forecourt.sources.scratch import materialize
 CATEGORIES = ("make", "model", "trim", "condition", "title_status")
 MEASURES = ("age", "log_age", "wear", "log_wear")
 
-# Only this many of the most frequent category values get a coefficient. It keeps the fit to one pass over the sales.
-MAX_TRAITS = 2000
-
-# Beyond these, an age in years or a mileage is taken for a typing error and has no further effect.
-MAX_AGE = 30
-MAX_MILEAGE = 300_000
-
-
-def _within(value: Column, low: float, high: float) -> Column:
-    """`value` held between the bounds; null gives `low`."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+# Every category value is hashed into one of this many slots, so the model needs no vocabulary and drops no value.
+FEATURE_SLOTS = 2**17
 
 
 def price_features(sales: DataFrame, vehicles: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """The sales of known vehicles, with the vehicle's `traits` and its `MEASURES` on the day of the sale."""
     described = vehicles.select("vehicle_id", "model_year", "mileage", *CATEGORIES)
     years = F.year("sale_date") + F.dayofyear("sale_date") / 366 - F.col("model_year")
-    age, wear = _within(years, 0, MAX_AGE), _within(F.col("mileage"), 0, MAX_MILEAGE) / 10_000
+    age, wear = F.greatest(years, F.lit(0)), F.greatest("mileage", F.lit(0)) / 10_000
     traits = [
         *(F.concat_ws("=", F.lit(category), folded(category)) for category in CATEGORIES),
         F.when(years.isNull(), "age unknown").otherwise("age known"),
@@ -69,9 +60,11 @@ def learn_sale_prices(
         return wanted.selectExpr("transaction_id", "sale_price", "double(NULL) AS predicted_price")
     price = f"least(greatest(exp(prediction), {cheapest}D), {dearest}D)"
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="held", vocabSize=MAX_TRAITS),
+        HashingTF(inputCol="traits", outputCol="slots", numFeatures=FEATURE_SLOTS),
+        # Slots that no sale uses would only slow the solver down.
+        VarianceThresholdSelector(featuresCol="slots", outputCol="held"),
         VectorAssembler(inputCols=["held", *MEASURES], outputCol="features"),
-        LinearRegression(regParam=1e-4, solver="normal"),
+        LinearRegression(regParam=1e-4, solver="l-bfgs", maxIter=40, tol=1e-5),
         SQLTransformer(statement=f"SELECT transaction_id, sale_price, {price} AS predicted_price FROM __THIS__"),
     ]
     return train_and_store(stages, past, out_dir, "sale_prices").transform(wanted)

@@ -3,7 +3,8 @@
 import math
 import shutil
 from datetime import date, datetime
-from statistics import mean
+from random import Random
+from statistics import mean, median
 
 import duckdb
 import pytest
@@ -64,7 +65,7 @@ def test_lead_model_beats_the_past_conversion_rate(spark, sample_dir, tmp_path):
 
 def test_price_model_beats_the_median_price(spark, sample_dir):
     statement = "SELECT median(sale_price) FROM completed_sales WHERE sale_date < DATE '2025-01-01'"
-    [(median,)] = records(by_sql(sample_dir, statement))
+    [(typical,)] = records(by_sql(sample_dir, statement))
     statement = """
         SELECT transaction_id FROM raw_sales_transactions SEMI JOIN stg_vehicles USING (vehicle_id)
         WHERE sale_date >= DATE '2025-01-01' OR coalesce(sale_price, 0) <= 0
@@ -73,7 +74,21 @@ def test_price_model_beats_the_median_price(spark, sample_dir):
     assert [row[:1] for row in found] == sorted(records(by_sql(sample_dir, statement)))
     assert all(0 < predicted < math.inf for *_, predicted in found)
     priced = [(price, predicted) for _, price, predicted in found if (price or 0) > 0]
-    assert mean(abs(p - predicted) for p, predicted in priced) < 0.35 * mean(abs(p - median) for p, _ in priced)
+    assert mean(abs(p - predicted) for p, predicted in priced) < 0.35 * mean(abs(p - typical) for p, _ in priced)
+
+
+def test_price_model_learns_thousands_of_rare_models(spark, tmp_path):
+    random = Random(1)
+    prices = [float(random.randrange(5_000, 90_000)) for _ in range(3500)]
+    sold = list(enumerate((model, day.date()) for day in (PAST, RECENT) for model in range(len(prices))))
+    data_dir = write_tables(
+        tmp_path,
+        raw_customers=[{"customer_id": 1}],
+        raw_vehicles=[{"vehicle_id": i, "vin": f"V{i}", "model": f"model {model}"} for i, (model, _) in sold],
+        raw_sales_transactions=[(i, i, 1, 1, 1, day, prices[model], "", "", "completed") for i, (model, day) in sold],
+    )
+    typical, found = median(prices), rows(learn_sale_prices(spark, data_dir))
+    assert mean(abs(price - predicted) for _, price, predicted in found) < 0.1 * mean(abs(p - typical) for p in prices)
 
 
 def short_history(folder, *moments):
