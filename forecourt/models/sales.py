@@ -34,7 +34,7 @@ def first_bookings(sales: DataFrame) -> DataFrame:
 
 def _standing(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Twins share their vehicle, so testing it first changes nothing, and its shuffle serves the search for twins."""
-    of_vehicles = drop_orphans(sales.where(has_price()), vehicles, "vehicle_id")
+    of_vehicles = drop_orphans(sales.where(has_price()), vehicles, "vehicle_id", sample_from=sales)
     return drop_orphans(first_bookings(of_vehicles), customers, "customer_id", sample_from=sales)
 
 

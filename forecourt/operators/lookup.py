@@ -27,6 +27,8 @@ def polymorphic_lookup(
     return join_many_to_one(df, union_labelled(targets, type_column), [type_column, id_column], how)
 
 
-def join_compare(df: DataFrame, other: DataFrame, key: Names, predicate: Column) -> DataFrame:
+def join_compare(
+    df: DataFrame, other: DataFrame, key: Names, predicate: Column, sample_from: DataFrame | None = None
+) -> DataFrame:
     """The matched rows for which a comparison across the two tables holds."""
-    return join_many_to_one(df, other, key).where(predicate)
+    return join_many_to_one(df, other, key, sample_from=sample_from).where(predicate)

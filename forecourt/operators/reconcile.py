@@ -49,10 +49,16 @@ def reconcile_totals(
 
 
 def total_mismatches(
-    header: DataFrame, detail: DataFrame, key: str, total: str, amount: str, tolerance: float = TOTAL_TOLERANCE
+    header: DataFrame,
+    detail: DataFrame,
+    key: str,
+    total: str,
+    amount: str,
+    tolerance: float = TOTAL_TOLERANCE,
+    out: str = "calculated_total",
 ) -> DataFrame:
-    """The headers whose total is further than `tolerance` from their details. Those with nothing to sum pass."""
-    sums = sum_by(detail, key, amount, out="line_item_sum")
-    gap = cents(total) - cents("line_item_sum")
+    """The headers whose total is over `tolerance` away from `out`, their details' sum. Those with no details pass."""
+    sums = sum_by(detail, key, amount, out=out)
+    gap = cents(total) - cents(out)
     compared = header.select(key, total).join(sums, key)
     return compared.where(F.abs(gap) > cents(tolerance)).withColumn("variance", money(gap))

@@ -35,6 +35,11 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if reads_little(df) else materialize(df)
 
 
+def plan_hash(df: DataFrame) -> int:
+    """Equal for frames that come down to the same work on the same files."""
+    return df._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def _threshold(df: DataFrame) -> int:
     return df.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -7,12 +7,14 @@ when neither side of the join was just aggregated and nothing reuses its partiti
 import math
 from collections import defaultdict
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import Names, as_names
-from forecourt.operators.sizes import reads_little, shuffle_partitions, will_broadcast
+from forecourt.operators.sizes import plan_hash, reads_little, shuffle_partitions, will_broadcast
 
 SAMPLE_FRACTION = 0.01
 
@@ -23,6 +25,9 @@ PIECE_LOAD = 1 / 8
 # A frame that reads very little needs no salt, with this much room for rows that were exploded on the way.
 EXPLODE_ALLOWANCE = 10
 
+# The outcomes of this many samples are remembered, so that a run samples each table and key once.
+REMEMBERED_SAMPLES = 256
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -41,8 +46,8 @@ def join_many_to_one(
 
     The result has the columns of `df` followed by the non-key columns of `other`. If `other` is under Spark's
     broadcast threshold, nothing is shuffled and skew is harmless. Beyond it, a sample of the keys is counted right
-    away; the rows of each hot key are then spread over several partitions and its partner is copied to each of them.
-    The sample only steers the partitioning: every row is joined.
+    away; the rows of each hot key are then spread over several partitions by their first column, usually their id, and
+    its partner is copied to each of them. The sample only steers the partitioning: every row is joined.
 
     nulls_equal: let a null key match a null key.
     matched: name of a flag to add, which says whether a non-null key found its partner.
@@ -54,11 +59,13 @@ def join_many_to_one(
     keys = as_names(on)
     if not (even_keys or reads_little(df, EXPLODE_ALLOWANCE) or will_broadcast(other)):
         fingerprint = _fingerprint(df, other, keys)
-        hot = hot_keys(df if sample_from is None else sample_from, fingerprint)
+        hot, ids_differ = hot_keys(df if sample_from is None else sample_from, fingerprint, df.columns[0])
         if hot:
             pieces = _piece_count(fingerprint, hot)
-            # Not random, so a retried task sends each row the same way. The partition separates identical rows.
-            df = df.withColumn("_salt", F.pmod(F.hash(df.columns[0], F.spark_partition_id()), pieces))
+            # Never random, so a retried task sends each row the same way. The partition is used only to separate rows
+            # with one id, because Spark pushes no later filter past it.
+            spread_by = [df.columns[0]] if ids_differ else [df.columns[0], F.spark_partition_id()]
+            df = df.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
             other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
             keys.append("_salt")
     theirs = {key: f"_their_{key}" for key in keys}
@@ -70,19 +77,33 @@ def join_many_to_one(
     return joined.drop("_salt", *theirs.values())
 
 
-def hot_keys(df: DataFrame, fingerprint: Column) -> dict[int, int]:
-    """The fingerprints of the hot keys, with the number of pieces each needs (a power of two).
+def hot_keys(df: DataFrame, fingerprint: Column, id_column: str) -> tuple[dict[int, int], bool]:
+    """The fingerprints of the hot keys with the pieces each needs (a power of two), and if their ids can split them.
 
-    At most two keys per shuffle partition can be hot, which bounds what is collected. A key that the sample misjudges
-    is only joined less evenly.
+    At most two keys per shuffle partition can be hot, which bounds what is collected. A key that the sample misjudges,
+    or that has turned hot since the same plan was sampled, is only joined less evenly.
     """
-    partitions = shuffle_partitions(df)
-    sampled = df.select(fingerprint.alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    most_frequent = sampled.rollup("key").count().orderBy(F.desc("count"))
-    counts = dict(most_frequent.take(int(partitions / HOT_KEY_LOAD) + 1))
-    total = counts.pop(None, 0)
-    loads = {key: count / total * partitions for key, count in counts.items()}
-    return {key: 2 ** math.ceil(math.log2(load / PIECE_LOAD)) for key, load in loads.items() if load >= HOT_KEY_LOAD}
+    row = F.hash(id_column) if id_column in df.columns else F.lit(0)
+    sampled = df.select(fingerprint.alias("key"), row.alias("row")).sample(fraction=SAMPLE_FRACTION, seed=0)
+    return _hot_keys_in(_Sample(plan_hash(sampled), shuffle_partitions(df), sampled))
+
+
+@dataclass(frozen=True)
+class _Sample:
+    plan_hash: int
+    partitions: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(REMEMBERED_SAMPLES)
+def _hot_keys_in(sample: _Sample) -> tuple[dict[int, int], bool]:
+    most_frequent = sample.rows.rollup("key", "row").count().orderBy(F.desc("count"))
+    counts = most_frequent.take(2 * int(sample.partitions / HOT_KEY_LOAD) + 1)
+    total = max((count for *_, count in counts), default=0)
+    loads = [(key, row, count / total * sample.partitions) for key, row, count in counts if key is not None]
+    hot = [(key, row, load) for key, row, load in loads if load >= HOT_KEY_LOAD]
+    pieces = {key: 2 ** math.ceil(math.log2(load / PIECE_LOAD)) for key, row, load in hot if row is None}
+    return pieces, len(pieces) == len(hot)
 
 
 def _fingerprint(df: DataFrame, other: DataFrame, keys: list[str]) -> Column:

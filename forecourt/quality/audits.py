@@ -24,16 +24,19 @@ def audit_line_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_orphan_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales without a known vehicle, before and after cleaning."""
     tables = Warehouse(spark, data_dir, out_dir)
+    staged = tables["stg_sales_transactions"]
     return _by_layer(
-        business_rules.sales_without_vehicle(tables["stg_sales_transactions"], staged_ids(tables["raw_vehicles"])),
-        business_rules.sales_without_vehicle(tables.lean("fct_sales_transactions"), tables.ids("dim_vehicles")),
+        business_rules.sales_without_vehicle(staged, staged_ids(tables["raw_vehicles"])),
+        business_rules.sales_without_vehicle(tables.lean("fct_sales_transactions"), tables.ids("dim_vehicles"), staged),
     )
 
 
 def audit_sale_before_acquisition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales dated before their vehicle was acquired."""
     tables = Warehouse(spark, data_dir, out_dir)
-    return business_rules.sales_before_acquisition(tables.lean("fct_sales_transactions"), tables["stg_vehicles"])
+    return business_rules.sales_before_acquisition(
+        tables.lean("fct_sales_transactions"), tables["stg_vehicles"], sample_from=tables["stg_sales_transactions"]
+    )
 
 
 def audit_overpayments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

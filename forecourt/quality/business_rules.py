@@ -24,13 +24,13 @@ def miscalculated_lines(lines: DataFrame) -> DataFrame:
     return expected.where(F.abs(cents("line_total") - cents("expected_line_total")) > cents(rules.TOTAL_TOLERANCE))
 
 
-def sales_without_vehicle(sales: DataFrame, vehicles: DataFrame) -> DataFrame:
-    return find_orphans(sales.select("transaction_id", "vehicle_id"), vehicles, "vehicle_id")
+def sales_without_vehicle(sales: DataFrame, vehicles: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    return find_orphans(sales.select("transaction_id", "vehicle_id"), vehicles, "vehicle_id", sample_from=sample_from)
 
 
-def sales_before_acquisition(sales: DataFrame, vehicles: DataFrame) -> DataFrame:
+def sales_before_acquisition(sales: DataFrame, vehicles: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     acquired = vehicles.select("vehicle_id", "acquisition_date")
-    early = join_compare(sales, acquired, "vehicle_id", F.col("sale_date") < F.col("acquisition_date"))
+    early = join_compare(sales, acquired, "vehicle_id", F.col("sale_date") < F.col("acquisition_date"), sample_from)
     return early.select("transaction_id", "sale_date", "acquisition_date")
 
 
@@ -46,7 +46,7 @@ def reversed_orders(orders: DataFrame) -> DataFrame:
 
 
 def unreconciled_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return total_mismatches(orders, lines, "service_order_id", "total_amount", "line_total")
+    return total_mismatches(orders, lines, "service_order_id", "total_amount", "line_total", out="line_item_sum")
 
 
 def unreconciled_facts(order_fact: DataFrame, line_fact: DataFrame) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT transaction_id, sale_price, paid::DOUBLE AS line_item_sum, gap::DOUBLE AS variance
+SELECT transaction_id, sale_price, paid::DOUBLE AS total_paid, gap::DOUBLE AS variance
 FROM sale_payment_sums
 WHERE paid IS NOT NULL AND abs(gap) > 50

@@ -48,5 +48,6 @@ def sale_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def mispaid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose payment rows miss the price, either way, by more than the payment tolerance."""
     sales, payments = _sales_and_their_payments(spark, data_dir)
-    tolerance = rules.PAYMENT_TOLERANCE
-    return reconcile.total_mismatches(sales, payments, "transaction_id", "sale_price", "amount", tolerance)
+    return reconcile.total_mismatches(
+        sales, payments, "transaction_id", "sale_price", "amount", rules.PAYMENT_TOLERANCE, out="total_paid"
+    )
