@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt import rules
 from forecourt.operators import dedup, reconcile
 from forecourt.operators.shape import preview
+from forecourt.operators.standardize import standardize_emails
 from forecourt.plans.warehouse import Warehouse
 
 
@@ -59,6 +60,6 @@ def part_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_sharing_email(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer who has an email, with whether another record has the same one."""
-    emails = Warehouse(spark, data_dir)["raw_customers"].select("customer_id", "email").dropna()
-    return dedup.flag_duplicates(emails, "email", "is_shared")
+    """Every customer who has an email, with whether another record has the same one in any case or padding."""
+    emails = standardize_emails(Warehouse(spark, data_dir)["raw_customers"].select("customer_id", "email"), "email")
+    return dedup.flag_duplicates(emails.where(F.col("email").rlike(r"\S")), "email", "is_shared")
