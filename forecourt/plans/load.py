@@ -1,5 +1,7 @@
 """Moving the eleven raw tables between CSV extracts and typed, stored tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.profile import exact_profile
@@ -23,17 +25,21 @@ def export_extracts(spark: SparkSession, data_dir: str, csv_dir: str | None = No
     return csv_dir
 
 
-def load_extracts(csv_dir: str, store: TableStore) -> dict[str, DataFrame]:
+def load_extracts(csv_dir: str, store: TableStore, single_line: Collection[str] = ()) -> dict[str, DataFrame]:
     """Store each `<csv_dir>/<table>.csv`, a file or a folder, in place of the table's earlier load.
 
-    A missing or malformed extract fails the load and leaves all tables as they were.
+    A missing or malformed extract fails the load and leaves all tables as they were. `single_line` names the tables
+    whose values hold no line breaks, so that a large file of them can be read by many tasks.
     """
     spark, extracts = store.spark, Folder(store.spark, csv_dir)
     missing = [f"{table}.csv" for table in RAW_SCHEMAS if not extracts.exists(f"{table}.csv")]
     if missing:
         raise FileNotFoundError(f"{extracts.path} lacks {', '.join(missing)}")
     return store.replace_all(
-        {table: load_csv(spark, f"{extracts.path}/{table}.csv", schema) for table, schema in RAW_SCHEMAS.items()}
+        {
+            table: load_csv(spark, f"{extracts.path}/{table}.csv", schema, table in single_line)
+            for table, schema in RAW_SCHEMAS.items()
+        }
     )
 
 

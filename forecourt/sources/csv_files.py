@@ -1,6 +1,10 @@
 """CSV extracts in RFC 4180 form: UTF-8, a header line, quotes doubled, and an empty cell for null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from forecourt.functions.text import or_fail
 
 _DIALECT = {
     "header": True,
@@ -10,6 +14,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
 }
+_STRICT = {
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "enableDateTimeParsingFallback": False,
+    "timestampNTZFormat": "yyyy-MM-dd[[' ']['T']HH:mm:ss[.SSSSSS]]",
+}
+_NUMBER = r"^ *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -17,12 +28,37 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def load_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, under a declared schema.
+def load_csv(spark: SparkSession, path: str, schema: str, single_line: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of them, under a declared schema. Records end all in LF or all in CRLF.
 
     A wrong header, a wrong number of cells or a value that does not fit its type fails the read. Values may hold line
-    breaks, so a file cannot be split between tasks: deliver a large extract as many files.
+    breaks, so one task has to read a whole file. Declaring the records `single_line` lets many tasks share a file; a
+    line break in a value then fails the read too.
     """
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "enableDateTimeParsingFallback": False}
-    times = "yyyy-MM-dd[[' ']['T']HH:mm:ss[.SSSSSS]]"
-    return spark.read.schema(schema).options(**_DIALECT, **strict, multiLine=True, timestampNTZFormat=times).csv(path)
+    declared = StructType.fromDDL(schema)
+    amounts = [field.name for field in declared if field.dataType == DoubleType()]
+    as_read = StructType([StructField(f.name, StringType()) if f.name in amounts else f for f in declared])
+    lines = {} if single_line else {"multiLine": True, "lineSep": _record_end(spark, path)}
+    rows = spark.read.schema(as_read).options(**_DIALECT, **_STRICT, **lines).csv(path)
+    if single_line:
+        rows = rows.unionByName(_failing_on_open_quotes(spark, path), allowMissingColumns=True)
+    return rows.withColumns({name: or_fail(name, _finite_number(F.col(name)), "a number") for name in amounts})
+
+
+def _record_end(spark: SparkSession, path: str) -> str:
+    """The line end of a header. Left to detect it, the parser would also rewrite it inside quotes."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def _finite_number(text: Column) -> Column:
+    """Java's own parser would also take `12f`, `0x1p3`, `NaN` and `Infinity`."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
+def _failing_on_open_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """No rows, but a failure if a line ends inside quotes. Its two halves could otherwise both pass for records."""
+    is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    failure = F.raise_error(F.concat(F.lit("a value holds a line break: "), "value"))
+    return spark.read.text(path).where(F.when(is_open, failure.cast("boolean"))).select()
