@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.incremental.ledger import FirstEntries, backlog, split_at
-from forecourt.models.dimensions import described_customers, dim_customers
+from forecourt.models.dimensions import described_customers, with_contact_groups
 from forecourt.models.staging import clean_customers
 from forecourt.operators.changes import compare_versions
-from forecourt.operators.shape import union_all
-from forecourt.operators.skew import join_many_to_one
+from forecourt.operators.pruning import KeySet
 from forecourt.plans.warehouse import Warehouse
+from forecourt.sources.files import Folder
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import TableStore
 
@@ -20,36 +20,42 @@ DIMENSION = "dim_customers"
 CUSTOMERS = FirstEntries("ledger_customers", rules.CUSTOMER_ENTRY_KEY, "customer_id")
 
 
-def merge_customers(store: TableStore, delivery: str, raw_customers: DataFrame, as_of: date = rules.AS_OF) -> None:
+def merge_customers(
+    store: TableStore, delivery: str, raw_customers: DataFrame, as_of: date = rules.AS_OF, buckets: int = 32
+) -> None:
     """Merge raw customers into the stored dimension.
 
     A newcomer with a lower id displaces the stored row it repeats, and any newcomer can change its group of likely
-    duplicates. Both stay within one set of contact details, so only the groups that newcomers fall into are regrouped.
+    duplicates. Both stay within one set of contact details, so only the groups that newcomers fall into are regrouped,
+    and only the buckets that hold them are rewritten. The first delivery fixes the number of `buckets`; choose it for
+    buckets of a few hundred megabytes.
     """
     CUSTOMERS.add(store, raw_customers, delivery)
     pending = backlog(store, DIMENSION, CUSTOMERS.table)
     if pending is None:
         return
     entries = pending.entries[CUSTOMERS.table]
-    newcomers, displaced = clean_customers(entries, as_of), CUSTOMERS.displaced_ids(entries)
-    if store.exists(DIMENSION):
-        both = union_all([store.read(DIMENSION), described_customers(newcomers)])
-        merged = _regrouped(both.join(displaced, "customer_id", "left_anti"), newcomers)
-    else:
-        merged = dim_customers(newcomers.join(displaced, "customer_id", "left_anti"), raw=entries)
-    store.replace(DIMENSION, merged, pending.label)
+    newcomers = described_customers(clean_customers(entries, as_of))
+    bucket = F.pmod(F.xxhash64(*rules.CUSTOMER_CONTACT_KEY), F.lit(_bucket_count(store, buckets))).cast("string")
 
+    def grouped(members: DataFrame) -> DataFrame:
+        standing = members.join(CUSTOMERS.displaced_ids(entries), "customer_id", "left_anti")
+        return with_contact_groups(standing, sample_from=members)
 
-def _regrouped(customers: DataFrame, newcomers: DataFrame) -> DataFrame:
-    contact = list(rules.CUSTOMER_CONTACT_KEY)
-    touched = join_many_to_one(customers, newcomers.select(contact).distinct(), contact, "left_semi", nulls_equal=True)
-    groups = touched.groupBy(contact).agg(F.min("customer_id").alias("new_id"), (F.count("*") > 1).alias("new_flag"))
-    return (
-        join_many_to_one(customers, materialize(groups), contact, "left", nulls_equal=True)
-        .withColumn("canonical_customer_id", F.coalesce("new_id", "canonical_customer_id"))
-        .withColumn("is_likely_duplicate", F.coalesce("new_flag", "is_likely_duplicate"))
-        .drop("new_id", "new_flag")
-    )
+    if not store.exists(DIMENSION):
+        store.replace_parts(DIMENSION, grouped(newcomers), bucket, [], pending.label)
+        return
+    touched = [name for (name,) in newcomers.select(bucket).distinct().collect()]
+    stored, contacts = store.read(DIMENSION, touched), KeySet(newcomers, rules.CUSTOMER_CONTACT_KEY)
+    members = materialize(contacts.select(stored).select(newcomers.columns).union(newcomers))
+    store.replace_parts(DIMENSION, grouped(members).union(contacts.reject(stored)), bucket, touched, pending.label)
+
+
+def _bucket_count(store: TableStore, wanted: int) -> int:
+    notes = Folder(store.spark, f"{store.root}/{DIMENSION}")
+    if not notes.exists("buckets.txt"):
+        notes.create_text("buckets.txt", str(wanted))
+    return int(notes.read_text("buckets.txt"))
 
 
 def merge_customer_dimension(

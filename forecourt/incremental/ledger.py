@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import average_cents, cents, money
 from forecourt.functions.temporal import day_literal, month_start
 from forecourt.operators.dedup import keep_first
-from forecourt.operators.pruning import near, sharing_keys
+from forecourt.operators.pruning import concerning, near, sharing_keys
 from forecourt.operators.rollup import Rollup
 from forecourt.sources.store import TableStore, month_part
 
@@ -47,7 +47,7 @@ class FirstEntries:
             return
         firsts = keep_first(arrivals, self.keys, self.id_column)
         if not known:
-            store.append(self.table, firsts.withColumn("displaces", F.lit(None).cast("long")), delivery)
+            self._append(store, firsts.withColumn("displaces", F.lit(None).cast("long")), delivery)
             return
         history = store.read(self.table)
         recent = near(history, arrivals, self.dated_by) if self.dated_by else history
@@ -56,7 +56,11 @@ class FirstEntries:
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
         contested = firsts.join(holders.agg(F.min(self.id_column).alias("displaces")), same_key, "left")
         winners = contested.where(F.isnull("displaces") | (F.col(self.id_column) < F.col("displaces")))
-        store.append(self.table, winners.select(*firsts.columns, "displaces"), delivery)
+        self._append(store, winners.select(*firsts.columns, "displaces"), delivery)
+
+    def _append(self, store: TableStore, entries: DataFrame, delivery: str) -> None:
+        """Files hold runs of dates or ids, which is what lets Parquet statistics skip them in later searches."""
+        store.append(self.table, entries.orderBy(*filter(None, (self.dated_by, self.id_column))), delivery)
 
     def displaced_ids(self, entries: DataFrame) -> DataFrame:
         return entries.select("displaces").dropna().toDF(self.id_column)
@@ -65,9 +69,13 @@ class FirstEntries:
         """The ids that began or ceased to stand with these entries."""
         return entries.select(self.id_column).union(self.displaced_ids(entries))
 
-    def standing_ids(self, store: TableStore) -> DataFrame:
+    def standing_ids(self, store: TableStore, among: DataFrame | None = None) -> DataFrame:
+        """The ids that stand now: all of them, or at least those that the rows of `among` name."""
         entries = store.read(self.table)
-        return entries.select(self.id_column).join(self.displaced_ids(entries), self.id_column, "left_anti")
+        ids, displaced = entries.select(self.id_column), self.displaced_ids(entries)
+        if among is not None:
+            ids, displaced = (concerning(history, among, self.id_column) for history in (ids, displaced))
+        return ids.join(displaced, self.id_column, "left_anti")
 
 
 @dataclass(frozen=True)

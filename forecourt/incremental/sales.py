@@ -3,20 +3,26 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.incremental.ledger import Backlog, FirstEntries, backlog, months_of, split_at
 from forecourt.models.sales import fct_sales_transactions, has_price
 from forecourt.models.staging import stg_sales_transactions
 from forecourt.operators.changes import compare_versions
-from forecourt.operators.integrity import drop_orphans
+from forecourt.operators.pruning import concerning, near, sharing_keys
 from forecourt.operators.shape import union_all
+from forecourt.operators.sizes import reusable
 from forecourt.parallel import side_by_side
 from forecourt.plans.warehouse import Warehouse
-from forecourt.sources.store import TableStore, month_part
+from forecourt.sources.scratch import materialize
+from forecourt.sources.store import TableStore
 
 FACT = "fct_sales_transactions"
 
+# Which row of the fact a sale is, and in which month it lies. Neither ever changes.
+_PLACE = ("transaction_id", "sale_date")
+
 # The bookings ledger also keeps the sales whose customer, vehicle or trade-in has not been delivered yet.
 BOOKINGS = FirstEntries("ledger_bookings", rules.SALE_BOOKING_KEY, "transaction_id", dated_by="sale_date")
 BUYERS = FirstEntries("ledger_buyers", rules.CUSTOMER_ENTRY_KEY, "customer_id")
@@ -26,9 +32,10 @@ VEHICLES = FirstEntries("ledger_vehicles", rules.VEHICLE_ENTRY_KEY, "vehicle_id"
 def merge_sales(
     store: TableStore, delivery: str, raw_sales: DataFrame, raw_customers: DataFrame, raw_vehicles: DataFrame
 ) -> None:
-    """Merge a delivery into the stored fact, rewriting only the months in which a sale is affected.
+    """Merge a delivery into the stored fact, rewriting only the months in which a sale changes.
 
-    A late customer or vehicle can admit an orphaned sale, restore its trade-in, or displace the record it names.
+    A late customer or vehicle can admit an orphaned sale, restore its trade-in, or displace the record it names. Only
+    the bookings that the delivery concerns are resolved again; the ledgers are sifted for them without a shuffle.
     """
     arrivals = {
         BOOKINGS: stg_sales_transactions(raw_sales).where(has_price()),
@@ -39,24 +46,34 @@ def merge_sales(
     pending = backlog(store, FACT, *(ledger.table for ledger in arrivals))
     if pending is None:
         return
-    bookings, months = store.read(BOOKINGS.table).drop("displaces"), []
-    if store.exists(FACT):
-        months = _affected_months(bookings, pending)
-        bookings = bookings.where(month_part("sale_date").isin(months))
-    resolved = fct_sales_transactions(bookings, BUYERS.standing_ids(store), VEHICLES.standing_ids(store))
-    store.replace_months(FACT, resolved, "sale_date", months, pending.label)
+    if not store.exists(FACT):
+        bookings = store.read(BOOKINGS.table).drop("displaces")
+        resolved = fct_sales_transactions(bookings, BUYERS.standing_ids(store), VEHICLES.standing_ids(store))
+        store.replace_months(FACT, resolved, "sale_date", [], pending.label)
+        return
+    affected = materialize(_affected_bookings(store, pending))
+    named = affected.select(F.explode(F.array("vehicle_id", "trade_in_vehicle_id")).alias("vehicle_id"))
+    buyers, vehicles = BUYERS.standing_ids(store, affected), VEHICLES.standing_ids(store, named)
+    resolved = fct_sales_transactions(affected, buyers, vehicles)
+    stored = concerning(store.read(FACT, months_of(affected, "sale_date")), affected, "transaction_id")
+    before = stored.join(affected, "transaction_id", "left_semi")
+    changes = materialize(compare_versions(before, resolved, _PLACE).where("change_type != 'unchanged'"))
+
+    months = months_of(changes, "sale_date")
+    untouched = store.read(FACT, months).join(changes, "transaction_id", "left_anti")
+    written = changes.where("change_type != 'deleted'").select(untouched.columns)
+    store.replace_months(FACT, untouched.union(written), "sale_date", months, pending.label)
 
 
-def _affected_months(bookings: DataFrame, pending: Backlog) -> list[str]:
+def _affected_bookings(store: TableStore, pending: Backlog) -> DataFrame:
+    """The new bookings and those that name a record which began or ceased to stand, each with all its twins."""
+    ledger = store.read(BOOKINGS.table).drop("displaces")
     buyers = BUYERS.touched_ids(pending.entries[BUYERS.table])
     vehicles = VEHICLES.touched_ids(pending.entries[VEHICLES.table])
-    affected = [
-        pending.entries[BOOKINGS.table],
-        drop_orphans(bookings, buyers, "customer_id"),
-        drop_orphans(bookings, vehicles, "vehicle_id"),
-        drop_orphans(bookings, vehicles, "trade_in_vehicle_id", "vehicle_id"),
-    ]
-    return months_of(union_all(affected), "sale_date")
+    touched = {"customer_id": buyers, "vehicle_id": vehicles, "trade_in_vehicle_id": vehicles}
+    naming = [concerning(ledger.dropna(subset=key), ids.toDF(key), key) for key, ids in touched.items()]
+    keys = reusable(union_all([pending.entries[BOOKINGS.table], *naming]).select(*BOOKINGS.keys))
+    return sharing_keys(near(ledger, keys, "sale_date"), keys, BOOKINGS.keys)
 
 
 def merge_sales_fact(

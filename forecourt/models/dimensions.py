@@ -35,26 +35,32 @@ def described_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def dim_customers(customers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-    """Staged customers, with one canonical id for all who share every contact detail.
-
-    The `raw` table, if given, is where placeholders are looked for, as sampling it needs no deduplication.
-    """
+def with_contact_groups(described: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """Give one canonical id, and a flag, to all customers who share every contact detail."""
     return assign_canonical_id(
-        described_customers(customers),
+        described,
         rules.CUSTOMER_CONTACT_KEY,
         "customer_id",
         out="canonical_customer_id",
         flag="is_likely_duplicate",
-        sample_from=None if raw is None else standardize_phones(raw, "phone"),
+        sample_from=sample_from,
     )
 
 
+def dim_customers(customers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Staged customers with their groups of likely duplicates.
+
+    The `raw` table, if given, is where placeholders are looked for, as sampling it needs no deduplication.
+    """
+    sample_from = None if raw is None else standardize_phones(raw, "phone")
+    return with_contact_groups(described_customers(customers), sample_from)
+
+
 def int_customer_dedup(customers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     return dim_customers(customers, raw).select("customer_id", "canonical_customer_id", "is_likely_duplicate")
 
 
-def _with_sale_status(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
+def with_sale_status(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
     """Any completed sale proves that a vehicle is sold, even one that the sales fact drops."""
     evidenced = flag_exists(vehicles, completed_sales(sales), "vehicle_id", "was_sold", even_keys=True)
     return reconcile_status(
@@ -63,7 +69,7 @@ def _with_sale_status(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def int_vehicle_sale_status(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
-    return _with_sale_status(vehicles, sales).select(
+    return with_sale_status(vehicles, sales).select(
         "vehicle_id", F.col("status").alias("recorded_status"), "actual_sale_status", "status_matches"
     )
 
@@ -75,7 +81,7 @@ def _covers_cost(price: str, cost: str) -> Column:
 def corrected_vehicles(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
     """Staged vehicles with their status corrected from the staged sales, and their pricing flagged."""
     return (
-        _with_sale_status(vehicles, sales)
+        with_sale_status(vehicles, sales)
         .select(
             "vehicle_id",
             "vin",

@@ -13,9 +13,14 @@ from pyspark.sql.types import DateType
 
 from forecourt.functions.columns import Names, as_names
 from forecourt.operators.sizes import reads_little
+from forecourt.operators.skew import join_many_to_one
+from forecourt.sources.scratch import materialize_counting
 
 MAX_STRETCHES = 48
 
+# At eight bytes each, 16 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def near(history: DataFrame, arrivals: DataFrame, column: str, before: int = 0, after: int = 0) -> DataFrame:
     """The rows whose date or id is null, or lies in a stretch that `arrivals` occupy, widened by the margins.
@@ -45,9 +50,38 @@ def _stretches(positions: DataFrame) -> list[tuple[int, int]]:
     return positions.groupBy(stretch).agg(*ends).drop("stretch").collect()
 
 
+class KeySet:
+    """The keys that some arrivals have, to pick out the rows of a history that they concern.
+
+    Only 64-bit hashes are compared. They are counted, and up to MAX_BROADCAST_KEYS they are broadcast, so the history
+    is sifted where it lies. A delivery larger than that is joined by shuffle.
+    """
+
+    def __init__(self, arrivals: DataFrame, keys: Names):
+        self._keys = as_names(keys)
+        digests = arrivals.select(F.xxhash64(*self._keys).alias("_digest")).distinct()
+        self._digests, (self._count,) = materialize_counting(digests, F.lit(True))
+
+    def flag(self, history: DataFrame, flag: str, keys: Names | None = None) -> DataFrame:
+        """Add a flag for the rows with such a key, in the columns `keys` if they are named otherwise there."""
+        digested = history.withColumn("_digest", F.xxhash64(*as_names(keys or self._keys)))
+        is_small = self._count <= MAX_BROADCAST_KEYS
+        digests = F.broadcast(self._digests) if is_small else self._digests
+        return join_many_to_one(digested, digests, "_digest", "left", matched=flag, even_keys=is_small).drop("_digest")
+
+    def select(self, history: DataFrame) -> DataFrame:
+        return self.flag(history, "_has_key").where("_has_key").drop("_has_key")
+
+    def reject(self, history: DataFrame) -> DataFrame:
+        """The rows that `select` leaves out."""
+        return self.flag(history, "_has_key").where("NOT _has_key").drop("_has_key")
+
+
 def sharing_keys(history: DataFrame, arrivals: DataFrame, keys: Names) -> DataFrame:
-    """The rows whose key occurs in `arrivals`. Only hashes are compared, so even a large delivery can be broadcast."""
-    if reads_little(history):
-        return history
-    digest = F.xxhash64(*as_names(keys))
-    return history.join(arrivals.select(digest.alias("_digest")).distinct(), digest == F.col("_digest"), "left_semi")
+    """The rows whose key occurs in `arrivals`."""
+    return history if reads_little(history) else KeySet(arrivals, keys).select(history)
+
+
+def concerning(history: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
+    """The rows with an id that `arrivals` name: `near` skips files, and `sharing_keys` the rows in between."""
+    return sharing_keys(near(history, arrivals, column), arrivals, column)

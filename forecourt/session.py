@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. The jobs also run in any session the caller brings."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, for the duration of the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -13,6 +13,7 @@ class Folder:
         location = self._new_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString().rstrip("/")
+        self._temporary: list[str] = []
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
@@ -67,4 +68,12 @@ class Folder:
         name = f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
+        self._temporary.append(name)
         return f"{self.path}/{name}"
+
+    def release_temporary(self) -> None:
+        """Remove now the temporary subfolders that this object made."""
+        while self._temporary:
+            child = self._at(self._temporary.pop())
+            self._fs.delete(child, True)
+            self._fs.cancelDeleteOnExit(child)

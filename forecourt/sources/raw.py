@@ -20,6 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return store.read(name)
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The Parquet file or folder that `read_table` reads."""
+    folder = Folder(spark, data_dir)
+    if folder.exists(f"{name}.parquet"):
+        return f"{folder.path}/{name}.parquet"
+    (location,) = TableStore(spark, data_dir).locations(name)
+    return location
+
+
 def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
     """A short digest that changes when the input table does. It costs a file listing and reads no rows."""
     folder = Folder(spark, data_dir)

@@ -2,7 +2,9 @@
 
 import json
 import tempfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from forecourt.sources.files import Folder
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in spark.checkpoint.dir. Only a local session may fall back to a temporary one."""
@@ -30,8 +34,24 @@ def new_output_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that goes away with the application."""
-    return Folder(spark, f"{shared_folder(spark)}/forecourt").temporary_child("scratch")
+    """A new, empty folder that goes away with the enclosing `scratch_scope`, or else with the application."""
+    return (_scope.get() or _scratch_root(spark)).temporary_child("scratch")
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/forecourt")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, when the block ends, the scratch space that this thread takes in it. Its frames cannot be read after."""
+    root = _scratch_root(spark)
+    outer = _scope.set(root)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        root.release_temporary()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -60,7 +60,10 @@ class TableStore:
 
     def receipt(self, table: str) -> Receipt:
         latest = self._folder.last_name(f"{table}/receipts/*.json")
-        return Receipt(**json.loads(self._folder.read_text(f"{table}/receipts/{latest}"))) if latest else Receipt()
+        return self._read_receipt(table, latest) if latest else Receipt()
+
+    def tables(self) -> list[str]:
+        return list(filter(self.exists, self._folder.names("*")))
 
     def exists(self, table: str) -> bool:
         return self._folder.count(f"{table}/receipts/*.json") > 0
@@ -95,11 +98,18 @@ class TableStore:
         self, table: str, df: DataFrame, time: str, months: Collection[str], label: str | None = None
     ) -> None:
         """In a table kept by month of `time`, swap the parts `months` for the rows of `df`. Others keep their files."""
+        self.replace_parts(table, df, month_part(time), months, label)
+
+    def replace_parts(
+        self, table: str, df: DataFrame, part_of: Column, replaced: Collection[str], label: str | None = None
+    ) -> None:
+        """In a table divided by the value of `part_of`, swap the parts `replaced` for the rows of `df`."""
         earlier = self.receipt(table)
-        parts = {part: folder for part, folder in earlier.parts.items() if part not in months}
-        by_month = df.withColumn("part", month_part(time))
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        folder = self._write(table, by_month.hint("rebalance", "part"), partition_by="part")
+        if _WHOLE in earlier.parts:
+            raise ValueError(f"{table} in {self.root} was built whole, so it has no parts to replace")
+        parts = {part: folder for part, folder in earlier.parts.items() if part not in replaced}
+        # Rebalancing gives a small part one file and splits a large one over many tasks.
+        folder = self._write(table, df.withColumn("part", part_of).hint("rebalance", "part"), partition_by="part")
         for name in self._folder.names(f"{table}/{folder}/part=*"):
             parts[name.removeprefix("part=")] = f"{folder}/{name}"
         self._commit(table, earlier, df, parts, label)
@@ -127,6 +137,16 @@ class TableStore:
         written = self._folder.names(f"{table}/data/*")
         return [f"{self.root}/{table}/data/{name}" for name in written if name not in live]
 
+    def replaced(self, table: str) -> list[str]:
+        """Those `superseded` folders that were once published. It is safe to ask while a job is writing."""
+        receipts = [self._read_receipt(table, name) for name in self._folder.names(f"{table}/receipts/*.json")]
+        *earlier, live = [{folder.split("/")[1] for folder in receipt.folders()} for receipt in [Receipt(), *receipts]]
+        was_replaced = set().union(*earlier) - live
+        return [f"{self.root}/{table}/data/{n}" for n in self._folder.names(f"{table}/data/*") if n in was_replaced]
+
+    def _read_receipt(self, table: str, name: str) -> Receipt:
+        return Receipt(**json.loads(self._folder.read_text(f"{table}/receipts/{name}")))
+
     def _current(self, table: str) -> Receipt:
         receipt = self.receipt(table)
         if not receipt.version:

@@ -1,17 +1,18 @@
 """Reading raw tables as streams, and starting queries whose batches take effect exactly once."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.sizes import input_bytes, shuffle_partitions
+from forecourt.session import session_defaults
 from forecourt.sources.files import Folder
 from forecourt.sources.raw import read_table, table_stamp
 from forecourt.sources.schemas import RAW_SCHEMAS
+from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.store import TableStore
 
 # The files at hand are worked off in this many batches, or in more if each would otherwise have too many.
@@ -72,19 +73,6 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, for the duration of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def skip_batch(rows: DataFrame) -> None:
     """Pass over a replayed batch that was stored before the stop. It must still run for its state to be saved."""
     rows.write.format("noop").mode("append").save()
@@ -104,11 +92,16 @@ def start_query(
     """
     if store.exists(table) and not Folder(store.spark, store.root).exists(f"checkpoints/{table}"):
         raise ValueError(f"{table} in {store.root} has no checkpoint, so nothing tells which rows it already holds")
+
+    def apply_and_release(rows: DataFrame, number: int) -> None:
+        with scratch_scope(store.spark):
+            apply_batch(rows, f"batch {number}")
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/checkpoints/{table}")
-        .foreachBatch(lambda batch, number: apply_batch(batch, f"batch {number}"))
+        .foreachBatch(apply_and_release)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _defaults(store.spark, STATE_SETTINGS):
+    with session_defaults(store.spark, STATE_SETTINGS):
         return writer.start()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.money import cents, money
+from forecourt.incremental.ledger import months_of
 from forecourt.models.billing import BILL_KEY, bills, is_overpaid
-from forecourt.operators.changes import upsert
 from forecourt.operators.lookup import join_compare
-from forecourt.operators.pruning import near
+from forecourt.operators.pruning import concerning, near
 from forecourt.operators.shape import union_all
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.scratch import materialize
@@ -33,23 +33,30 @@ def _per_bill(received: DataFrame) -> DataFrame:
 def follow_overpayments(raw_payments: DataFrame, tables: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a table of the overpaid bills, from which a refund clears them again.
 
-    Each payment counts once. A batch appends one subtotal per bill to a ledger, and only those bills are looked at
-    again. The bills are taken as they are when the query starts.
+    Each payment counts once. A batch appends one subtotal per bill to a ledger. Only those bills are summed again, and
+    of the alerts, which are kept by the month of their bill, only the months in which one opens, changes or clears are
+    rewritten. The bills are taken as they are when the query starts.
     """
     store = tables.store
     billed = bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
-    totals = materialize(billed.select(*BILL_KEY, "reference_total").sortWithinPartitions("reference_id"))
+    totals = materialize(billed.select(*BILL_KEY, "reference_total", "bill_date").sortWithinPartitions("reference_id"))
 
     def apply_batch(new_payments: DataFrame, batch: str) -> None:
         if batch in store.receipt(SUBTOTALS).parts:
             skip_batch(new_payments)
         received = new_payments.select(*BILL_KEY, F.lit(1).alias("payment_count"), F.col("amount").alias("total_paid"))
         touched = store.append(SUBTOTALS, _per_bill(received), batch)
-        accounts = _per_bill(near(store.read(SUBTOTALS), touched, "reference_id")).join(touched, BILL_KEY, "left_semi")
-        current = accounts.join(near(totals, touched, "reference_id"), BILL_KEY)
+
+        def of_touched_bills(history: DataFrame) -> DataFrame:
+            return concerning(history, touched, "reference_id").join(touched, BILL_KEY, "left_semi")
+
+        accounts = _per_bill(of_touched_bills(store.read(SUBTOTALS))).join(of_touched_bills(totals), BILL_KEY)
+        alerts, months = materialize(accounts.where(is_overpaid())), []
         if store.exists(ALERTS):
-            current = upsert(store.read(ALERTS), current, BILL_KEY)
-        store.replace(ALERTS, current.where(is_overpaid()), batch)
+            outdated = of_touched_bills(store.read(ALERTS))
+            months = months_of(alerts.union(outdated), "bill_date")
+            alerts = alerts.union(store.read(ALERTS, months).join(outdated, BILL_KEY, "left_anti"))
+        store.replace_months(ALERTS, alerts, "bill_date", months, batch)
 
     payments = first_deliveries(raw_payments.select("payment_id", *BILL_KEY, "amount"))
     return start_query(payments, store, ALERTS, apply_batch, every)
@@ -59,7 +66,7 @@ def stream_overpayment_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     """Catch up with the payments, and return the alerts that are still open."""
     tables = Warehouse(spark, data_dir, out_dir)
     follow_overpayments(read_feed(data_dir, "raw_payments", tables.store), tables).awaitTermination()
-    return tables.store.read(ALERTS)
+    return tables.store.read(ALERTS).drop("bill_date")
 
 
 def _match(payments: DataFrame, orders: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from forecourt import rules
 from forecourt.incremental.ledger import FirstEntries, adjust_rollup, backlog
 from forecourt.models.sales import SALES_PERFORMANCE, completed_sales, has_price
 from forecourt.operators.integrity import drop_orphans
-from forecourt.operators.pruning import near
+from forecourt.operators.pruning import concerning
 from forecourt.operators.sizes import reusable
 from forecourt.parallel import side_by_side
 from forecourt.plans.warehouse import Warehouse
@@ -33,14 +33,15 @@ def follow_sales(raw_sales: DataFrame, tables: Warehouse, every: str | None = No
         # Orphans stay out of the ledger, so that only sales that did count can be taken back.
         resolved = sales
         for key, ids in known.items():
-            resolved = drop_orphans(resolved, near(ids, sales, key), key, sample_from=sales)
+            resolved = drop_orphans(resolved, concerning(ids, sales, key), key, sample_from=sales)
         SALES.add(store, reusable(resolved), batch)
         pending = backlog(store, ROLLUP, SALES.table)
         if pending is None:
             return
         won = pending.entries[SALES.table]
         displaced = SALES.displaced_ids(won)
-        lost = near(store.read(SALES.table), displaced, "transaction_id").join(displaced, "transaction_id", "left_semi")
+        earlier = concerning(store.read(SALES.table), displaced, "transaction_id")
+        lost = earlier.join(displaced, "transaction_id", "left_semi")
         signed = won.withColumn("sign", F.lit(1)).unionByName(lost.withColumn("sign", F.lit(-1)))
         adjust_rollup(store, ROLLUP, SALES_PERFORMANCE, completed_sales(signed), pending.label)
 

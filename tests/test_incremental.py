@@ -73,6 +73,20 @@ def test_late_records_admit_restore_and_displace_sales(spark, store):
     assert store.receipt(sales.FACT).parts["2024-01-01"] == january
 
 
+def test_small_deliveries_leave_most_parts_unwritten(spark, cluster, store, sample_dir):
+    names = "raw_sales_transactions", "raw_customers", "raw_vehicles"
+    tables = [read_table(spark, sample_dir, name) for name in names]
+    receipts = []
+    for delivery, test in (("history", "!="), ("today", "=")):
+        part = [df.where(f"pmod(hash({df.columns[0]}), 1500) {test} 0") for df in tables]
+        sales.merge_sales(store, delivery, *part)
+        customers.merge_customers(store, delivery, part[1])
+        receipts.append({mart: store.receipt(mart).parts for mart in (sales.FACT, customers.DIMENSION)})
+    for mart, parts in receipts[1].items():
+        assert 0 < len(parts.items() - receipts[0][mart].items()) < len(parts) / 3
+        assert_same(store.read(mart), by_sql(sample_dir, f"SELECT * FROM {mart}"))
+
+
 def test_refresh_upserts_orders_and_leaves_other_months_unwritten(spark, store):
     def refresh(delivery, *closed):
         orders = [(i, None, 1, 1, 1, datetime(2024, month, 9), None, 0, status, 0.0) for i, month, status, _ in closed]

@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt.sources.csv_files import export_csv, load_csv
-from forecourt.sources.scratch import materialize, materialize_counting, shared_folder
+from forecourt.sources.scratch import materialize, materialize_counting, scratch_scope, shared_folder
 from forecourt.sources.store import TableStore
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 
 # Deliberately awkward text, made up for the test.
 AWKWARD = ["00123", " padded\t", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#1", "é😀", "null"]
@@ -38,6 +38,33 @@ def test_csv_from_other_writers_is_read(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("end", ["\r\n", "\n"])
+def test_line_breaks_inside_quotes_survive_either_record_end(spark, tmp_path, end):
+    notes = ["a\r\nb", "a\nb", "a\rb", "a\r", "\r\n"]
+    records = ["id,note", *(f'{number},"{note}"' for number, note in enumerate(notes)), "9,plain", ""]
+    (tmp_path / "t.csv").write_bytes(end.join(records).encode())
+    assert rows(load_csv(spark, f"{tmp_path}/t.csv", "id bigint, note string")) == [*enumerate(notes), (9, "plain")]
+
+
+@pytest.mark.parametrize("amount", ["12f", "12d", "NaN", "Infinity", "0x1p3", "1e999"])
+def test_amount_that_is_no_plain_number_fails(spark, tmp_path, amount):
+    (tmp_path / "t.csv").write_text(f"id,amount\n1,{amount}\n")
+    with pytest.raises(PySparkException, match="amount is not a number"):
+        load_csv(spark, f"{tmp_path}/t.csv", "id bigint, amount double").collect()
+
+
+def test_single_line_extract_is_shared_between_tasks_and_held_to_its_promise(spark, tmp_path):
+    values = [(number, f'a, "b" {number}') for number in range(500)]
+    schema = "id bigint, note string"
+    export_csv(frame(spark, schema, values).coalesce(1), f"{tmp_path}/t.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        loaded = load_csv(spark, f"{tmp_path}/t.csv", schema, single_line=True)
+        assert rows(loaded) == values and loaded.select(F.spark_partition_id()).distinct().count() > 3
+    (tmp_path / "broken.csv").write_text('id,note\n1,"first\n2,second"\n')
+    with pytest.raises(PySparkException, match="line break"):
+        load_csv(spark, f"{tmp_path}/broken.csv", schema, single_line=True).collect()
+
+
 @pytest.mark.parametrize(
     "content",
     ["day,id\n1,2024-01-02\n", "id,day\n1.5,\n", "id,day\n1,2024\n", "id,day\n1\n", "id,day\n1,2024-01-02,x\n"],
@@ -114,6 +141,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize_counting(spark.range(5), F.col("id") > 2, F.lit(True))[1] == [2, 5]
 
 
+def test_scope_frees_its_own_scratch_space_and_no_other(spark):
+    earlier = materialize(spark.range(5))
+    with scratch_scope(spark):
+        files = materialize(spark.range(5)).inputFiles()
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert earlier.count() == 5
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -14,6 +14,11 @@ from tests.support import arrow_table, assert_same, by_sql, frame, rows, stoppin
 
 DAY = date(2024, 3, 5)
 
+
+def sale(number, key, day):
+    return number, key, key, 1, 1, day, 100.0, None, "cash", "completed"
+
+
 # Each job with the table that it writes last, so that the stop finds the batch half applied.
 LAST_WRITES = {
     leads.stream_lead_conversion: leads.TABLE,
@@ -82,6 +87,45 @@ def test_refund_clears_an_alert_and_a_repeat_does_not_raise_it_again(spark, tmp_
     assert after((2, -0.01), (1, 150.01)) == []
 
 
+def shuffled_rows(spark):
+    """How many rows each recent stage has shuffled."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+@pytest.mark.parametrize(
+    "module, job, table, record",
+    [
+        (payments, "stream_overpayment_alerts", "raw_payments", lambda n, key: (n, "sale", key, DAY, 99.0, "card")),
+        (sales, "stream_sales_performance", "raw_sales_transactions", lambda n, key: sale(n, key, date(2024, 4, 1))),
+    ],
+    ids=["alerts", "sales"],
+)
+def test_small_batch_shuffles_no_history(spark, cluster, tmp_path, deliver, monkeypatch, module, job, table, record):
+    ids = range(2, 5000)
+    deliver("raw_customers", *({"customer_id": n, "last_name": str(n)} for n in ids))
+    deliver("raw_vehicles", *({"vehicle_id": n, "vin": str(n)} for n in ids))
+    deliver("raw_sales_transactions", *(sale(n, n, DAY) for n in ids))
+    deliver("raw_payments", *((n, "sale", n, DAY, 100.0, "card") for n in ids))
+    for other in ("raw_service_orders", "raw_service_line_items", "raw_technicians"):
+        data_dir = deliver(other)
+    getattr(module, job)(spark, data_dir, f"{tmp_path}/out")
+
+    earlier, start_query = {}, module.start_query
+
+    def watched(*arguments):
+        earlier.update(shuffled_rows(spark))
+        return start_query(*arguments)
+
+    monkeypatch.setattr(module, "start_query", watched)
+    deliver(table, *(record(10_000 + key, key) for key in range(0, 5000, 50)))
+    getattr(module, job)(spark, data_dir, f"{tmp_path}/out")
+    assert 0 < max(count for stage, count in shuffled_rows(spark).items() if stage not in earlier) <= 300
+
+
 def test_loaded_table_is_replayed_in_place(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.replace("raw_leads", frame(spark, RAW_SCHEMAS["raw_leads"], [{"lead_id": i} for i in (1, 2, 1, 1)]))
