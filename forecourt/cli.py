@@ -11,30 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.jobs import all_jobs
 from forecourt.operators.profile import exact_profile
 from forecourt.plans.build import build_from_csv, gated_build
+from forecourt.plans.comparison import compare_builds
 from forecourt.plans.load import export_extracts, load_extracts
-from forecourt.plans.runs import check_warehouse, resume_run, run_all_models
+from forecourt.plans.names import register_marts
+from forecourt.plans.runs import check_warehouse, require_marts, resume_run, run_all_models
 from forecourt.plans.warehouse import Warehouse
-from forecourt.quality.report import Report
+from forecourt.quality.report import Report, reports_failure
 from forecourt.quality.suite import ALL_CHECKS, waiving
 from forecourt.rules import AS_OF
 from forecourt.session import build_session
+from forecourt.sources.schemas import RAW_SCHEMAS
 from forecourt.sources.store import TableStore
 
 _CHECKS = {check.name: check for check in ALL_CHECKS}
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.data_dir, args.out_dir, args.as_of)
+    return Warehouse(spark, args.data_dir, args.out_dir, args.as_of, args.derive)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Load CSV extracts, then build and check the models, holding back what depends on a failed check."""
-    return build_from_csv(spark, args.csv_dir, args.out_dir, args.as_of or AS_OF, waiving(args.waive))
+    as_of, checks = args.as_of or AS_OF, waiving(args.waive)
+    return build_from_csv(spark, args.csv_dir, args.out_dir, as_of, checks, args.single_line, args.catalog)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Like `build`, from raw tables that are Parquet already."""
-    return gated_build(_warehouse(spark, args), waiving(args.waive))
+    return gated_build(_warehouse(spark, args), waiving(args.waive), args.catalog)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -44,12 +48,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store CSV extracts as typed raw tables, and report control totals."""
-    return exact_profile(load_extracts(args.csv_dir, TableStore(spark, args.out_dir)))
+    return exact_profile(load_extracts(args.csv_dir, TableStore(spark, args.out_dir), args.single_line))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild all models without checking them."""
-    return run_all_models(spark, args.data_dir, args.out_dir, args.as_of or AS_OF)
+    return run_all_models(spark, args.data_dir, args.out_dir, args.as_of or AS_OF, args.catalog)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -58,7 +62,9 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> Report:
-    """Grade all checks without publishing anything."""
+    """Grade all checks on the marts published in OUT_DIR, or without one on the input as it is."""
+    if args.out_dir and not args.derive:
+        require_marts(TableStore(spark, args.out_dir))
     return check_warehouse(_warehouse(spark, args), waiving(args.waive))
 
 
@@ -69,8 +75,7 @@ def _violations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query over the raw tables and models."""
-    _warehouse(spark, args).expose()
-    return spark.sql(args.query)
+    return _warehouse(spark, args).sql(args.query)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,7 +87,20 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Point views in a catalog database at the current version of each stored mart."""
-    Warehouse(spark, args.out_dir, args.out_dir).register(args.database)
+    register_marts(TableStore(spark, args.out_dir), args.database)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Say per mart and column what differs between two stored builds."""
+    return compare_builds(spark, args.old_dir, args.new_dir)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the folders of replaced table versions, for a retention job. Writes in progress are never among them."""
+    store = TableStore(spark, args.out_dir)
+    for table in store.tables():
+        for folder in store.replaced(table):
+            print(folder)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +110,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*store.superseded(args.table), sep="\n")
 
 
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description="Clean, check and model dealership data on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -109,17 +131,32 @@ def _parser() -> argparse.ArgumentParser:
         _sql: ("query", "data_dir", "--out-dir"),
         _job: ("job", "data_dir", "--out-dir"),
         _register: ("database", "out_dir"),
+        _compare: ("old_dir", "new_dir"),
+        _superseded: ("out_dir",),
         _compact: ("table", "out_dir"),
     }.items():
         command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, derive=False)
         for name in arguments:
             command.add_argument(name, choices=choices.get(name), metavar=name.lstrip("-").replace("-", "_").upper())
         if action in (_build, _rebuild, _check):
             command.add_argument(
                 "--waive", action="append", default=[], choices=_CHECKS, metavar="CHECK", help="let a check only warn"
             )
-        command.add_argument("--as-of", type=date.fromisoformat, help=f"today's date ({AS_OF})")
+        if action in (_build, _load):
+            command.add_argument(
+                "--single-line",
+                action="append",
+                default=[],
+                choices=RAW_SCHEMAS,
+                metavar="TABLE",
+                help="promise that no value holds a line break, so that many tasks can share a file",
+            )
+        if action in (_build, _rebuild, _run):
+            command.add_argument("--catalog", metavar="PREFIX", help="refresh lasting names in the schemas PREFIX_*")
+        if action in (_check, _violations, _sql):
+            command.add_argument("--derive", action="store_true", help="derive outdated marts anew, unchecked")
+        command.add_argument("--as-of", type=_day, help=f"the date to take as today, or 'today' ({AS_OF})")
         command.add_argument("--master", help="Spark master, unless spark-submit supplies it")
         command.add_argument("--rows", type=int, default=150, help="rows of the result to print (%(default)s)")
         command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")
@@ -148,5 +185,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         rows.show(args.rows, truncate=False)
     if isinstance(result, Report):
         print(result.summary())
-        return int(result.failed)
-    return 0
+    return int(reports_failure(rows))

@@ -15,9 +15,9 @@ _LAYERS = {"stg": "staging", "int": "intermediate", "dim": "marts", "fct": "mart
 class Model:
     """A named model. The prefix of the name gives its layer.
 
-    `build` is called with the tables in `inputs`, then the id column of each dimension in `ids_of`, and with `as_of` if
-    the model is `dated`. `vouched_by` lists models whose rule it applies itself, to save a join. They are dependencies
-    all the same: a failed check on them holds this model back.
+    `build` is called with the tables in `inputs`, then the id column of each dimension in `ids_of` (of a raw table, the
+    ids that staging keeps), and with `as_of` if the model is `dated`. `vouched_by` lists models whose rule it applies
+    itself, to save a join. They are dependencies all the same: a failed check on them holds this model back.
     """
 
     name: str
@@ -46,9 +46,9 @@ STAGES = (
         Model("stg_dealerships", staging.stg_dealerships, ("raw_dealerships",)),
         Model("stg_salespeople", staging.stg_salespeople, ("raw_salespeople",)),
         Model("stg_technicians", staging.stg_technicians, ("raw_technicians",)),
-        Model("stg_customers", staging.stg_customers, ("raw_customers",), dated=True),
+        Model("stg_customers", staging.stg_customers, ("raw_customers",), ids_of=("raw_customers",), dated=True),
         Model("stg_leads", staging.stg_leads, ("raw_leads",)),
-        Model("stg_vehicles", staging.stg_vehicles, ("raw_vehicles",)),
+        Model("stg_vehicles", staging.stg_vehicles, ("raw_vehicles",), ids_of=("raw_vehicles",)),
         Model("stg_sales_transactions", staging.stg_sales_transactions, ("raw_sales_transactions",)),
         Model("stg_parts", staging.stg_parts, ("raw_parts",)),
         Model("stg_service_orders", staging.stg_service_orders, ("raw_service_orders",)),

@@ -4,12 +4,13 @@ Only customers and vehicles lose rows, and only their re-entries. Those are foun
 so two records that differ in nothing but the phone format both stay and are flagged later.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from forecourt import rules
-from forecourt.operators.dedup import first_ids, keep_first_ids
+from forecourt.operators.dedup import first_ids
 from forecourt.operators.standardize import (
     cast_optional_keys,
     cast_temporal,
@@ -34,6 +35,11 @@ def staged_ids(raw: DataFrame) -> DataFrame:
     return first_ids(raw, entry_key, id_column) if entry_key else raw.select(id_column)
 
 
+def _first_entries(raw: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """The rows with `staged_ids`, which a caller that has them already can pass in."""
+    return raw.join(staged_ids(raw) if ids is None else ids, raw.columns[0], "left_semi")
+
+
 def stg_dealerships(raw: DataFrame) -> DataFrame:
     return (
         raw.withColumnRenamed("name", "dealership_name")
@@ -50,8 +56,11 @@ def stg_technicians(raw: DataFrame) -> DataFrame:
     return cast_temporal(raw, {"hire_date": "date"})
 
 
-def clean_customers(raw: DataFrame, as_of: date = rules.AS_OF) -> DataFrame:
-    """Standardise every customer row and flag doubtful emails and birth dates. The email is judged as it was typed."""
+def clean_customers(raw: DataFrame, as_of: date = rules.AS_OF, carry: Sequence[str] = ()) -> DataFrame:
+    """Standardise every customer row and flag doubtful emails and birth dates. The email is judged as it was typed.
+
+    `carry` names further columns to pass through.
+    """
     return (
         cast_temporal(raw, {"created_at": "timestamp_ntz"})
         .withColumnRenamed("email", "email_raw")
@@ -74,13 +83,14 @@ def clean_customers(raw: DataFrame, as_of: date = rules.AS_OF) -> DataFrame:
             "zip",
             "date_of_birth",
             "created_at",
+            *carry,
         )
         .transform(flag_plausible_ages, "date_of_birth", as_of)
     )
 
 
-def stg_customers(raw: DataFrame, as_of: date = rules.AS_OF) -> DataFrame:
-    return clean_customers(keep_first_ids(raw, rules.CUSTOMER_ENTRY_KEY, "customer_id"), as_of)
+def stg_customers(raw: DataFrame, ids: DataFrame | None = None, as_of: date = rules.AS_OF) -> DataFrame:
+    return clean_customers(_first_entries(raw, ids), as_of)
 
 
 def stg_leads(raw: DataFrame) -> DataFrame:
@@ -91,16 +101,19 @@ def stg_leads(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_vehicles(raw: DataFrame) -> DataFrame:
+def clean_vehicles(raw: DataFrame) -> DataFrame:
     return (
-        keep_first_ids(raw, rules.VEHICLE_ENTRY_KEY, "vehicle_id")
-        .transform(cast_temporal, {"acquisition_date": "date"})
+        cast_temporal(raw, {"acquisition_date": "date"})
         .transform(standardize_names, "make", rules.MAKE_ALIASES)
         .transform(extract_integers, "mileage")
         .transform(standardize_categories, "title_status", blank_to_null=True)
     )
 
 
+def stg_vehicles(raw: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    return clean_vehicles(_first_entries(raw, ids))
+
+
 def stg_sales_transactions(raw: DataFrame) -> DataFrame:
     return (
         cast_temporal(raw, {"sale_date": "date"})

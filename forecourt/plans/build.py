@@ -1,7 +1,7 @@
 """The main job: load the extracts, then build and check the models, publishing nothing on top of a failed check."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.models.catalog import MODELS, STAGES, upstream
 from forecourt.parallel import side_by_side
 from forecourt.plans.load import export_extracts, load_extracts
+from forecourt.plans.names import publish_names
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.checks import ERROR, Check, ColumnCheck, checks_on
 from forecourt.quality.counting import count_failures
@@ -42,6 +43,8 @@ def build_checked(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) ->
     A check runs as soon as all it reads is built. If it ends in an error, every model that depends on all of those is
     held back, and keeps the version it had.
     """
+    warehouse.guard()
+    warehouse.settle_entries()
     built: dict[str, int] = {}
     failures: dict[str, int] = {}
     for stage in STAGES:
@@ -56,9 +59,14 @@ def build_checked(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) ->
     return built, failures
 
 
-def gated_build(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> Report:
-    """Run `build_checked` and report on it, with a row per raw table, model and check."""
+def gated_build(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS, catalog: str | None = None) -> Report:
+    """Run `build_checked` and report on it, with a row per raw table, model and check.
+
+    With a `catalog` prefix, the lasting names of the raw tables and of the models that were built are refreshed.
+    """
     built, failures = build_checked(warehouse, checks)
+    if catalog:
+        publish_names(warehouse, catalog, [*RAW_SCHEMAS, *built])
     counts = side_by_side(warehouse.spark, lambda table: warehouse[table].count(), RAW_SCHEMAS) | built | failures
 
     def node(kind: str, name: str, status: str) -> dict:
@@ -79,11 +87,17 @@ def gated_build(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> R
 
 
 def build_from_csv(
-    spark: SparkSession, csv_dir: str, out_dir: str, as_of: date = AS_OF, checks: Sequence[Check] = ALL_CHECKS
+    spark: SparkSession,
+    csv_dir: str,
+    out_dir: str,
+    as_of: date = AS_OF,
+    checks: Sequence[Check] = ALL_CHECKS,
+    single_line: Collection[str] = (),
+    catalog: str | None = None,
 ) -> Report:
     """Go from CSV extracts to raw tables and checked marts in `out_dir`. The report says whether the run `failed`."""
-    load_extracts(csv_dir, TableStore(spark, out_dir))
-    return gated_build(Warehouse(spark, out_dir, out_dir, as_of), checks)
+    load_extracts(csv_dir, TableStore(spark, out_dir), single_line)
+    return gated_build(Warehouse(spark, out_dir, out_dir, as_of), checks, catalog)
 
 
 def build_with_gates(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:

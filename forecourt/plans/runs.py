@@ -10,20 +10,26 @@ from pyspark.sql import functions as F
 from forecourt.models.catalog import MARTS, MODELS, STAGES
 from forecourt.operators.profile import table_size
 from forecourt.parallel import side_by_side
+from forecourt.plans.names import publish_names
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.checks import Check
 from forecourt.quality.report import Report, quality_report
 from forecourt.quality.suite import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS
 from forecourt.rules import AS_OF
 from forecourt.sources.scratch import literal_frame
+from forecourt.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 _SIZE_COLUMNS = "row_count bigint, null_cells bigint"
 
 
-def build_models(warehouse: Warehouse, keep_complete: bool = False) -> list[str]:
-    """Publish all models stage by stage, and return the names of those that were built."""
+def build_models(warehouse: Warehouse, keep_complete: bool = False, catalog: str | None = None) -> list[str]:
+    """Publish all models stage by stage, and return the names of those that were built.
+
+    With a `catalog` prefix, the lasting names of all raw tables and models are then refreshed.
+    """
+    warehouse.settle_entries()
     built = []
     for stage in STAGES:
         due = [model.name for model in stage if not (keep_complete and warehouse.is_complete(model.name))]
@@ -31,24 +37,39 @@ def build_models(warehouse: Warehouse, keep_complete: bool = False) -> list[str]
         built += due
     for kept in set(MARTS).difference(built):
         warehouse[kept].createOrReplaceTempView(kept)
+    if catalog:
+        publish_names(warehouse, catalog)
     return built
 
 
 def check_warehouse(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> Report:
     """Run every check, whatever the others find. The report carries the totals and the verdict."""
+    warehouse.settle_entries()
     report = quality_report(warehouse, checks)
     log.info(report.summary())
     return report
 
 
+def require_marts(store: TableStore) -> None:
+    """Fail unless every mart has been published, so that nobody grades rows which no reader sees."""
+    missing = [mart for mart in MARTS if not store.exists(mart)]
+    if missing:
+        raise FileNotFoundError(f"{store.root} has no published {', '.join(missing)}")
+
+
 def _sizes(warehouse: Warehouse, models: Iterable[str]) -> dict[str, dict]:
     return side_by_side(warehouse.spark, lambda name: {"model_name": name, **table_size(warehouse[name])}, models)
 
 
-def run_all_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Rebuild all 14 views and 11 marts without checking them, and report the size of each as published."""
+def run_all_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF, catalog: str | None = None
+) -> DataFrame:
+    """Rebuild all 14 views and 11 marts without checking them, and report the size of each as published.
+
+    With a `catalog` prefix, the run also refreshes the lasting names of all raw tables and models.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir, as_of)
-    build_models(warehouse)
+    build_models(warehouse, catalog=catalog)
     sizes = _sizes(warehouse, MODELS)
     rows = [
         {"layer": model.layer, "materialization": "table" if model.is_stored else "view", **sizes[name]}
@@ -76,16 +97,20 @@ def check_staging_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def check_mart_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Grade the 41 checks on intermediate views, dimensions and facts, which show what cleaning has fixed."""
-    return check_warehouse(Warehouse(spark, data_dir, out_dir, as_of), MART_CHECKS).to_frame(spark).drop("model_name")
+    warehouse = Warehouse(spark, data_dir, out_dir, as_of)
+    if out_dir:
+        require_marts(warehouse.store)
+    return check_warehouse(warehouse, MART_CHECKS).to_frame(spark).drop("model_name")
 
 
 def run_all_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Grade all 88 checks on the warehouse in `out_dir`; without one, a warehouse is built first.
+    """Grade all 88 checks on the marts published in `out_dir`; without one, a warehouse is built first.
 
-    `run_failed` repeats the verdict in every row.
+    A missing mart is an error. `run_failed` repeats the verdict in every row.
     """
     warehouse = Warehouse(spark, data_dir, out_dir, as_of)
     if out_dir is None:
         build_models(warehouse)
+    require_marts(warehouse.store)
     report = check_warehouse(warehouse)
     return report.to_frame(spark).drop("model_name").withColumn("run_failed", F.lit(report.failed))

@@ -1,8 +1,9 @@
 """Access to every table and model by name, whether or not it has been stored yet."""
 
-import logging
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +11,13 @@ from forecourt.models.catalog import LEAN_MODELS, MARTS, MODELS, Model, upstream
 from forecourt.models.staging import staged_ids
 from forecourt.parallel import side_by_side
 from forecourt.rules import AS_OF
+from forecourt.sources.files import Folder
 from forecourt.sources.raw import read_table, table_stamp
 from forecourt.sources.schemas import RAW_SCHEMAS
-from forecourt.sources.scratch import new_output_folder
+from forecourt.sources.scratch import materialize, new_output_folder
 from forecourt.sources.store import TableStore
 
-log = logging.getLogger(__name__)
+_GUARD_NOTE = "guarded.txt"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -32,20 +34,40 @@ def publish_table(df: DataFrame, name: str, store: TableStore, label: str | None
 class Warehouse:
     """The input tables in `data_dir`, the models over them, and the marts stored in `out_dir`.
 
-    `warehouse[name]` reads a mart from `out_dir` if it was built there from the same input, and for the same date if
-    one is given. Otherwise it is a lazy plan over the raw tables, so a job pays only for the columns and models it
-    uses. Without an `out_dir`, whatever is published goes to a new folder under spark.checkpoint.dir.
+    `warehouse[name]` serves the version of a mart that was last published in `out_dir`, even if the input has changed
+    since: that input may be what a check rejected. A mart that was never published is a lazy plan over the tables it
+    needs, so a job pays only for the columns and models it uses. Where checks guard the location, it is an error
+    instead. With `derive`, every mart that is missing or out of date is derived from the input, unchecked.
+
+    Without an `out_dir`, whatever is published goes to a new folder under spark.checkpoint.dir.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        as_of: date | None = None,
+        derive: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of or AS_OF
         self._accepts_any_date = as_of is None
-        self.store = TableStore(spark, out_dir or new_output_folder(spark))
+        self._store = TableStore(spark, out_dir) if out_dir else None
+        self._opening = Lock()
+        self._is_served = self.is_complete if derive else self._is_published
         self._frames: dict[str, DataFrame] = {}
+        self._settled_ids: dict[str, DataFrame] = {}
         self._stamps: dict[str, str] = {}
 
+    @property
+    def store(self) -> TableStore:
+        """Made on first use, so that a job which only reads needs no shared folder."""
+        with self._opening:
+            self._store = self._store or TableStore(self.spark, new_output_folder(self.spark))
+            return self._store
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._open(name)
@@ -53,58 +75,82 @@ class Warehouse:
 
     def ids(self, dimension: str) -> DataFrame:
         """A dimension's id column. Until it is stored, the same ids come cheaper from its raw table."""
-        if self.is_complete(dimension):
-            return self[dimension].select(self[dimension].columns[0])
-        return staged_ids(self[dimension.replace("dim_", "raw_")])
+        return self._ids(dimension, self._is_served)
 
     def lean(self, name: str) -> DataFrame:
         """A table for jobs that need none of the columns that `LEAN_MODELS` leave out. Unless stored, it is cheaper."""
-        return self._derive(LEAN_MODELS[name]) if name in LEAN_MODELS and not self.is_complete(name) else self[name]
+        return self._lean(name, self._is_served)
 
     def is_complete(self, name: str) -> bool:
         """Whether a mart is stored in full, from the input as it is now."""
-        label = self.store.receipt(name).label if name in MARTS else None
+        label = self._store.receipt(name).label if self._store and name in MARTS else None
         if label is None:
             return False
         origin, _, day = label.partition(" as of ")
         return origin == self._origin(name) and (self._accepts_any_date or day == str(self.as_of))
 
+    def guard(self) -> None:
+        """Record that checks decide what is published here, so that no reader derives a mart which they held back."""
+        folder = Folder(self.spark, self.store.root)
+        if not folder.exists(_GUARD_NOTE):
+            folder.create_text(_GUARD_NOTE, "Marts are published here only after their checks.\n")
+
+    def settle_entries(self) -> None:
+        """Find the re-entered customers and vehicles once, for a run in which many models and checks need them."""
+
+        def settle(table: str) -> DataFrame:
+            return materialize(staged_ids(self[table]))
+
+        self._settled_ids = self._settled_ids or side_by_side(self.spark, settle, ("raw_customers", "raw_vehicles"))
+
     def publish(self, name: str) -> DataFrame:
-        """Build a model anew: marts are stored, and all other models become views."""
+        """Build a model anew from the input as it is now: marts are stored, and all other models become views."""
         if name not in MARTS:
             return publish_view(self[name], name)
         label = f"{self._origin(name)} as of {self.as_of}"
-        self._frames[name] = publish_table(self._derive(MODELS[name]), name, self.store, label)
+        self._frames[name] = publish_table(self._derive(MODELS[name], self.is_complete), name, self.store, label)
         return self._frames[name]
 
     def publish_all(self, names: Iterable[str]) -> None:
         """Publish models that do not depend on each other."""
         side_by_side(self.spark, self.publish, names)
 
-    def expose(self) -> None:
-        """Let SQL in this session read every raw table and model by name. Nothing is stored."""
-        for name in (*RAW_SCHEMAS, *MODELS):
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the raw tables and models. Only those that it mentions are opened."""
+        for name in {*RAW_SCHEMAS, *MODELS}.intersection(re.findall(r"\w+", query.lower())):
             publish_view(self[name], name)
-
-    def register(self, database: str) -> None:
-        """Point permanent views in a catalog database at the stored marts, for other sessions and BI tools."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        for mart in filter(self.store.exists, MARTS):
-            (folder,) = self.store.locations(mart)
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{mart} AS SELECT * FROM parquet.`{folder}`")
+        return self.spark.sql(query)
 
     def _open(self, name: str) -> DataFrame:
         if name not in MODELS:
             self._stamp(name)
             return read_table(self.spark, self.data_dir, name)
-        if self.is_complete(name):
-            return self.store.read(name)
-        if name in MARTS and self.store.exists(name):
-            log.warning("the stored %s is out of date; deriving it from the raw tables instead", name)
-        return self._derive(MODELS[name])
-
-    def _derive(self, model: Model) -> DataFrame:
-        frames = [*map(self.lean, model.inputs), *map(self.ids, model.ids_of)]
+        if not self._is_served(name):
+            return self._derive(MODELS[name], self._is_served)
+        return self.store.read(name)
+
+    def _is_published(self, name: str) -> bool:
+        """Whether only a stored version of this model will do."""
+        if not self._store or name not in MARTS:
+            return False
+        return self._store.exists(name) or Folder(self.spark, self._store.root).exists(_GUARD_NOTE)
+
+    def _ids(self, table: str, is_stored: Callable[[str], bool]) -> DataFrame:
+        if is_stored(table):
+            stored = self.store.read(table)
+            return stored.select(stored.columns[0])
+        raw = table.replace("dim_", "raw_")
+        return self._settled_ids[raw] if raw in self._settled_ids else staged_ids(self[raw])
+
+    def _lean(self, name: str, is_stored: Callable[[str], bool]) -> DataFrame:
+        if name not in MARTS:
+            return self[name]
+        return self.store.read(name) if is_stored(name) else self._derive((MODELS | LEAN_MODELS)[name], is_stored)
+
+    def _derive(self, model: Model, is_stored: Callable[[str], bool]) -> DataFrame:
+        """The model's plan, reading those marts from the store that `is_stored` approves."""
+        frames = [self._lean(name, is_stored) for name in model.inputs]
+        frames += [self._ids(table, is_stored) for table in model.ids_of]
         return model.build(*frames, as_of=self.as_of) if model.dated else model.build(*frames)
 
     def _stamp(self, table: str) -> str:

@@ -11,6 +11,8 @@ from forecourt.quality.checks import ERROR, PASS, WARN, Check, Tables
 from forecourt.quality.counting import count_failures
 from forecourt.sources.scratch import literal_frame
 
+_GRADES_A_RUN = {"grades_a_run": True}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -35,7 +37,14 @@ class Report:
         return f"run failed: {counts}; errors in {errors}" if self.failed else f"run passed: {counts}"
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return literal_frame(spark, self.rows, self.schema)
+        """The rows as a frame that `reports_failure` recognises."""
+        return literal_frame(spark, self.rows, self.schema).withMetadata("status", _GRADES_A_RUN)
+
+
+def reports_failure(result: DataFrame) -> bool:
+    """Whether the result of a job is the report of a run that failed."""
+    is_report = "status" in result.columns and result.schema["status"].metadata == _GRADES_A_RUN
+    return is_report and not result.where(result["status"] == ERROR).isEmpty()
 
 
 def quality_report(tables: Tables, checks: Sequence[Check]) -> Report:

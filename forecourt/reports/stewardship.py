@@ -1,25 +1,20 @@
 """The audit trail of cleaning: what was dropped, what was changed, and what is left for a person to decide."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.functions.money import cents, money
-from forecourt.models import verdicts
+from forecourt.models import staging, verdicts
+from forecourt.models.dimensions import with_sale_status
+from forecourt.operators.integrity import cascade_drop
 from forecourt.operators.shape import union_all, union_labelled
 from forecourt.parallel import side_by_side
 from forecourt.plans.warehouse import Warehouse, publish_table
 from forecourt.quality import business_rules
 
-# The text columns that cleaning can change, by mart, after the raw table and id they are compared on.
-CORRECTED_COLUMNS = {
-    "dim_customers": ("raw_customers", "customer_id", ["email", "phone", "state"]),
-    "dim_vehicles": ("raw_vehicles", "vehicle_id", ["make", "status", "title_status"]),
-    "dim_parts": ("raw_parts", "part_id", ["part_number"]),
-    "fct_sales_transactions": ("raw_sales_transactions", "transaction_id", ["financing_type"]),
-    "fct_service_line_items": ("raw_service_line_items", "line_item_id", ["line_type"]),
-}
-
 
 def _issues(df: DataFrame, entity: str, conditions: dict[str, Column], amount: Column | None = None) -> DataFrame:
     """One row per row of `df` and condition that holds, from a single pass."""
@@ -91,23 +86,43 @@ def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return union_labelled(side_by_side(spark, quarantine, judged), "table_name")
 
 
-def _corrections(raw: DataFrame, clean: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    recorded = raw.select(key, *[F.col(column).alias(f"raw_{column}") for column in columns])
-    pairs = F.array([F.array(F.lit(column), f"raw_{column}", column) for column in columns])
+def _corrections(raw: DataFrame, clean: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+    """The cleaned rows, once for each of the columns that changed, with its name and its value before and after."""
+    cleaned = clean(raw.withColumn("recorded", F.struct(*columns)))
+    pairs = F.array([F.array(F.lit(column), f"recorded.{column}", column) for column in columns])
     return (
-        clean.select(key, *columns)
-        .join(recorded, key)
-        .select(key, F.explode(pairs).alias("pair"))
-        .selectExpr(f"{key} AS row_id", "pair[0] AS column_name", "pair[1] AS raw_value", "pair[2] AS clean_value")
+        cleaned.withColumns({"row_id": F.col(raw.columns[0]), "pair": F.explode(pairs)})
+        .selectExpr("*", "pair[0] AS column_name", "pair[1] AS raw_value", "pair[2] AS clean_value")
         .where("raw_value IS DISTINCT FROM clean_value")
     )
 
 
 def text_correction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the old and the new value of every text that differs between a published row and its raw row."""
+    """Store the old and the new value of every text that differs between a published row and its raw row.
+
+    Both values come from one pass over the raw table. Only the changed rows are then matched with those the mart keeps.
+    """
     tables = Warehouse(spark, data_dir, out_dir)
+
+    def clean_customers(raw: DataFrame) -> DataFrame:
+        return staging.clean_customers(raw, carry=["recorded"]).withColumnRenamed("email_cleaned", "email")
+
+    def clean_vehicles(raw: DataFrame) -> DataFrame:
+        judged = with_sale_status(staging.clean_vehicles(raw), tables["stg_sales_transactions"])
+        return judged.withColumn("status", F.col("actual_sale_status"))
+
+    customers = _corrections(tables["raw_customers"], clean_customers, "email", "phone", "state")
+    vehicles = _corrections(tables["raw_vehicles"], clean_vehicles, "make", "status", "title_status")
+    sales = _corrections(tables["raw_sales_transactions"], staging.stg_sales_transactions, "financing_type")
+    lines = _corrections(tables["raw_service_line_items"], staging.stg_service_line_items, "line_type")
     changes = {
-        mart: _corrections(tables[raw], tables.lean(mart), key, columns)
-        for mart, (raw, key, columns) in CORRECTED_COLUMNS.items()
+        "dim_customers": customers.join(tables.ids("dim_customers"), "customer_id", "left_semi"),
+        "dim_vehicles": vehicles.join(tables.ids("dim_vehicles"), "vehicle_id", "left_semi"),
+        "dim_parts": _corrections(tables["raw_parts"], staging.stg_parts, "part_number"),
+        "fct_sales_transactions": sales.join(tables.lean("fct_sales_transactions"), "transaction_id", "left_semi"),
+        "fct_service_line_items": cascade_drop(
+            lines, tables["stg_service_orders"], tables.ids("dim_technicians"), ("service_order_id", "technician_id")
+        ),
     }
-    return publish_table(union_labelled(changes, "model_name"), "text_correction_log", tables.store)
+    logged = {mart: rows.select("row_id", "column_name", "raw_value", "clean_value") for mart, rows in changes.items()}
+    return publish_table(union_labelled(logged, "model_name"), "text_correction_log", tables.store)

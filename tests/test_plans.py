@@ -6,9 +6,12 @@ import pytest
 
 from forecourt.jobs import all_jobs
 from forecourt.models.catalog import MODELS, STAGES
+from forecourt.operators import skew
+from forecourt.operators.pruning import concerning
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality import counting
 from forecourt.quality.suite import STAGING_CHECKS
+from forecourt.reports import stewardship
 from forecourt.sources.scratch import materialize
 from tests.support import physical_plan, settings
 
@@ -61,6 +64,45 @@ def test_salting_does_not_widen_the_scan(spark, cluster, tangled_dir):
     assert max(map(len, columns_read(plan))) == 5
 
 
+def test_filters_reach_the_scan_through_a_salted_join(spark, cluster, tangled_dir):
+    plan = physical_plan(Warehouse(spark, tangled_dir)["mart_service_revenue"].where("dealership_id = 2"))
+    assert "_salt" in plan and "EqualTo(status,completed)" in plan and "EqualTo(dealership_id,2)" in plan
+
+
+@pytest.mark.parametrize("job", ["audit_orphan_sales", "audit_sale_before_acquisition"])
+def test_hot_keys_are_sampled_from_raw_tables_and_only_once(spark, cluster, tangled_dir, monkeypatch, job):
+    remembered, plans = skew._hot_keys_in, []
+
+    def watched(sample):
+        plans.append(physical_plan(sample.rows))
+        return remembered(sample)
+
+    monkeypatch.setattr(skew, "_hot_keys_in", watched)
+    remembered.cache_clear()
+    for _ in range(2):
+        all_jobs()[job](spark, tangled_dir)
+    assert plans and not any("Join" in plan or "Aggregate" in plan for plan in plans)
+    assert remembered.cache_info().misses == len({str(columns_read(plan)) for plan in plans})
+
+
+def test_a_run_finds_re_entries_once(warehouse):
+    warehouse.settle_entries()
+    for staged in (warehouse["stg_customers"], warehouse["stg_vehicles"], warehouse.ids("dim_customers")):
+        assert "Aggregate" not in physical_plan(staged)
+
+
+def test_correction_log_reads_the_order_lines_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(stewardship, "publish_table", lambda log, *_: log)
+    scans = columns_read(physical_plan(stewardship.text_correction_log(spark, sample_dir)))
+    assert sum("line_item_id" in columns for columns in scans) == 1
+
+
+def test_batch_of_scattered_ids_is_picked_from_the_history_without_a_shuffle(spark, cluster):
+    history = materialize(spark.range(100_000))
+    picked = concerning(history, spark.range(0, 100_000, 100), "id")
+    assert picked.count() == 1000 and "hashpartitioning" not in physical_plan(picked)
+
+
 def test_nothing_is_broadcast_beyond_the_size_limit(spark, warehouse):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for model in ("fct_sales_transactions", "fct_service_line_items", "dim_vehicles"):

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt import cli
-from forecourt.models.catalog import MARTS, STAGES
+from forecourt.models.catalog import MARTS, MODELS, STAGES
 from forecourt.plans.build import build_checked, build_with_gates
 from forecourt.plans.runs import build_models, resume_run
 from forecourt.plans.warehouse import Warehouse
+from forecourt.reports.finance import dealership_monthly_revenue
 from forecourt.sources.schemas import RAW_SCHEMAS
 from forecourt.sources.store import TableStore
 from tests.support import Stopped, arrow_table, assert_same, by_sql, rows, stopping_at, write_tables
@@ -68,6 +69,52 @@ def test_error_holds_back_only_what_depends_on_it(spark, tmp_path, capsys):
     assert versions(store) == {mart: 1 if mart in held_back else 2 for mart in MARTS}
     assert store.read("mart_sales_performance").first().total_revenue == 9.0
 
+    readers = Warehouse(spark, out_dir, out_dir)
+    assert readers.lean("fct_sales_transactions").first().sale_price == 9.0
+    assert dealership_monthly_revenue(spark, out_dir, out_dir).first().sales_revenue == 9.0
+    query = ["sql", "SELECT total_revenue FROM mart_sales_performance", out_dir, "--out-dir", out_dir]
+    for options, revenue in (([], "9.0"), (["--derive"], "7.0")):
+        cli.main(query + options)
+        assert revenue in capsys.readouterr().out
+
+
+def test_mart_that_the_first_build_held_back_is_not_derived_for_readers(spark, tmp_path):
+    bartered = {"raw_sales_transactions": [(1, 1, 1, 1, 1, DAY, 7.0, "", "barter", "completed")]}
+    data_dir, out_dir = write_tables(tmp_path / "broken", **CLEAN | bartered), str(tmp_path / "out")
+    assert cli.main(["job", "build_with_gates", data_dir, "--out-dir", out_dir]) == 1
+    readers = Warehouse(spark, out_dir, out_dir)
+    for read in (readers.__getitem__, readers.lean, readers.ids):
+        with pytest.raises(FileNotFoundError, match="dim_vehicles"):
+            read("dim_vehicles")
+    for location in (out_dir, f"{tmp_path}/nowhere"):
+        assert cli.main(["job", "run_all_checks", data_dir, "--out-dir", location]) == 2
+
+
+def test_checks_and_catalog_names_follow_what_was_published(spark, tmp_path, capsys):
+    out_dir = str(tmp_path / "out")
+    twice = {"raw_parts": [*CLEAN["raw_parts"], (2, "AB-2", "Belt", "engine", 1.0, 2.0, 5, 1)]}
+    for folder, tables in (("first", CLEAN), ("second", CLEAN | twice)):
+        data_dir = write_tables(tmp_path / folder, **tables)
+        assert cli.main(["run", data_dir, out_dir, "--catalog", "north", "--as-of", "today"]) == 0
+    session = spark.newSession()
+    for name in ("north_raw.raw_parts", "north_staging.stg_parts", "north_marts.dim_parts"):
+        assert session.table(name).count() == 2
+    store = TableStore(spark, out_dir)
+    assert store.receipt("dim_customers").label.endswith(str(date.today()))
+
+    capsys.readouterr()
+    cli.main(["superseded", out_dir])
+    listed = capsys.readouterr().out.split()
+    assert len(listed) == len(MODELS) and not set(listed) & {store.locations(model)[0] for model in MODELS}
+
+    store.replace("dim_parts", store.read("dim_parts").union(store.read("dim_parts")))
+    assert cli.main(["job", "run_all_checks", data_dir, "--out-dir", out_dir]) == 1
+
+
+def test_job_that_only_reads_needs_no_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("forecourt.sources.scratch.shared_folder")
+    assert Warehouse(spark, write_tables(tmp_path, **CLEAN))["mart_sales_performance"].count() == 1
+
 
 def test_check_on_two_models_holds_back_only_what_needs_both(spark, tmp_path):
     flaws = {
@@ -104,7 +151,9 @@ def test_mart_from_other_input_or_another_date_is_not_complete(spark, tmp_path):
     warehouse = Warehouse(spark, data_dir, out_dir)
     assert warehouse.is_complete("dim_customers") and not warehouse.is_complete("dim_parts")
     assert all("/out/dim_customers/" in file for file in warehouse["dim_customers"].inputFiles())
-    assert warehouse["dim_parts"].count() == 0
+    assert warehouse["dim_parts"].count() == 1
+    assert Warehouse(spark, data_dir, out_dir, derive=True)["dim_parts"].count() == 0
+    assert warehouse.publish("fct_service_line_items").first().part_id is None
 
 
 def test_catalog_views_follow_the_stored_version(spark, tmp_path):
