@@ -1,9 +1,9 @@
 r"""Formatting conversations of typed content parts for training, in built-in functions.
 
-A turn is written as `<turn>role<says>content</turn>` and a line break. The content has one part per line: text as it is,
-and <image>, <audio> or <document> where a model will splice in an attachment. Where a text or role itself holds one of
-these control strings, a backslash is put after its `<`, as in `<\/turn>`; one that already has backslashes there gets
-one more, so that the escape can be undone.
+A turn is written as `<turn>role<says>content</turn>` and a line break. The content has one part per line: text as it
+is, and <image>, <audio> or <document> where a model will splice in an attachment. Where a text or role itself holds one
+of these control strings, a backslash is put after its `<`, as in `<\/turn>`; one that already has backslashes there
+gets one more, so that the escape can be undone.
 """
 
 from dataclasses import dataclass

@@ -1,9 +1,9 @@
-"""Finding benchmark passages in training text by winnowing (Schleimer, Wilkerson and Aiken, 2003), in built-in functions.
+"""Finding benchmark passages in training text by winnowing (Schleimer et al., 2003), in built-in functions.
 
 The fingerprint of a window of words is the least hash among its k-grams. Equal windows have equal fingerprints, and
 neighbouring windows mostly share theirs, so a text has far fewer fingerprints than words and still no shared window is
-missed. Each fingerprint that the benchmark has too is extended to the windows that chose it; these are compared word for
-word and merged into the longest shared spans.
+missed. Each fingerprint that the benchmark has too is extended to the windows that chose it; these are compared word
+for word and merged into the longest shared spans.
 """
 
 import string

@@ -1,17 +1,34 @@
-"""Adding results to a table of documents without disturbing its columns, and without shuffling more text than needed."""
+"""Adding results to a table of documents without disturbing its columns or shuffling more text than needed."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.session import session_defaults
 from forecourt.sources.scratch import materialize_counting
 
 # Only 64-bit values are ever broadcast, so this is 16 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def releasing_shuffles(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator that stores each of its steps drop a step's shuffle files at once.
+
+    They would otherwise stay until a garbage collection, and the disk would have to hold those of all steps together.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        with session_defaults(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            return operator(docs, *args, **kwargs)
+
+    return run
+
+
 def spare_name(df: DataFrame, stem: str) -> str:
     """A column name that `df` does not use in any letter case."""
     taken = {name.lower() for name in df.columns}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import gru
 from forecourt.llm.expressions import or_empty
 from forecourt.llm.frames import spare_name
-from forecourt.llm.words import bounds_of, by_chunk, list_array, struct_array, text_bytes
+from forecourt.llm.words import by_chunk, list_array, struct_array, text_bytes
 
 UNDETERMINED = "und"
 
@@ -55,7 +55,8 @@ def fit_language_model(
 
     The sample is chosen by a hash of the text, evenly over the languages, and holds at most `max_texts` texts and
     `max_texts_per_language` of one language. Only a few windows from anywhere in each are collected, under 1 kB a text.
-    The model does not depend on the order or partitioning of the rows. Many languages call for more `units` and `steps`.
+    The model does not depend on the order or partitioning of the rows. Many languages call for more `units` and
+    `steps`.
     """
     last_start = F.greatest(F.length("bytes") - WINDOW_BYTES, F.lit(0))
     starts = [F.pmod(F.xxhash64("draw", F.lit(n)), last_start + 1) for n in range(WINDOWS_PER_TRAINING_TEXT)]

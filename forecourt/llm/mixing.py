@@ -101,9 +101,10 @@ def fit_mixture(
     factors, taken, meets_targets = _calibrate(levels, tokens, shares, token_share * tokens.sum())
     if not meets_targets:
         log.warning("the targets for %s cannot all be met by this corpus", ", ".join(targets))
+    reached = [_normalized(np.bincount(level, taken, len(share))) for level, share in zip(levels, shares, strict=True)]
     margins = [
-        Margin(column, own, share.tolist(), _normalized(np.bincount(level, taken, len(share))).tolist(), factor.tolist())
-        for column, own, share, level, factor in zip(targets, values, shares, levels, factors, strict=True)
+        Margin(column, own, *(figure.tolist() for figure in figures))
+        for column, own, *figures in zip(targets, values, shares, reached, factors, strict=True)
     ]
     return Mixture(margins, float(taken.sum()), meets_targets)
 
@@ -141,7 +142,7 @@ def _target_shares(target: Target, supply: np.ndarray) -> np.ndarray:
 def _calibrate(
     levels: list[np.ndarray], tokens: np.ndarray, shares: list[np.ndarray], budget: float
 ) -> tuple[list[np.ndarray], np.ndarray, bool]:
-    """Rake for the largest budget, up to the one given, at which the limit of 1 on probabilities leaves the shares met."""
+    """Rake for the largest budget, up to the one given, at which probabilities of at most 1 can meet the shares."""
     for level, share in zip(levels, shares, strict=True):
         wanted = share > 0
         budget = (np.bincount(level, tokens, len(share))[wanted] / share[wanted]).min(initial=budget)

@@ -1,12 +1,12 @@
 """The exact connected components of "Jaccard similarity at or above a threshold", by a join on parity sketches.
 
-1. Pigeonhole join. A set differs from a similar one in at most d shingles, so among any d + 1 segments of their sketches
-   in a common size band, one is equal. Each document offers its d + 1 rarest segments, which boilerplate never is. Most
-   documents share none of these and are done.
+1. Pigeonhole join. A set differs from a similar one in at most d shingles, so among any d + 1 segments of their
+   sketches in a common size band, one is equal. Each document offers its d + 1 rarest segments, which boilerplate never
+   is. Most documents share none of these and are done.
 2. Neighbourhoods. All who offer a segment go to the neighbourhood of the lowest id that has it. Any two similar
    documents thus meet in one, and no pair is ever listed. Of documents with equal sets, one takes part.
-3. Verification. A task takes one block of a neighbourhood, together with its most typical member, the pivot. It rules out
-   pairs by the Hamming distance of their sketches and verifies the rest on the sets.
+3. Verification. A task takes one block of a neighbourhood, together with its most typical member, the pivot. It rules
+   out pairs by the Hamming distance of their sketches and verifies the rest on the sets.
 4. Strays. If a neighbourhood needs several blocks, those members that did not reach the pivot are compared with all the
    others, one tile of two blocks per task. A crowd of near copies has no strays and takes linear time; a crowd of near
    misses takes strays times members sketch comparisons, spread evenly.
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import or_empty
-from forecourt.llm.frames import KeyedRows, spare_name, with_fields
+from forecourt.llm.frames import KeyedRows, releasing_shuffles, spare_name, with_fields
 from forecourt.llm.parity import Similarity, link_sets, segment_keys, shingle_sets
 from forecourt.llm.words import chunks
 from forecourt.operators.graph import connected_components
@@ -37,6 +37,7 @@ BLOCK_SHINGLES = 500_000
 DOCUMENT_SHINGLES = 250
 
 
+@releasing_shuffles
 def near_duplicate_classes(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -57,7 +58,9 @@ def near_duplicate_classes(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), or_empty(text_col).alias("text"))
     sets = materialize(with_fields(texts, _describe_set(similarity)("text")).drop("text"))
     comparable = sets.where("id IS NOT NULL AND n_shingles > 0")
-    originals = materialize(comparable.groupBy("digest").agg(F.min("id").alias("root"), F.max("n_shingles").alias("size")))
+    originals = materialize(
+        comparable.groupBy("digest").agg(F.min("id").alias("root"), F.max("n_shingles").alias("size"))
+    )
     copy_links = join_many_to_one(comparable, originals, "digest").select("id", "root")
 
     members = _neighbourhoods(texts.dropna(subset="id"), similarity).join(
@@ -86,8 +89,10 @@ def drop_near_duplicates(
     If that id has several rows, the first by text stays. Rows without an id all stay.
     """
     classes = near_duplicate_classes(docs, shingle_words, threshold, id_col=id_col, text_col=text_col)
-    per_id = classes.groupBy(F.col(id_col).alias("key")).agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
-    affected = KeyedRows.store(per_id.where("key != first OR (key = first AND n > 1)"))
+    per_id = classes.groupBy(F.col(id_col).alias("key")).agg(
+        F.min("component_id").alias("first"), F.count("*").alias("rows")
+    )
+    affected = KeyedRows.store(per_id.where("key != first OR (key = first AND rows > 1)"))
     repeated = KeyedRows.store(affected.rows.where("key = first"))
     untouched = affected.others(docs, F.col(id_col))
     if not repeated.size:
@@ -129,11 +134,11 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     sketches = texts.mapInArrow(partial(_segment_rows, similarity), "id long, band long, spare int, keys array<long>")
     segments = sketches.select("id", "band", "spare", F.explode("keys").alias("key"))
-    shared = segments.groupBy("key").agg(F.count("*").alias("holders"), F.min("id").alias("anchor")).where("holders > 1")
+    counted = segments.groupBy("key").agg(F.count("*").alias("holders"), F.min("id").alias("anchor"))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "key", "anchor")))
     offered = F.slice("anchors", 1, F.greatest(F.size("anchors") - F.col("spare"), F.lit(0)))
     return (
-        segments.join(materialize(shared), "key")
+        segments.join(materialize(counted.where("holders > 1")), "key")
         .groupBy("id", "band", "spare")
         .agg(rarest_first["anchor"].alias("anchors"), F.sum("holders").alias("typical"))
         .select("id", "typical", F.explode(F.array_distinct(offered)).alias("anchor"))

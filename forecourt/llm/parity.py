@@ -1,8 +1,8 @@
 """Parity sketches of shingle sets, and the bounds that make a join on them lossless.
 
-A sketch is a row of 64-bit segments, and each shingle is XORed into the one segment that its hash picks. Shared shingles
-cancel, so two sketches differ in no more segments than the sets differ in shingles. Where each shingle flips a single
-bit, the same holds for the number of differing bits.
+A sketch is a row of 64-bit segments, and each shingle is XORed into the one segment that its hash picks. Shared
+shingles cancel, so two sketches differ in no more segments than the sets differ in shingles. Where each shingle flips a
+single bit, the same holds for the number of differing bits.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,7 @@ def _sketch(shingles: np.ndarray, patterns: np.ndarray, segments: int) -> np.nda
 
 
 def bit_sketch(shingles: np.ndarray, segments: int) -> np.ndarray:
-    """Each shingle flips one bit. The Hamming distance of two such sketches is at most the sets' symmetric difference."""
+    """Each shingle flips one bit, so the Hamming distance of two sketches is at most the symmetric difference."""
     return _sketch(shingles, np.uint64(1) << (shingles & 63), segments)
 
 

@@ -45,7 +45,8 @@ class Template:
     finish: Callable[[str], str] = _unchanged
 
 
-_CARDS = "4###############|4### #### #### ####|51##-####-####-####|37## ###### #####|4###.####.####.####|55##############"
+_CARDS = "4###############|4### #### #### ####|51##-####-####-####|37## ###### #####|55##.####.####.####"
+_IBANS = "DE## #### #### #### #### ##|GB##BANK##############|NL##BANK##########"
 _DATES = "19##-0%-~%|~%/0%/19##|~%.0%.20~#|%/~%/19##|20~#-1~-~%"
 
 TEMPLATES = (
@@ -59,7 +60,7 @@ TEMPLATES = (
     Template("phone", "%#########|%##-####|0%#########|%## ### ###", "phone|call me on|cell:|Telefon"),
     Template("national_id", "%##-##-####|1##-##-####|0%#-##-####", "|SSN|social security no."),
     Template("national_id", "%########|%## ## ####", "SSN:|national id|taxpayer number"),
-    Template("iban", "DE## #### #### #### #### ##|GB##BANK##############|NL##BANK##########", "|IBAN", _with_iban_checksum),
+    Template("iban", _IBANS, "|IBAN", _with_iban_checksum),
     Template("birth_date", _DATES, "born|born on|date of birth:|DOB|geboren am"),
     Template(None, _DATES, "||on|released|updated|since"),
     Template(None, f"{_CARDS}|%##-%##-####|%##-##-####|%#########", "order|invoice no.|tracking|serial:|ticket|SKU"),

@@ -1,12 +1,13 @@
 """Removing every passage that already stands earlier in the corpus, with a suffix tree partitioned by prefix.
 
-1. Pruning. Later copies of a whole text need no tree. Nor does a suffix whose landmark phrase occurs nowhere else, since
-   it branches off above the depth that counts. Neither step loses a repeat, and most suffixes go.
+1. Pruning. Later copies of a whole text need no tree. Nor does a suffix whose landmark phrase occurs nowhere else,
+   since it branches off above the depth that counts. Neither step loses a repeat, and most suffixes go.
 2. Partitioning (Mansour et al., 2011). A prefix with more suffixes than a group may hold is lengthened by a word, again
    and again, so the subtrees under "the" and under boilerplate are cut as small as any other. A window that is too
    frequent all by itself is split.
-3. Walking. Spark sorts the leaves of each subtree. Under every node at the depth of a window, each leaf but the earliest
-   starts a repeat. The tree is not built deeper: the repeats of neighbouring starts join up into the maximal ones.
+3. Walking. Spark sorts the leaves of each subtree. Under every node at the depth of a window, each leaf but the
+   earliest starts a repeat. The tree is not built deeper: the repeats of neighbouring starts join up into the maximal
+   ones.
 """
 
 from functools import partial

@@ -1,7 +1,8 @@
 """Finding credentials by their form, and by how badly a tokenizer compresses them.
 
-A vocabulary learned from language needs three or more characters per token on words and names, but under two on a random
-string. Candidates are found and sifted in built-in functions; only those few strings reach Python. Nothing is shuffled.
+A vocabulary learned from language needs three or more characters per token on words and names, but under two on a
+random string. Candidates are found and sifted in built-in functions; only those few strings reach Python. Nothing is
+shuffled.
 """
 
 import base64

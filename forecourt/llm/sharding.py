@@ -37,8 +37,8 @@ def assign_shards(
     """Add each row's `shard`, from 0, and its `slot` in that shard, from 0 without gaps.
 
     tokens: a row's token count; by default its words.
-    bundles: into how many bundles the small groups go; by default 16 per shard and at least 4,096. What is collected and
-        broadcast is at most seven times as many rows.
+    bundles: into how many bundles the small groups go; by default 16 per shard and at least 4,096. What is collected
+        and broadcast is at most seven times as many rows.
 
     A group is divided only if it has more bytes than a whole shard should. Null and empty texts form one group, of one
     byte each. Repeated rows and null ids get slots like any other row. The result does not depend on the order or

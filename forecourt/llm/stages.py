@@ -15,7 +15,7 @@ from forecourt.llm.mixing import sample_mixture
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.repetition import judge_repetition
 from forecourt.llm.sharding import assign_shards
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import new_scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -23,8 +23,11 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
     """Apply named stages to the documents of a folder. Each result is written to the shared folder and read back."""
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in stages:
-        docs = materialize(stage(spark, docs, data_dir))
+    for name, stage in stages:
+        path = f"{new_scratch_folder(spark)}/{name}"
+        with scratch_scope(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 

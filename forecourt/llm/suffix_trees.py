@@ -1,7 +1,7 @@
 """The work inside the tasks of `repeated_passages`: choosing and spelling suffixes, routing them, walking subtrees.
 
-A suffix is spelled only down to the depth at which a repeat counts: one 16-bit symbol per word, and then a 64-bit hash of
-all those words, which tells apart the suffixes whose symbols merely collide.
+A suffix is spelled only down to the depth at which a repeat counts: one 16-bit symbol per word, and then a 64-bit hash
+of all those words, which tells apart the suffixes whose symbols merely collide.
 """
 
 from collections.abc import Iterator
@@ -116,12 +116,18 @@ def leaves(
         for level in range(depth):
             subtrees[descending] = prefixes[descending, level]
             descending = descending[_find(crowded, subtrees[descending]) >= 0]
-        subtrees[descending] ^= suffixes.draws().view(np.int64)[descending] % pieces[_find(crowded, subtrees[descending])]
+        piece_counts = pieces[_find(crowded, subtrees[descending])]
+        subtrees[descending] ^= suffixes.draws().view(np.int64)[descending] % piece_counts
         split = np.zeros(len(prefixes), bool)
         split[descending] = True
-        symbols = np.hstack([word_hashes.astype(np.uint16), prefixes[:, -1:].copy().view(np.uint16)])
-        spelled = pa.Array.from_buffers(pa.binary(symbols[0].nbytes), len(symbols), [None, pa.py_buffer(symbols.ravel())])
-        yield pa.record_batch({"subtree": subtrees, "split": split, "suffix": spelled.cast(pa.binary())} | suffixes.places)
+        spelled = _spell(word_hashes, prefixes[:, -1])
+        yield pa.record_batch({"subtree": subtrees, "split": split, "suffix": spelled} | suffixes.places)
+
+
+def _spell(word_hashes: np.ndarray, window_hashes: np.ndarray) -> pa.Array:
+    symbols = np.hstack([word_hashes.astype(np.uint16), window_hashes[:, None].copy().view(np.uint16)])
+    buffers = [None, pa.py_buffer(symbols.ravel())]
+    return pa.Array.from_buffers(pa.binary(symbols[0].nbytes), len(symbols), buffers).cast(pa.binary())
 
 
 def deep_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,8 @@ def documents(spark: SparkSession, texts, ids=None) -> DataFrame:
 
 def with_bystanders(docs: DataFrame) -> DataFrame:
     """Add columns named like those that the operators use inside."""
-    names = "id key size words group piece a.b _record_0 _KEY_0 _candidates_0 _pooled_0 _cuts_0 _shared_0 _piece_0 _place_0"
+    names = "id key size words group piece a.b "
+    names += "_record_0 _KEY_0 _candidates_0 _pooled_0 _cuts_0 _shared_0 _piece_0 _place_0"
     return docs.withColumns({name: F.lit("untouched") for name in names.split()})
 
 

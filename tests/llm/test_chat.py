@@ -26,9 +26,11 @@ def test_parts_become_ordered_placeholders_with_references_and_tokens(spark):
         {"type": "audio", "uri": "b.wav", "seconds": 1.5},
     ]
     answered = [{"type": "document", "uri": "c.pdf", "pages": 2}, {"type": "text", "text": "A cat."}]
-    (block,) = format_conversations(typed_turns(spark, [(1, 1, "assistant", answered), (1, 0, "user", asked)])).collect()
+    turns = typed_turns(spark, [(1, 1, "assistant", answered), (1, 0, "user", asked)])
+    (block,) = format_conversations(turns).collect()
     assert block.formatted == (
-        "<turn>user<says>What is <\\image> 😀?\n<image>\n<audio></turn>\n<turn>assistant<says><document>\nA cat.</turn>\n"
+        "<turn>user<says>What is <\\image> 😀?\n<image>\n<audio></turn>\n"
+        "<turn>assistant<says><document>\nA cat.</turn>\n"
     )
     attached = [(block.formatted[one.start : one.end], one.uri, one.tokens) for one in block.attachments]
     assert attached == [("<image>", "a.png", 6), ("<audio>", "b.wav", 38), ("<document>", "c.pdf", 512)]
@@ -57,7 +59,7 @@ def test_any_text_and_role_survive_the_round_trip(spark):
     def garbled():
         return "".join(random.choices(pieces, k=random.randrange(12)))
 
-    turns = [(conv, turn, random.choice(["assistant", garbled()]), garbled()) for conv in range(150) for turn in range(4)]
+    turns = [(*divmod(number, 4), random.choice(["assistant", garbled()]), garbled()) for number in range(600)]
     formatted = F.col("formatted")
     blocks = format_conversations(plain_turns(spark, turns).withColumn("parts", text_parts("text")))
     read = blocks.select("conv_id", formatted, read_turns(formatted), learned_text(formatted, F.col("loss_spans")))

@@ -42,7 +42,8 @@ def test_all_margins_are_met_at_once(corpus, token_share):
     for column, target in TARGETS.items():
         assert shares(sampled, column, "probability") == pytest.approx(target, abs=1e-3)
         assert shares(sampled, column, "int(selected)") == pytest.approx(target, abs=0.02)
-    taken, total, highest = sampled.selectExpr("sum(n_tokens * int(selected))", "sum(n_tokens)", "max(probability)").first()
+    figures = sampled.selectExpr("sum(n_tokens * int(selected))", "sum(n_tokens)", "max(probability)")
+    taken, total, highest = figures.first()
     assert taken == pytest.approx(mixture.expected_tokens, rel=0.03)
     if token_share == 1:
         assert highest == 1
@@ -82,10 +83,12 @@ def test_contradictory_targets_are_reported_and_the_last_holds(spark):
 
 def test_nulls_repeats_other_columns_and_empty_table(spark):
     targets = {"source": Tempered(0), "lang": Tempered(1)}
-    docs = with_bystanders(small(spark, [(1, "a", None, 5), (1, "a", None, 5), (None, None, None, 5), (2, "a", None, None)]))
+    odd = [(1, "a", None, 5), (1, "a", None, 5), (None, None, None, 5), (2, "a", None, None)]
+    docs = with_bystanders(small(spark, odd))
     sampled = sample_mixture(docs, fit_mixture(docs, targets))
     assert_keeps_columns(sampled, docs)
     assert [row[-2] for row in rows(sampled)] == pytest.approx([0.5, 0.5, 0.5, 1])
     for values in ([], [(1, "a", "en", 0), (2, "b", "en", -3)]):
         docs = small(spark, values)
-        assert [row[-2:] for row in rows(sample_mixture(docs, fit_mixture(docs, targets)))] == [(1.0, True)] * len(values)
+        sampled = sample_mixture(docs, fit_mixture(docs, targets))
+        assert [row[-2:] for row in rows(sampled)] == [(1.0, True)] * len(values)

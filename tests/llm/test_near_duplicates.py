@@ -61,7 +61,8 @@ def test_sizes_that_can_be_similar_share_the_band_of_the_smaller(threshold):
 def test_classes_equal_comparing_all_pairs(spark, either_plan, width, threshold, block_shingles):
     random = Random(width)
     boilerplate = " ".join(prose(random, 60))
-    texts = [text for length in (2, 6, 12, 30, 45, 70, 200) for text in family(random, length, 25)] + family(random, 50, 120)
+    texts = [text for length in (2, 6, 12, 30, 45, 70, 200) for text in family(random, length, 25)]
+    texts += family(random, 50, 120)
     texts += [" ".join([*prose(random, random.randrange(15)), boilerplate]) for _ in range(40)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "É", "é", boilerplate.upper().replace(" ", "\n ")]
     random.shuffle(texts)

@@ -36,7 +36,8 @@ def model(spark):
 
 def test_rules_find_what_their_plain_patterns_do(spark, model):
     random = Random(1)
-    pieces = [*"..@@ -+()_\n😀é0179", "a@b.c", "x.org", "255.", "256.", "0001.", "4111 1111 1111 1111", "+49 30 1234", "42424242"]
+    pieces = [*"..@@ -+()_\n😀é0179", "a@b.c", "x.org", "255.", "256.", "0001."]
+    pieces += ["4111 1111 1111 1111", "+49 30 1234", "42424242"]
     texts = ODD_TEXTS + ["".join(random.choices(pieces, k=60)) for _ in range(300)] + ["1.2.3.4.5.6.7.8", "a@b.c_d@e.f"]
     for text, row in zip(texts, by_id(find_pii(documents(spark, texts), model)), strict=True):
         expected = [
@@ -59,7 +60,7 @@ def test_trees_are_accurate_and_calibrated_on_unseen_examples(spark, model):
 
 def test_context_decides_between_data_and_look_alikes(spark, model):
     expected = {
-        "😀 Call me on 415-555-0132 or write to jo.doe [at] example [dot] org.": "😀 Call me on [PHONE] or write to [EMAIL].",
+        "😀 Call me on 415-555-0132 or jo.doe [at] example [dot] org.": "😀 Call me on [PHONE] or [EMAIL].",
         "Their SSN is 078-05-1120, born 1984-03-27.": "Their SSN is [NATIONAL_ID], born [BIRTH_DATE].",
         "Pay to DE89 3704 0044 0532 0130 00 from 2001:db8:85a3::8a2e today": "Pay to [IBAN] from [IP] today",
         "﻿a@example.com﻿ 10.0.0.1": "﻿[EMAIL]﻿ [IP]",
@@ -70,7 +71,8 @@ def test_context_decides_between_data_and_look_alikes(spark, model):
 
 
 def test_long_runs_and_many_findings(spark, model):
-    texts = ["a" * 500_000 + " z@example.com", "1 " * 50_000, "x@" + "y." * 50_000 + "z", "mail a@example.com é " * 10_000]
+    texts = ["a" * 500_000 + " z@example.com", "1 " * 50_000, "x@" + "y." * 50_000 + "z"]
+    texts += ["mail a@example.com é " * 10_000]
     found = by_id(find_pii(documents(spark, texts), model))
     assert [len(spans_of(row.pii, by_rule=True)) for row in found] == [1, 0, 1, 10_000]
     assert found[3].redacted_text == "mail [EMAIL] é " * 10_000
@@ -91,4 +93,5 @@ def test_trees_learn_an_interaction_and_agree_with_their_sql(spark):
     margins = boosting.margins(trees, features)
     assert ((margins > 0) == labels).all()
     rows = spark.createDataFrame([(row,) for row in features[:20].tolist()], "f array<int>")
-    assert [margin for (margin,) in rows.selectExpr(boosting.margin_sql(trees, "f")).collect()] == pytest.approx(margins[:20])
+    in_sql = rows.selectExpr(boosting.margin_sql(trees, "f")).collect()
+    assert [margin for (margin,) in in_sql] == pytest.approx(margins[:20])

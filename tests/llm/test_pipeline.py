@@ -31,12 +31,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         "decontamination": [f"{' '.join(prose(random, 80))} {item}"],
     }
     texts = clean + [text for faults in planted.values() for text in faults]
-    listed = [(i, text, ["en", "de", None][i % 3], ["web"] * 6 + ["books", None], None) for i, text in enumerate(texts)]
-    listed = [(i if i != 5 else None, text, lang, sources[i % 8], size) for i, text, lang, sources, size in listed]
+    languages, sources = ["en", "de", None], ["web"] * 6 + ["books", None]
+    listed = [(None if i == 5 else i, text, languages[i % 3], sources[i % 8], None) for i, text in enumerate(texts)]
     data_dir = corpus_folder(tmp_path, [*listed, listed[2]], [(1, item)])
     planted["near_duplicates"].append(clean[2])
 
-    results = {name: F.lit("untouched") for name in ("kept", "n_words", "contaminated", "topic", "selected", "document")}
+    results = dict.fromkeys(["kept", "n_words", "contaminated", "topic", "selected", "document"], F.lit("untouched"))
     docs = with_bystanders(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumns(results)
     columns, sizes = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:

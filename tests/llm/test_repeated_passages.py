@@ -26,7 +26,8 @@ def test_removals_equal_remembering_every_window(spark, either_plan, width, grou
     random = Random(width)
     passages = [prose(random, length) for length in (width - 1, width, width + 1, 3 * width)]
     stitched = [
-        sum((random.choice([*passages, prose(random, 9)])[random.randrange(2) :] for _ in range(4)), []) for _ in range(60)
+        sum((random.choice([*passages, prose(random, 9)])[random.randrange(2) :] for _ in range(4)), [])
+        for _ in range(60)
     ]
     periodic = [prose(random, 90, vocabulary) for vocabulary in (1, 1, 2, 2, 3)] + [passages[3][:3] * 30]
     texts = ["".join(word + random.choice([" ", "\n", " \t"]) for word in words) for words in stitched + periodic]
@@ -42,7 +43,8 @@ def test_removals_equal_remembering_every_window(spark, either_plan, width, grou
 
 def test_common_prefixes_and_one_hot_window_are_cut_into_small_subtrees(spark):
     texts = [f"the same w{i % 400} v{i % 400}" for i in range(800)] + ["all of these agree"] * 800
-    suspects = repeated_passages._suspects(documents(spark, texts).selectExpr("doc_id AS id", "0L AS variant", "text"), 4)
+    keyed = documents(spark, texts).selectExpr("doc_id AS id", "0L AS variant", "text")
+    suspects = repeated_passages._suspects(keyed, 4)
     crowded = repeated_passages._crowded_prefixes(suspects, 4, group_suffixes=50)
     leaves = suffix_trees.leaves(4, *crowded, suspects.toArrow().to_batches())
     subtrees = [subtree for batch in leaves for subtree in batch["subtree"].to_pylist()]

@@ -17,7 +17,8 @@ KEY = "q8ZxT3vKp0LmW9sYb2RdN7cJ"
 
 def test_rules_find_what_their_plain_patterns_do(spark):
     random = Random(1)
-    pieces = [*"==: \"'\n😀", "token", "token=", "PassWd:", "api_key", "ſecret", "AKIA", "ABCDEF7", "0123abcd", "beef", "x.y"]
+    pieces = [*"==: \"'\n😀", "token", "token=", "PassWd:", "api_key", "ſecret"]
+    pieces += ["AKIA", "ABCDEF7", "0123abcd", "beef", "x.y"]
     texts = ODD_TEXTS + ["".join(random.choices(pieces, k=80)) for _ in range(300)] + ["token=secret: 0123456789xyz"]
     for text, row in zip(texts, by_id(scan_secrets(documents(spark, texts))), strict=True):
         expected = [
