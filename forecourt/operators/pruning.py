@@ -62,19 +62,18 @@ class KeySet:
         digests = arrivals.select(F.xxhash64(*self._keys).alias("_digest")).distinct()
         self._digests, (self._count,) = materialize_counting(digests, F.lit(True))
 
-    def flag(self, history: DataFrame, flag: str, keys: Names | None = None) -> DataFrame:
-        """Add a flag for the rows with such a key, in the columns `keys` if they are named otherwise there."""
-        digested = history.withColumn("_digest", F.xxhash64(*as_names(keys or self._keys)))
-        is_small = self._count <= MAX_BROADCAST_KEYS
-        digests = F.broadcast(self._digests) if is_small else self._digests
-        return join_many_to_one(digested, digests, "_digest", "left", matched=flag, even_keys=is_small).drop("_digest")
-
     def select(self, history: DataFrame) -> DataFrame:
-        return self.flag(history, "_has_key").where("_has_key").drop("_has_key")
+        return self._sift(history, "left_semi")
 
     def reject(self, history: DataFrame) -> DataFrame:
         """The rows that `select` leaves out."""
-        return self.flag(history, "_has_key").where("NOT _has_key").drop("_has_key")
+        return self._sift(history, "left_anti")
+
+    def _sift(self, history: DataFrame, how: str) -> DataFrame:
+        digested = history.withColumn("_digest", F.xxhash64(*self._keys))
+        is_small = self._count <= MAX_BROADCAST_KEYS
+        digests = F.broadcast(self._digests) if is_small else self._digests
+        return join_many_to_one(digested, digests, "_digest", how, even_keys=is_small).drop("_digest")
 
 
 def sharing_keys(history: DataFrame, arrivals: DataFrame, keys: Names) -> DataFrame:

@@ -5,12 +5,13 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from forecourt.sources.schemas import RAW_SCHEMAS
 from forecourt.sources.store import TableStore
 from forecourt.streaming import leads, line_items, payments, sales
 from forecourt.streaming.feeds import read_feed
-from tests.support import arrow_table, assert_same, by_sql, frame, rows, stopping_at, write_tables
+from tests.support import arrow_table, assert_same, by_sql, frame, rows, settings, stopping_at, write_tables
 
 DAY = date(2024, 3, 5)
 
@@ -87,13 +88,11 @@ def test_refund_clears_an_alert_and_a_repeat_does_not_raise_it_again(spark, tmp_
     assert after((2, -0.01), (1, 150.01)) == []
 
 
-def shuffled_rows(spark):
-    """How many rows each recent stage has shuffled."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-    return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(stages.apply, range(stages.size()))}
+def shuffled_rows(plan):
+    """How many rows go into each shuffle of a physical plan."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [children[0].execute().count()] if plan.nodeName() == "Exchange" else []
+    return own + [count for child in children for count in shuffled_rows(child)]
 
 
 @pytest.mark.parametrize(
@@ -114,16 +113,21 @@ def test_small_batch_shuffles_no_history(spark, cluster, tmp_path, deliver, monk
         data_dir = deliver(other)
     getattr(module, job)(spark, data_dir, f"{tmp_path}/out")
 
-    earlier, start_query = {}, module.start_query
+    shuffles, start_query, write = [], module.start_query, DataFrameWriter.parquet
 
-    def watched(*arguments):
-        earlier.update(shuffled_rows(spark))
+    def measured_write(writer, *arguments, **options):
+        shuffles.extend(shuffled_rows(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, *arguments, **options)
+
+    def start_measuring(*arguments):
+        monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
         return start_query(*arguments)
 
-    monkeypatch.setattr(module, "start_query", watched)
+    monkeypatch.setattr(module, "start_query", start_measuring)
     deliver(table, *(record(10_000 + key, key) for key in range(0, 5000, 50)))
-    getattr(module, job)(spark, data_dir, f"{tmp_path}/out")
-    assert 0 < max(count for stage, count in shuffled_rows(spark).items() if stage not in earlier) <= 300
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        getattr(module, job)(spark, data_dir, f"{tmp_path}/out")
+    assert 0 < max(shuffles) <= 300
 
 
 def test_loaded_table_is_replayed_in_place(spark, tmp_path):
