@@ -101,16 +101,18 @@ def one_substitution_pairs(df: DataFrame, column: str, length: int, within: Sequ
     return matched.where(F.col(f"{column}_a") < F.col(f"{column}_b")).drop("mask_hash", "mask")
 
 
-def similar_text_pairs(df: DataFrame, id_column: str, text: str, threshold: float, recall: float = 0.99) -> DataFrame:
+def similar_text_pairs(
+    df: DataFrame, id_column: str, text: str, threshold: float, recall: float = 0.99, band_length: int | None = None
+) -> DataFrame:
     """The pairs whose trigram sets have a Jaccard `similarity` of at least `threshold`.
 
     Candidates come from MinHash bands, tuned so that a pair right at the threshold is found with probability `recall`,
     and a more similar one more surely. Bands lengthen with the table, which keeps chance meetings per row constant.
-    Every candidate is verified on the whole texts.
+    Fix `band_length` to make the misses independent of the table's size. Every candidate is verified on whole texts.
     """
     long_enough = df.select(id_column, text).toDF("id", "text").where(F.length("text") >= 3)
     texts, (rows,) = materialize_counting(long_enough, F.lit(True))
-    band_length = max(3, math.ceil(math.log(rows + 1, 1 / BACKGROUND_SIMILARITY)))
+    band_length = band_length or max(3, math.ceil(math.log(rows + 1, 1 / BACKGROUND_SIMILARITY)))
     bands = math.ceil(math.log(1 - recall, 1 - threshold**band_length)) if threshold < 1 else 1
 
     small, crowded = _by_crowding(materialize(_minhash_blocks(texts, bands, band_length)))

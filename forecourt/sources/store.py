@@ -11,8 +11,10 @@ Nothing is ever deleted; `superseded` names the folders that a retention job can
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,10 @@ def month_part(time: str) -> Column:
     return F.coalesce(month_start(time).cast("string"), F.lit("undated"))
 
 
+def _receipt_name(table: str, version: int) -> str:
+    return f"{table}/receipts/{version:010d}.json"
+
+
 @dataclass(frozen=True)
 class Receipt:
     """One version of a table; version 0 is a table that was never written.
@@ -59,14 +65,13 @@ class TableStore:
         self.root = self._folder.path
 
     def receipt(self, table: str) -> Receipt:
-        latest = self._folder.last_name(f"{table}/receipts/*.json")
-        return self._read_receipt(table, latest) if latest else Receipt()
+        return self._read_receipt(table, self._latest_version(table))
 
     def tables(self) -> list[str]:
         return list(filter(self.exists, self._folder.names("*")))
 
     def exists(self, table: str) -> bool:
-        return self._folder.count(f"{table}/receipts/*.json") > 0
+        return self._folder.exists(_receipt_name(table, 1))
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The current version of a table, or of its named parts. Later writes do not affect the frame."""
@@ -139,13 +144,22 @@ class TableStore:
 
     def replaced(self, table: str) -> list[str]:
         """Those `superseded` folders that were once published. It is safe to ask while a job is writing."""
-        receipts = [self._read_receipt(table, name) for name in self._folder.names(f"{table}/receipts/*.json")]
-        *earlier, live = [{folder.split("/")[1] for folder in receipt.folders()} for receipt in [Receipt(), *receipts]]
+        receipts = [self._read_receipt(table, version) for version in range(self._latest_version(table) + 1)]
+        *earlier, live = [{folder.split("/")[1] for folder in receipt.folders()} for receipt in receipts]
         was_replaced = set().union(*earlier) - live
         return [f"{self.root}/{table}/data/{n}" for n in self._folder.names(f"{table}/data/*") if n in was_replaced]
 
-    def _read_receipt(self, table: str, name: str) -> Receipt:
-        return Receipt(**json.loads(self._folder.read_text(f"{table}/receipts/{name}")))
+    def _latest_version(self, table: str) -> int:
+        """Versions have no gaps, so a few probes find the last one, however many batches a stream has stored."""
+
+        def is_unwritten(version: int) -> bool:
+            return not self._folder.exists(_receipt_name(table, version))
+
+        beyond = next(filter(is_unwritten, (2**power for power in count())))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unwritten) - 1
+
+    def _read_receipt(self, table: str, version: int) -> Receipt:
+        return Receipt(**json.loads(self._folder.read_text(_receipt_name(table, version)))) if version else Receipt()
 
     def _current(self, table: str) -> Receipt:
         receipt = self.receipt(table)
@@ -160,7 +174,7 @@ class TableStore:
 
     def _commit(self, table: str, earlier: Receipt, df: DataFrame, parts: dict[str, str], label: str | None) -> Receipt:
         receipt = Receipt(earlier.version + 1, df.schema.jsonValue(), parts, label)
-        self._folder.create_text(f"{table}/receipts/{receipt.version:010d}.json", json.dumps(asdict(receipt)))
+        self._folder.create_text(_receipt_name(table, receipt.version), json.dumps(asdict(receipt)))
         return receipt
 
     def _scan(self, table: str, receipt: Receipt, parts: Iterable[str] | None = None) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.incremental.ledger import months_of
 from forecourt.models.staging import stg_leads
 from forecourt.operators.shape import union_all
 from forecourt.plans.warehouse import Warehouse
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import TableStore
 from forecourt.streaming.feeds import first_deliveries, read_feed, skip_batch, start_query
 
@@ -21,8 +23,12 @@ _COUNTS = {
 }
 
 
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(_KEYS).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+
+
 def follow_leads(raw_leads: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Add each lead to the stored counts once, however late it or its repeat arrives."""
+    """Add each lead to the stored counts once, however late it or its repeat arrives. Only its month is rewritten."""
     leads = stg_leads(raw_leads).selectExpr(
         "lead_id", "date(created_at) AS lead_date", "source_channel", "customer_id", "converted_flag"
     )
@@ -33,10 +39,12 @@ def follow_leads(raw_leads: DataFrame, store: TableStore, every: str | None = No
             skip_batch(new_leads)
             return
         tallies = new_leads.selectExpr(*_KEYS, *(f"if({test}, 1L, 0L) AS {name}" for name, test in _COUNTS.items()))
+        tallies, months = materialize(_summed(tallies)), []
         if stored.version:
-            tallies = union_all([tallies, store.read(TABLE)])
-        counts = tallies.groupBy(_KEYS).agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        store.replace(TABLE, counts.withColumn("conversion_rate", F.try_divide("converted_count", "decided")), batch)
+            months = months_of(tallies, "lead_date")
+            tallies = _summed(union_all([tallies, store.read(TABLE, months)]))
+        rated = tallies.withColumn("conversion_rate", F.try_divide("converted_count", "decided"))
+        store.replace_months(TABLE, rated, "lead_date", months, batch)
 
     return start_query(first_deliveries(leads), store, TABLE, apply_batch, every)
 
