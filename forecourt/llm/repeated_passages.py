@@ -90,7 +90,7 @@ def _suspects(texts: DataFrame, depth: int) -> DataFrame:
     recurring = KeyedRows.store(counted.where("count > 1").select("key")).matching(occurrences, F.col("landmark"))
     listed = recurring.groupBy(F.col("id").alias("key")).agg(F.collect_set("landmark").alias("landmarks"))
     suspects = KeyedRows.store(listed).attach(texts, F.col("id"), "listed", "inner")
-    return suspects.select("id", "variant", "text", "listed.landmarks")
+    return suspects.select("id", "variant", "text", "listed.landmarks").dropDuplicates(["id", "variant"])
 
 
 def _crowded_prefixes(suspects: DataFrame, depth: int, group_suffixes: int) -> tuple[np.ndarray, np.ndarray]:
