@@ -30,6 +30,11 @@ class Generator:
         )
 
 
+def _digits(least: int, most: int, separator: str) -> str:
+    """So many digits in whole groups, so that two numbers side by side are not cut in the middle of one."""
+    return f"[0-9](?<![0-9]{{2}})(?:{separator}[0-9]){{{least - 1},{most - 1}}}(?![0-9])"
+
+
 _AT = r"(?:@| ?[\[(]at[\])] ?)"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 
@@ -37,8 +42,8 @@ GENERATORS = (
     Generator("email", rf"{MAILBOX}{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)*+", "e-?mail|contact|write|correo"),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\[?\.\]?[0-9]++){3}", "ip|host|client|address|login"),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+", "ip|ipv6|host|client|address|login"),
-    Generator("card", r"[0-9](?:[ .-]?[0-9]){11,18}+", "card|visa|mastercard|amex|karte|carte|tarjeta"),
-    Generator("phone", r"[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){6,14}+", "phone|tel|call|mobile|cell|fax|telefon"),
+    Generator("card", _digits(12, 19, "[ .-]?"), "card|visa|mastercard|amex|karte|carte|tarjeta"),
+    Generator("phone", "[+(]?" + _digits(7, 15, "[ ()./-]{0,2}+"), "phone|tel|call|mobile|cell|fax|telefon"),
     Generator("national_id", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", "ssn|social security|taxpayer|national id"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?", "iban|account|konto|compte|cuenta"),
     Generator("birth_date", r"[0-9]{1,4}+[./-][0-9]{1,2}+[./-][0-9]{1,4}+", "born|birth|birthday|dob|geboren|nacido"),

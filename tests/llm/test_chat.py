@@ -54,7 +54,7 @@ def test_missing_and_unknown_parts_and_a_visitor_of_ones_own(spark):
 
 def test_any_text_and_role_survive_the_round_trip(spark):
     random = Random(1)
-    pieces = [*"<<\\\\/>\n😀﻿$", "turn>", "</turn>\n", "<turn>", "<says>", "image>", "assistant"]
+    pieces = [*"<<\\\\/>\n😀\ufeff$", "turn>", "</turn>\n", "<turn>", "<says>", "image>", "assistant"]
 
     def garbled():
         return "".join(random.choices(pieces, k=random.randrange(12)))

@@ -62,8 +62,9 @@ def test_context_decides_between_data_and_look_alikes(spark, model):
     expected = {
         "😀 Call me on 415-555-0132 or jo.doe [at] example [dot] org.": "😀 Call me on [PHONE] or [EMAIL].",
         "Their SSN is 078-05-1120, born 1984-03-27.": "Their SSN is [NATIONAL_ID], born [BIRTH_DATE].",
+        "two cards 4111111111111111 5500005555555559": "two cards [CARD] [CARD]",
         "Pay to DE89 3704 0044 0532 0130 00 from 2001:db8:85a3::8a2e today": "Pay to [IBAN] from [IP] today",
-        "﻿a@example.com﻿ 10.0.0.1": "﻿[EMAIL]﻿ [IP]",
+        "\ufeffa@example.com\ufeff 10.0.0.1": "\ufeff[EMAIL]\ufeff [IP]",
     }
     harmless = ["Your order 415-555-0132 shipped", "It was released 1984-03-27 at 12:30:45", "ISBN 978-3-161-48410-0"]
     redacted = [row.redacted_text for row in by_id(find_pii(documents(spark, [*expected, *harmless]), model))]
