@@ -63,6 +63,10 @@ class KeyedRows:
         stored, (size,) = materialize_counting(rows, F.lit(True))
         return cls(stored, size)
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= MAX_BROADCAST_KEYS
+
     def matching(self, df: DataFrame, key: Column) -> DataFrame:
         """The rows of `df` whose key, an integer, is among these."""
         return self._sift(df, key, F.col("key"), "left_semi")
@@ -75,7 +79,7 @@ class KeyedRows:
         """Join the row with the same key, of any type, to each row of `df` as the struct `name`."""
         facts = self.rows.select(F.struct("*").alias(name))
         same_key = key == F.col(name)["key"]
-        if self.size > MAX_BROADCAST_KEYS:
+        if not self.is_small:
             return df.join(facts, same_key, how)
         hashes = F.xxhash64(key), F.xxhash64("key")
         joined = self._sift(df, *hashes, "left_semi").join(facts, same_key, how)
@@ -86,4 +90,4 @@ class KeyedRows:
     def _sift(self, df: DataFrame, theirs: Column, ours: Column, how: str) -> DataFrame:
         name = spare_name(df, "key")
         keys = self.rows.select(ours.alias(name))
-        return df.join(F.broadcast(keys) if self.size <= MAX_BROADCAST_KEYS else keys, theirs == F.col(name), how)
+        return df.join(F.broadcast(keys) if self.is_small else keys, theirs == F.col(name), how)

@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.expressions import or_empty
+from forecourt.llm.expressions import indexes, or_empty
 from forecourt.llm.frames import KeyedRows, releasing_shuffles, spare_name, with_fields
-from forecourt.llm.parity import Similarity, link_sets, segment_keys, shingle_sets
+from forecourt.llm.parity import Similarity, Tile, segment_keys, shingle_sets
 from forecourt.llm.words import chunks
 from forecourt.operators.graph import connected_components
 from forecourt.operators.skew import join_many_to_one
@@ -36,6 +36,8 @@ THRESHOLD = 0.8
 BLOCK_SHINGLES = 500_000
 DOCUMENT_SHINGLES = 250
 
+_TILE = ("anchor", "low", "high")
+
 
 @releasing_shuffles
 def near_duplicate_classes(
@@ -55,17 +57,9 @@ def near_duplicate_classes(
     are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     similarity = Similarity.of(shingle_words, threshold)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), or_empty(text_col).alias("text"))
-    sets = materialize(with_fields(texts, _describe_set(similarity)("text")).drop("text"))
-    comparable = sets.where("id IS NOT NULL AND n_shingles > 0")
-    originals = materialize(
-        comparable.groupBy("digest").agg(F.min("id").alias("root"), F.max("n_shingles").alias("size"))
-    )
-    copy_links = join_many_to_one(comparable, originals, "digest").select("id", "root")
-
-    members = _neighbourhoods(texts.dropna(subset="id"), similarity).join(
-        originals.select(F.col("root").alias("id"), (F.col("size") + DOCUMENT_SHINGLES).alias("weight")), "id"
-    )
+    texts, sets, originals = _distinct_sets(docs, similarity, id_col, text_col)
+    copy_links = join_many_to_one(sets, originals, "digest").select("id", "root")
+    members = _neighbourhoods(texts, similarity).join(originals.selectExpr("root AS id", "weight"), "id")
     links = copy_links.union(_verified_links(materialize(members), texts, similarity, block_shingles))
     components = connected_components(links.where("id != root")).withColumnRenamed("node", "id")
     return join_many_to_one(sets, components, "id", "left").select(
@@ -103,6 +97,61 @@ def drop_near_duplicates(
     return untouched.union(numbered.where(F.col(place) == 1).drop(place))
 
 
+@releasing_shuffles
+def count_links(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    *,
+    block_shingles: int = BLOCK_SHINGLES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """For every row its id and `n_links`, the exact number of other rows that are similar to it.
+
+    No pair is listed, but unlike for `near_duplicate_classes` every similar pair of different sets has to be verified,
+    tile by tile. A row without words or without an id has no links, and an empty table gives no rows.
+    """
+    similarity = Similarity.of(shingle_words, threshold)
+    texts, sets, originals = _distinct_sets(docs, similarity, id_col, text_col)
+    homes = _neighbourhoods(texts, similarity).groupBy(F.col("id").alias("key"))
+    homes = KeyedRows.store(homes.agg(F.collect_list("anchor").alias("anchors")))
+    described = with_fields(homes.attach(texts, F.col("id"), "home", "inner"), _describe_set(similarity)("text"))
+    distinct = described.dropDuplicates(["digest"]).join(originals, "digest")
+    members = materialize(distinct).select("*", "home.anchors", F.explode("home.anchors").alias("anchor")).drop("home")
+    sizes = members.groupBy("anchor").agg(_blocks_for(F.lit(True), block_shingles).alias("blocks"))
+    tiles = _in_tiles(join_many_to_one(members, sizes, "anchor"), _block_among("blocks"), F.col("blocks"))
+
+    def count(tile: pa.Table) -> pa.Table:
+        anchor, anchors, copies = tile["anchor"][0].as_py(), tile["anchors"].to_pylist(), tile["copies"].to_numpy()
+        links = np.zeros(len(tile), np.int64)
+        for one, other in _read_tile(tile, similarity).similar_pairs(np.arange(len(tile))):
+            # A pair that meets in several neighbourhoods counts in the first.
+            if min(set(anchors[one]).intersection(anchors[other])) == anchor:
+                links[[one, other]] += copies[[other, one]]
+        return pa.table({"digest": tile["digest"], "links": links})
+
+    near = tiles.groupBy(*_TILE).applyInArrow(count, "digest binary, links long")
+    totals = near.union(originals.select("digest", F.col("copies") - 1)).groupBy("digest").sum("links")
+    counted = join_many_to_one(sets, totals.toDF("digest", "links"), "digest", "left")
+    return counted.select(F.col("id").alias(id_col), F.expr("if(id IS NULL, 0, nvl(links, 0)) AS n_links"))
+
+
+def _distinct_sets(
+    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts that have an id, the `digest` of every row's set, and for each set its lowest id, the `root`."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), or_empty(text_col).alias("text"))
+    sets = materialize(with_fields(texts, _describe_set(similarity)("text")).drop("text"))
+    weight = F.max("n_shingles") + DOCUMENT_SHINGLES
+    originals = (
+        sets.where("id IS NOT NULL AND n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("id").alias("root"), F.count("*").alias("copies"), weight.alias("weight"))
+    )
+    return texts.dropna(subset="id"), sets, materialize(originals)
+
+
 def _describe_set(similarity: Similarity):
     @F.arrow_udf("n_shingles long, digest binary")
     def describe(texts: pa.Array) -> pa.Array:
@@ -149,20 +198,9 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Pairs of `id` and `root` that connect exactly the members which similar pairs connect."""
-
-    def blocks_for(chosen: Column) -> Column:
-        weight = F.sum(F.when(chosen, F.col("weight")).otherwise(0))
-        return F.least(F.ceil(weight / block_shingles), F.count_if(chosen))
-
-    def block_among(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(blocks))
-
-    def all_of(blocks: Column) -> Column:
-        return F.sequence(F.lit(0), blocks - 1)
-
     sizes = members.groupBy("anchor").agg(
         F.count("*").alias("members"),
-        blocks_for(F.lit(True)).alias("blocks"),
+        _blocks_for(F.lit(True), block_shingles).alias("blocks"),
         F.max(F.struct("typical", "id"))["id"].alias("pivot"),
     )
     placed = join_many_to_one(members, sizes.where("members > 1"), "anchor")
@@ -170,7 +208,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
     texts = placed.matching(texts, F.col("id")).distinct()
 
     is_pivot = F.col("id") == F.col("pivot")
-    own_blocks = F.when(is_pivot, all_of(F.col("blocks"))).otherwise(F.array(block_among("blocks")))
+    own_blocks = F.when(is_pivot, indexes(F.col("blocks"))).otherwise(F.array(_block_among("blocks")))
     blocks = (
         placed.rows.join(texts, "id")
         .withColumns({"settled": is_pivot, "block": F.explode(own_blocks)})
@@ -182,33 +220,52 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
 
     settled = F.col("settled")
     crowds = linked.where("blocks > 1").drop("root").distinct()
-    sizes = crowds.groupBy("anchor").agg(blocks_for(~settled).alias("open"), blocks_for(settled).alias("closed"))
-    own_block = F.when(settled, F.col("open") + block_among("closed")).otherwise(block_among("open"))
-    partners = all_of(F.when(settled, F.col("open")).otherwise(F.col("open") + F.col("closed")))
-    tiles = (
-        join_many_to_one(crowds, sizes.where("open > 0"), "anchor", sample_from=linked)
-        .join(texts, "id")
-        .withColumns({"block": own_block, "partner": F.explode(partners)})
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    sizes = crowds.groupBy("anchor").agg(
+        _blocks_for(~settled, block_shingles).alias("open"), _blocks_for(settled, block_shingles).alias("closed")
+    )
+    tiles = _in_tiles(
+        join_many_to_one(crowds, sizes.where("open > 0"), "anchor", sample_from=linked).join(texts, "id"),
+        own_block=F.when(settled, F.col("open") + _block_among("closed")).otherwise(_block_among("open")),
+        partners=F.when(settled, F.col("open")).otherwise(F.col("open") + F.col("closed")),
     )
     return linked.union(_link_tiles(tiles, similarity)).select("id", "root")
 
 
+def _blocks_for(chosen: Column, block_shingles: int) -> Column:
+    """Aggregate: the blocks that the chosen members fill."""
+    weight = F.sum(F.when(chosen, F.col("weight")).otherwise(0))
+    return F.least(F.ceil(weight / block_shingles), F.count_if(chosen))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(blocks))
+
+
+def _in_tiles(members: DataFrame, own_block: Column, partners: Column) -> DataFrame:
+    """Each member once for every tile in which its block meets one of the first `partners` blocks."""
+    paired = members.withColumns({"block": own_block, "partner": F.explode(indexes(partners))})
+    return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+
+
+def _read_tile(tile: pa.Table, similarity: Similarity) -> Tile:
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    sets = list(shingle_sets(tile["text"].combine_chunks(), similarity.width))
+    return Tile(sets, block == low, block == high, similarity)
+
+
 def _link_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare block `low` with block `high` of each neighbourhood. `settled` members are connected to its pivot."""
 
     def link(tile: pa.Table) -> pa.Table:
-        ids, settled, block, low, high = (tile[name].to_numpy() for name in ("id", "settled", "block", "low", "high"))
-        sets = list(shingle_sets(tile["text"].combine_chunks(), similarity.width))
-        labels = np.where(settled, settled.argmax(), np.arange(len(ids)))
-        labels = link_sets(sets, labels, block == low, block == high, similarity)
+        ids, settled = tile["id"].to_numpy(), tile["settled"].to_numpy()
+        labels = _read_tile(tile, similarity).connect(np.where(settled, settled.argmax(), np.arange(len(ids))))
         roots = np.full(len(ids), ids.max())
         np.minimum.at(roots, labels, ids)
         found = {"root": roots[labels], "settled": np.isin(labels, labels[settled])}
-        return pa.table({name: tile[name] for name in ("anchor", "blocks", "id", "weight")} | found)
+        return pa.table({name: tile[name] for name in ("id", "anchor", "blocks", "weight")} | found)
 
     return (
-        tiles.select("anchor", "low", "high", "block", "blocks", "id", "weight", "settled", "text")
-        .groupBy("anchor", "low", "high")
-        .applyInArrow(link, "anchor long, blocks long, id long, weight long, root long, settled boolean")
+        tiles.select(*_TILE, "block", "blocks", "id", "weight", "settled", "text")
+        .groupBy(*_TILE)
+        .applyInArrow(link, "id long, anchor long, blocks long, weight long, root long, settled boolean")
     )

@@ -96,24 +96,30 @@ class Similarity:
                 yield top
 
 
-def link_sets(
-    sets: list[np.ndarray], labels: np.ndarray, asking: np.ndarray, answering: np.ndarray, similarity: Similarity
-) -> np.ndarray:
-    """Merge the `labels` of every similar pair of an asking and an answering set, and return them.
-
-    A pair is verified only if its sketches are close enough and it is not yet connected, nearest first, so a group of
-    near copies takes about one verification per member.
-    """
-    sizes = np.array([len(shingles) for shingles in sets])
-    segments = similarity.segments(int(sizes.mean()))
-    sketches = np.stack([bit_sketch(shingles, segments) for shingles in sets])
-    labels, waiting = labels.copy(), answering & (sizes > 0)
-    for one in np.flatnonzero(asking):
-        waiting[one] = False
-        others = np.flatnonzero(waiting & (labels != labels[one]))
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        close = similarity.allows(distances, sizes[others] + sizes[one])
-        for other in others[close][np.argsort(distances[close])]:
-            if labels[other] != labels[one] and similarity.holds(sets[one], sets[other]):
-                labels[labels == labels[other]] = labels[one]
-    return labels
+class Tile:
+    """Sets to be compared in one task: each that is `asking` with each that is `answering`."""
+
+    def __init__(self, sets: list[np.ndarray], asking: np.ndarray, answering: np.ndarray, similarity: Similarity):
+        self._sets, self._asking, self._answering, self._similarity = sets, asking, answering, similarity
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        segments = similarity.segments(int(self._sizes.mean()))
+        self._sketches = np.stack([bit_sketch(shingles, segments) for shingles in sets])
+
+    def similar_pairs(self, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The similar pairs whose `labels` differ when their turn comes. Only close sketches are verified."""
+        waiting = self._answering & (self._sizes > 0)
+        for one in np.flatnonzero(self._asking):
+            waiting[one] = False
+            others = np.flatnonzero(waiting & (labels != labels[one]))
+            distances = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1, dtype=np.int64)
+            close = self._similarity.allows(distances, self._sizes[others] + self._sizes[one])
+            for other in others[close][np.argsort(distances[close])]:
+                if labels[other] != labels[one] and self._similarity.holds(self._sets[one], self._sets[other]):
+                    yield one, other
+
+    def connect(self, labels: np.ndarray) -> np.ndarray:
+        """Merge the labels of similar sets. A group of near copies takes about one verification per member."""
+        labels = labels.copy()
+        for one, other in self.similar_pairs(labels):
+            labels[labels == labels[other]] = labels[one]
+        return labels

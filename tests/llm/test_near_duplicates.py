@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import near_duplicates
-from forecourt.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from forecourt.llm.near_duplicates import count_links, drop_near_duplicates, near_duplicate_classes
 from forecourt.llm.parity import Similarity, bit_sketch, segment_keys
 from tests.llm.support import ODD_TEXTS, documents, lowered, prose, runs, with_bystanders, words_of
 from tests.support import rows
@@ -18,14 +18,19 @@ from tests.support import rows
 HASH_SETS = st.sets(st.integers(0, 2**64 - 1), max_size=30)
 
 
-def all_pairs_classes(texts, width, threshold):
+def all_similar_pairs(texts, width, threshold):
     worded = [words_of(lowered(text)) for text in texts]
     sets = [set(runs(words, min(width, len(words)))) if words else set() for words in worded]
+    least, pairs = Fraction(str(threshold)), combinations(range(len(texts)), 2)
+    return sets, [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
+
+
+def all_pairs_classes(texts, width, threshold):
+    sets, pairs = all_similar_pairs(texts, width, threshold)
     labels = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
-            low, high = sorted((labels[a], labels[b]))
-            labels = [low if label == high else label for label in labels]
+    for a, b in pairs:
+        low, high = sorted((labels[a], labels[b]))
+        labels = [low if label == high else label for label in labels]
     return [(i, len(sets[i]), label, labels.count(label)) for i, label in enumerate(labels)]
 
 
@@ -70,6 +75,14 @@ def test_classes_equal_comparing_all_pairs(spark, either_plan, width, threshold,
     assert rows(found) == all_pairs_classes(texts, width, threshold)
 
 
+def test_link_counts_equal_comparing_all_pairs(spark):
+    random = Random(7)
+    texts = [*family(random, 40, 80), *family(random, 150, 30), *ODD_TEXTS, *ODD_TEXTS]
+    ends = [end for pair in all_similar_pairs(texts, 5, 0.8)[1] for end in pair]
+    found = count_links(documents(spark, [*texts, texts[0]], [*range(len(texts)), None]), block_shingles=3000)
+    assert rows(found) == [*((i, ends.count(i)) for i in range(len(texts))), (None, 0)]
+
+
 def test_tie_at_the_threshold_links_and_long_texts_count_whole(spark):
     short, other, long = prose(Random(1), 102), prose(Random(2), 102), prose(Random(3), 100_000)
     texts = [short, short[:92], other, other[:91], long, long[5000:], long[:80_000] + prose(Random(4), 20_000)]
@@ -102,5 +115,6 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 
 def test_empty_table_and_bad_threshold(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+    assert count_links(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_classes(documents(spark, []), threshold=0)
