@@ -16,8 +16,9 @@ from forecourt.sources.scratch import materialize
 
 LOADS = ("bytes", "tokens", "rows")
 
-# A shard may take this share more than its bytes. Without any slack, the last small groups could not even out the rest.
-SLACK = 0.005
+# Packing is repeated until every shard's bytes are within this share of the mean, or the passes are used up.
+BYTE_TOLERANCE = 0.01
+MAX_PASSES = 8
 
 
 def stored_size(text: Column | str) -> Column:
@@ -110,12 +111,20 @@ def pack(vectors: np.ndarray, bins: int) -> np.ndarray:
     """The bin of each vector, by the dot product heuristic (Panigrahy et al., 2011).
 
     The largest go first, each where its dot product with the residual capacity is highest, the lowest bin on a tie.
-    The first load has priority: only bins with room for it compete, or else those with the most room.
+    Further passes take each out and place it again, now that the others are known. The first load has priority: for as
+    long as it stays uneven, it weighs more in each pass.
     """
-    residual = np.tile(vectors.sum(axis=0) / bins, (bins, 1))
-    chosen, slack = np.empty(len(vectors), np.int32), SLACK * residual[0, 0]
-    for item in np.argsort(-vectors.sum(axis=1), kind="stable"):
-        vector, room = vectors[item], residual[:, 0] + slack
-        chosen[item] = np.where(room >= min(vector[0], room.max()), residual @ vector, -np.inf).argmax()
-        residual[chosen[item]] -= vector
+    capacity = vectors.sum(axis=0) / bins
+    residual, weights = np.tile(capacity, (bins, 1)), np.ones(len(capacity))
+    chosen = np.empty(len(vectors), np.int32)
+    for repeat in range(MAX_PASSES):
+        for item in np.argsort(-vectors.sum(axis=1), kind="stable"):
+            if repeat:
+                residual[chosen[item]] += vectors[item]
+            chosen[item] = (residual @ (weights * vectors[item])).argmax()
+            residual[chosen[item]] -= vectors[item]
+        if repeat:
+            if np.abs(residual[:, 0]).max() <= BYTE_TOLERANCE * capacity[0]:
+                break
+            weights[0] *= 4
     return chosen
