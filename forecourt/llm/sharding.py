@@ -1,10 +1,14 @@
 """Dealing documents into shards that are even in bytes, tokens and rows at once, by vector bin packing.
 
 Equal texts form a group and stay together. Large groups are packed one by one and the others in bundles by hash, so the
-packing sees a few thousand vectors whatever the size of the corpus. Rows are numbered within a bundle or a slice of a
-large group, never within a whole shard.
+packing sees a few thousand vectors whatever the size of the corpus. Short and long texts are bundled apart, or all
+bundles would be alike and could offset nothing. Rows are numbered within a bundle or a slice of a large group, never
+within a whole shard.
 """
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -56,13 +60,14 @@ def assign_shards(
     totals = np.array([total or 1 for total in measured.agg(*sums).first()], float)
 
     large = materialize(_large_groups(measured.groupBy("group").agg(*sums), totals, shards, bundles))
-    pieces = _with_piece(measured, "piece", F.col("group"), F.col("member"), large, bundles).groupBy("piece").agg(*sums)
+    with_piece = partial(_with_piece, large=large, bundles=bundles, mean_size=float(totals[0] / totals[2]))
+    pieces = with_piece(measured, "piece", *map(F.col, ("group", "member", "bytes"))).groupBy("piece").agg(*sums)
     layout = docs.sparkSession.createDataFrame(_lay_out(pieces.select("piece.*", *LOADS).toArrow(), totals, shards))
 
     piece, place, number = (spare_name(docs, stem) for stem in ("piece", "place", "number"))
     places = layout.select(F.struct(F.struct("item", "slice", "loose").alias("piece"), "shard", "first").alias(place))
     return (
-        _with_piece(docs, piece, group, member, large, bundles)
+        with_piece(docs, piece, group, member, stored_size(text_col))
         .withColumn(number, F.row_number().over(Window.partitionBy(piece).orderBy(group, id_col)))
         .join(F.broadcast(places), F.col(piece) == F.col(place)["piece"])
         .withColumns({"shard": F.col(place)["shard"], "slot": F.col(place)["first"] + F.col(number) - 1})
@@ -84,10 +89,20 @@ def _large_groups(groups: DataFrame, totals: np.ndarray, shards: int, bundles: i
     )
 
 
-def _with_piece(df: DataFrame, name: str, group: Column, member: Column, large: DataFrame, bundles: int) -> DataFrame:
+def _with_piece(
+    df: DataFrame,
+    name: str,
+    group: Column,
+    member: Column,
+    size: Column,
+    large: DataFrame,
+    bundles: int,
+    mean_size: float,
+) -> DataFrame:
     """Add each row's piece: a bundle (`slice` -1), or a slice of a large group. `loose` slices may part company."""
     own = F.col(name)
-    bundle = record(item=F.pmod(group, F.lit(bundles)), slice=F.lit(-1).cast("long"), loose=True)
+    number = F.pmod(group, F.lit(math.ceil(bundles / 2))) * 2 + (size > mean_size).cast("int")
+    bundle = record(item=number, slice=F.lit(-1).cast("long"), loose=True)
     cut = record(item=group, slice=F.pmod(member, own["slices"]), loose=own["loose"])
     joined = df.join(F.broadcast(large.select(F.struct("*").alias(name))), group == own["group"], "left")
     return joined.withColumn(name, F.when(own.isNull(), bundle).otherwise(cut))
@@ -111,12 +126,16 @@ def pack(vectors: np.ndarray, bins: int) -> np.ndarray:
     """The bin of each vector, by the dot product heuristic (Panigrahy et al., 2011).
 
     The largest go first, each where its dot product with the residual capacity is highest, the lowest bin on a tie.
-    Further passes take each out and place it again, now that the others are known. The first load has priority: for as
-    long as it stays uneven, it weighs more in each pass.
+    Further passes take each out and place it again, now that the others are known. The first load has priority: a
+    vector that overfills a bin with it has that bin to itself, and while it stays uneven it weighs more in each pass.
     """
+    chosen = np.empty(len(vectors), np.int32)
     capacity = vectors.sum(axis=0) / bins
+    oversized = vectors[:, 0] > capacity[0]
+    if 0 < (taken := int(oversized.sum())) < bins:
+        chosen[oversized], chosen[~oversized] = np.arange(taken), taken + pack(vectors[~oversized], bins - taken)
+        return chosen
     residual, weights = np.tile(capacity, (bins, 1)), np.ones(len(capacity))
-    chosen = np.empty(len(vectors), np.int32)
     for repeat in range(MAX_PASSES):
         for item in np.argsort(-vectors.sum(axis=1), kind="stable"):
             if repeat:
