@@ -20,6 +20,11 @@ def word_count(text: Column | str, word: str = WORD) -> Column:
     return F.regexp_count(or_empty(text), F.lit(word)).cast("long")
 
 
+def unit_interval(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 up to but excluding 1."""
+    return F.shiftrightunsigned(hashed, 11) / 2.0**53
+
+
 def record(**fields: Column) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 

@@ -10,11 +10,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.llm import gru
-from forecourt.llm.expressions import or_empty
+from forecourt.llm.expressions import or_empty, unit_interval
 from forecourt.llm.frames import spare_name
 from forecourt.llm.words import by_chunk, list_array, struct_array, text_bytes
 
@@ -44,7 +44,7 @@ def fit_language_model(
     labelled: DataFrame,
     *,
     max_texts: int = 20_000,
-    max_texts_per_language: int = 1000,
+    texts_per_language: int = 1000,
     units: int = 16,
     steps: int = 300,
     seed: int = 0,
@@ -53,23 +53,14 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on a sample of the rows that have a language and a letter. With none, the model knows no language.
 
-    The sample is chosen by a hash of the text, evenly over the languages, and holds at most `max_texts` texts and
-    `max_texts_per_language` of one language. Only a few windows from anywhere in each are collected, under 1 kB a text.
-    The model does not depend on the order or partitioning of the rows. Many languages call for more `units` and
-    `steps`.
+    The sample is chosen by a hash of the text. It has about `texts_per_language` distinct texts of each language, fewer
+    if that would exceed `max_texts`, which is a hard bound. Only a few windows from anywhere in each are collected,
+    under 1 kB a text. The model does not depend on the order or partitioning of the rows. Many languages call for more
+    `units` and `steps`.
     """
-    last_start = F.greatest(F.length("bytes") - WINDOW_BYTES, F.lit(0))
-    starts = [F.pmod(F.xxhash64("draw", F.lit(n)), last_start + 1) for n in range(WINDOWS_PER_TRAINING_TEXT)]
-    sample = (
-        labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-        .where(F.isnotnull("lang") & _has_letter("text"))
-        .select("lang", F.xxhash64(F.lit(seed), "text").alias("draw"), F.col("text").cast("binary").alias("bytes"))
-        .withColumn("bytes", F.array(*[F.substring("bytes", start.cast("int") + 1, WINDOW_BYTES) for start in starts]))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= max_texts_per_language)
-        .orderBy("place", "lang")
-        .take(max_texts)
-    )
+    texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    usable = texts.where(F.isnotnull("lang") & _has_letter("text"))
+    sample = _sample_windows(usable.withColumn("draw", F.xxhash64(F.lit(seed), "text")), texts_per_language, max_texts)
     if not sample:
         return LanguageModel((), None)
     classes = {language: n for n, language in enumerate(sorted({row.lang for row in sample}))}
@@ -81,6 +72,22 @@ def fit_language_model(
     return LanguageModel(tuple(classes), weights)
 
 
+def _sample_windows(texts: DataFrame, texts_per_language: int, max_texts: int) -> list[Row]:
+    """Each language is thinned at its own rate where its rows lie, so only the sample is ever shuffled."""
+    counted = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    counts = dict(counted.orderBy(F.desc("texts"), "lang").take(max_texts))
+    if not counts:
+        return []
+    quota = min(texts_per_language, max_texts / len(counts))
+    rates = F.map_from_arrays(F.lit(list(counts)), F.lit([quota / count for count in counts.values()]))
+    last_start = F.greatest(F.octet_length("text") - WINDOW_BYTES, F.lit(0))
+    starts = [F.pmod(F.xxhash64("draw", F.lit(n)), last_start + 1) for n in range(WINDOWS_PER_TRAINING_TEXT)]
+    windows = [F.substring(F.col("text").cast("binary"), start.cast("int") + 1, WINDOW_BYTES) for start in starts]
+    chosen = texts.where(unit_interval(F.col("draw")) < rates[F.col("lang")])
+    sample = chosen.select("draw", "lang", F.array(windows).alias("bytes")).distinct()
+    return sample.orderBy("draw", "lang").take(max_texts)
+
+
 def _training_batches(
     windows: np.ndarray, labels: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

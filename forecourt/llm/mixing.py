@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.expressions import unit_interval
 from forecourt.sources.scratch import materialize
 
 # The most combinations of values that are ever collected.
@@ -117,7 +118,7 @@ def sample_mixture(
     The draw is a hash of `seed` and `draw_cols`, so reruns and retried tasks select the same rows. Rows equal in those
     columns, nulls included, get the same draw. An empty table stays empty.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *draw_cols), 11) / 2.0**53
+    draw = unit_interval(F.xxhash64(F.lit(seed), *draw_cols))
     return docs.withColumns({"probability": mixture.probability(), "selected": draw < mixture.probability()})
 
 
