@@ -1,7 +1,7 @@
 """Dealing documents into shards that are even in bytes, tokens and rows at once, by vector bin packing.
 
 Equal texts form a group and stay together. Large groups are packed one by one and the others in bundles by hash, so the
-packing sees a few thousand vectors whatever the size of the corpus. Short and long texts are bundled apart, or all
+packing sees a bounded number of vectors however large the corpus. Short and long texts are bundled apart, or all
 bundles would be alike and could offset nothing. Rows are numbered within a bundle or a slice of a large group, never
 within a whole shard.
 """
@@ -20,6 +20,11 @@ from forecourt.sources.scratch import materialize
 
 LOADS = ("bytes", "tokens", "rows")
 
+# One task numbers the rows of a bundle, so there are more bundles for more bytes. MAX_BUNDLES is reached at 130 TB.
+BUNDLE_BYTES = 256 << 20
+BUNDLES_PER_SHARD = 16
+MIN_BUNDLES, MAX_BUNDLES = 4096, 500_000
+
 # Packing is repeated until every shard's bytes are within this share of the mean, or the passes are used up.
 BYTE_TOLERANCE = 0.01
 MAX_PASSES = 8
@@ -42,8 +47,8 @@ def assign_shards(
     """Add each row's `shard`, from 0, and its `slot` in that shard, from 0 without gaps.
 
     tokens: a row's token count; by default its words.
-    bundles: into how many bundles the small groups go; by default 16 per shard and at least 4,096. What is collected
-        and broadcast is at most seven times as many rows.
+    bundles: into how many bundles the small groups go; by default enough for the shards and for the size of the corpus.
+        What is collected and broadcast is at most seven times as many rows.
 
     A group is divided only if it has more bytes than a whole shard should. Null and empty texts form one group, of one
     byte each. Repeated rows and null ids get slots like any other row. The result does not depend on the order or
@@ -51,13 +56,14 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be a shard or more")
-    bundles = bundles or max(16 * shards, 4096)
     group, member = F.xxhash64(or_empty(text_col)), F.xxhash64(id_col)
     tokens = word_count(text_col) if tokens is None else F.greatest(tokens, F.lit(0)).cast("long")
     loads = record(group=group, member=member, bytes=stored_size(text_col), tokens=tokens, rows=1)
     measured = materialize(docs.select(loads.alias("loads")).select("loads.*"))
     sums = [F.sum(load).alias(load) for load in LOADS]
     totals = np.array([total or 1 for total in measured.agg(*sums).first()], float)
+    wanted = max(MIN_BUNDLES, BUNDLES_PER_SHARD * shards, math.ceil(totals[0] / BUNDLE_BYTES))
+    bundles = bundles or min(wanted, MAX_BUNDLES)
 
     large = materialize(_large_groups(measured.groupBy("group").agg(*sums), totals, shards, bundles))
     with_piece = partial(_with_piece, large=large, bundles=bundles, mean_size=float(totals[0] / totals[2]))
