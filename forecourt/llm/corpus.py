@@ -10,7 +10,11 @@ SHARDS = 8
 TOPICS = 8
 
 # Small sources, languages and topics are lifted, but not to the level of the large ones.
-TARGETS = {"topic": Tempered(0.8), "lang": Tempered(0.7), "source": Tempered(0.5)}
+TARGETS = {
+    "topic": Tempered(0.8, max_lift=1.1),
+    "lang": Tempered(0.7, max_lift=1.25),
+    "source": Tempered(0.5, max_lift=1.25),
+}
 TOKEN_SHARE = 0.8
 
 

@@ -31,12 +31,23 @@ log = logging.getLogger(__name__)
 class Tempered:
     """Shares in proportion to each value's tokens to this power: 1 keeps the mix as it is, and 0 makes it even.
 
-    Values beyond the `max_values` largest are pooled and share one target.
+    No value gets more than `max_lift` times its share of the corpus, or one rare value would run out early and keep
+    the whole sample small. Values beyond the `max_values` largest are pooled and share one target.
     """
 
     exponent: float
+    max_lift: float = 3.0
     max_values: int = 100
 
+    def shares(self, supply: np.ndarray) -> np.ndarray:
+        weights = np.where(supply > 0, supply**self.exponent, 0.0)
+        shares, limits = _normalized(weights), max(self.max_lift, 1) * _normalized(supply)
+        while (shares > limits).any():
+            is_full = shares >= limits
+            rest = _normalized(np.where(is_full, 0, weights)) * (1 - limits[is_full].sum())
+            shares = np.where(is_full, limits, rest)
+        return shares
+
 
 # Either a rule, or weights by value, in which case the values that are not named get none.
 Target = Tempered | Mapping[str | None, float]
@@ -134,7 +145,9 @@ def _normalized(weights: np.ndarray) -> np.ndarray:
 
 
 def _target_shares(target: Target, supply: np.ndarray) -> np.ndarray:
-    weights = supply**target.exponent if isinstance(target, Tempered) else np.array([*target.values(), 0.0])
+    if isinstance(target, Tempered):
+        return target.shares(supply)
+    weights = np.array([*target.values(), 0.0])
     if (weights < 0).any():
         raise ValueError("target weights cannot be negative")
     return _normalized(np.where(supply > 0, weights, 0.0))

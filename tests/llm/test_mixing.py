@@ -68,6 +68,13 @@ def test_tempering_lifts_small_values_and_pools_the_tail(spark):
     assert [row[-2] for row in rows(sample_mixture(docs, mixture))] == pytest.approx([1 / 3, 1 / 2, 1, 1])
 
 
+def test_one_rare_value_does_not_keep_the_sample_small(spark):
+    docs = small(spark, [(1, "a", "en", 500_000), (2, "b", "en", 499_999), (3, "typo", "en", 1)])
+    mixture = fit_mixture(docs, {"source": Tempered(0, max_lift=2)})
+    assert mixture.margins[0].targets == pytest.approx([0.499999, 0.499999, 0.000002, 0])
+    assert mixture.expected_tokens == pytest.approx(500_000)
+
+
 def test_unnamed_and_absent_values(spark):
     docs = small(spark, [(1, "a", "en", 10), (2, "b", "en", 10), (3, None, "en", 10)])
     mixture = fit_mixture(docs, {"source": {"a": 1, "absent": 5}})
