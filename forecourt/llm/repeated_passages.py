@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import suffix_trees
 from forecourt.llm.expressions import or_empty
-from forecourt.llm.frames import KeyedRows, row_key, spare_name, with_fields
+from forecourt.llm.frames import KeyedRows, releasing_shuffles, row_key, spare_name, with_fields
 from forecourt.llm.words import Words, by_chunk, struct_array
 from forecourt.operators.skew import join_many_to_one
 from forecourt.sources.scratch import materialize
@@ -36,11 +36,12 @@ _PLACE = "id long, variant long, start long"
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
 
 
+@releasing_shuffles
 def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 20,
     *,
-    group_suffixes: int = 100_000,
+    group_suffixes: int = 10_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -48,7 +49,7 @@ def remove_repeated_passages(
 
     A word is removed, with the white space after it, if it lies in a window of `min_words` words that also starts
     earlier: in a document with a lower integer id, or further up in the same one. Windows are judged on the input.
-    `group_suffixes` is about the most that one subtree holds, at some 100 bytes each.
+    `group_suffixes` is about the most that one subtree holds, at some 100 bytes each. A task takes many.
 
     A null text counts as empty, and one shorter than a window stays whole. Rows equal in id and text are one document
     and get the same result; different texts under one id are ordered by a hash. A row without an id loses nothing and
@@ -58,6 +59,9 @@ def remove_repeated_passages(
     texts = docs.select(key.alias("key"), or_empty(text_col).alias("text")).where("key.id IS NOT NULL")
     copies = KeyedRows.store(_later_copies(texts))
     originals = copies.attach(texts, F.col("key"), "copy").where("copy IS NULL").select("key.*", "text")
+    if not copies.is_small:
+        # They are read three times, and each would shuffle the texts again.
+        originals = materialize(originals)
     starts = _repeat_starts(materialize(_suspects(originals, min_words)), min_words, group_suffixes)
     repeats = starts.groupBy(F.struct("id", "variant").alias("key")).agg(F.collect_list("start").alias("starts"))
     cuts = KeyedRows.store(repeats.unionByName(copies.rows.withColumn("whole", F.lit(True)), allowMissingColumns=True))
