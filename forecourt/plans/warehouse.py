@@ -68,6 +68,10 @@ class Warehouse:
             self._store = self._store or TableStore(self.spark, new_output_folder(self.spark))
             return self._store
 
+    @store.setter
+    def store(self, store: TableStore) -> None:
+        self._store = store
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._open(name)
