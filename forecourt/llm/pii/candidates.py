@@ -24,10 +24,13 @@ class Generator:
     cues: str
 
     def propose(self, text: Column) -> Column:
-        return F.transform(
-            matches(text, self.pattern),
-            lambda match: record(kind=self.kind, match=match, cued=_mentions(match["before"], self.cues)),
-        )
+        """Each match, `cued` if a cue stands shortly before it, and `announced` if no other word is between them."""
+
+        def proposal(match: Column) -> Column:
+            announced = match["before"].rlike(rf"(?i)\b(?:{self.cues})[\s.,:]*\z")
+            return record(kind=self.kind, match=match, cued=_mentions(match["before"], self.cues), announced=announced)
+
+        return F.transform(matches(text, self.pattern), proposal)
 
 
 def _digits(least: int, most: int, separator: str) -> str:
@@ -38,6 +41,21 @@ def _digits(least: int, most: int, separator: str) -> str:
 _AT = r"(?:@| ?[\[(]at[\])] ?)"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 
+_TITLES = "Mr|Mrs|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sr|Sra"
+_NAME_CUES = f"{_TITLES}|Dear|Name|Name is|Patient|Signed|Signed by|Regards|Sincerely|Attn"
+_CAPITALISED = r"\p{Lu}(?<!\p{L}.)(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
+_FIRST_NAME = rf"{_CAPITALISED}(?<!\b(?:{_NAME_CUES}))"
+_FURTHER_NAME = rf"(?:(?: \p{{Lu}}\.| van| von| de)? {_CAPITALISED})"
+
+_ADDRESS_CUES = "address|lives at|ship to|deliver to|adresse|wohnt|habite|vive en"
+_HOUSE_NUMBER = r"[0-9](?<![0-9]{2})[0-9]{0,4}+[a-z]?\b"
+_STREET_NAME = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,3}}+"
+_FRENCH_STREET = "(?:rue|avenue|boulevard) (?:de la |des? |du )?"
+STREET_WORD = (
+    r"(?i)(?:\b(?:street|road|avenue|lane|drive|boulevard|rue|calle|avenida)"
+    r"|\p{L} (?:st|rd|ave|blvd)$|straße|strasse|gasse|allee)\b"
+)
+
 GENERATORS = (
     Generator("email", rf"{MAILBOX}{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)*+", "e-?mail|contact|write|correo"),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\[?\.\]?[0-9]++){3}", "ip|host|client|address|login"),
@@ -47,6 +65,10 @@ GENERATORS = (
     Generator("national_id", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", "ssn|social security|taxpayer|national id"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?", "iban|account|konto|compte|cuenta"),
     Generator("birth_date", r"[0-9]{1,4}+[./-][0-9]{1,2}+[./-][0-9]{1,4}+", "born|birth|birthday|dob|geboren|nacido"),
+    Generator("name", rf"{_FIRST_NAME}{_FURTHER_NAME}{{1,2}}+", _NAME_CUES),
+    Generator("name", rf"(?=\p{{Lu}})(?<=\b(?:{_TITLES})\.? ){_FIRST_NAME}{_FURTHER_NAME}{{0,2}}+", _NAME_CUES),
+    Generator("address", f"{_HOUSE_NUMBER} (?:{_FRENCH_STREET})?{_STREET_NAME}", _ADDRESS_CUES),
+    Generator("address", f"{_STREET_NAME} {_HOUSE_NUMBER}", _ADDRESS_CUES),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
@@ -83,6 +105,7 @@ MATCH_FEATURES: dict[str, Callable[[Column], Column]] = {
     "issuer_prefix": _has("^(?:4|5[1-5]|3[47]|6011)"),
     "ends_in_domain": _has(r"[.\])] ?[A-Za-z]{2,6}$"),
     "long_hex_group": _has("[0-9A-Fa-f]{3}:"),
+    "street_word": _has(STREET_WORD),
     "card_checksum": lambda match: is_card_number(match["value"]),
     "iban_checksum": lambda match: is_iban(match["value"]),
     "octets": lambda match: has_octets(F.translate(match["value"], "[]", "")),
@@ -91,7 +114,8 @@ MATCH_FEATURES: dict[str, Callable[[Column], Column]] = {
     "amount_sign": _has(r"[$€£#] ?\z", "before"),
     "harmless_cue": lambda match: _mentions(match["before"], HARMLESS_CUES),
 }
-FEATURE_NAMES = (*KINDS, "cued", *MATCH_FEATURES)
+CUE_FEATURES = ("cued", "announced")
+FEATURE_NAMES = (*KINDS, *CUE_FEATURES, *MATCH_FEATURES)
 
 
 def candidates(text: Column) -> Column:
@@ -99,7 +123,8 @@ def candidates(text: Column) -> Column:
 
     def describe(proposal: Column) -> Column:
         kind, match = proposal["kind"], proposal["match"]
-        values = [*(kind == known for known in KINDS), proposal["cued"], *(f(match) for f in MATCH_FEATURES.values())]
+        values = [kind == known for known in KINDS] + [proposal[cue] for cue in CUE_FEATURES]
+        values += [feature(match) for feature in MATCH_FEATURES.values()]
         features = F.transform(F.array(*[v.cast("int") for v in values]), lambda v: F.least(v, F.lit(LEVELS - 1)))
         return record(kind=kind, start=match["start"], end=match["end"], features=features)
 

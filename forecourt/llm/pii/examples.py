@@ -16,7 +16,14 @@ from forecourt.sources.scratch import literal_frame
 SCHEMA = "text: string, labels: array<struct<kind: string, start: int, end: int>>"
 
 # In a shape, each of these characters stands for a random one of its alphabet.
-WILDCARDS = {"#": string.digits, "%": "23456789", "?": string.ascii_lowercase, "*": "0123456789abcdef", "~": "012"}
+WILDCARDS = {
+    "#": string.digits,
+    "%": "23456789",
+    "~": "012",
+    "*": "0123456789abcdef",
+    "?": string.ascii_lowercase,
+    "^": string.ascii_uppercase,
+}
 FILLER = "the and of to we it was for please see und der mit le pour avec el con por note here now thanks".split()
 
 
@@ -48,6 +55,8 @@ class Template:
 _CARDS = "4###############|4### #### #### ####|51##-####-####-####|37## ###### #####|55##.####.####.####"
 _IBANS = "DE## #### #### #### #### ##|GB##BANK##############|NL##BANK##########"
 _DATES = "19##-0%-~%|~%/0%/19##|~%.0%.20~#|%/~%/19##|20~#-1~-~%"
+_NAMES = "^??? ^?????|^????? ^. ^????|^?? ^???? ^??????|^???? ^???-^????|^???? van ^????|^?? ^??"
+_STREETS = "%# ^???? Street|%## ^?? ^???? Road|%### ^????? Ave|% ^??? Lane|%# rue de ^?????|^????straße %#|Calle ^???? %"
 
 TEMPLATES = (
     Template("email", "?????.??##@?????.com|?????? [at] ????? [dot] org|????(at)??????(dot)net", "|email|write to"),
@@ -62,6 +71,12 @@ TEMPLATES = (
     Template("national_id", "%########|%## ## ####", "SSN:|national id|taxpayer number"),
     Template("iban", _IBANS, "|IBAN", _with_iban_checksum),
     Template("birth_date", _DATES, "born|born on|date of birth:|DOB|geboren am"),
+    Template("name", _NAMES, "Dear|Name:|my name is|Patient|signed by|Regards,|Mr.|Dr"),
+    Template("name", f"^???|^??????|^????-^????|{_NAMES}", "Mr.|Mrs|Ms.|Dr.|Frau|Mme|Sra."),
+    Template("address", _STREETS, "||address:|lives at|ship to"),
+    # Without a word that announces it, a name cannot be told from that of a place or a product.
+    Template(None, _NAMES, "|in|from the|the patient left for|the name of"),
+    Template(None, "^?????? %#|^??? %|^???? ^???? 20##|%# ^??????|% ^???? ^?????|19## ^???? ^??? ^?????", "|see|in"),
     Template(None, _DATES, "||on|released|updated|since"),
     Template(None, f"{_CARDS}|%##-%##-####|%##-##-####|%#########", "order|invoice no.|tracking|serial:|ticket|SKU"),
     Template(None, "%########|1#########|%#########|1############|9###############|%######|8###########", "|timestamp"),

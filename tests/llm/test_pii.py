@@ -96,3 +96,21 @@ def test_trees_learn_an_interaction_and_agree_with_their_sql(spark):
     rows = spark.createDataFrame([(row,) for row in features[:20].tolist()], "f array<int>")
     in_sql = rows.selectExpr(boosting.margin_sql(trees, "f")).collect()
     assert [margin for (margin,) in in_sql] == pytest.approx(margins[:20])
+
+
+def test_announced_names_and_street_addresses(spark, model):
+    expected = {
+        "Dear Zoë O'Neill, welcome to New York.": "Dear [NAME], welcome to New York.",
+        "Dr. Okafor flew to Buenos Aires": "Dr. [NAME] flew to Buenos Aires",
+        "My name is Robin J. McAllister and I live at 221 Maple Street.": "My name is [NAME] and I live at [ADDRESS].",
+        "Frau Brandt wohnt in der Lindenstraße 14a": "Frau [NAME] wohnt in der [ADDRESS]",
+        "au 12 rue de la Fontaine, puis Calle Mayor 5": "au [ADDRESS], puis [ADDRESS]",
+    }
+    harmless = ["See Chapter 12 of Modern Physics", "The 2019 Honda Civic", "United Nations", "on 4 July we met"]
+    redacted = [row.redacted_text for row in by_id(find_pii(documents(spark, [*expected, *harmless]), model))]
+    assert redacted == [*expected.values(), *harmless]
+
+
+def test_long_runs_of_capitalised_words_are_left_alone(spark, model):
+    texts = ["Word " * 20_000, "W" + "o" * 500_000, "WORD" * 100_000]
+    assert [row.pii for row in by_id(find_pii(documents(spark, texts), model))] == [[], [], []]
