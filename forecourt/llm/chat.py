@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import excerpts, let, or_empty, record, running, total
+from forecourt.llm.frames import KeyedRows
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 ATTACHMENT_TYPES = ("image", "audio", "document")
 
+# A block is crowded when it has more than this many rows for each of its turn numbers.
+ROWS_PER_TURN = 4
+
 TURN_START, CONTENT_START, TURN_END, PART_SEPARATOR = "<turn>", "<says>", "</turn>\n", "\n"
 _BEFORE_CONTROL_NAME = rf"(?=\\*+/?(?:turn|says|{'|'.join(ATTACHMENT_TYPES)})>)"
 
@@ -85,8 +89,10 @@ def format_conversations(
     """Format rows of `conv_id`, `turn`, `role` and `parts`, an array of PART. Other columns are ignored.
 
     So that no conversation has to fit into one task, the result has a row for each `block` of `turns_per_block` turn
-    numbers. A conversation is its blocks in order; most have only block 0. A block has:
+    numbers. A block that is crowded by repeated or missing numbers is never gathered, and gives a row for each turn. A
+    conversation is its rows in order of `block` and `place`; most have only one. A row has:
 
+    place: null, except in a crowded block, where it sorts the turns.
     formatted: its text.
     loss_spans: the `start` and `end`, in code points of that text, of each text part that `learned_role` says.
     attachments: for each placeholder in order, its `type`, `uri`, expanded `tokens`, `start` and `end`.
@@ -96,16 +102,19 @@ def format_conversations(
     numbered null, and rows without a `conv_id` form one conversation. Turns with the same number are ordered by role
     and then content, and repeated rows are all kept. No text is shortened. An empty table gives no rows.
     """
-    role = or_empty("role")
     visited = F.transform(F.coalesce("parts", F.array()), visitor.visit)
-    blocks = turns.groupBy("conv_id", F.expr(f"turn div {turns_per_block:d}").alias("block")).agg(
-        F.sort_array(F.collect_list(record(turn=F.col("turn"), role=role, parts=visited))).alias("turns")
+    numbered = turns.select(
+        "conv_id",
+        F.expr(f"turn div {turns_per_block:d}").alias("block"),
+        record(turn=F.col("turn"), role=or_empty("role"), parts=visited).alias("turn"),
     )
+    blocks = _gather_blocks(numbered, ROWS_PER_TURN * turns_per_block)
     pieces = F.flatten(F.transform("turns", lambda turn: _turn_pieces(turn, learned_role)))
     attachments = F.filter("pieces", lambda piece: piece["type"].isin(*ATTACHMENT_TYPES))
     return blocks.withColumn("pieces", let(pieces, _placed)).select(
         "conv_id",
         "block",
+        "place",
         F.array_join("pieces.body", "").alias("formatted"),
         _fields(F.filter("pieces", lambda piece: piece["learned"]), "start", "end").alias("loss_spans"),
         _fields(attachments, "type", "uri", "tokens", "start", "end").alias("attachments"),
@@ -113,6 +122,21 @@ def format_conversations(
     )
 
 
+def _gather_blocks(numbered: DataFrame, max_rows: int) -> DataFrame:
+    """The `turns` of each block in order. Those of a block with more than `max_rows` stay apart, where they lie."""
+    key = F.xxhash64(F.isnull("conv_id"), "conv_id", "block")
+    crowded = KeyedRows.store(numbered.groupBy(key.alias("key")).count().where(F.col("count") > max_rows))
+    gathered = (
+        (crowded.others(numbered, key) if crowded.size else numbered)
+        .groupBy("conv_id", "block")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .withColumn("place", F.lit(None).cast(numbered.schema["turn"].dataType))
+    )
+    if not crowded.size:
+        return gathered
+    return gathered.union(crowded.matching(numbered, key).select("conv_id", "block", F.array("turn"), "turn"))
+
+
 def _turn_pieces(turn: Column, learned_role: str) -> Column:
     head = _piece(F.concat(F.lit(TURN_START), escape(turn["role"]), F.lit(CONTENT_START)))
     lines = F.transform(

@@ -79,7 +79,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     blocks = format_conversations(conversations.withColumn("parts", text_parts("text")))
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    block = record(last=F.isnull("block"), block=F.col("block"), said=F.array_join(lines, ""), learned=F.col("learned"))
+    block = F.struct(F.isnull("block"), "block", "place", F.array_join(lines, "").alias("said"), "learned")
     return (
         blocks.withColumns({"turns": read_turns(formatted), "learned": learned_text(formatted, F.col("loss_spans"))})
         .groupBy("conv_id")

@@ -90,3 +90,15 @@ def test_empty_table_and_no_python(spark, sample_dir):
     assert conversation_digests(plain_turns(spark, [])).collect() == []
     conversations = spark.read.parquet(f"{sample_dir}/conversations.parquet")
     assert not PYTHON_NODES.search(physical_plan(conversation_digests(conversations)))
+
+
+def test_crowds_of_one_turn_number_are_not_gathered(spark):
+    crowd = [(1, 70, "assistant", f"line {number % 400}") for number in range(600)]
+    unnumbered = [(1, None, "assistant", "again")] * 300
+    ordered = [(1, 0, "assistant", "first"), (1, 1, "assistant", "second"), *sorted(crowd), *unnumbered]
+    turns = plain_turns(spark, [*unnumbered, *crowd, *ordered[:2], (2, 70, "user", "apart")])
+    blocks = format_conversations(turns.withColumn("parts", text_parts("text"))).collect()
+    assert sorted(block.formatted.count("<turn>") for block in blocks) == [1] * 901 + [2]
+    digests = conversation_digests(turns).where("conv_id = 1").first()
+    assert digests.n_turns == len(ordered)
+    assert digests.loss_sha256 == sha256("".join(text for *_, text in ordered).encode()).hexdigest()
