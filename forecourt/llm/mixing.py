@@ -2,24 +2,28 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) gives every value of every dimension a factor. A document's
 probability is the product of its factors, at most 1. Spark sums the tokens per combination of values, the fit sees only
-that table, and the factors go back as a plain expression, so no document is shuffled or joined.
+that table, whose size is checked, and the factors go back as an expression or a broadcast, so no document is shuffled.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import unit_interval
+from forecourt.llm.frames import spare_name
 from forecourt.sources.scratch import materialize
 
-# The most combinations of values that are ever collected.
+# The most combinations of values that are ever collected, and so the most values of a dimension that are broadcast.
 MAX_CELLS = 2_000_000
 
+# So many values are searched in a literal array. More are looked up by a broadcast join, with the same result.
+INLINE_VALUES = 100
+
 MAX_SWEEPS = 200
 TOLERANCE = 1e-4
 BUDGET_STEP = 0.95
@@ -32,12 +36,12 @@ class Tempered:
     """Shares in proportion to each value's tokens to this power: 1 keeps the mix as it is, and 0 makes it even.
 
     No value gets more than `max_lift` times its share of the corpus, or one rare value would run out early and keep
-    the whole sample small. Values beyond the `max_values` largest are pooled and share one target.
+    the whole sample small. Every value has its own target, unless `max_values` asks to pool all but the largest.
     """
 
     exponent: float
     max_lift: float = 3.0
-    max_values: int = 100
+    max_values: int | None = None
 
     def shares(self, supply: np.ndarray) -> np.ndarray:
         weights = np.where(supply > 0, supply**self.exponent, 0.0)
@@ -70,10 +74,6 @@ class Mixture:
     expected_tokens: float
     meets_targets: bool
 
-    def probability(self) -> Column:
-        logs = [F.lit(list(margin.log_factors))[_level(margin.column, margin.values)] for margin in self.margins]
-        return F.least(F.exp(sum(logs)), F.lit(1.0))
-
 
 def _level(column: str, values: Sequence[str | None]) -> Column:
     """The place of a row's value among `values`, or one past them."""
@@ -84,6 +84,18 @@ def _level(column: str, values: Sequence[str | None]) -> Column:
     return F.coalesce(found, F.lit(len(values))).cast("int")
 
 
+def _look_up(df: DataFrame, column: str, values: Sequence[str | None], entries: Sequence[float], out: str) -> DataFrame:
+    """Set `out` to the entry for each row's value. The last entry is for all values that are not listed."""
+    if len(values) <= INLINE_VALUES:
+        return df.withColumn(out, F.lit(list(entries))[_level(column, values)])
+    *own, rest = entries
+    name = spare_name(df, "entry")
+    listed = df.sparkSession.createDataFrame(pa.table({"value": pa.array(values, pa.string()), "entry": own}))
+    same_value = F.col(column).cast("string").eqNullSafe(F.col(name)["value"])
+    joined = df.join(F.broadcast(listed.select(F.struct("*").alias(name))), same_value, "left")
+    return joined.withColumn(out, F.coalesce(F.col(name)["entry"], F.lit(rest))).drop(name)
+
+
 def fit_mixture(
     docs: DataFrame, targets: Mapping[str, Target], token_share: float = 1.0, tokens_col: str = "n_tokens"
 ) -> Mixture:
@@ -94,7 +106,7 @@ def fit_mixture(
 
     Values are compared as text, and null is a value like any other. Null or negative tokens count as none, and repeated
     rows count each time. The weight of a value without tokens goes to the others. If the table has no tokens at all,
-    every probability is 1.
+    every probability is 1. More than MAX_CELLS combinations that hold tokens are an error, never cut short.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("mixing needs a target, and a token share above 0 and at most 1")
@@ -103,10 +115,10 @@ def fit_mixture(
     sums = docs.groupBy(dimensions).agg(F.sum(F.greatest(tokens_col, F.lit(0))).alias("tokens"))
     cells = materialize(sums.where("tokens > 0"))
     values = [_own_values(cells, name, target) for name, target in zip(names, targets.values(), strict=True)]
-    if math.prod(len(own) + 1 for own in values) > MAX_CELLS:
-        raise ValueError(f"the targets allow more than {MAX_CELLS} combinations of values")
-    pooled = cells.groupBy(*map(_level, names, values)).agg(F.sum("tokens").cast("double")).toDF(*names, "tokens")
-    *levels, tokens = (column.to_numpy() for column in pooled.toArrow().sort_by([(n, "ascending") for n in names]))
+    for name, own in zip(names, values, strict=True):
+        cells = _look_up(cells, name, own, range(len(own) + 1), out=name)
+    pooled = _collect_checked(cells.groupBy(names).agg(F.sum("tokens").cast("double")))
+    *levels, tokens = (column.to_numpy() for column in pooled.sort_by([(name, "ascending") for name in names]))
 
     supplies = [np.bincount(level, tokens, len(own) + 1) for level, own in zip(levels, values, strict=True)]
     shares = list(map(_target_shares, targets.values(), supplies))
@@ -130,14 +142,25 @@ def sample_mixture(
     columns, nulls included, get the same draw. An empty table stays empty.
     """
     draw = unit_interval(F.xxhash64(F.lit(seed), *draw_cols))
-    return docs.withColumns({"probability": mixture.probability(), "selected": draw < mixture.probability()})
+    logs = [spare_name(docs, f"log_factor_{number}") for number in range(len(mixture.margins))]
+    for margin, name in zip(mixture.margins, logs, strict=True):
+        docs = _look_up(docs, margin.column, margin.values, margin.log_factors, out=name)
+    probability = F.least(F.exp(sum(map(F.col, logs))), F.lit(1.0))
+    return docs.withColumns({"probability": probability, "selected": draw < probability}).drop(*logs)
 
 
 def _own_values(cells: DataFrame, name: str, target: Target) -> list[str | None]:
     if not isinstance(target, Tempered):
         return list(target)
     largest = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), name)
-    return [value for value, _ in largest.take(target.max_values)]
+    own = largest if target.max_values is None else largest.limit(target.max_values)
+    return _collect_checked(own)[name].to_pylist()
+
+
+def _collect_checked(sums: DataFrame) -> pa.Table:
+    if sums.count() > MAX_CELLS:
+        raise ValueError(f"more than {MAX_CELLS} combinations of values hold tokens; pool rare ones with max_values")
+    return sums.toArrow()
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm import mixing
 from forecourt.llm.mixing import TOLERANCE, Tempered, fit_mixture, sample_mixture
 from tests.llm.support import assert_keeps_columns, with_bystanders
 from tests.support import frame, physical_plan, rows
@@ -99,3 +100,22 @@ def test_nulls_repeats_other_columns_and_empty_table(spark):
         docs = small(spark, values)
         sampled = sample_mixture(docs, fit_mixture(docs, targets))
         assert [row[-2:] for row in rows(sampled)] == [(1.0, True)] * len(values)
+
+
+def test_each_of_many_values_has_its_own_target(spark):
+    sizes = range(1000, 4000)
+    docs = with_bystanders(small(spark, [(size, f"host{size}" if size > 1000 else None, "en", size) for size in sizes]))
+    sampled = sample_mixture(docs, fit_mixture(docs, {"lang": Tempered(1), "source": Tempered(0.5)}))
+    assert_keeps_columns(sampled, docs)
+    probabilities = [probability for _, probability in sorted(sampled.select("doc_id", "probability").collect())]
+    assert probabilities == pytest.approx([(1000 / size) ** 0.5 for size in sizes], rel=1e-3)
+    assert "hashpartitioning" not in physical_plan(sampled)
+
+
+def test_too_many_combinations_are_refused_unless_pooled(corpus, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_CELLS", 500)
+    with pytest.raises(ValueError, match="max_values"):
+        fit_mixture(corpus, {"doc_id": Tempered(0.5)})
+    mixture = fit_mixture(corpus, {"doc_id": Tempered(1, max_values=200)}, 0.5)
+    lowest, highest = sample_mixture(corpus, mixture).agg(F.min("probability"), F.max("probability")).first()
+    assert (lowest, highest) == pytest.approx((0.5, 0.5))
