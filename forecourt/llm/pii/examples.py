@@ -56,7 +56,9 @@ _CARDS = "4###############|4### #### #### ####|51##-####-####-####|37## ###### #
 _IBANS = "DE## #### #### #### #### ##|GB##BANK##############|NL##BANK##########"
 _DATES = "19##-0%-~%|~%/0%/19##|~%.0%.20~#|%/~%/19##|20~#-1~-~%"
 _NAMES = "^??? ^?????|^????? ^. ^????|^?? ^???? ^??????|^???? ^???-^????|^???? van ^????|^?? ^??"
-_STREETS = "%# ^???? Street|%## ^?? ^???? Road|%### ^????? Ave|% ^??? Lane|%# rue de ^?????|^????straße %#|Calle ^???? %"
+_STREETS = (
+    "%# ^???? Street|%## ^?? ^???? Road|%### ^????? Ave|% ^??? Lane|%# rue de ^?????|^????straße %#|Calle ^???? %"
+)
 
 TEMPLATES = (
     Template("email", "?????.??##@?????.com|?????? [at] ????? [dot] org|????(at)??????(dot)net", "|email|write to"),
