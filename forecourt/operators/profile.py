@@ -16,10 +16,14 @@ SKETCH_PRECISION = 14
 MERGE_GROUPS = 256
 
 
-def table_size(df: DataFrame) -> dict[str, int]:
-    """The `row_count`, and the number of `null_cells` over all columns."""
+def size_measures(df: DataFrame) -> list[Column]:
+    """Aggregates: the `row_count`, and the number of `null_cells` over all columns."""
     nulls = " + ".join(f"count(*) - count(`{column}`)" for column in df.columns)
-    return df.selectExpr("count(*) AS row_count", f"{nulls} AS null_cells").first().asDict()
+    return [F.expr("count(*) AS row_count"), F.expr(f"{nulls} AS null_cells")]
+
+
+def table_size(df: DataFrame) -> dict[str, int]:
+    return df.select(size_measures(df)).first().asDict()
 
 
 def _listed_columns(tables: Mapping[str, DataFrame]) -> list[dict[str, str]]:

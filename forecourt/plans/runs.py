@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.catalog import MARTS, MODELS, STAGES
-from forecourt.operators.profile import table_size
 from forecourt.parallel import side_by_side
 from forecourt.plans.names import publish_names
 from forecourt.plans.warehouse import Warehouse
@@ -58,7 +57,7 @@ def require_marts(store: TableStore) -> None:
 
 
 def _sizes(warehouse: Warehouse, models: Iterable[str]) -> dict[str, dict]:
-    return side_by_side(warehouse.spark, lambda name: {"model_name": name, **table_size(warehouse[name])}, models)
+    return side_by_side(warehouse.spark, lambda name: {"model_name": name, **warehouse.size(name)}, models)
 
 
 def run_all_models(

@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from forecourt.models.catalog import LEAN_MODELS, MARTS, MODELS, Model, upstream
 from forecourt.models.staging import staged_ids
+from forecourt.operators.profile import size_measures, table_size
 from forecourt.parallel import side_by_side
 from forecourt.rules import AS_OF
 from forecourt.sources.files import Folder
@@ -60,6 +61,7 @@ class Warehouse:
         self._frames: dict[str, DataFrame] = {}
         self._settled_ids: dict[str, DataFrame] = {}
         self._stamps: dict[str, str] = {}
+        self._written: dict[str, Observation] = {}
 
     @property
     def store(self) -> TableStore:
@@ -112,9 +114,15 @@ class Warehouse:
         if name not in MARTS:
             return publish_view(self[name], name)
         label = f"{self._origin(name)} as of {self.as_of}"
-        self._frames[name] = publish_table(self._derive(MODELS[name], self.is_complete), name, self.store, label)
+        mart, written = self._derive(MODELS[name], self.is_complete), Observation()
+        self._frames[name] = publish_table(mart.observe(written, *size_measures(mart)), name, self.store, label)
+        self._written[name] = written
         return self._frames[name]
 
+    def size(self, name: str) -> dict[str, int]:
+        """A table's `row_count` and `null_cells`. Marts that this run published were counted as they were written."""
+        return self._written[name].get if name in self._written else table_size(self[name])
+
     def publish_all(self, names: Iterable[str]) -> None:
         """Publish models that do not depend on each other."""
         side_by_side(self.spark, self.publish, names)

@@ -8,6 +8,7 @@ import pytest
 
 from forecourt import cli
 from forecourt.models.catalog import MARTS, MODELS, STAGES
+from forecourt.operators.profile import table_size
 from forecourt.plans.build import build_checked, build_with_gates
 from forecourt.plans.runs import build_models, resume_run
 from forecourt.plans.warehouse import Warehouse
@@ -182,3 +183,13 @@ def test_command_line_runs_jobs_and_sql(spark, tmp_path, capsys):
     assert "2125550142" in capsys.readouterr().out
     cli.main(["list"])
     assert "mart_service_revenue" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_marts_are_counted_as_they_are_written(spark, tangled_dir, tmp_path, monkeypatch, is_empty):
+    data_dir = write_tables(tmp_path, **dict.fromkeys(CLEAN, [])) if is_empty else tangled_dir
+    warehouse = Warehouse(spark, data_dir)
+    build_models(warehouse)
+    monkeypatch.setattr("forecourt.plans.warehouse.table_size", lambda _: pytest.fail("a mart was read again"))
+    for mart in MARTS:
+        assert warehouse.size(mart) == table_size(warehouse.store.read(mart)), mart
