@@ -55,7 +55,10 @@ class Template:
 _CARDS = "4###############|4### #### #### ####|51##-####-####-####|37## ###### #####|55##.####.####.####"
 _IBANS = "DE## #### #### #### #### ##|GB##BANK##############|NL##BANK##########"
 _DATES = "19##-0%-~%|~%/0%/19##|~%.0%.20~#|%/~%/19##|20~#-1~-~%"
-_NAMES = "^??? ^?????|^????? ^. ^????|^?? ^???? ^??????|^???? ^???-^????|^???? van ^????|^?? ^??"
+_NAMES = (
+    "^??? ^?????|^????? ^. ^????|^?? ^???? ^??????|^???? ^???-^????|^???? van ^????|^?? ^??"
+    "|^????????? ^?????????|^??????? ^?????? ^???????|^??????????? ^?????????? ^???????????"
+)
 _STREETS = (
     "%# ^???? Street|%## ^?? ^???? Road|%### ^????? Ave|% ^??? Lane|%# rue de ^?????|^????straße %#|Calle ^???? %"
 )

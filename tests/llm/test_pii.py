@@ -114,3 +114,8 @@ def test_announced_names_and_street_addresses(spark, model):
 def test_long_runs_of_capitalised_words_are_left_alone(spark, model):
     texts = ["Word " * 20_000, "W" + "o" * 500_000, "WORD" * 100_000]
     assert [row.pii for row in by_id(find_pii(documents(spark, texts), model))] == [[], [], []]
+
+
+def test_plain_prose_has_no_names_or_addresses(spark, model, sample_dir):
+    found = find_pii(spark.read.parquet(f"{sample_dir}/documents.parquet"), model).select("pii.kind").collect()
+    assert not {"name", "address"}.intersection(kind for (kinds,) in found for kind in kinds)
