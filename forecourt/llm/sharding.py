@@ -3,7 +3,7 @@
 Equal texts form a group and stay together. Large groups are packed one by one and the others in bundles by hash, so the
 packing sees a bounded number of vectors however large the corpus. Short and long texts are bundled apart, or all
 bundles would be alike and could offset nothing. Rows are numbered within a bundle or a slice of a large group, never
-within a whole shard.
+within a whole shard. A row that is repeated very often is sliced too, by serial numbers given to its copies.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import or_empty, record, word_count
-from forecourt.llm.frames import spare_name
+from forecourt.llm.frames import KeyedRows, spare_name
 from forecourt.sources.scratch import materialize
 
 LOADS = ("bytes", "tokens", "rows")
@@ -52,20 +52,29 @@ def assign_shards(
 
     A group is divided only if it has more bytes than a whole shard should. Null and empty texts form one group, of one
     byte each. Repeated rows and null ids get slots like any other row. The result does not depend on the order or
-    partitioning of the input, except that rows equal in id and text may swap slots. An empty table stays empty.
+    partitioning of the input, except that rows equal in id and text may swap slots. Only where such rows outweigh a
+    bundle can another partitioning lead to another, equally even, packing. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be a shard or more")
-    group, member = F.xxhash64(or_empty(text_col)), F.xxhash64(id_col)
+    serial = spare_name(docs, "serial")
+    docs = docs.withColumn(serial, F.lit(None).cast("long"))
+    group, member = F.xxhash64(or_empty(text_col)), F.xxhash64(id_col, serial)
     tokens = word_count(text_col) if tokens is None else F.greatest(tokens, F.lit(0)).cast("long")
     loads = record(group=group, member=member, bytes=stored_size(text_col), tokens=tokens, rows=1)
-    measured = materialize(docs.select(loads.alias("loads")).select("loads.*"))
+    measured = materialize(_measure(docs, loads))
     sums = [F.sum(load).alias(load) for load in LOADS]
     totals = np.array([total or 1 for total in measured.agg(*sums).first()], float)
     wanted = max(MIN_BUNDLES, BUNDLES_PER_SHARD * shards, math.ceil(totals[0] / BUNDLE_BYTES))
     bundles = bundles or min(wanted, MAX_BUNDLES)
 
     large = materialize(_large_groups(measured.groupBy("group").agg(*sums), totals, shards, bundles))
+    repeats = _large_repeats(measured.join(F.broadcast(large), "group", "left_semi"), totals, bundles)
+    if repeats.size:
+        numbered = _with_serials(repeats.matching(docs, F.xxhash64(group, member)), serial)
+        docs = repeats.others(docs, F.xxhash64(group, member)).union(numbered)
+        measured = repeats.others(measured, F.xxhash64("group", "member")).union(_measure(numbered, loads))
+
     with_piece = partial(_with_piece, large=large, bundles=bundles, mean_size=float(totals[0] / totals[2]))
     pieces = with_piece(measured, "piece", *map(F.col, ("group", "member", "bytes"))).groupBy("piece").agg(*sums)
     layout = docs.sparkSession.createDataFrame(_lay_out(pieces.select("piece.*", *LOADS).toArrow(), totals, shards))
@@ -77,7 +86,7 @@ def assign_shards(
         .withColumn(number, F.row_number().over(Window.partitionBy(piece).orderBy(group, id_col)))
         .join(F.broadcast(places), F.col(piece) == F.col(place)["piece"])
         .withColumns({"shard": F.col(place)["shard"], "slot": F.col(place)["first"] + F.col(number) - 1})
-        .drop(piece, place, number)
+        .drop(serial, piece, place, number)
     )
 
 
@@ -86,13 +95,33 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _measure(docs: DataFrame, loads: Column) -> DataFrame:
+    return docs.select(loads.alias("loads")).select("loads.*")
+
+
+def _weight(totals: np.ndarray, bundles: int) -> Column:
+    """How many average bundles a row of summed loads amounts to, in the load where that is most."""
+    return F.greatest(*[F.col(load) / float(total) for load, total in zip(LOADS, totals, strict=True)]) * bundles
+
+
 def _large_groups(groups: DataFrame, totals: np.ndarray, shards: int, bundles: int) -> DataFrame:
     """The groups that outweigh an average bundle in some load: at most `bundles` per load."""
-    shares = {load: F.col(load) / float(total) for load, total in zip(LOADS, totals, strict=True)}
-    weight = F.greatest(*shares.values()) * bundles
-    return groups.where(weight > 1).select(
-        "group", F.ceil(weight).alias("slices"), (shares["bytes"] * shards > 1).alias("loose")
-    )
+    weight, overfills = _weight(totals, bundles), F.col("bytes") / float(totals[0]) * shards > 1
+    return groups.where(weight > 1).select("group", F.ceil(weight).alias("slices"), overfills.alias("loose"))
+
+
+def _large_repeats(measured: DataFrame, totals: np.ndarray, bundles: int) -> KeyedRows:
+    """The keys of repeated rows that together outweigh an average bundle, and that their id cannot tell apart."""
+    keyed = measured.groupBy(F.xxhash64("group", "member").alias("key"))
+    sums = keyed.agg(*[F.sum(load).alias(load) for load in LOADS])
+    return KeyedRows.store(sums.where((F.col("rows") > 1) & (_weight(totals, bundles) > 1)).select("key"))
+
+
+def _with_serials(copies: DataFrame, serial: str) -> DataFrame:
+    """Give each row its own `serial`. They are stored, so that every later step and retried task sees the same."""
+    numbered = copies.withColumn(serial, F.monotonically_increasing_id())
+    stored = materialize(numbered.toDF(*[f"column_{place}" for place in range(len(numbered.columns))]))
+    return stored.toDF(*numbered.columns)
 
 
 def _with_piece(

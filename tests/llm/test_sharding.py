@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt.llm import sharding
 from forecourt.llm.sharding import assign_shards, pack, write_shards
 from tests.llm.support import ODD_TEXTS, assert_keeps_columns, documents, with_bystanders, words_of
 from tests.support import rows
@@ -53,6 +54,23 @@ def test_group_larger_than_a_shard_is_divided(spark):
     assert unevenness(shards, len) < 0.02
 
 
+@pytest.mark.parametrize("repeated_id", [7, None])
+def test_one_row_repeated_very_often_is_sliced_and_divided(spark, monkeypatch, repeated_id):
+    sizes, lay_out = [], sharding._lay_out
+
+    def watched(pieces, *settings):
+        sizes.extend(pieces["rows"].to_pylist())
+        return lay_out(pieces, *settings)
+
+    monkeypatch.setattr(sharding, "_lay_out", watched)
+    texts, ids = uneven_texts(2000) + ["copy " * 70] * 1000, [*range(2000), *[repeated_id] * 1000]
+    docs = with_bystanders(documents(spark, texts, ids))
+    assigned = assign_shards(docs, 8)
+    assert_keeps_columns(assigned, docs)
+    assert unevenness(shard_texts(assigned), len) < 0.02
+    assert sum(sizes) == 3000 and max(sizes) < 30
+
+
 def test_crowd_of_null_texts_leaves_the_bytes_even(spark):
     shards = shard_texts(assign_shards(documents(spark, uneven_texts(2000) + [None] * 1000), 8))
     assert unevenness(shards, lambda text: len(text) + 1) < 0.02
