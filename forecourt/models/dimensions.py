@@ -35,7 +35,9 @@ def described_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def with_contact_groups(described: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def with_contact_groups(
+    described: DataFrame, sample_from: DataFrame | None = None, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Give one canonical id, and a flag, to all customers who share every contact detail."""
     return assign_canonical_id(
         described,
@@ -44,16 +46,17 @@ def with_contact_groups(described: DataFrame, sample_from: DataFrame | None = No
         out="canonical_customer_id",
         flag="is_likely_duplicate",
         sample_from=sample_from,
+        keys_from=keys_from,
     )
 
 
 def dim_customers(customers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Staged customers with their groups of likely duplicates.
 
-    The `raw` table, if given, is where placeholders are looked for, as sampling it needs no deduplication.
+    The `raw` table, if given, supplies the contact details to group by, so whole rows are shuffled only once, by id.
     """
-    sample_from = None if raw is None else standardize_phones(raw, "phone")
-    return with_contact_groups(described_customers(customers), sample_from)
+    contacts = None if raw is None else standardize_phones(raw, "phone")
+    return with_contact_groups(described_customers(customers), keys_from=contacts)
 
 
 def int_customer_dedup(customers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
@@ -106,9 +109,9 @@ def corrected_vehicles(vehicles: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def dim_vehicles(vehicles: DataFrame, sales: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-    """The corrected vehicles, flagged where they share a VIN. Placeholder VINs are looked for in `raw`, if given."""
-    source = vehicles if raw is None else raw
-    return flag_duplicates(corrected_vehicles(vehicles, sales), "vin", "is_duplicate_vin", sample_from=source)
+    """The corrected vehicles, flagged where they share a VIN. The VINs are read from `raw`, if given."""
+    corrected, source = corrected_vehicles(vehicles, sales), vehicles if raw is None else raw
+    return flag_duplicates(corrected, "vin", "is_duplicate_vin", sample_from=source, keys_from=raw)
 
 
 def dim_parts(parts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import Names, as_names
+from forecourt.operators.sizes import reads_little
 from forecourt.operators.skew import join_many_to_one
 
 _DIGEST = ["_digest_high", "_digest_low"]
@@ -60,22 +61,46 @@ def assign_canonical_id(
     out: str,
     flag: str | None = None,
     sample_from: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the lowest id among the rows with the same key, and optionally a `flag` for having such a twin."""
-    grouped = _with_group_value(df, match_keys, F.min(id_column).alias(out), sample_from)
+    """Add the lowest id among the rows with the same key, and optionally a `flag` for having such a twin.
+
+    keys_from: the table that `df` was picked from, with the same keys and with a unique id as its first column. The
+        groups are then settled on ids and keys alone and joined back by id, so no wide row is shuffled by its key.
+    """
+    grouped = _with_group_value(df, match_keys, F.min(id_column).alias(out), sample_from, keys_from)
     twin_flag = {flag: F.isnotnull(out)} if flag else {}
     return grouped.withColumns({out: F.coalesce(out, id_column), **twin_flag})
 
 
-def flag_duplicates(df: DataFrame, keys: Names, flag: str, sample_from: DataFrame | None = None) -> DataFrame:
-    """Flag every row whose key occurs more than once, including the first."""
-    return _with_group_value(df, keys, F.count("*").alias(flag), sample_from).withColumn(flag, F.isnotnull(flag))
+def flag_duplicates(
+    df: DataFrame, keys: Names, flag: str, sample_from: DataFrame | None = None, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Flag every row whose key occurs more than once, the first too. For `keys_from`, see `assign_canonical_id`."""
+    counted = _with_group_value(df, keys, F.count("*").alias(flag), sample_from, keys_from)
+    return counted.withColumn(flag, F.isnotnull(flag))
 
 
-def _with_group_value(df: DataFrame, keys: Names, aggregate: Column, sample_from: DataFrame | None) -> DataFrame:
+def _with_group_value(
+    df: DataFrame, keys: Names, aggregate: Column, sample_from: DataFrame | None, keys_from: DataFrame | None
+) -> DataFrame:
     """Add an aggregate over the rows with the same key, or null for a row that is alone."""
+    if keys_from is not None and not reads_little(keys_from):
+        return _with_group_value_by_id(df, keys, aggregate, keys_from)
+    sample_from = keys_from if sample_from is None else sample_from
     keyed, short_key = _with_short_key(df, keys)
     sample = None if sample_from is None else _with_short_key(sample_from, keys)[0]
     groups = repeated_keys(keyed, short_key, aggregate, count="_rows").drop("_rows")
     grouped = join_many_to_one(keyed, groups, short_key, "left", nulls_equal=short_key != _DIGEST, sample_from=sample)
     return grouped.drop(*_DIGEST)
+
+
+def _with_group_value_by_id(df: DataFrame, keys: Names, aggregate: Column, source: DataFrame) -> DataFrame:
+    id_column = source.columns[0]
+    keyed, short_key = _with_short_key(source, keys)
+    narrow = keyed.select(id_column, *short_key)
+    # An inner join, because Spark would move a semi join below the digest and shuffle the texts after all.
+    members = narrow.join(df.select(id_column), id_column)
+    groups = repeated_keys(members, short_key, aggregate, count="_rows").drop("_rows")
+    twins = join_many_to_one(members, groups, short_key, nulls_equal=short_key != _DIGEST, sample_from=narrow)
+    return join_many_to_one(df, twins.drop(*short_key), id_column, "left", even_keys=True)

@@ -85,6 +85,13 @@ def test_hot_keys_are_sampled_from_raw_tables_and_only_once(spark, cluster, tang
     assert remembered.cache_info().misses == len({str(columns_read(plan)) for plan in plans})
 
 
+@pytest.mark.parametrize("model, wide_column", [("dim_customers", "address"), ("dim_vehicles", "color")])
+def test_whole_rows_of_a_dimension_are_shuffled_once(spark, cluster, tangled_dir, model, wide_column):
+    plan = physical_plan(Warehouse(spark, tangled_dir)[model])
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(f"{wide_column}#" in columns for columns in shuffled) == 1
+
+
 def test_a_run_finds_re_entries_once(warehouse):
     warehouse.settle_entries()
     for staged in (warehouse["stg_customers"], warehouse["stg_vehicles"], warehouse.ids("dim_customers")):
