@@ -4,8 +4,10 @@ A finding is a struct of `kind`, `start` and `end` in code points, `score`, and
 rather than a statistical test.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +43,16 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
+def if_marked(text: Column, marks: Sequence[str], found: Column) -> Column:
+    """`found`, an array that is empty unless the text has one of the `marks`, computed only for texts that do.
+
+    Looking for a fixed string costs far less than trying a pattern at every place. Without marks, all are searched.
+    """
+    if not marks:
+        return found
+    return F.when(reduce(operator.or_, map(text.contains, marks)), found).otherwise(F.array())
+
+
 def finding(kind: Column | str, match: Column, score: Column | None = None) -> Column:
     """A match as a finding. Without a score it counts as found by rule."""
     return record(
@@ -50,15 +62,19 @@ def finding(kind: Column | str, match: Column, score: Column | None = None) -> C
 
 @dataclass(frozen=True)
 class Rule:
-    """Finds the matches of `pattern` whose text `accepts` approves. A rejected match is not tried again shorter."""
+    """Finds the matches of `pattern` whose text `accepts` approves. A rejected match is not tried again shorter.
+
+    If there are `marks`, every text with a match must contain one of them.
+    """
 
     kind: str
     pattern: str
     accepts: Callable[[Column], Column] = F.isnotnull
+    marks: tuple[str, ...] = ()
 
     def findings(self, text: Column) -> Column:
         accepted = F.filter(matches(text, self.pattern), lambda match: self.accepts(match["value"]))
-        return F.transform(accepted, lambda match: finding(self.kind, match))
+        return if_marked(text, self.marks, F.transform(accepted, lambda match: finding(self.kind, match)))
 
 
 def settle(findings: Column, kinds: Sequence[str]) -> Column:

@@ -3,6 +3,7 @@
 The generators overlap on purpose: nine digits may be proposed as a phone number and as a national id.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,18 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import record
-from forecourt.llm.findings import matches
+from forecourt.llm.findings import if_marked, matches
 from forecourt.llm.pii.boosting import LEVELS
-from forecourt.llm.pii.formats import MAILBOX, digits_of, has_octets, is_card_number, is_iban
+from forecourt.llm.pii.formats import DIGITS, MAILBOX, digits_of, has_octets, is_card_number, is_iban
 
 
 @dataclass(frozen=True)
 class Generator:
-    """`cues` are the words that announce this kind of data."""
+    """`cues` are the words that announce this kind of data. A text with a match has one of the `marks`, if any."""
 
     kind: str
     pattern: str
     cues: str
+    marks: tuple[str, ...] = DIGITS
 
     def propose(self, text: Column) -> Column:
         """Each match, `cued` if a cue stands shortly before it, and `announced` if no other word is between them."""
@@ -56,17 +58,21 @@ STREET_WORD = (
     r"|\p{L} (?:st|rd|ave|blvd)$|straße|strasse|gasse|allee)\b"
 )
 
+_EMAIL = rf"{MAILBOX}{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)*+"
+_IPV6 = r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+"
+_TITLED_NAME = rf"(?=\p{{Lu}})(?<=\b(?:{_TITLES})\.? ){_FIRST_NAME}{_FURTHER_NAME}{{0,2}}+"
+
 GENERATORS = (
-    Generator("email", rf"{MAILBOX}{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)*+", "e-?mail|contact|write|correo"),
+    Generator("email", _EMAIL, "e-?mail|contact|write|correo", marks=("@", "[at", "(at")),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\[?\.\]?[0-9]++){3}", "ip|host|client|address|login"),
-    Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+", "ip|ipv6|host|client|address|login"),
+    Generator("ip", _IPV6, "ip|ipv6|host|client|address|login", marks=(":",)),
     Generator("card", _digits(12, 19, "[ .-]?"), "card|visa|mastercard|amex|karte|carte|tarjeta"),
     Generator("phone", "[+(]?" + _digits(7, 15, "[ ()./-]{0,2}+"), "phone|tel|call|mobile|cell|fax|telefon"),
     Generator("national_id", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", "ssn|social security|taxpayer|national id"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?", "iban|account|konto|compte|cuenta"),
     Generator("birth_date", r"[0-9]{1,4}+[./-][0-9]{1,2}+[./-][0-9]{1,4}+", "born|birth|birthday|dob|geboren|nacido"),
-    Generator("name", rf"{_FIRST_NAME}{_FURTHER_NAME}{{1,2}}+", _NAME_CUES),
-    Generator("name", rf"(?=\p{{Lu}})(?<=\b(?:{_TITLES})\.? ){_FIRST_NAME}{_FURTHER_NAME}{{0,2}}+", _NAME_CUES),
+    Generator("name", rf"{_FIRST_NAME}{_FURTHER_NAME}{{1,2}}+", _NAME_CUES, marks=()),
+    Generator("name", _TITLED_NAME, _NAME_CUES, marks=tuple(_TITLES.split("|"))),
     Generator("address", f"{_HOUSE_NUMBER} (?:{_FRENCH_STREET})?{_STREET_NAME}", _ADDRESS_CUES),
     Generator("address", f"{_STREET_NAME} {_HOUSE_NUMBER}", _ADDRESS_CUES),
 )
@@ -128,4 +134,8 @@ def candidates(text: Column) -> Column:
         features = F.transform(F.array(*[v.cast("int") for v in values]), lambda v: F.least(v, F.lit(LEVELS - 1)))
         return record(kind=kind, start=match["start"], end=match["end"], features=features)
 
-    return F.transform(F.concat(*[generator.propose(text) for generator in GENERATORS]), describe)
+    by_marks = defaultdict(list)
+    for generator in GENERATORS:
+        by_marks[generator.marks].append(generator.propose(text))
+    proposals = [if_marked(text, marks, F.concat(*proposed)) for marks, proposed in by_marks.items()]
+    return F.transform(F.concat(*proposals), describe)

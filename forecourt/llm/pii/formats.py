@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.expressions import let, total
 from forecourt.llm.findings import Rule
 
+DIGITS = tuple("0123456789")
 MAILBOX = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++"
 
 
@@ -51,8 +52,8 @@ def is_iban(value: Column) -> Column:
 
 
 RULES = (
-    Rule("email", MAILBOX + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    Rule("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", has_octets),
-    Rule("card", r"[0-9](?:[\x20-]?[0-9])++", is_card_number),
-    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(digits_of(value)).between(9, 15)),
+    Rule("email", MAILBOX + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", marks=("@",)),
+    Rule("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", has_octets, DIGITS),
+    Rule("card", r"[0-9](?:[\x20-]?[0-9])++", is_card_number, DIGITS),
+    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(digits_of(value)).between(9, 15), ("+",)),
 )

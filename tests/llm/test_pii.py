@@ -5,9 +5,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm.pii import boosting
+from forecourt.llm.pii.candidates import GENERATORS
 from forecourt.llm.pii.examples import made_up_examples
+from forecourt.llm.pii.formats import RULES
 from forecourt.llm.pii.model import find_pii, fit_pii_model
 from tests.llm.support import ODD_TEXTS, PYTHON_NODES, assert_keeps_columns, by_id, documents, spans_of, with_bystanders
 from tests.support import physical_plan
@@ -119,3 +122,12 @@ def test_long_runs_of_capitalised_words_are_left_alone(spark, model):
 def test_plain_prose_has_no_names_or_addresses(spark, model, sample_dir):
     found = find_pii(spark.read.parquet(f"{sample_dir}/documents.parquet"), model).select("pii.kind").collect()
     assert not {"name", "address"}.intersection(kind for (kinds,) in found for kind in kinds)
+
+
+@pytest.mark.parametrize("searches", [GENERATORS, RULES], ids=["generators", "rules"])
+def test_every_text_with_a_match_has_a_mark(spark, searches):
+    marked = [search for search in searches if search.marks]
+    examples = made_up_examples(spark).select(*[F.col("text").rlike(s.pattern) for s in marked], "text").collect()
+    for place, search in enumerate(marked):
+        matched = [example.text for example in examples if example[place]]
+        assert matched and all(any(mark in text for mark in search.marks) for text in matched)
