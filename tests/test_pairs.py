@@ -6,7 +6,8 @@ from string import ascii_lowercase
 
 from forecourt.matching.customers import similar_customer_pairs
 from forecourt.operators import pairs
-from tests.support import by_sql, frame, records, rows
+from forecourt.sources import scratch
+from tests.support import by_sql, frame, physical_plan, records, rows
 
 
 def jaccard(first, second):
@@ -77,3 +78,29 @@ def test_blocking_connects_every_pair_that_meets_a_rule(spark, monkeypatch):
         else:
             assert (a, b) not in found
     assert 0 < len(found) < meeting / 2
+
+
+def test_texts_that_share_no_band_leave_no_entries_on_disk(spark, monkeypatch):
+    rng, stored = random.Random(8), []
+    texts = ["".join(rng.choices(ascii_lowercase, k=30)) for _ in range(200)]
+
+    def counted(df, store=scratch.materialize):
+        stored.append(store(df))
+        return stored[-1]
+
+    for module in (pairs, scratch):
+        monkeypatch.setattr(module, "materialize", counted)
+    table = frame(spark, "id bigint, text string", list(enumerate([*texts, texts[0]])))
+    assert rows(pairs.similar_text_pairs(table, "id", "text", 0.7)) == [(0, 200, 1.0)]
+    assert sum(df.count() for df in stored) < 2 * len(texts)
+
+
+def test_spreading_the_blocks_that_crowd_a_sample_changes_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "MAX_BLOCK_SIZE", 4)
+    monkeypatch.setattr(pairs, "CROWD_SAMPLE", 0.5)
+    # Made up: a large crowd, one that a sample overlooks, and a pair.
+    texts = list(enumerate(["walk in customer"] * 40 + ["fleet account"] * 5 + ["al oak 1 main st"] * 2))
+    table = frame(spark, "id bigint, text string", texts)
+    assert "spread" in physical_plan(pairs._shared_blocks(table, len(texts), 4, 3))
+    equal = [(a, b, 1.0) for (a, x), (b, y) in combinations(texts, 2) if x == y]
+    assert rows(pairs.similar_text_pairs(table, "id", "text", 0.7)) == equal
