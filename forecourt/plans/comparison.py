@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import cents, money, sum_or_zero
 from forecourt.models.catalog import MARTS
 from forecourt.models.sales import SALES_PERFORMANCE
 from forecourt.models.service import SERVICE_REVENUE
-from forecourt.operators.shape import union_labelled
+from forecourt.operators.shape import union_all, union_labelled
+from forecourt.operators.sizes import reads_little
+from forecourt.operators.skew import join_many_to_one
+from forecourt.parallel import side_by_side
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import TableStore
 
 # Every other mart has its key in its first column.
@@ -24,31 +28,73 @@ def compare_builds(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame
         after = new.read(mart)
         return column_changes(old.read(mart), after, _ROLLUP_KEYS.get(mart, after.columns[:1]))
 
-    return union_labelled({mart: compare(mart) for mart in MARTS}, "model_name")
+    return union_labelled(side_by_side(spark, compare, MARTS), "model_name")
 
 
 def column_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each column, in how many rows it changed and, for money, how far its sum moved.
 
-    Rows are paired by their unique `keys` in one join, and nulls equal each other throughout. The table's numbers of
-    added, removed and changed rows are repeated beside every column.
+    Rows are paired by their unique `keys`, and nulls equal each other throughout. The table's numbers of added, removed
+    and changed rows are repeated beside every column.
     """
-    old, new = F.col("old"), F.col("new")
-    sides = [
-        df.select(F.struct(*after.columns).alias(name)) for name, df in (("old", before), ("new", after))
-    ]
-    pairs = sides[0].join(sides[1], [old[key].eqNullSafe(new[key]) for key in keys], "full")
-    is_paired = old.isNotNull() & new.isNotNull()
+    is_small = reads_little(before) and reads_little(after)
+    effects = (_row_effects if is_small else _sifted_effects)(before, after, keys)
 
-    def summary(column: str, data_type: str):
-        moved = money(sum_or_zero(cents(new[column])) - sum_or_zero(cents(old[column])))
+    def summary(column: str, data_type: str) -> Column:
+        moved = money(sum_or_zero(f"moved_in_{column}")) if data_type == "double" else F.lit(None).cast("double")
         return F.struct(
             F.lit(column).alias("column_name"),
-            F.count_if(old.isNull()).alias("added_rows"),
-            F.count_if(new.isNull()).alias("removed_rows"),
-            F.count_if(old != new).alias("changed_rows"),
-            F.count_if(is_paired & ~old[column].eqNullSafe(new[column])).alias("changed_values"),
-            (moved if data_type == "double" else F.lit(None).cast("double")).alias("net_change"),
+            *[sum_or_zero(count).alias(count) for count in ("added_rows", "removed_rows", "changed_rows")],
+            sum_or_zero(f"changed_in_{column}").alias("changed_values"),
+            moved.alias("net_change"),
         )
 
-    return pairs.agg(F.array(*[summary(*column) for column in after.dtypes]).alias("all")).select(F.inline("all"))
+    return effects.agg(F.array(*[summary(*column) for column in after.dtypes]).alias("all")).select(F.inline("all"))
+
+
+def _amounts(df: DataFrame) -> list[str]:
+    return [column for column, data_type in df.dtypes if data_type == "double"]
+
+
+def _row_effects(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each pair of whole rows, or row without a partner, adds to the counts and sums."""
+    old, new = F.col("old"), F.col("new")
+    sides = [df.select(F.struct(*after.columns).alias(name)) for name, df in (("old", before), ("new", after))]
+    pairs = sides[0].join(sides[1], [old[key].eqNullSafe(new[key]) for key in keys], "full")
+    is_paired = old.isNotNull() & new.isNotNull()
+    flags = {"added_rows": old.isNull(), "removed_rows": new.isNull(), "changed_rows": old != new}
+    flags |= {f"changed_in_{column}": is_paired & ~old[column].eqNullSafe(new[column]) for column in after.columns}
+    return pairs.select(
+        *[flag.cast("int").alias(name) for name, flag in flags.items()],
+        *[(F.zeroifnull(cents(new[c])) - F.zeroifnull(cents(old[c]))).alias(f"moved_in_{c}") for c in _amounts(after)],
+    )
+
+
+def _sifted_effects(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same totals as `_row_effects`, shuffling whole only the rows that have a partner and may differ from it.
+
+    All others meet as a key and a 128-bit digest of the row, which cancels out between two equal rows.
+    """
+    # The hash passes over nulls, so their places are marked.
+    marked = [part for column in after.columns for part in (F.isnull(column), F.col(column))]
+    digest = [F.xxhash64(F.lit(seed), *marked).alias(half) for seed, half in enumerate(("_high", "_low"))]
+    old = before.select(*keys, *digest, F.lit(True).alias("_is_old"))
+    digests = old.union(after.select(*keys, *digest, F.lit(False)))
+    tally = digests.groupBy(*keys).agg(
+        F.expr("count_if(_is_old) AS _old"),
+        F.expr("count_if(NOT _is_old) AS _new"),
+        F.expr("bit_xor(_high) | bit_xor(_low) AS _difference"),
+    )
+    unsettled = materialize(tally.where("_old != 1 OR _new != 1 OR _difference != 0").drop("_difference"))
+    doubtful = materialize(unsettled.where("_old > 0 AND _new > 0").select(*keys))
+
+    def sifted(df: DataFrame, how: str) -> DataFrame:
+        return join_many_to_one(df, doubtful, keys, how, nulls_equal=True, even_keys=True)
+
+    def other_amounts(df: DataFrame, sign: int) -> DataFrame:
+        return sifted(df, "left_anti").select([(sign * cents(c)).alias(f"moved_in_{c}") for c in _amounts(after)])
+
+    paired = _row_effects(sifted(before, "left_semi"), sifted(after, "left_semi"), keys)
+    unpaired = unsettled.selectExpr("if(_old = 0, _new, 0) AS added_rows", "if(_new = 0, _old, 0) AS removed_rows")
+    summed = [other_amounts(before, -1), other_amounts(after, 1)] if _amounts(after) else []
+    return union_all([paired, unpaired, *summed])
