@@ -3,7 +3,8 @@
 One query per check would scan a model, and recompute a view, once per check. Instead each model is scanned once and
 emits a small entry per row and check that concerns it. One aggregation by check and value then settles every kind:
 a value is repeated if it has several entries, and orphaned if its parent table sent none. Entries are combined before
-the shuffle, so a hot key costs one row per task.
+the shuffle, so a hot key costs one row per task. Those of a large model are combined before they are stacked with
+the others: stacked joins share one stage's few tasks, which can leave a whole table of ids to a single one.
 
 Ids would hardly combine at all, and they are most of the entries. They travel as bits instead, 64 neighbouring ids to a
 word. A word holds no repeat if it has as many bits set as rows went into it, and no orphan if the parent set all of
@@ -19,9 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from forecourt.operators.shape import union_all
+from forecourt.operators.sizes import reads_little
 from forecourt.parallel import side_by_side
 from forecourt.quality.checks import ERROR, AcceptedValues, Check, Relationship, Tables, Unique
 
+_VALUE = ("check", "number", "text")
+_TALLIES = {"rows": F.sum, "own": F.bit_or, "parents": F.bit_or, "odd": F.bit_xor}
+
 
 class _Counts(Enum):
     """What counts as one failure of a check."""
@@ -65,10 +70,9 @@ def _count_together(tables: Tables, checks: Sequence[Check]) -> dict[str, int]:
     def counting(what: _Counts) -> Column:
         return F.col("check").isin([i for i, check in enumerate(checks) if _counts(tables, check) is what])
 
-    rows = F.count("*")
-    own, parents = F.expr("bit_or(if(is_parent, 0, bit))"), F.expr("bit_or(if(is_parent, bit, 0))")
+    rows, own, parents = F.col("rows"), F.col("own"), F.col("parents")
     # An id that occurs twice cancels out of the exclusive or. If such ids explain all surplus rows, they are the count.
-    twice = F.bit_count(own) - F.bit_count(F.bit_xor("bit"))
+    twice = F.bit_count(own) - F.bit_count("odd")
     failures = (
         F.when(counting(_Counts.VALUES), 1)
         .when(counting(_Counts.REPEATED_VALUES), (rows > 1).cast("long"))
@@ -77,7 +81,7 @@ def _count_together(tables: Tables, checks: Sequence[Check]) -> dict[str, int]:
         .when(counting(_Counts.ORPHANED_IDS), F.when(own.bitwiseAND(parents) == own, 0))
         .otherwise(rows)
     )
-    per_value = _entries(tables, checks).groupBy("check", "number", "text").agg(failures.alias("failures"))
+    per_value = _combined(_entries(tables, checks)).select("check", failures.alias("failures"))
     per_check = per_value.where("failures IS DISTINCT FROM 0").groupBy("check")
     found = dict(per_check.agg(F.when(F.count("failures") == F.count("*"), F.sum("failures"))).collect())
     return {check.name: found.get(i, 0) for i, check in enumerate(checks) if found.get(i, 0) is not None}
@@ -119,7 +123,20 @@ def _entries(tables: Tables, checks: Sequence[Check]) -> DataFrame:
                 number, text = (f"`{column}`", text) if _on_integers(tables, check) else (number, f"`{column}`")
             entry = F.expr(f"struct({index}, bigint({number}), string({text}), {bit}, {bool(is_parent)})")
             by_model[model].append(F.when(F.isnotnull(column) if is_parent else check.on_column.suspects(), entry))
-    return union_all(
-        tables[model].select(F.inline(F.array(entries)).alias("check", "number", "text", "bit", "is_parent"))
-        for model, entries in by_model.items()
-    ).dropna(subset="check")
+
+    def of_model(model: str) -> DataFrame:
+        entries = (
+            tables[model]
+            .select(F.inline(F.array(by_model[model])).alias(*_VALUE, "bit", "is_parent"))
+            .dropna(subset="check")
+            .selectExpr(*_VALUE, "1L", "if(is_parent, 0, bit)", "if(is_parent, bit, 0)", "bit")
+            .toDF(*_VALUE, *_TALLIES)
+        )
+        return entries if reads_little(tables[model]) else _combined(entries)
+
+    return union_all(map(of_model, by_model))
+
+
+def _combined(entries: DataFrame) -> DataFrame:
+    """One entry per check and value. Combined entries can be combined again."""
+    return entries.groupBy(*_VALUE).agg(*[merge(name).alias(name) for name, merge in _TALLIES.items()])
