@@ -15,11 +15,12 @@ from forecourt.sources.store import TableStore
 
 
 def export_extracts(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> str:
-    """Write each raw table as `<csv_dir>/<table>.csv`, by default in scratch space, and return the folder."""
+    """Write each raw table as `<csv_dir>/<table>.csv`, by default gzipped in scratch space, and return the folder."""
+    compression = None if csv_dir else "gzip"
     csv_dir = csv_dir or new_scratch_folder(spark)
 
     def export(table: str) -> None:
-        export_csv(read_table(spark, data_dir, table), f"{csv_dir}/{table}.csv")
+        export_csv(read_table(spark, data_dir, table), f"{csv_dir}/{table}.csv", compression)
 
     side_by_side(spark, export, RAW_SCHEMAS)
     return csv_dir

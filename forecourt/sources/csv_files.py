@@ -23,9 +23,10 @@ _STRICT = {
 _NUMBER = r"^ *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a table as a new folder of CSV files, one or more per task, that `load_csv` reads back unchanged."""
-    df.write.options(**_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    writer = df.write.options(**_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(path, compression=compression)
 
 
 def load_csv(spark: SparkSession, path: str, schema: str, single_line: bool = False) -> DataFrame:
