@@ -9,6 +9,7 @@ the others: stacked joins share one stage's few tasks, which can leave a whole t
 Ids would hardly combine at all, and they are most of the entries. They travel as bits instead, 64 neighbouring ids to a
 word. A word holds no repeat if it has as many bits set as rows went into it, and no orphan if the parent set all of
 those bits too. Bits prove a pass but cannot always count failures; such a check is then run again on its own.
+So is, from the start, a check that would need an entry for every row of a large table.
 """
 
 from collections import defaultdict
@@ -56,9 +57,10 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> dict[str, int]:
         return side_by_side(spark, alone, [check.name for check in checks if not check.on_column])
 
     def column_checks() -> dict[str, int]:
-        shared = [check for check in checks if check.on_column]
+        on_columns = [check for check in checks if check.on_column]
+        shared = [check for check in on_columns if not _is_bulky(frames, check)]
         settled = _count_together(frames, shared) if shared else {}
-        return settled | side_by_side(spark, alone, [check.name for check in shared if check.name not in settled])
+        return settled | side_by_side(spark, alone, [check.name for check in on_columns if check.name not in settled])
 
     counted = side_by_side(spark, lambda count: count(), (column_checks, business_rules))
     return counted[column_checks] | counted[business_rules]
@@ -110,6 +112,12 @@ def _counts(tables: Tables, check: Check) -> _Counts:
     return _Counts.ROWS
 
 
+def _is_bulky(tables: Tables, check: Check) -> bool:
+    """Whether the check has so many different values that a task should not hold them beside those of other checks."""
+    by_value = _counts(tables, check) in (_Counts.REPEATED_VALUES, _Counts.ORPHANS)
+    return by_value and not all(reads_little(tables[model]) for model in check.reads)
+
+
 def _entries(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The entries of all checks. A value is in `number` or `text`, an id as the `number` of its word and a `bit`."""
     by_model = defaultdict(list)

@@ -1,7 +1,7 @@
 """What the checks of large models send to the aggregation that they share."""
 
 from forecourt.quality import counting
-from forecourt.quality.checks import Relationship, Unique, checks_on
+from forecourt.quality.checks import WARN, Relationship, Unique, checks_on
 
 
 def test_large_models_are_combined_before_they_are_stacked(spark, cluster):
@@ -10,3 +10,20 @@ def test_large_models_are_combined_before_they_are_stacked(spark, cluster):
     checks = checks_on("children", Unique("id"), Relationship("id", "parents"))
     assert counting._entries(tables, checks).count() == 3 * 6400 / 64
     assert counting.count_failures(tables, checks) == {"children.id.unique": 3, "children.id.relationships": 0}
+
+
+def test_checks_with_a_value_per_row_stay_out_of_the_shared_aggregation(spark, cluster, monkeypatch):
+    parents = spark.range(6400).selectExpr("id", "string(id % 6398) AS code")
+    tables = {"parents": parents, "children": spark.range(5, 6405)}
+    checks = checks_on("parents", Unique("id"), Unique("code"))
+    checks += checks_on("children", Relationship("id", "parents", severity=WARN))
+    entries, sent = counting._entries, []
+
+    def watched(*arguments):
+        sent.append(entries(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(counting, "_entries", watched)
+    failures = counting.count_failures(tables, checks)
+    assert [failures[check.name] for check in checks] == [0, 2, 5]
+    assert sum(df.count() for df in sent) == 6400 / 64
