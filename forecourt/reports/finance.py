@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from forecourt import rules
 from forecourt.functions.money import cents, extended_cents, money, sum_or_zero
 from forecourt.functions.temporal import day_literal, month_start
-from forecourt.models.billing import BILL_KEY, bills, completed_bills, distinct_payments
+from forecourt.models.billing import BILL_KEY, bills_by_type, completed_bills, distinct_payments
 from forecourt.models.sales import completed_sales
 from forecourt.models.service import completed_orders, is_valid_line
 from forecourt.models.verdicts import order_verdicts, sale_verdicts
-from forecourt.operators.shape import union_all
+from forecourt.operators.shape import union_all, union_labelled
+from forecourt.operators.sizes import reusable
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.scratch import materialize
 
@@ -79,10 +80,13 @@ def service_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match payments and bills both ways, and class each as orphan, unpaid, overpaid, underpaid or settled.
 
-    Bills and payments are stacked and aggregated once, which is a full outer join without a hot key.
+    Bills and payments are stacked and aggregated once, which is a full outer join without a hot key. Each kind of bill
+    is worked out on its own first: stacked, their joins would share few tasks, each holding the aggregate as well.
     """
     tables = Warehouse(spark, data_dir, out_dir)
-    billed = bills(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
+    kinds = bills_by_type(tables.lean("fct_sales_transactions"), tables["fct_service_orders"])
+    totals = {kind: reusable(df.select("reference_id", "reference_total", "status")) for kind, df in kinds.items()}
+    billed = union_labelled(totals, "reference_type")
     accounts = (
         union_all([billed, distinct_payments(tables["stg_payments"])])
         .groupBy(BILL_KEY)

@@ -119,3 +119,7 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, warehouse):
 def test_all_staging_checks_share_one_scan_per_model(warehouse):
     stored = {model.name: materialize(warehouse[model.name]) for model in STAGES[0]}
     assert len(columns_read(physical_plan(counting._entries(stored, STAGING_CHECKS)))) == 11
+
+
+def test_bills_are_not_joined_in_the_tasks_that_total_the_accounts(spark, cluster, tangled_dir):
+    assert "Join" not in physical_plan(all_jobs()["payment_reconciliation"](spark, tangled_dir))
